@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkmill.functions.intents import MISS_INTENTS, intent_label, is_miss
+from talkmill.functions.text import phrase
 from talkmill.functions.times import stored_text
 from talkmill.operators import sessions
 from talkmill.operators.days import LOG_DATE
@@ -31,7 +32,7 @@ def daily_session_outcomes(log: DataFrame) -> DataFrame:
 def intent_transitions(log: DataFrame) -> DataFrame:
     """How often each final intent follows each other within a session; null is the session's end."""
     pairs = (
-        sessions.steps(sessions.user_turns(log))
+        sessions.steps(log)
         .groupBy(intent_label().alias("from_intent"), "next_intent")
         .agg(F.count("*").alias("onward"), F.expr("sum(copies - 1) AS repeated"))
     )
@@ -61,18 +62,18 @@ def miss_reach_probability(log: DataFrame) -> DataFrame:
 def miss_streaks(log: DataFrame) -> DataFrame:
     """Every run of two or more misses in a session, numbered per user, and the intent after it.
 
-    Streaks are numbered within each time slice first. Adding the number of streaks that began in
-    the user's earlier slices makes the numbers final, and gives the pieces of a streak that crosses
-    slices the same number.
+    Streaks are numbered within each chunk of a user's turns first. Adding the number of streaks
+    that began in the user's earlier chunks makes the numbers final, and gives the pieces of a
+    streak that crosses chunks the same number.
     """
     after_miss, before_miss = is_miss("previous_intent"), is_miss("next_intent")
     in_streak = is_miss() & (after_miss | before_miss | (F.col("copies") > 1))
-    so_far = sessions.slice_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = sessions.chunk_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = materialize(
-        sessions.steps(sessions.user_turns(log), look_back=True)
+        sessions.steps(log)
         .where(in_streak)
         .withColumn("begun_here", F.count_if(~after_miss).over(so_far))
-        .groupBy("sender_id", "time_slice", "begun_here")
+        .groupBy("sender_id", "chunk", "begun_here")
         .agg(
             F.min("log_time").alias("first_time"),
             F.max("log_time").alias("last_time"),
@@ -80,14 +81,14 @@ def miss_streaks(log: DataFrame) -> DataFrame:
             F.max(F.when(~before_miss, F.col("next_intent"))).alias("next_intent"),
         )
     )
-    up_to_slice = Window.partitionBy("sender_id").orderBy("time_slice")
+    up_to_chunk = Window.partitionBy("sender_id").orderBy("chunk")
     earlier = (
-        pieces.groupBy("sender_id", "time_slice")
+        pieces.groupBy("sender_id", "chunk")
         .agg(F.max("begun_here").alias("begun"))
-        .withColumn("begun_earlier", F.sum("begun").over(up_to_slice) - F.col("begun"))
+        .withColumn("begun_earlier", F.sum("begun").over(up_to_chunk) - F.col("begun"))
     )
     return (
-        pieces.join(earlier, ["sender_id", "time_slice"])
+        pieces.join(earlier, ["sender_id", "chunk"])
         .groupBy("sender_id", F.expr("int(begun_earlier + begun_here) AS streak_no"))
         .agg(
             stored_text(F.min("first_time")).alias("first_time"),
@@ -96,3 +97,23 @@ def miss_streaks(log: DataFrame) -> DataFrame:
             F.max("next_intent").alias("next_intent"),
         )
     )
+
+
+def rephrased_misses(log: DataFrame, min_users: int = 2) -> DataFrame:
+    """What users meant by the phrases that the bot missed, judging by what they reached next.
+
+    A miss is *recovered* if the next turn of its session is understood. One row per phrase and
+    intent that at least `min_users` users reached that way, with the intent's ``share`` of all
+    recoveries of the phrase. A high share makes the phrase a training example for the intent.
+    """
+    # Only missed texts are carried through the sort, which is the costly part.
+    missed_text = F.when(is_miss(), phrase("message_text"))
+    recovered = (
+        sessions.steps(log.withColumn("phrase", missed_text), "phrase")
+        .where("phrase != '' AND next_intent != ''")
+        .where(~is_miss("next_intent"))
+        .groupBy("phrase", F.col("next_intent").alias("reached_intent"))
+        .agg(F.count("*").alias("recoveries"), F.count_distinct("sender_id").alias("users"))
+    )
+    share = F.col("recoveries") / F.sum("recoveries").over(Window.partitionBy("phrase"))
+    return recovered.withColumn("share", share).where(F.col("users") >= min_users)

@@ -104,10 +104,11 @@ SELECT intent_group, DATE '2024-04-29' + ahead::INT AS forecast_date,
 FROM weekdays
 """
 
-TOP_MISSED_MESSAGES = rf"""
+_PHRASE = r"trim(regexp_replace(lower(nfc_normalize(message_text)), '[ \t\r\n]+', ' ', 'g'), ' ')"
+
+TOP_MISSED_MESSAGES = f"""
 SELECT phrase, row_number() OVER (ORDER BY misses DESC, phrase)::INT AS place, * EXCLUDE (phrase)
-FROM (SELECT trim(regexp_replace(lower(nfc_normalize(message_text)), '[ \t\r\n]+', ' ', 'g'), ' ')
-                 AS phrase,
+FROM (SELECT {_PHRASE} AS phrase,
              count(*) FILTER ({IS_MISS}) AS misses, count(*) AS total_rows,
              count(DISTINCT nullif(sender_id, '')) FILTER ({IS_MISS}) AS missed_users
       FROM processed_logs GROUP BY phrase)
@@ -183,11 +184,12 @@ FROM {grouped_rows()} GROUP BY intent_group
 SESSION_TURNS = f"""(
     SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES)
                   OVER (PARTITION BY sender_id ORDER BY place) AS session_no
-    FROM (SELECT sender_id, created_time, log_time, intent_group, {IS_MISS} AS is_miss,
+    FROM (SELECT sender_id, created_time, log_time, intent_group, {IS_MISS} AS is_miss, phrase,
                  row_number() OVER w AS place, log_time - lag(log_time) OVER w AS pause
-          FROM {valid_rows()} WHERE user_id IS NOT NULL
+          FROM (SELECT *, {_PHRASE} AS phrase FROM {valid_rows()} WHERE user_id IS NOT NULL)
           WINDOW w AS (
-              PARTITION BY sender_id ORDER BY log_time, id NULLS FIRST, final_intent NULLS FIRST)))"""
+              PARTITION BY sender_id
+              ORDER BY log_time, id NULLS FIRST, final_intent NULLS FIRST, phrase NULLS FIRST)))"""
 
 _NEXT_INTENT = "lead(intent_group) OVER (PARTITION BY sender_id, session_no ORDER BY place)"
 
@@ -218,3 +220,70 @@ FROM (SELECT *, {_NEXT_INTENT} AS following,
       FROM {SESSION_TURNS})
 WHERE is_miss GROUP BY sender_id, session_no, run_no HAVING count(*) >= 2
 """
+
+REPHRASED_MISSES = f"""
+SELECT phrase, reached_intent, count(*) AS recoveries, count(DISTINCT sender_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY phrase) AS share
+FROM (SELECT *, {_NEXT_INTENT} AS reached_intent FROM {SESSION_TURNS})
+WHERE is_miss AND phrase != '' AND reached_intent NOT IN ('', 'fallback', 'bot_khong_hieu')
+GROUP BY phrase, reached_intent
+QUALIFY users >= 2
+"""
+
+REGULAR_USERS_BY_PERIOD = f"""
+SELECT grain, period_start, active_days, count(*) AS unique_users,
+       count(*) FILTER (days = active_days) AS daily_regulars
+FROM (SELECT grain, period_start, active_days, count(DISTINCT log_date) AS days
+      FROM (SELECT *, count(DISTINCT log_date) OVER (PARTITION BY grain, period_start) active_days
+            FROM {by_period(valid_rows())} WHERE user_id IS NOT NULL)
+      GROUP BY grain, period_start, active_days, user_id)
+GROUP BY grain, period_start, active_days
+"""
+
+MISS_RATE_INCIDENTS = f"""
+WITH hourly AS (
+    SELECT coalesce(channel, '') AS channel, date_trunc('hour', log_time) AS start_time,
+           count(*) AS queries, count(*) FILTER ({IS_MISS}) AS misses
+    FROM {valid_rows()} GROUP BY ALL),
+abnormal AS (
+    SELECT h.*, sum(b.misses) / sum(b.queries) AS usual, h.queries * usual AS expected
+    FROM hourly h JOIN hourly b ON b.channel = h.channel
+        AND b.start_time >= h.start_time - INTERVAL 7 DAYS AND b.start_time < h.start_time
+    GROUP BY h.channel, h.start_time, h.queries, h.misses
+    HAVING sum(b.queries) >= 100
+       AND h.misses > greatest(expected + sqrt(expected * (1 - usual)) * 3, expected * 1.25))
+SELECT channel, min(start_time) AS start_time, count(*) AS hours, sum(queries)::BIGINT AS queries,
+       sum(misses)::BIGINT AS misses, sum(expected) AS expected_misses
+FROM (SELECT *, row_number() OVER (PARTITION BY channel ORDER BY start_time) AS place FROM abnormal)
+GROUP BY channel, start_time - to_hours(place)
+"""
+
+INTENT_MIX_DRIFT = f"""
+WITH shares AS (
+    SELECT week, intent_group, count(*) / sum(count(*)) OVER (PARTITION BY week) AS share
+    FROM (SELECT *, date_trunc('week', log_date)::DATE AS week FROM {grouped_rows()})
+    GROUP BY week, intent_group),
+paired AS (
+    SELECT week, intent_group, coalesce(a.share, 0) AS p, coalesce(b.share, 0) AS q
+    FROM shares a FULL JOIN (SELECT * REPLACE (week + 7 AS week) FROM shares) b
+        USING (week, intent_group))
+SELECT week AS week_start,
+       sum(coalesce(p * log2(nullif(p, 0)), 0) + coalesce(q * log2(nullif(q, 0)), 0)
+           - (p + q) * log2((p + q) / 2)) / 2 AS divergence,
+       first(intent_group ORDER BY abs(p - q) DESC, intent_group) AS top_mover,
+       first(p - q ORDER BY abs(p - q) DESC, intent_group) AS share_change
+FROM paired GROUP BY week HAVING sum(p) > 0 AND sum(q) > 0
+"""
+
+REPEAT_CONTACTS = f"""
+WITH contacts AS (
+    SELECT DISTINCT user_id, intent_group, log_date FROM {grouped_rows()}
+    WHERE user_id IS NOT NULL AND intent_group != '' AND NOT {IS_MISS})
+SELECT intent_group, count(*) AS contacts, count(*) FILTER (is_repeated) AS repeated,
+       repeated / count(*) AS repeat_rate
+FROM (SELECT intent_group, EXISTS (
+          FROM contacts l WHERE l.user_id = c.user_id AND l.intent_group = c.intent_group
+            AND l.log_date - c.log_date BETWEEN 1 AND 7) AS is_repeated
+      FROM contacts c WHERE log_date + 7 < DATE '2024-04-29')
+GROUP BY intent_group
+"""

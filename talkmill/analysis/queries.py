@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmill.analysis import conversations, intents, predictions, users
+from talkmill.analysis import conversations, health, intents, predictions, users
 from talkmill.operators.classify import classify
 from talkmill.operators.days import LOG_DATE
 from talkmill.plans.stats_queries import stored_chat_stats
 from talkmill.schemas import SOURCE_ORDER
 from talkmill.sources.dataset import RUN_DATE, Dataset
+from talkmill.tables.bitmaps import UserBitmaps
 from talkmill.tables.warehouse import Warehouse, store_partitioned
 
 
@@ -75,6 +76,13 @@ def users_by_week_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.users_by_period(stats.read(), stats.members())
 
 
+def bitmap_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users of any day and of every day of each week and month, from stored daily bitmaps."""
+    bitmaps = UserBitmaps(Warehouse.scratch(spark))
+    bitmaps.refresh(Dataset(spark, data_dir).log())
+    return bitmaps.users_by_period()
+
+
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, daily, weekly and four-weekly active users."""
     return users.rolling_active_users(Dataset(spark, data_dir).log())
@@ -115,3 +123,23 @@ def intent_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def miss_reach_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of running into a miss, from each final intent."""
     return conversations.miss_reach_probability(Dataset(spark, data_dir).log())
+
+
+def rephrased_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intents that users went on to after each missed phrase."""
+    return conversations.rephrased_misses(Dataset(spark, data_dir).log())
+
+
+def miss_rate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which a channel missed far more queries than usual."""
+    return health.miss_rate_incidents(Dataset(spark, data_dir).log())
+
+
+def intent_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the mix of intents changes from week to week."""
+    return health.intent_mix_drift(intents.queries_per_day(Dataset(spark, data_dir).log()))
+
+
+def repeat_contacts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The intents that users come back with within a week."""
+    return health.repeat_contacts(Dataset(spark, data_dir).log(), run_date)

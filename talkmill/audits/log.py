@@ -8,7 +8,7 @@ from talkmill.functions.text import stripped, without_quotes
 from talkmill.operators.days import LOG_DATE, dated, with_log_date
 from talkmill.operators.ranking import top
 from talkmill.runtime import new_id
-from talkmill.tables.warehouse import BatchTable
+from talkmill.tables.batches import BatchTable
 
 
 class RejectedRowsError(ValueError):

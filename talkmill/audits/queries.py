@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.audits import exports, log
-from talkmill.plans.log_load import load_log
-from talkmill.plans.log_queries import working_copy
+from talkmill.plans.log_queries import next_load
 from talkmill.plans.stats_load import load_statistics
 from talkmill.sources.dataset import Dataset
-from talkmill.tables.warehouse import BatchTable, Warehouse
+from talkmill.tables.batches import BatchTable
+from talkmill.tables.warehouse import Warehouse
 
 
 def parse_export_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +63,10 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which days of the daily tables the next load leaves stale or missing."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    store = working_copy(data, warehouse)
-    chat_stats, fallback_stats = load_statistics(store.log.read(), warehouse)
-    load_log(data.chats(), data.predictions(), store)
-    return log.reconcile(store.log.read(), chat_stats.read(), fallback_stats.read())
+    data = Dataset(spark, data_dir)
+    chat_stats, fallback_stats = load_statistics(data.log(), Warehouse.scratch(spark))
+    after_load = data.log().unionByName(next_load(data))
+    return log.reconcile(after_load, chat_stats.read(), fallback_stats.read())
 
 
 def latest_task_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,14 +36,16 @@ def phrase(column: str) -> Column:
 
     That is Unicode form NFC and lower case, with single spaces between words.
     """
-    composed = _normal_form("compose", column)
-    return F.trim(F.regexp_replace(F.lower(composed), r"[ \t\r\n]{2,}|[\t\r\n]", " "))
+    # Few messages are badly spaced, and a plain search costs a fraction of the regular expression.
+    gaps = " OR ".join(f"contains({column}, '{gap}')" for gap in ("  ", r"\t", r"\r", r"\n"))
+    spaced = F.expr(rf"if({gaps}, regexp_replace({column}, '[ \t\r\n]+', ' '), {column})")
+    return F.trim(F.lower(_normal_form("compose", spaced)))
 
 
 def without_accents(column: str) -> Column:
     """The message in `column` as a hurried user would type it: in lower case, without accents."""
     decomposed = _normal_form("decompose", column)
-    return F.lower(F.regexp_replace(decomposed, "[\u0300-\u036f]+", ""))
+    return F.lower(F.regexp_replace(decomposed, "[̀-ͯ]+", ""))
 
 
 def words(column: str) -> Column:
@@ -52,6 +54,6 @@ def words(column: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(without_accents(column), letters_and_digits, 0))
 
 
-def _normal_form(method: str, column: str) -> Column:
-    text = F.coalesce(column, F.lit(""))
-    return F.java_method(F.lit(_NORMALIZER), F.lit(method), text, F.lit(False))
+def _normal_form(method: str, text: Column | str) -> Column:
+    never_null = F.coalesce(text, F.lit(""))
+    return F.java_method(F.lit(_NORMALIZER), F.lit(method), never_null, F.lit(False))

@@ -16,21 +16,23 @@ from talkmill.schemas import quoted
 # A clock written with dots, as the source database prints it.
 DOTTED_CLOCK = r"(\d{2})\.(\d{2})\.(\d{2})(\.\d+)?"
 
-_MONTHS = "JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC"
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 _YEAR = r"(?!0000)\d{4}"
 _HOUR_OF_24 = r"(?:[01]\d|2[0-3])"
 _HOUR_OF_12 = r"(?:0[1-9]|1[0-2])"
 _AFTER_HOUR = r"(?:\.[0-5]\d\.|:[0-5]\d:)[0-5]\d(?:\.\d{1,9})?"
-_NAMED_MONTH_DATE = rf"\d\d-(?:{_MONTHS})-\d\d"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 
-_EXPORT_TIME = (
-    rf"(?i)^(?:{_NAMED_MONTH_DATE} {_HOUR_OF_12}{_AFTER_HOUR} [AP]M"
-    rf"|(?:{_NAMED_MONTH_DATE}|\d\d/\d\d/{_YEAR}|{_ISO_DATE}) {_HOUR_OF_24}{_AFTER_HOUR})\z"
+_WITH_NAMED_MONTH = (
+    rf"^\d\d-[A-Za-z]{{3}}-\d\d "
+    rf"(?:{_HOUR_OF_12}{_AFTER_HOUR} [APap][Mm]|{_HOUR_OF_24}{_AFTER_HOUR})\z"
 )
+_WITH_NUMBERED_MONTH = rf"^(?:\d\d/\d\d/{_YEAR}|{_ISO_DATE}) {_HOUR_OF_24}{_AFTER_HOUR}\z"
 _STORED_TIME = rf"^{_ISO_DATE} {_HOUR_OF_24}:[0-5]\d:[0-5]\d\z"
 _ISO_TIME = _STORED_TIME.replace(" ", "T")
 
+_SLOT_ORIGIN = "TIMESTAMP_NTZ '0001-01-01'"
+
 # Spreadsheets count days from this date; the bounds are the serial days of years 1 and 9999.
 _SERIAL_ORIGIN = "1899-12-30"
 _SERIAL_BOUNDS = (-693593, 2958465.99999999)
@@ -50,20 +52,9 @@ def parse_export_time(column: str) -> Column:
     other rows, so a value reads the same in every batch.
     """
     text = quoted(column)
-    month = f"string(instr('{_MONTHS}', upper(substr({text}, 4, 3))) div 4 + 1)"
-    iso_date = f"""CASE substr({text}, 3, 1)
-        WHEN '-' THEN concat_ws('-', '20' || substr({text}, 8, 2), {month}, substr({text}, 1, 2))
-        WHEN '/' THEN concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), left({text}, 2))
-        ELSE left({text}, 10) END"""
-    clock = f"substring_index(substring_index({text}, ' ', 2), ' ', -1)"
-    iso_clock = f"overlay(overlay({clock} PLACING ':' FROM 3) PLACING ':' FROM 6)"
-    half_day = f"""CASE upper(substr({text}, -2))
-        WHEN 'PM' THEN if(contains({text}, ' 12'), INTERVAL 0 HOURS, INTERVAL 12 HOURS)
-        WHEN 'AM' THEN if(contains({text}, ' 12'), INTERVAL -12 HOURS, INTERVAL 0 HOURS)
-        ELSE INTERVAL 0 HOURS END"""
     return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_EXPORT_TIME}'
-        THEN try_cast(concat_ws(' ', {iso_date}, {iso_clock}) AS timestamp_ntz) + {half_day} END"""
+        f"""CASE WHEN {text} RLIKE r'{_WITH_NAMED_MONTH}' THEN {_from_named_month(text)}
+        WHEN {text} RLIKE r'{_WITH_NUMBERED_MONTH}' THEN {_from_numbered_month(text)} END"""
     )
 
 
@@ -112,4 +103,32 @@ def microseconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(column: str, seconds: int) -> Column:
     """The number of the slot of `seconds` that the time in `column` falls into."""
-    return F.expr(f"bigint({quoted(column)} - TIMESTAMP_NTZ '0001-01-01') div {seconds}")
+    return F.expr(f"bigint({quoted(column)} - {_SLOT_ORIGIN}) div {seconds}")
+
+
+def slot_start(slot: Column, seconds: int) -> Column:
+    """The time at which a `time_slot` begins."""
+    return F.expr(_SLOT_ORIGIN) + F.expr(f"INTERVAL {seconds} SECONDS") * slot
+
+
+def _from_named_month(text: str) -> str:
+    """SQL for the time in `text`, which is known to be shaped like ``06-MAY-24 03.07.41 PM``."""
+
+    def part(start: int, length: int) -> str:
+        # The text is ASCII, and bytes can be sliced without counting characters first.
+        return f"string(substr(binary({text}), {start}, {length}))"
+
+    month = f"string(find_in_set(upper({part(4, 3)}), '{_MONTHS}'))"
+    date = f"'20', {part(8, 2)}, '-', {month}, '-', {part(1, 2)}"
+    clock = f"{part(11, 2)}, ':', {part(14, 2)}, ':', substring_index({part(17, 9)}, ' ', 1)"
+    as_written = f"try_cast(concat({date}, ' ', {clock}) AS timestamp_ntz)"
+    # On a twelve-hour clock PM adds half a day, and the hour 12 stands for 0.
+    half_days = f"int(contains('Pp', {part(-2, 1)})) - int({part(11, 2)} = '12')"
+    return f"{as_written} + INTERVAL 12 HOURS * if(contains('Mm', {part(-1, 1)}), {half_days}, 0)"
+
+
+def _from_numbered_month(text: str) -> str:
+    """SQL for the time in `text`, which is known to start with ``06/05/2024`` or ``2024-05-06``."""
+    either_date = r"(?:(..)/(..)/(....)|(....)-(..)-(..))"
+    iso = f"regexp_replace({text}, '^{either_date} (..).(..).', '$3$4-$2$5-$1$6 $7:$8:')"
+    return f"try_cast({iso} AS timestamp_ntz)"

@@ -5,12 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.learning.topics import assign_topics, describe_topics
-from talkmill.learning.training import train_and_try
+from talkmill.learning.training import HELD_OUT_DAYS, train_and_try
 from talkmill.sources.dataset import RUN_DATE, Dataset
 from talkmill.tables.warehouse import Warehouse
 
-# The last two weeks are held out from training.
-FIRST_LATER_DAY = RUN_DATE - timedelta(weeks=2)
+FIRST_LATER_DAY = RUN_DATE - timedelta(days=HELD_OUT_DAYS)
 
 
 def learn_intent_from_text(

@@ -14,6 +14,9 @@ from talkmill.tables.warehouse import Warehouse
 
 MODELS = {"intent": IntentModel, "miss_risk": MissRiskModel}
 
+# By default the last two weeks are held out from training.
+HELD_OUT_DAYS = 14
+
 _logger = logging.getLogger(__name__)
 
 

@@ -64,6 +64,13 @@ def distinct_days(rows: DataFrame) -> list[date]:
     return sorted(row[LOG_DATE] for row in days)
 
 
+def time_bounds(rows: DataFrame, first: str, last: str, margin_seconds: int) -> list[Column]:
+    """The least `first` and greatest `last` time, widened, as literals that can reach a scan."""
+    margin = f"INTERVAL {margin_seconds} SECONDS"
+    bounds = rows.selectExpr(f"string(min({first}) - {margin})", f"string(max({last}) + {margin})")
+    return [F.lit(bound).cast("timestamp_ntz") for bound in bounds.first()]
+
+
 def with_periods(rows: DataFrame) -> DataFrame:
     """Repeat each row for its week, its month and all time, as ``grain`` and ``period_start``."""
     return rows.selectExpr(

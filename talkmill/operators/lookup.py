@@ -1,4 +1,4 @@
-"""A many-to-one left join that stays balanced when a few keys hold most of the rows.
+"""Joins that stay balanced when a few keys hold most rows, and cheap when one side is a batch.
 
 Adaptive execution can't split a skewed join whose other side is the output of a deduplication on
 the same key, and that is exactly the shape of "predictions with their chat". So the frequent keys
@@ -8,26 +8,28 @@ the shuffle join and reuse the partitioning that the deduplication left.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.schemas import quoted
 
-# A key is hot from a thousandth of all rows on, so there are never more than a thousand.
+# A key with fewer rows than this is no burden to a task.
+HOT_KEY_ROWS = 50_000
+# Whatever isn't among this many most frequent keys has less than a thousandth of all rows.
 MAX_HOT_KEYS = 1000
-_MIN_HOT_ROWS = 100
+# The keys of a batch of up to this many rows are broadcast, as hashes of eight bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
-def hot_keys_agg(key: Column) -> Column:
-    """An aggregate that lists the frequent non-null values of `key`, in bounded memory."""
-    frequent = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
-    enough = F.expr(f"greatest(count(*) div {MAX_HOT_KEYS}, {_MIN_HOT_ROWS})")
-    return F.array_compact(F.filter(frequent, lambda entry: entry["count"] >= enough)["item"])
+def find_hot_keys(rows: DataFrame, key: str, *, at_most: int | None = None) -> list:
+    """The most frequent non-null values of column `key`, from one pass over that column alone.
 
-
-def find_hot_keys(rows: DataFrame, key: str) -> list:
-    """The frequent values of column `key`, from one pass over that column alone."""
-    return rows.agg(hot_keys_agg(F.col(key))).first()[0]
+    The pass is saved if the caller knows that `at_most` so few rows matter that none can be hot.
+    """
+    if at_most is not None and at_most < HOT_KEY_ROWS:
+        return []
+    frequent = rows.groupBy(key).count().where(f"{key} IS NOT NULL AND count >= {HOT_KEY_ROWS}")
+    return [value for value, _ in frequent.orderBy(F.desc("count")).head(MAX_HOT_KEYS)]
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence) -> DataFrame:
@@ -38,17 +40,30 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence) -> D
     """
     if len(hot_keys) > MAX_HOT_KEYS:
         raise ValueError(f"at most {MAX_HOT_KEYS} keys can be broadcast, got {len(hot_keys)}")
-    is_hot = F.col(key).isNull() | F.col(key).isin(list(hot_keys))
-    values = F.struct(*(quoted(name) for name in table.columns if name != key))
-    cold = table.where(~is_hot).select(F.col(key).alias("_cold_key"), values.alias("_cold"))
-    hot = table.where(is_hot).select(F.col(key).alias("_hot_key"), values.alias("_hot"))
+    is_hot = F.expr(f"{key} IS NULL") | F.col(key).isin(list(hot_keys))
+    values = f"struct({', '.join(quoted(name) for name in table.columns if name != key)})"
+    cold = table.where(~is_hot).selectExpr(f"{key} AS _cold_key", f"{values} AS _cold")
+    hot = table.where(is_hot).selectExpr(f"{key} AS _hot_key", f"{values} AS _hot")
 
     # Hot rows pass through the shuffle join unmatched, under a stand-in key per input partition.
     stand_in = F.spark_partition_id().cast(rows.schema[key].dataType)
     routed = rows.withColumn("_route", F.when(is_hot, stand_in).otherwise(F.col(key)))
     return (
         routed.join(cold, F.expr("_route = _cold_key") & ~is_hot, "left")
-        .join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn("_found", F.coalesce("_cold", "_hot"))
-        .select(*map(quoted, rows.columns), "_found.*")
+        .join(F.broadcast(hot), F.expr(f"{key} <=> _hot_key"), "left")
+        .withColumn("_found", F.expr("coalesce(_cold, _hot)"))
+        .selectExpr(*map(quoted, rows.columns), "_found.*")
     )
+
+
+def narrowed(table: DataFrame, key: str, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
+    """Leave out, before any shuffle, rows of a large `table` that a small batch can't match.
+
+    `batch_keys` is one column of `batch_rows` rows, typed like `key`. Every matching row stays, and
+    null matches null. Others may stay too, and for a large batch all do: the join that follows
+    decides.
+    """
+    if batch_rows > MAX_BROADCAST_KEYS:
+        return table
+    wanted = F.broadcast(batch_keys.selectExpr("xxhash64(*) AS _wanted"))
+    return table.join(wanted, F.expr(f"xxhash64({key}) = _wanted"), "semi")

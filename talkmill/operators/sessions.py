@@ -1,13 +1,13 @@
-"""Cut users' log rows into sessions without ever holding one user's rows in one task.
+"""Cut users' log rows into sessions without ever holding a busy user's rows in one task.
 
-A user's rows are ordered by time, id and final intent, and a pause of more than `GAP_SECONDS`
-starts a new session. A shared account can send a large part of all rows and never pause, so the
-usual window per user is out. Two observations replace it:
+A user's rows, or *turns*, are ordered by time, id and final intent, and a pause of more than
+`GAP_SECONDS` starts a new session. A shared account can send a large part of all rows and never
+pause, so the usual window per user is out. Two observations replace it:
 
-* rows in the same half-hour slot are always in the same session, so they can be aggregated into a
+* turns in the same half-hour slot are always in the same session, so they can be aggregated into a
   *span* first, and a user has no more spans than the calendar has slots;
-* a row's neighbour in its session is at most half an hour away, so a window per user and slice of
-  time finds it if each slice also sees the nearest row of the slices beside it.
+* a window finds every turn's neighbours in a mere *chunk* of the user's ordered turns, if each
+  chunk also sees the nearest turn of the chunks beside it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from talkmill.functions.intents import intent_label, is_miss
 from talkmill.functions.times import time_slot
 from talkmill.operators.days import timed
+from talkmill.operators.lookup import find_hot_keys
+from talkmill.runtime import materialize
 
 GAP_SECONDS = 30 * 60
 TURN_ORDER = ("log_time", "id", "final_intent")
 
-# Shorter slices split a busy user more finely, longer ones share fewer rows with their neighbours.
-_SLOTS_PER_SLICE = 6
-
 
 def user_turns(log: DataFrame) -> DataFrame:
     """The log rows that have a user and a valid time, with that time as ``log_time``."""
@@ -64,43 +63,52 @@ def merge_spans(user_spans: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def slice_window() -> WindowSpec:
-    """One user's steps within one time slice, in order. `steps` leaves its rows arranged so."""
-    return Window.partitionBy("sender_id", "time_slice").orderBy(*TURN_ORDER)
+def chunk_window(*carried: str) -> WindowSpec:
+    """The steps of one user and chunk, in order. `steps` leaves its rows arranged so."""
+    return Window.partitionBy("sender_id", "chunk").orderBy(*TURN_ORDER, *carried)
 
 
-def steps(turns: DataFrame, *, look_back: bool = False) -> DataFrame:
-    """The distinct turns, each with its ``copies`` and the intent that follows in its session.
+def steps(log: DataFrame, *carried: str) -> DataFrame:
+    """The log's turns, each with the ``previous_intent`` and ``next_intent`` in its session.
 
-    ``next_intent`` is empty text for a turn without an intent, and null at the end of a session.
-    With `look_back`, ``previous_intent`` is added likewise.
+    Those are empty text for a turn without an intent, and null beyond the ends of the session. A
+    row stands for as many equal turns in succession as it has ``copies``. A user's ``chunk``
+    numbers rise with the turns. The `carried` columns of the log are kept, and break ties.
     """
-    slot = time_slot("log_time", GAP_SECONDS)
-    turns = turns.select("sender_id", *TURN_ORDER, slot.alias("_slot")).withColumn(
-        "time_slice", F.expr(f"_slot div {_SLOTS_PER_SLICE}")
-    )
-    rows = turns.groupBy("sender_id", "time_slice", *TURN_ORDER).agg(F.count("*").alias("copies"))
-    rows = rows.unionByName(_edge_turns(turns, towards=-1), allowMissingColumns=True)
-
-    window, now, intent = slice_window(), F.col("log_time"), intent_label()
-    goes_on = _within_gap(now, F.lead("log_time").over(window))
-    neighbours = {"next_intent": F.when(goes_on, F.lead(intent).over(window))}
-    if look_back:
-        rows = rows.unionByName(_edge_turns(turns, towards=1), allowMissingColumns=True)
-        went_on = _within_gap(F.lag("log_time").over(window), now)
-        neighbours["previous_intent"] = F.when(went_on, F.lag(intent).over(window))
-    return rows.withColumns(neighbours).where("copies IS NOT NULL")
-
-
-def _edge_turns(turns: DataFrame, towards: int) -> DataFrame:
-    """Lend each slice's first turn to the slice before (-1), or its last to the one after (1)."""
-    edge_slot, outermost = (0, F.min) if towards < 0 else (_SLOTS_PER_SLICE - 1, F.max)
-    return (
-        turns.where(f"pmod(_slot, {_SLOTS_PER_SLICE}) = {edge_slot}")
-        .groupBy("sender_id", (F.col("time_slice") + towards).alias("time_slice"))
-        .agg(outermost(F.struct(*TURN_ORDER)).alias("turn"))
-        .select("sender_id", "time_slice", "turn.*")
+    turns = user_turns(log).select("sender_id", *TURN_ORDER, *carried)
+    busy_users = find_hot_keys(log.where("sender_id != ''"), "sender_id")
+    is_busy = F.col("sender_id").isin(busy_users)
+    rows = turns.where(~is_busy).selectExpr("*", "1L AS copies", "0 AS chunk")
+    if busy_users:
+        rows = rows.unionByName(_in_chunks(turns.where(is_busy)))
+
+    window, now, intent = chunk_window(*carried), F.col("log_time"), intent_label()
+    went_on = _within_gap(F.lag(now).over(window), now)
+    goes_on = _within_gap(now, F.lead(now).over(window))
+    neighbours = {
+        "previous_intent": F.when(went_on, F.lag(intent).over(window)),
+        "next_intent": F.when(goes_on, F.lead(intent).over(window)),
+    }
+    return rows.withColumns(neighbours).where("copies > 0")
+
+
+def _in_chunks(turns: DataFrame) -> DataFrame:
+    """Cut turns into even ranges, and lend each range the turns beside it, with no ``copies``."""
+    distinct = turns.groupBy(*turns.columns).agg(F.count("*").alias("copies"))
+    ranges = distinct.repartitionByRange(*turns.columns)
+    # Where a range ends can differ from one computation to the next, so compute the ranges once.
+    chunks = materialize(ranges.withColumn("chunk", F.spark_partition_id()))
+
+    turn = F.struct(*turns.drop("sender_id").columns)
+    in_order = Window.partitionBy("sender_id").orderBy("chunk")
+    beside = F.array(F.lag("last").over(in_order), F.lead("first").over(in_order))
+    lent = (
+        chunks.groupBy("sender_id", "chunk")
+        .agg(F.min(turn).alias("first"), F.max(turn).alias("last"))
+        .withColumn("beside", F.array_compact(beside))
+        .selectExpr("sender_id", "chunk", "inline(beside)", "0L AS copies")
     )
+    return chunks.unionByName(lent)
 
 
 def _within_gap(earlier: Column, later: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 class SharedPath:
     """A file or folder, for the small bookkeeping that isn't worth a Spark job."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | SharedPath):
         self.spark = spark
         self._location = str(location).rstrip("/")
 
@@ -39,26 +39,24 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def children(self) -> list[SharedPath]:
-        """The entries of this folder by name; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        names = [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
-        return [self / name for name in sorted(names)]
+    def children(self, pattern: str = "*") -> list[SharedPath]:
+        """The entries of this folder that match the glob `pattern`, by name; none if it's absent."""
+        names = sorted(entry.getPath().getName() for entry in self._matches(pattern))
+        return [self / name for name in names]
 
-    def has_match(self, pattern: str) -> bool:
-        """Whether anything below this folder matches the glob `pattern`."""
-        return bool(self._file_system.globStatus((self / pattern)._path))
+    def has_child(self, pattern: str) -> bool:
+        """Whether any entry of this folder matches the glob `pattern`."""
+        return len(self._matches(pattern)) > 0
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._location)
-        self.make_folder()
-        self._file_system.deleteOnExit(self._path)
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
     def write_text(self, text: str) -> None:
         stream = self._file_system.create(self._path, True)
@@ -67,8 +65,35 @@ class SharedPath:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Write a new file that nobody can see half-written."""
+        draft = SharedPath(self.spark, f"{self}.draft")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def move_to(self, target: SharedPath) -> None:
         """Rename to `target`, which must not exist yet."""
         self._file_system.mkdirs(target._path.getParent())
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._path) or []
+
+
+class ScratchFolder(SharedPath):
+    """A folder that is created here and now, and removed at the latest when the application ends.
+
+    It refuses a location that exists, so it can never remove anything but its own files.
+    """
+
+    def __init__(self, location: SharedPath):
+        super().__init__(location.spark, location)
+        if self.exists():
+            raise FileExistsError(str(location))
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -48,6 +48,16 @@ def _intent_totals(log: str) -> str:
     FROM {grouped_rows(log)} GROUP BY intent_group"""
 
 
+def _charts(log: str) -> str:
+    return f"""
+    WITH loaded AS {log}, intents AS ({_intent_totals("loaded")})
+    SELECT 'messages_per_day' AS chart, log_date::VARCHAR AS label, total_messages AS total,
+           row_number() OVER (ORDER BY log_date)::INT AS place, NULL::DOUBLE AS share
+    FROM ({_chat_stats("loaded")})
+    UNION ALL SELECT 'top_intents', intent_group, total, place, NULL FROM intents
+    UNION ALL SELECT 'intent_share', intent_group, total, NULL, share FROM intents"""
+
+
 _NEW_CHATS = f"(FROM {TYPED_CHATS} WHERE {CUTOFF} IS NULL OR created_time > {CUTOFF})"
 _NEW_PREDICTIONS = f"""(FROM {TYPED_PREDICTIONS}
     WHERE {CUTOFF} IS NULL OR greatest(created_time, last_updated_time) > {CUTOFF})"""
@@ -199,11 +209,5 @@ SELECT intent_group, count(*) AS total, count(*) FILTER (final_intent = 'fallbac
 FROM {grouped_rows()} GROUP BY intent_group
 """
 
-CHARTS_FROM_EXPORTS = f"""
-WITH loaded AS ({FIRST_LOAD_ROWS}), intents AS ({_intent_totals("loaded")})
-SELECT 'messages_per_day' AS chart, log_date::VARCHAR AS label, total_messages AS total,
-       row_number() OVER (ORDER BY log_date)::INT AS place, NULL::DOUBLE AS share
-FROM ({_chat_stats("loaded")})
-UNION ALL SELECT 'top_intents', intent_group, total, place, NULL FROM intents
-UNION ALL SELECT 'intent_share', intent_group, total, NULL, share FROM intents
-"""
+CHARTS_FROM_EXPORTS = _charts(f"({FIRST_LOAD_ROWS})")
+CHARTS_AFTER_LOAD = _charts(LOG_AFTER_LOAD)

@@ -8,19 +8,17 @@ the main pass what it needs to stay small and balanced: the range of ids to look
 and the chats that so many predictions refer to that they must not be shuffled by key.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from talkmill.operators.classify import classify
 from talkmill.operators.cleaning import clean_scores, is_after, parse_times, times_as_text
 from talkmill.operators.dedup import first_delivered
-from talkmill.operators.lookup import hot_keys_agg, lookup
+from talkmill.operators.lookup import find_hot_keys, lookup, narrowed
 from talkmill.schemas import (
     CHATS,
     EXPORT_DATE,
@@ -28,9 +26,9 @@ from talkmill.schemas import (
     SOURCE_ORDER,
     TIME_COLUMNS,
     ExportLayout,
-    SchemaError,
     quoted,
     require_columns,
+    require_same_type,
     with_lower_case_names,
 )
 from talkmill.tables.log import LOAD_ID, LogTable, SchemaPolicy
@@ -42,8 +40,8 @@ STORED_BEFORE = "_stored_before"
 # Export columns with this suffix are leftovers of joining the two exports, and aren't loaded.
 _JOIN_SUFFIX = "_chat"
 
-# Up to this many predictions, the chat ids that they refer to may be broadcast.
-_MAX_BROADCAST_IDS = 2_000_000
+# From this many chats per prediction on, it pays to leave unwanted chats out of the shuffle.
+_SPARSE_REFERENCES = 2
 
 
 class ChatScope(StrEnum):
@@ -55,6 +53,8 @@ class ChatScope(StrEnum):
 
 @dataclass(frozen=True)
 class LoadOptions:
+    """The choices that a load leaves to its caller."""
+
     chat_scope: ChatScope = ChatScope.NEW
     schema_policy: SchemaPolicy = SchemaPolicy.EVOLVE
     keep_export_date: bool = False
@@ -62,6 +62,8 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class ExportCounts:
+    """The rows of both exports, and how many of them pass the cutoff."""
+
     chat_rows: int
     prediction_rows: int
     chats_after_filter: int
@@ -81,52 +83,61 @@ def new_rows(marked_rows: DataFrame) -> DataFrame:
     return marked_rows.where(f"{STORED_BEFORE} IS NULL").drop(STORED_BEFORE)
 
 
+def stored_ids(log: LogTable, load_id: str) -> DataFrame | None:
+    """The log's ids as `plan_batch` takes them for one load; None if there is no log yet."""
+    if not log.exists():
+        return None
+    return log.read_with_lineage().select("id", (F.col(LOAD_ID) != load_id).alias(STORED_BEFORE))
+
+
+def pending_rows(
+    chats: DataFrame,
+    predictions: DataFrame,
+    log: DataFrame,
+    cutoff: str | None,
+    options: LoadOptions = LoadOptions(),
+) -> DataFrame:
+    """The rows that the next load appends to a log with these rows. Nothing is written."""
+    stored = log.selectExpr("id AS id", f"true AS {STORED_BEFORE}")
+    return new_rows(plan_batch(chats, predictions, stored, cutoff, options).marked_rows)
+
+
 def plan_batch(
     chats: DataFrame,
     predictions: DataFrame,
-    log: LogTable,
-    load_id: str,
+    stored: DataFrame | None,
     cutoff: str | None,
     options: LoadOptions = LoadOptions(),
     choose: Callable[[DataFrame], DataFrame] = first_delivered,
 ) -> LogBatch:
     """Profile the exports and plan their log rows. `choose` picks one prediction per id."""
     chats, predictions = _checked(chats, CHATS), _checked(predictions, PREDICTIONS)
-    chat_key, reference = dict(chats.dtypes)["id"], dict(predictions.dtypes)["id_chatlog"]
-    if chat_key != reference:
-        raise SchemaError(f"chat ids are {chat_key}, but predictions refer to them as {reference}")
+    require_same_type(chats, "id", predictions, "id_chatlog")
+    if stored is not None:
+        require_same_type(stored, "id", predictions, "id")
 
     chat_cutoff = cutoff if ChatScope(options.chat_scope) is ChatScope.NEW else None
     chat_passes = is_after(chats, chat_cutoff, ["created_time"])
     of_chats, of_predictions = _profile(
         chats.select(chat_passes.alias("passes")),
-        predictions.withColumn("passes", is_after(predictions, cutoff, TIME_COLUMNS)),
+        predictions.select("id", is_after(predictions, cutoff, TIME_COLUMNS).alias("passes")),
     )
     counts = ExportCounts(of_chats.rows, of_predictions.rows, of_chats.kept, of_predictions.kept)
 
-    in_scope = chats.where(chat_passes)
-    if counts.prediction_rows <= min(_MAX_BROADCAST_IDS, counts.chats_after_filter // 4):
-        in_scope = _referred_to(in_scope, predictions)
-
     typed = parse_times(predictions)
     chosen = choose(typed.where(is_after(typed, cutoff, TIME_COLUMNS))).drop(SOURCE_ORDER)
     if not options.keep_export_date:
         chosen = chosen.drop(EXPORT_DATE)
-    marked = _mark_stored(chosen, log, load_id, of_predictions)
-    return LogBatch(counts, log_rows(marked, in_scope, of_predictions.hot_chats))
+    if stored is None:
+        marked = chosen.selectExpr("*", f"boolean(NULL) AS {STORED_BEFORE}")
+    else:
+        marked = _mark_stored(chosen, stored, predictions.select("id"), of_predictions)
 
-
-def log_rows(predictions: DataFrame, chats: DataFrame, hot_chats: list) -> DataFrame:
-    """Complete typed predictions with their chat and final intent, in the log's stored form.
-
-    The chat is the first one delivered under the id that the prediction refers to; null matches
-    null. Where both exports have a column, the prediction's is kept. All others pass through.
-    """
-    not_taken = {*predictions.columns, SOURCE_ORDER, EXPORT_DATE}
-    chat_columns = [quoted(name) for name in chats.columns if name not in not_taken]
-    kept_chats = first_delivered(chats).select(F.col("id").alias("id_chatlog"), *chat_columns)
-    joined = lookup(predictions, parse_times(kept_chats), "id_chatlog", hot_chats)
-    return times_as_text(classify(clean_scores(joined)))
+    in_scope, references = chats.where(chat_passes), predictions.select("id_chatlog")
+    if counts.chats_after_filter >= _SPARSE_REFERENCES * counts.prediction_rows:
+        in_scope = narrowed(in_scope, "id", references, counts.prediction_rows)
+    hot_chats = find_hot_keys(references, "id_chatlog", at_most=counts.predictions_after_filter)
+    return LogBatch(counts, _completed(marked, in_scope, hot_chats))
 
 
 def _checked(export: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -136,37 +147,41 @@ def _checked(export: DataFrame, layout: ExportLayout) -> DataFrame:
 
 
 def _profile(chats: DataFrame, predictions: DataFrame) -> list[Row]:
-    """Aggregate both exports, which have a flag ``passes``, into one row each, in a single job."""
-    counts = (F.expr("count(*) AS rows"), F.expr("count_if(passes) AS kept"))
-    of_predictions = predictions.agg(
+    """Aggregate both exports, which have a flag ``passes``, into one row each, in one action."""
+    counts = ("count(*) AS rows", "count_if(passes) AS kept")
+    of_chats = chats.selectExpr("0 AS side", *counts)
+    of_predictions = predictions.selectExpr(
+        "1 AS side",
         *counts,
-        F.expr("min(id) FILTER (WHERE passes) AS least_id"),
-        F.expr("max(id) FILTER (WHERE passes) AS greatest_id"),
-        F.expr("bool_or(passes AND id IS NULL) AS has_null_id"),
-        hot_keys_agg(F.expr("if(passes, id_chatlog, NULL)")).alias("hot_chats"),
+        "min(id) FILTER (WHERE passes) AS least_id",
+        "max(id) FILTER (WHERE passes) AS greatest_id",
+        "bool_or(passes AND id IS NULL) AS has_null_id",
     )
-    both = chats.agg(*counts).unionByName(of_predictions, allowMissingColumns=True)
-    return sorted(both.collect(), key=lambda row: row.hot_chats is not None)
-
+    return sorted(of_chats.unionByName(of_predictions, allowMissingColumns=True).collect())
 
-def _referred_to(chats: DataFrame, few_predictions: DataFrame) -> DataFrame:
-    """Drop unwanted chats during the scan, so that a small batch doesn't shuffle all of them."""
-    wanted = F.broadcast(few_predictions.selectExpr("id_chatlog AS _wanted"))
-    return chats.join(wanted, F.expr("id <=> _wanted"), "semi")
 
-
-def _mark_stored(predictions: DataFrame, log: LogTable, load_id: str, profile: Row) -> DataFrame:
-    """Add `STORED_BEFORE`, reading only the ids of the log, and only those in the batch's range."""
-    if not log.exists():
-        return predictions.withColumn(STORED_BEFORE, F.lit(None).cast("boolean"))
-    log.check_id_type(predictions)
-    stored = log.read_with_lineage()
-    before: Column = F.bool_or(F.col(LOAD_ID) != load_id).alias(STORED_BEFORE)
+def _mark_stored(chosen: DataFrame, stored: DataFrame, ids: DataFrame, profile: Row) -> DataFrame:
+    """Add `STORED_BEFORE`, shuffling only those of the log's ids that can be among `ids`."""
+    before = F.bool_or(STORED_BEFORE).alias(STORED_BEFORE)
     in_range = stored.where(F.col("id").between(profile.least_id, profile.greatest_id))
+    candidates = narrowed(in_range, "id", ids, profile.rows)
     # A plain equi-join reuses the partitioning by id; a null-safe one would shuffle again.
-    marked = predictions.join(in_range.groupBy("id").agg(before), "id", "left")
+    marked = chosen.join(candidates.groupBy("id").agg(before), "id", "left")
     if not profile.has_null_id:
         return marked
     null_id_before = stored.where("id IS NULL").agg(before).scalar()
-    flag = F.when(F.col("id").isNull(), null_id_before).otherwise(F.col(STORED_BEFORE))
+    flag = F.when(F.expr("id IS NULL"), null_id_before).otherwise(F.col(STORED_BEFORE))
     return marked.withColumn(STORED_BEFORE, flag)
+
+
+def _completed(predictions: DataFrame, chats: DataFrame, hot_chats: list) -> DataFrame:
+    """Complete typed predictions with their chat and final intent, in the log's stored form.
+
+    The chat is the first one delivered under the id that the prediction refers to; null matches
+    null. Where both exports have a column, the prediction's is kept. All others pass through.
+    """
+    not_taken = {*predictions.columns, SOURCE_ORDER, EXPORT_DATE}
+    chat_columns = [quoted(name) for name in chats.columns if name not in not_taken]
+    kept_chats = first_delivered(chats).selectExpr("id AS id_chatlog", *chat_columns)
+    joined = lookup(predictions, parse_times(kept_chats), "id_chatlog", hot_chats)
+    return times_as_text(classify(clean_scores(joined)))

@@ -17,6 +17,7 @@ from talkmill.plans.log_batch import (
     LogBatch,
     new_rows,
     plan_batch,
+    stored_ids,
 )
 from talkmill.runtime import new_id
 from talkmill.tables.store import LogStore
@@ -81,17 +82,17 @@ def load_log(
     """Load what is newer than the checkpoint, or everything if there is none yet.
 
     Stored rows never change, even if their prediction was updated. With nothing new, neither the
-    table nor the checkpoint is touched. Afterwards ``store.log.read_load(report.load_id)`` gives
+    table nor the checkpoint is touched. Afterwards ``store.log.read_loads(report.load_id)`` gives
     the appended rows.
 
     Pass the scheduler's run id as `load_id`: a retry under the same id counts the rows of the
     stopped attempt as its own, and so ends with the same report and checkpoint as an undisturbed
-    run. Under a new id the log ends the same, but the checkpoint may stay behind, which is harmless.
+    run. Under a new id the log ends the same; the checkpoint may stay behind, which does no harm.
     """
     load_id = load_id or new_id("load")
     with store.history.attempt(TASK_NAME, load_id) as figures:
         cutoff = store.checkpoint.read()
-        batch = plan_batch(chats, predictions, store.log, load_id, cutoff, options)
+        batch = plan_batch(chats, predictions, stored_ids(store.log, load_id), cutoff, options)
         if batch.counts.predictions_after_filter:
             metered = MeteredBatch(batch)
             store.log.append(new_rows(metered.rows), load_id, options.schema_policy)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from talkmill import schemas
 from talkmill.operators.days import LOG_DATE
 from talkmill.plans import log_repair
-from talkmill.plans.log_batch import ChatScope, LoadOptions
+from talkmill.plans.log_batch import ChatScope, LoadOptions, pending_rows
 from talkmill.plans.log_catch_up import catch_up, daily_run_report
 from talkmill.plans.log_load import load_log
 from talkmill.plans.log_upsert import upsert_log, with_outcome
@@ -34,6 +34,11 @@ def working_copy(data: Dataset, warehouse: Warehouse | None = None) -> LogStore:
     return store.adopt(data.log(), data.cutoff())
 
 
+def next_load(data: Dataset) -> DataFrame:
+    """The rows that the daily load appends to the folder's log, without making a copy of it."""
+    return pending_rows(data.chats(), data.predictions(), data.log(), data.cutoff())
+
+
 def stored_rows(store: LogStore) -> DataFrame:
     """The rows of a store's log; none if no load has had anything to write yet."""
     if store.log.exists():
@@ -57,7 +62,7 @@ def incremental_load(
     data = Dataset(spark, data_dir)
     store = working_copy(data)
     report = load_log(data.chats(), data.predictions(), store, LoadOptions(chat_scope))
-    return store.log.read_load(report.load_id)
+    return store.log.read_loads(report.load_id)
 
 
 def incremental_load_all_chats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,9 @@ from talkmill.operators.days import LOG_DATE, with_log_date
 from talkmill.operators.dedup import first_delivered
 from talkmill.operators.lookup import find_hot_keys, lookup
 from talkmill.schemas import CHAT_COLUMNS, TIME_COLUMNS, quoted
+from talkmill.tables.batches import BatchTable
 from talkmill.tables.history import RunHistory
-from talkmill.tables.warehouse import BatchTable, Table, Warehouse, store_partitioned
+from talkmill.tables.warehouse import Table, Warehouse, store_partitioned
 
 _logger = logging.getLogger(__name__)
 

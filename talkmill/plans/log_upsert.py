@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.operators.dedup import latest_versions
-from talkmill.operators.lookup import hot_keys_agg, lookup
-from talkmill.plans.log_batch import STORED_BEFORE, ChatScope, LoadOptions, new_rows, plan_batch
+from talkmill.operators.lookup import find_hot_keys, lookup, narrowed
+from talkmill.plans.log_batch import (
+    STORED_BEFORE,
+    ChatScope,
+    LoadOptions,
+    new_rows,
+    plan_batch,
+    stored_ids,
+)
 from talkmill.plans.log_load import LoadReport, MeteredBatch
-from talkmill.runtime import materialize, new_id
+from talkmill.runtime import materialized, new_id
 from talkmill.schemas import SCORE_COLUMNS
 from talkmill.tables.log import LOAD_ID, UPDATED_BY, LogTable
+from talkmill.tables.rewrites import FILE
 from talkmill.tables.store import LogStore
 
 TASK_NAME = "log_upsert"
@@ -31,18 +39,17 @@ def upsert_log(
     """
     load_id = load_id or new_id("upsert")
     with store.history.attempt(TASK_NAME, load_id) as figures:
-        cutoff = store.checkpoint.read()
+        cutoff, stored = store.checkpoint.read(), stored_ids(store.log, load_id)
         options = LoadOptions(chat_scope=ChatScope.ALL)
-        metered = MeteredBatch(
-            plan_batch(chats, predictions, store.log, load_id, cutoff, options, latest_versions)
-        )
-        changes = materialize(metered.rows)
-        report = metered.report(load_id, cutoff)
-        figures.update(asdict(report), updated_rows=0)
-        if report.already_stored:
-            figures["updated_rows"] = _update(store.log, changes.where(STORED_BEFORE), load_id)
-        if report.written_rows:
-            store.log.append(new_rows(changes), load_id)
+        batch = MeteredBatch(plan_batch(chats, predictions, stored, cutoff, options, latest_versions))
+        with materialized(batch.rows) as changes:
+            report = batch.report(load_id, cutoff)
+            figures.update(asdict(report), updated_rows=0)
+            if report.already_stored:
+                updates = changes.where(STORED_BEFORE)
+                figures["updated_rows"] = _update(store.log, updates, report.already_stored, load_id)
+            if report.written_rows:
+                store.log.append(new_rows(changes), load_id)
         if report.cutoff_after != cutoff:
             store.checkpoint.save(report.cutoff_after)
     return report
@@ -58,22 +65,24 @@ def with_outcome(log: LogTable, load_id: str) -> DataFrame:
     return log.read_with_lineage().withColumn("outcome", outcome).drop(LOAD_ID, UPDATED_BY)
 
 
-def _update(log: LogTable, changes: DataFrame, load_id: str) -> int:
-    """Rewrite the loads that hold a changed id, and no others; return the rows updated."""
-    stored = log.read_with_lineage()
-    columns = [name for name in UPDATED_COLUMNS if name in changes.columns and name in stored.columns]
+def _update(log: LogTable, changes: DataFrame, changed_ids: int, load_id: str) -> int:
+    """Rewrite the files that hold a changed id, and no others; return the rows updated."""
+    stored = log.read_with_files()
+    changes = changes.withColumn(UPDATED_BY, F.lit(load_id))
+    in_both = set(changes.columns) & set(stored.columns)
+    columns = [name for name in (*UPDATED_COLUMNS, UPDATED_BY) if name in in_both]
     # With their true size known, few updates are broadcast and the log is never shuffled.
-    updates = materialize(changes.select("id", F.struct(*columns).alias("_update")))
-    matched = stored.join(updates, "id", "semi")
-    loads, hot_ids, updated_rows = matched.agg(
-        F.collect_set(LOAD_ID), hot_keys_agg(F.col("id")), F.count("*")
-    ).first()
+    with materialized(changes.select("id", F.struct(*columns).alias("_update"))) as updates:
+        rows_per_file = _rows_per_file(stored, updates.select("id"), changed_ids)
+        touched = stored.where(F.col(FILE).isin(list(rows_per_file)))
+        revised = lookup(touched, updates, "id", find_hot_keys(touched, "id")).withColumns(
+            {name: F.expr(f"if(_update IS NULL, {name}, _update.{name})") for name in columns}
+        )
+        log.rewrite(rows_per_file, revised)
+    return sum(rows_per_file.values())
+
 
-    touched = lookup(stored.where(F.col(LOAD_ID).isin(loads)), updates, "id", hot_ids)
-    values = {name: F.col("_update")[name] for name in columns} | {UPDATED_BY: F.lit(load_id)}
-    has_update = F.col("_update").isNotNull()
-    revised = {
-        name: F.when(has_update, value).otherwise(F.col(name)) for name, value in values.items()
-    }
-    log.rewrite_loads(touched.withColumns(revised).drop("_update"))
-    return updated_rows
+def _rows_per_file(stored: DataFrame, ids: DataFrame, id_count: int) -> dict[str, int]:
+    """The files that hold any of `ids`, with the number of such rows."""
+    copies = narrowed(stored, "id", ids, id_count).groupBy("id", FILE).count()
+    return dict(copies.join(ids, "id", "semi").groupBy(FILE).sum("count").collect())

@@ -1,7 +1,7 @@
 """The jobs that keep the daily statistics in step with the log. All of them can be rerun."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from talkmill.operators.days import LOG_DATE, dated, distinct_days, is_among
 from talkmill.runtime import materialize, new_id
-from talkmill.sources.console_lines import parse_lines, rejected_lines, sum_lines
+from talkmill.sources import console_lines
+from talkmill.tables.batches import BatchTable
 from talkmill.tables.history import FAILED, SUCCESS, RunHistory
-from talkmill.tables.log import LOAD_ID, UPDATED_BY, LogTable
+from talkmill.tables.log import LogTable
 from talkmill.tables.stats import CHAT_STATS, FALLBACK_STATS, ChatStats, DailyStats, FallbackStats
-from talkmill.tables.warehouse import BatchTable, Warehouse
+from talkmill.tables.warehouse import Warehouse
 
 TASK_NAME = "gold_load"
 
@@ -35,13 +36,48 @@ def load_statistics(
     warehouse: Warehouse,
     chat_table: str = CHAT_STATS,
     fallback_table: str = FALLBACK_STATS,
+    *,
+    bucketed: bool = False,
 ) -> tuple[ChatStats, FallbackStats]:
     """Fill both daily tables from the whole log, creating them if they are missing."""
     with RunHistory(warehouse).attempt(TASK_NAME, new_id("all")) as figures:
-        tables = ChatStats(warehouse, chat_table), FallbackStats(warehouse, fallback_table)
-        for stats in tables:
-            figures.update(refresh(stats, log))
-    return tables
+        chat_stats = ChatStats(warehouse, chat_table)
+        fallback_stats = FallbackStats(warehouse, fallback_table, bucketed=bucketed)
+        figures.update(refresh(chat_stats, log))
+        figures.update(refresh(fallback_stats, log))
+    return chat_stats, fallback_stats
+
+
+def refresh_new_loads(
+    tables: Sequence[DailyStats], log: LogTable, history: RunHistory
+) -> list[str]:
+    """Replace the days of the loads that `tables` don't count yet, and return those loads.
+
+    The tables remember which loads they count, so this also completes a run that stopped between
+    its load and its statistics. The cost depends on those days, not on the length of the history.
+    """
+    loads = log.load_ids()
+    new = [load for load in loads if not all(stats.counts.has_batch(load) for stats in tables)]
+    if new:
+        with history.attempt(TASK_NAME, new_id("new")) as figures:
+            days = None if new == loads else distinct_days(dated(log.read_loads(*new)))
+            for stats in tables:
+                figures.update(refresh(stats, log.read(), days))
+                for load in new:
+                    stats.counts.mark_batch(load)
+    return new
+
+
+def refresh_touched_days(stats: DailyStats, log: LogTable, load_id: str) -> list[date]:
+    """Replace the days on which one merge inserted or updated rows, and return them.
+
+    The days are found from the log's own lineage, so a stopped refresh can be completed later.
+    """
+    days = distinct_days(dated(log.read_loads(load_id).union(log.read_updated(load_id))))
+    if days:
+        refresh(stats, log.read(), days)
+    stats.counts.mark_batch(load_id)
+    return days
 
 
 def refresh_yesterday(
@@ -89,18 +125,6 @@ def backfill_missed_days(
     return loaded.fillna(0, "failed_runs")
 
 
-def refresh_touched_days(stats: DailyStats, log: LogTable, load_id: str) -> list[date]:
-    """Replace the days on which one load inserted or updated rows, and return them.
-
-    The days are found from the log's own lineage, so a stopped refresh can be completed later.
-    """
-    touched = (F.col(LOAD_ID) == load_id) | (F.col(UPDATED_BY) == load_id)
-    days = distinct_days(dated(log.read_with_lineage().where(touched)))
-    if days:
-        refresh(stats, log.read(), days)
-    return days
-
-
 def load_console_lines(
     lines: DataFrame, stats: FallbackStats, quarantine: BatchTable, batch_id: str
 ) -> DataFrame:
@@ -108,8 +132,8 @@ def load_console_lines(
 
     Unusable lines go to `quarantine` with the reason. Returns what the lines sum to.
     """
-    parsed = materialize(parse_lines(lines))
-    quarantine.write(rejected_lines(parsed), batch_id)
-    totals = materialize(sum_lines(parsed))
-    stats.add_counts(totals, batch_id)
-    return totals
+    digest = materialize(console_lines.digest_lines(lines))
+    quarantine.write(console_lines.rejected(digest), batch_id)
+    sums = console_lines.sums(digest)
+    stats.counts.add(sums, batch_id)
+    return sums

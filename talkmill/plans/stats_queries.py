@@ -4,34 +4,38 @@ The folder is only read. Each job builds the daily tables that it needs in a scr
 the cluster's shared folder, and answers from what it stored there.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.operators.days import LOG_DATE, is_among
 from talkmill.plans import dashboard, stats_load
-from talkmill.plans.log_queries import incremental_load, working_copy
+from talkmill.plans.chain import exports_to_charts
+from talkmill.plans.log_queries import next_load, working_copy
 from talkmill.plans.log_sql import USERS_OF_DAY, query_log
 from talkmill.plans.log_upsert import upsert_log
 from talkmill.runtime import materialize, new_id
 from talkmill.sources.dataset import RUN_DATE, Dataset
+from talkmill.tables.batches import BatchTable
 from talkmill.tables.history import RunHistory
 from talkmill.tables.stats import ChatStats, DailyStats, FallbackStats
-from talkmill.tables.warehouse import BatchTable, Warehouse
+from talkmill.tables.store import LogStore
+from talkmill.tables.warehouse import Warehouse
 
 _GROUP_KEY = [LOG_DATE, "intent_group"]
+_YESTERDAY = RUN_DATE - timedelta(days=1)
 
 
-def stored_chat_stats(spark: SparkSession, data_dir: str, **options) -> ChatStats:
+def stored_chat_stats(spark: SparkSession, data_dir: str, *, hashed: bool = False) -> ChatStats:
     """The daily chat table, built from the folder's whole log."""
-    stats = ChatStats(Warehouse.scratch(spark), **options)
+    stats = ChatStats(Warehouse.scratch(spark), hashed=hashed)
     stats_load.refresh(stats, Dataset(spark, data_dir).log())
     return stats
 
 
-def stored_fallback_stats(spark: SparkSession, data_dir: str, **options) -> FallbackStats:
+def stored_fallback_stats(spark: SparkSession, data_dir: str) -> FallbackStats:
     """The daily fallback table, built from the folder's whole log."""
-    stats = FallbackStats(Warehouse.scratch(spark), **options)
+    stats = FallbackStats(Warehouse.scratch(spark))
     stats_load.refresh(stats, Dataset(spark, data_dir).log())
     return stats
 
@@ -57,7 +61,9 @@ def load_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.first_rows(*tables)
 
 
-def chat_stats_yesterday(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def chat_stats_yesterday(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """What the nightly chat task stores for the day before `run_date`."""
     return _after_nightly_task(ChatStats, spark, data_dir, run_date)
 
@@ -69,7 +75,9 @@ def fallback_stats_yesterday(
     return _after_nightly_task(FallbackStats, spark, data_dir, run_date)
 
 
-def backfill_missed_days(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def backfill_missed_days(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
     """Load and return the days that the nightly chat task never covered."""
     data, stats = Dataset(spark, data_dir), ChatStats(Warehouse.scratch(spark))
     return stats_load.backfill_missed_days(stats, data.log(), data.task_runs(), run_date)
@@ -79,7 +87,7 @@ def chat_stats_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next load into the daily chat table; return each day's figures before and after."""
     stats = stored_chat_stats(spark, data_dir)
     before = materialize(stats.read().toDF(LOG_DATE, "messages_before", "users_before"))
-    stats.accumulate(incremental_load(spark, data_dir), new_id("load"))
+    stats.accumulate(next_load(Dataset(spark, data_dir)), new_id("load"))
     return before.join(stats.read(), LOG_DATE, "right").fillna(0)
 
 
@@ -87,7 +95,7 @@ def fallback_stats_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next load into the daily fallback table; return the counts before and after."""
     stats = stored_fallback_stats(spark, data_dir)
     before = materialize(stats.read().selectExpr(*_GROUP_KEY, "total_queries AS queries_before"))
-    stats.accumulate(incremental_load(spark, data_dir), new_id("load"))
+    stats.accumulate(next_load(Dataset(spark, data_dir)), new_id("load"))
     return before.join(stats.read(), _GROUP_KEY, "right").fillna(0)
 
 
@@ -107,7 +115,7 @@ def load_from_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats_load.load_console_lines(lines, stats, quarantine, new_id("lines"))
 
 
-def users_of_day(spark: SparkSession, data_dir: str, day: date = date(2024, 4, 28)) -> DataFrame:
+def users_of_day(spark: SparkSession, data_dir: str, day: date = _YESTERDAY) -> DataFrame:
     """The distinct users of one day, asked of the log in SQL with the day as a bound value."""
     return query_log(Dataset(spark, data_dir).log(), USERS_OF_DAY, day=day)
 
@@ -133,9 +141,17 @@ def report_fallback_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exports_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the raw exports through the log and the daily tables to the three charts."""
-    data = Dataset(spark, data_dir)
-    return dashboard.exports_to_charts(data.chats(), data.predictions(), Warehouse.scratch(spark))
+    """From the raw exports through a new log and the daily tables to the three charts."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    return exports_to_charts(data.chats(), data.predictions(), LogStore.open(warehouse), warehouse)
+
+
+def daily_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three charts after a daily run of the chain, which recomputes only the new rows' days."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    store, tables = working_copy(data, warehouse), [ChatStats(warehouse), FallbackStats(warehouse)]
+    stats_load.refresh_new_loads(tables, store.log, store.history)
+    return exports_to_charts(data.chats(), data.predictions(), store, warehouse)
 
 
 def _after_nightly_task(

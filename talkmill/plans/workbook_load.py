@@ -7,8 +7,8 @@ from talkmill.plans.log_load import LoadReport, load_log
 from talkmill.runtime import materialize
 from talkmill.schemas import CHATS, PREDICTIONS, ExportLayout
 from talkmill.sources import workbooks
+from talkmill.tables.batches import BatchTable
 from talkmill.tables.store import LogStore
-from talkmill.tables.warehouse import BatchTable
 
 
 def export_from_sheets(sheets: DataFrame, layout: ExportLayout, *, extra_columns: bool) -> DataFrame:

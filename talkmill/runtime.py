@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmill.paths import SharedPath
+from talkmill.paths import ScratchFolder, SharedPath
 
 
 def new_id(label: str) -> str:
@@ -31,11 +31,9 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     return SharedPath(spark, location).absolute()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """A new, empty folder in the shared folder that lasts until the application ends."""
-    folder = shared_folder(spark) / new_id(label)
-    folder.make_temporary_folder()
-    return folder
+    return ScratchFolder(shared_folder(spark) / new_id(label))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,9 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     For results that are used more than once. Unlike a cache, the files outlive any executor, let
     each reader prune columns, and give the planner a true size to choose joins by.
     """
-    location = str(scratch_folder(rows.sparkSession, "step") / "rows")
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _through_files(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the block, so that a long stream leaves nothing behind."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _through_files(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -63,3 +69,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the caller's with `settings` on top, for a stream that outlives any block."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def _through_files(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    location = str(folder / "rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -84,3 +84,10 @@ def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None
     missing = [name for name in required if name.lower() not in present]
     if missing:
         raise SchemaError(f"{what} lack required columns: {', '.join(missing)}")
+
+
+def require_same_type(rows: DataFrame, key: str, other_rows: DataFrame, other_key: str) -> None:
+    """Refuse to compare keys of different types, since they would quietly fail to match."""
+    kind, other_kind = dict(rows.dtypes)[key], dict(other_rows.dtypes)[other_key]
+    if kind != other_kind:
+        raise SchemaError(f"can't match {key}, which is {kind}, with {other_key} as {other_kind}")

@@ -10,6 +10,8 @@ from talkmill.operators.days import LOG_DATE, dated
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
+_MERGE_GROUPS = 64
+
 
 def confidence_quantiles(log: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Per week and predicted intent, the scored rows and three quantiles of their confidence.
@@ -35,16 +37,22 @@ def confidence_quantiles(log: DataFrame, rank_error: float = 0.002) -> DataFrame
 def heavy_senders(log: DataFrame, share: float = 0.002) -> DataFrame:
     """The users with at least `share` of all rows that have a user, and none with under half of it.
 
-    One pass with a frequent-items sketch, and no shuffle of users. The sketch tracks enough items
-    to be off by less than an eighth of `share`, so a cut at three quarters of it keeps both promises.
+    One pass with frequent-items sketches, and no shuffle of users. The tasks' sketches are merged
+    in a fixed number of groups, and the groups' lists are added up. Neither a sketch's own error
+    nor the end of its list costs more than an eighth of `share`, so a cut at three quarters of it
+    keeps both promises.
     """
-    candidates, tracked = math.ceil(2 / share), math.ceil(32 / share)
+    listed, tracked = math.ceil(8 / share), math.ceil(32 / share)
     return (
         log.where("sender_id != ''")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(
-            F.expr(f"approx_top_k(sender_id, {candidates}, {tracked}) AS frequent"),
-            F.count("*").alias("total_rows"),
+            F.expr(f"approx_top_k(sender_id, {listed}, {tracked}) AS frequent"),
+            F.count("*").alias("rows"),
         )
-        .select(F.inline("frequent").alias("sender_id", "approx_rows"), "total_rows")
+        .selectExpr("flatten(collect_list(frequent)) AS frequent", "sum(rows) AS total_rows")
+        .select(F.inline("frequent").alias("sender_id", "rows"), "total_rows")
+        .groupBy("sender_id")
+        .agg(F.sum("rows").alias("approx_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * share))
     )

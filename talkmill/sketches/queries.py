@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmill.operators.days import LOG_DATE
 from talkmill.plans.stats_queries import stored_chat_stats
 from talkmill.sketches import distributions, users
 from talkmill.sources.dataset import Dataset
-from talkmill.tables.warehouse import Warehouse, store_partitioned
+from talkmill.tables.warehouse import Warehouse
 
 
 def hashed_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,19 +16,19 @@ def hashed_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and estimated users per day."""
     states = users.daily_states(Dataset(spark, data_dir).log())
-    return users.daily_estimates(_stored(states, "user_states_daily", LOG_DATE))
+    return users.daily_estimates(_stored(states, "user_states_daily"))
 
 
 def approx_intent_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users per intent group by week, by month and overall."""
     states = users.daily_intent_states(Dataset(spark, data_dir).log())
-    return users.intent_estimates_by_period(_stored(states, "intent_user_states_daily", LOG_DATE))
+    return users.intent_estimates_by_period(_stored(states, "intent_user_states_daily"))
 
 
 def approx_returning_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated users that any two weeks have in common."""
     states = users.weekly_states(Dataset(spark, data_dir).log())
-    return users.week_overlaps(_stored(states, "user_states_weekly", "week"))
+    return users.week_overlaps(_stored(states, "user_states_weekly"))
 
 
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +41,5 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.heavy_senders(Dataset(spark, data_dir).log())
 
 
-def _stored(states: DataFrame, table: str, period: str) -> DataFrame:
-    return store_partitioned(Warehouse.scratch(states.sparkSession), table, states, period).read()
+def _stored(states: DataFrame, table: str) -> DataFrame:
+    return users.store_states(states, Warehouse.scratch(states.sparkSession), table).read()

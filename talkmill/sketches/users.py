@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.text import user_id
 from talkmill.operators.days import LOG_DATE, dated, dated_with_group, with_periods
+from talkmill.runtime import session_settings
+from talkmill.tables.warehouse import Table, Warehouse, store_partitioned
 
 # HyperLogLog with 2^14 registers: at most 16 KB, and a standard error of 0.8%.
 HLL_BITS = 14
 # Theta sketches can also be intersected. With 2^16 entries: 512 KB, and a standard error of 0.4%.
 THETA_BITS = 16
 
+# By default a task sorts all its rows once it has 128 sketches open. These are 64 MB at the most.
+_OPEN_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
+
+def store_states(states: DataFrame, warehouse: Warehouse, table: str) -> Table:
+    """Store states by their first column, the day or week; storing a period again replaces it."""
+    with session_settings(states.sparkSession, _OPEN_SKETCHES):
+        return store_partitioned(warehouse, table, states, states.columns[0])
+
 
 def daily_states(log: DataFrame) -> DataFrame:
     """Per day, the exact ``total_messages`` and a ``user_state``."""
@@ -22,7 +33,8 @@ def daily_states(log: DataFrame) -> DataFrame:
 
 def daily_estimates(states: DataFrame) -> DataFrame:
     """Messages and estimated users per day, from `daily_states`."""
-    return states.groupBy(LOG_DATE).agg(F.sum("total_messages").alias("total_messages"), _estimate())
+    days = states.groupBy(LOG_DATE)
+    return days.agg(F.sum("total_messages").alias("total_messages"), _estimate())
 
 
 def daily_intent_states(log: DataFrame) -> DataFrame:
@@ -55,8 +67,8 @@ def week_overlaps(states: DataFrame) -> DataFrame:
     weeks = states.groupBy("week").agg(F.theta_union_agg("user_state", THETA_BITS).alias("state"))
     later = Window.orderBy("week").rowsBetween(1, Window.unboundedFollowing)
     return (
-        weeks.select(F.col("week").alias("week_a"), F.collect_list("week").over(later).alias("later"))
-        .select("week_a", F.explode("later").alias("week_b"))
+        weeks.select("week", F.collect_list("week").over(later).alias("later"))
+        .selectExpr("week AS week_a", "explode(later) AS week_b")
         .repartition("week_b")
         .join(weeks.toDF("week_a", "state_a"), "week_a")
         .join(weeks.toDF("week_b", "state_b"), "week_b")

@@ -12,12 +12,13 @@ from talkmill.functions.text import stripped, without_quotes
 from talkmill.functions.times import parse_iso_date
 from talkmill.operators.cleaning import with_computed_once
 
-_FIELDS = ("log_date", "intent_group", "total_queries", "fallback_queries")
-_COUNTS = _FIELDS[2:]
+_KEYS = ("log_date", "intent_group")
+_COUNTS = ("total_queries", "fallback_queries")
+_FIELDS = (*_KEYS, *_COUNTS)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split ``line_text`` into typed fields; ``problem`` says why a line can't be used, or is null.
+    """Split ``line_text`` into typed fields; ``problem`` says why a line is unusable, or is null.
 
     Fields after the fourth are ignored, and an empty count is 0. Blank lines are dropped.
     """
@@ -39,15 +40,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("problem", problem).drop("_fields")
 
 
-def sum_lines(parsed: DataFrame) -> DataFrame:
-    """Per day and intent group, the summed counts of the usable lines, and their ``line_count``."""
+def digest_lines(lines: DataFrame) -> DataFrame:
+    """Sum the usable lines and keep the others whole, in one pass; see `sums` and `rejected`."""
+    unusable = F.when(F.col("problem").isNotNull(), F.struct(*lines.columns, "problem"))
     return (
-        parsed.where("problem IS NULL")
-        .groupBy("log_date", "intent_group")
+        parse_lines(lines)
+        .groupBy(*_KEYS, unusable.alias("unusable"))
         .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.count("*").alias("line_count"))
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that can't be used, as they came, with their ``problem``."""
-    return parsed.where("problem IS NOT NULL").drop(*_FIELDS)
+def sums(digest: DataFrame) -> DataFrame:
+    """Per day and intent group, the summed counts of the usable lines, and their ``line_count``."""
+    return digest.where("unusable IS NULL").drop("unusable")
+
+
+def rejected(digest: DataFrame) -> DataFrame:
+    """The unusable lines as they came, with their ``problem`` and how often each of them came."""
+    return digest.where("unusable IS NOT NULL").select("unusable.*", "line_count")

@@ -12,7 +12,8 @@ from talkmill.schemas import (
     field_types,
     with_lower_case_names,
 )
-from talkmill.tables.warehouse import BatchTable, Table, Warehouse, store_partitioned
+from talkmill.tables.batches import BatchTable
+from talkmill.tables.warehouse import Table, Warehouse, store_partitioned
 
 # CSV as RFC 4180 has it: a quote is doubled, a backslash is data, and a field may span lines.
 _CSV_DIALECT = {
@@ -53,10 +54,9 @@ def read_export(
         _check_types(rows, schema, path)
         return _with_source_order(rows)
 
-    columns = list(dict.fromkeys([SOURCE_ORDER, *field_types(schema)]))
     if quarantine is None:
         rows = reader.schema(schema).load(path, mode="FAILFAST")
-        return _with_source_order(rows).select(columns)
+        return _in_declared_order(_with_source_order(rows), schema)
 
     rows = reader.schema(f"{schema}, {_UNFIT} string").load(path, columnNameOfCorruptRecord=_UNFIT)
     is_unfit = F.col(_UNFIT).isNotNull()
@@ -65,7 +65,7 @@ def read_export(
     parsed = materialize(_with_source_order(rows))
     unfit = parsed.where(is_unfit).selectExpr("_file AS file_path", f"{_UNFIT} AS record")
     quarantine.write(unfit, new_id("read"))
-    return parsed.where(~is_unfit).select(columns)
+    return _in_declared_order(parsed.where(~is_unfit).drop("_file", _UNFIT), schema)
 
 
 def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -92,6 +92,11 @@ def _check_types(rows: DataFrame, schema: str, path: str) -> None:
             raise SchemaError(f"{path}: {name} is {found[name]}, but is declared {declared}")
 
 
+def _in_declared_order(rows: DataFrame, schema: str) -> DataFrame:
+    """Undo that Spark moves a column which comes from folder names to the end."""
+    return rows.select(*dict.fromkeys([*field_types(schema), *rows.columns]))
+
+
 def _with_source_order(rows: DataFrame) -> DataFrame:
     if SOURCE_ORDER in map(str.lower, rows.columns):
         return rows

@@ -6,8 +6,8 @@ from talkmill import schemas
 from talkmill.sources import workbooks
 from talkmill.sources.dataset import Dataset
 from talkmill.sources.exports import land_typed
-from talkmill.runtime import materialize
-from talkmill.tables.warehouse import BatchTable, Warehouse
+from talkmill.tables.batches import BatchTable
+from talkmill.tables.warehouse import Warehouse
 
 
 def land_typed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,4 +28,4 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_workbook_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the columns and types of each kind of export from all of its spreadsheets."""
     files = workbooks.spread(Dataset(spark, data_dir).workbook_files())
-    return workbooks.infer_columns(materialize(workbooks.unpack(files)))
+    return workbooks.infer_columns(workbooks.unpack(files))

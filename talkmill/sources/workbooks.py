@@ -29,18 +29,27 @@ from talkmill.schemas import (
     quoted,
 )
 from talkmill.sources import xlsx
-from talkmill.tables.warehouse import BatchTable
+from talkmill.tables.batches import BatchTable
 
 cloudpickle.register_pickle_by_value(xlsx)
 
 SCAN_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 
-# A byte of a workbook costs far more than a byte of Parquet, and opening one costs far less.
-SCAN_SETTINGS = {
-    "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "16k",
-}
+# The kind of cell that `infer_columns` counts a file's header under.
+_HEADER = -1
+
+
+def scan_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings that deal workbook files out evenly.
+
+    A byte of a workbook costs far more than a byte of Parquet, and opening one costs far less.
+    """
+    return {
+        "spark.sql.files.maxPartitionBytes": "32m",
+        "spark.sql.files.openCostInBytes": "1k",
+        "spark.sql.files.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism),
+    }
 
 
 def as_files(scan: DataFrame, kind: str | None = None) -> DataFrame:
@@ -63,22 +72,23 @@ def unpack(files: DataFrame) -> DataFrame:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal *files* from a table out to all cores; a scan splits them for reading, not unpacking."""
+    """Give every core some of the *files* of a table, if its scan has too few splits for that."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.rdd.getNumPartitions()), "file_id")
+    return files if files.rdd.getNumPartitions() > 2 * cores else files.repartition(cores, "file_id")
 
 
 def read_workbook_folder(
     spark: SparkSession, path: str, quarantine: BatchTable, kind: str | None = None
 ) -> DataFrame:
-    """Unpack all workbooks under `path` once, list the unusable in `quarantine`, return *sheets*."""
+    """Unpack all workbooks under `path` into *sheets*, and list the unusable in `quarantine`."""
     scan = spark.read.format("binaryFile").load(path, **SCAN_OPTIONS)
-    with session_settings(spark, SCAN_SETTINGS):
+    with session_settings(spark, scan_settings(spark)):
         sheets = materialize(unpack(as_files(scan, kind)))
     verdicts = file_verdicts(sheets)
     empty = _listed_files(scan, kind).join(verdicts, ["export_kind", "file_name"], "anti")
     empty = empty.selectExpr("*", "'unreadable' AS verdict", "'the file is empty' AS error")
-    quarantine.write(unusable(verdicts).unionByName(empty, allowMissingColumns=True), new_id("read"))
+    set_aside = unusable(verdicts).unionByName(empty, allowMissingColumns=True)
+    quarantine.write(set_aside, new_id("read"))
     return sheets
 
 
@@ -153,32 +163,30 @@ def as_export(rows: DataFrame) -> DataFrame:
 
 
 def infer_columns(sheets: DataFrame) -> DataFrame:
-    """Per export kind and header, the files that have it, its cells by kind, and a fitting type."""
-    number = "try_cast(cell.content AS double)"
+    """Per export kind and header: the files that have it, its cells by kind, and a fitting type."""
+    # The header joins the rows as one more row of cells, so that the sheets are read only once.
+    header_cells = f"""transform(header, (name, at) -> CASE
+        WHEN part = 0 AND array_position(header, name) = at + 1
+        THEN named_struct('kind', tinyint({_HEADER}), 'content', name) END)"""
+    number = "try_cast(content AS double)"
     is_whole = f"{number} <=> rint({number})"
-    cells = (
-        sheets.select("export_kind", "header", F.explode("rows.cells").alias("cells"))
-        .select("export_kind", "header", F.posexplode("cells").alias("position", "cell"))
-        .selectExpr("export_kind", "get(header, position) AS column_name", "cell")
-        .where("cell IS NOT NULL")
-    )
-    headers = sheets.where("part = 0").select(
-        "export_kind", F.explode(F.array_distinct("header")).alias("column_name")
-    )
     inferred_type = """CASE WHEN text_cells > 0 THEN 'string'
         WHEN date_cells > 0 THEN if(whole_cells + fraction_cells = 0, 'timestamp', 'string')
         WHEN fraction_cells > 0 THEN 'double'
         WHEN whole_cells > 0 THEN 'bigint' ELSE 'empty' END"""
     return (
-        cells.unionByName(headers, allowMissingColumns=True)
+        sheets.selectExpr("export_kind", "header", f"array_append(rows.cells, {header_cells}) rows")
+        .selectExpr("export_kind", "header", "explode(rows) AS cells")
+        .selectExpr("export_kind", "header", "posexplode(cells) AS (position, cell)")
+        .selectExpr("export_kind", "get(header, position) AS column_name", "cell.*")
         .where("column_name IS NOT NULL")
         .groupBy("export_kind", "column_name")
         .agg(
-            F.expr("count_if(cell IS NULL) AS file_count"),
-            F.expr(f"count_if(cell.kind = {xlsx.TEXT}) AS text_cells"),
-            F.expr(f"count_if(cell.kind = {xlsx.DATE}) AS date_cells"),
-            F.expr(f"count_if(cell.kind = {xlsx.NUMBER} AND {is_whole}) AS whole_cells"),
-            F.expr(f"count_if(cell.kind = {xlsx.NUMBER} AND NOT {is_whole}) AS fraction_cells"),
+            F.expr(f"count_if(kind = {_HEADER}) AS file_count"),
+            F.expr(f"count_if(kind = {xlsx.TEXT}) AS text_cells"),
+            F.expr(f"count_if(kind = {xlsx.DATE}) AS date_cells"),
+            F.expr(f"count_if(kind = {xlsx.NUMBER} AND {is_whole}) AS whole_cells"),
+            F.expr(f"count_if(kind = {xlsx.NUMBER} AND NOT {is_whole}) AS fraction_cells"),
         )
         .withColumn("inferred_type", F.expr(inferred_type))
     )

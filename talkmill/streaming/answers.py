@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from talkmill.functions.times import microseconds_between, time_slot
 from talkmill.operators.cleaning import parse_times
+from talkmill.operators.days import time_bounds
 from talkmill.schemas import SOURCE_ORDER
 from talkmill.streaming.runner import StreamRun
-from talkmill.tables.warehouse import BatchTable, Warehouse
+from talkmill.tables.batches import BatchTable
+from talkmill.tables.warehouse import Warehouse
 
 # A prediction answers its chat if it was created no earlier, and at most this much later.
 ANSWER_SECONDS = 600
@@ -42,11 +44,7 @@ class AnswerMatches:
         """Write the pairs of which at least one side is new."""
         self._arrivals.write(batch, batch_id)
         new = self._arrivals.read_batch(batch_id)
-        reach = f"INTERVAL {ANSWER_SECONDS} SECONDS"
-        bounds = new.selectExpr(
-            f"string(min(created_time) - {reach})", f"string(max(created_time) + {reach})"
-        )
-        earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds.first())
+        earliest, latest = time_bounds(new, "created_time", "created_time", ANSWER_SECONDS)
         old = self._arrivals.read_without(batch_id)
         old = old.where(F.col("created_time").between(earliest, latest))
         self._matches.write(_pairs(new, new.union(old)).union(_pairs(old, new)), batch_id)

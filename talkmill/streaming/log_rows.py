@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from talkmill.functions.intents import is_miss
 from talkmill.functions.times import stored_text
 from talkmill.operators import sessions
-from talkmill.operators.days import timed
-from talkmill.runtime import session_settings
+from talkmill.operators.days import time_bounds, timed
+from talkmill.runtime import materialized, session_settings
 from talkmill.streaming.runner import StreamRun
+from talkmill.tables.batches import KeyedTable
 from talkmill.tables.stats import DailyStats
-from talkmill.tables.warehouse import KeyedTable, Warehouse
+from talkmill.tables.warehouse import Warehouse
 
 # All that these jobs read of a log row.
 LOG_ROW = "created_time string, sender_id string, final_intent string"
@@ -32,11 +33,11 @@ class MissRateWindows:
     def __init__(self, warehouse: Warehouse, name: str = "miss_rate_windows"):
         # The stream reports running totals. They only grow, so the greatest is the current one.
         merges = {"total_queries": "max(total_queries)", "misses": "max(misses)"}
-        self._table = KeyedTable(warehouse, name, self._COLUMNS, merges)
+        self.table = KeyedTable(warehouse, name, self._COLUMNS, merges)
 
     def read(self) -> DataFrame:
         """One row per window that has rows."""
-        return self._table.read().withColumn("miss_rate", F.col("misses") / F.col("total_queries"))
+        return self.table.read().withColumn("miss_rate", F.col("misses") / F.col("total_queries"))
 
     def follow(
         self, log: DataFrame, run: StreamRun, length: str = "1 hour", every: str = "15 minutes"
@@ -49,7 +50,7 @@ class MissRateWindows:
             .selectExpr("window.start AS window_start", "total_queries", "misses")
         )
         with session_settings(log.sparkSession, self._STATE_SETTINGS):
-            return run.start(windows, self._table.upsert, mode="update")
+            return run.start(windows, self.table.upsert, mode="update")
 
 
 class UserSessions:
@@ -66,12 +67,12 @@ class UserSessions:
 
     def __init__(self, warehouse: Warehouse, name: str = "user_sessions"):
         merges = {"messages": "sum(messages)", "misses": "sum(misses)"}
-        self._table = KeyedTable(warehouse, name, self._COLUMNS, merges, keep="messages != 0")
+        self.table = KeyedTable(warehouse, name, self._COLUMNS, merges, keep="messages != 0")
 
     def read(self) -> DataFrame:
         """One row per session, with its first and last time in stored form."""
         ends = {name: stored_text(F.col(name)) for name in ("first_time", "last_time")}
-        return self._table.read().withColumns(ends)
+        return self.table.read().withColumns(ends)
 
     def follow(self, log: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table up to date with a stream of log rows."""
@@ -79,22 +80,17 @@ class UserSessions:
         return run.start(turns, self._absorb)
 
     def _absorb(self, turns: DataFrame, batch_id: str) -> None:
-        spans = sessions.spans(turns).persist()
-        try:
-            touched = self._table.merged(self._within_reach(spans, batch_id))
+        with materialized(sessions.spans(turns)) as spans:
+            touched = self.table.merged(self._within_reach(spans, batch_id))
             merged = sessions.merge_spans(spans.unionByName(touched))
             replaced = touched.withColumns({name: -F.col(name) for name in ("messages", "misses")})
-            self._table.upsert(merged.unionByName(replaced), batch_id)
-        finally:
-            spans.unpersist()
+            self.table.upsert(merged.unionByName(replaced), batch_id)
 
     def _within_reach(self, spans: DataFrame, batch_id: str) -> DataFrame:
         """What earlier batches wrote about the users of `spans`, around the time of `spans`."""
-        gap = f"INTERVAL {sessions.GAP_SECONDS} SECONDS"
-        bounds = spans.selectExpr(f"string(min(first_time) - {gap})", f"string(max(last_time) + {gap})")
-        earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds.first())
+        earliest, latest = time_bounds(spans, "first_time", "last_time", sessions.GAP_SECONDS)
         return (
-            self._table.changes.read_without(batch_id)
+            self.table.changes.read_without(batch_id)
             .where((F.col("last_time") >= earliest) & (F.col("first_time") <= latest))
             .join(spans.select("sender_id"), "sender_id", "semi")
         )

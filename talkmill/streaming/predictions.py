@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from talkmill.operators.classify import classify
 from talkmill.operators.cleaning import parse_times, times_as_text
 from talkmill.operators.dedup import first_delivered
-from talkmill.plans.log_batch import LoadOptions, new_rows, plan_batch
+from talkmill.operators.lookup import narrowed
+from talkmill.plans.log_batch import LoadOptions, new_rows, plan_batch, stored_ids
 from talkmill.schemas import SOURCE_ORDER
 from talkmill.streaming.runner import StreamRun
+from talkmill.tables.batches import BatchTable, KeyedTable
 from talkmill.tables.log import LogTable
 from talkmill.tables.stats import FallbackStats
-from talkmill.tables.warehouse import BatchTable, KeyedTable, Warehouse
+from talkmill.tables.warehouse import Warehouse
 
 
 def stream_log_load(
@@ -29,7 +31,7 @@ def stream_log_load(
     """
 
     def append(batch: DataFrame, batch_id: str) -> None:
-        planned = plan_batch(chats, batch, log, batch_id, None, options)
+        planned = plan_batch(chats, batch, stored_ids(log, batch_id), None, options)
         if planned.counts.prediction_rows:
             log.append(new_rows(planned.marked_rows), batch_id, options.schema_policy)
 
@@ -48,9 +50,10 @@ def stream_fallback_stats(
     )
 
     def count(batch: DataFrame, batch_id: str) -> None:
-        least, greatest = batch.agg(F.min("id"), F.max("id")).first()
-        could_match = F.col("id").between(least, greatest) | F.col("id").isNull()
-        seen = counted.read_without(batch_id).where(could_match).selectExpr("id AS seen_id")
+        rows, least, greatest = batch.selectExpr("count(*)", "min(id)", "max(id)").first()
+        in_range = F.col("id").between(least, greatest) | F.col("id").isNull()
+        seen = counted.read_without(batch_id).where(in_range).selectExpr("id AS seen_id")
+        seen = narrowed(seen, "seen_id", batch.select("id"), rows)
         unseen = first_delivered(batch).join(seen, F.expr("id <=> seen_id"), "anti")
         counted.write(times_as_text(parse_times(unseen)), batch_id)
         stats.accumulate(counted.read_batch(batch_id), batch_id)
@@ -75,16 +78,16 @@ class LatestPredictions:
     def __init__(self, warehouse: Warehouse, name: str = "latest_predictions"):
         latest = f"max(struct({', '.join(self._VERSION)}))"
         merges = {column: f"{latest}.{column}" for column in self._VERSION}
-        self._table = KeyedTable(
+        self.table = KeyedTable(
             warehouse, name, self._COLUMNS, merges | {"rows_seen": "sum(rows_seen)"}
         )
 
     def read(self) -> DataFrame:
         """One row per id, with the number of rows that the id has had."""
-        return self._table.read()
+        return self.table.read()
 
     def follow(self, predictions: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Keep the table up to date with a stream of predictions. Rows without an id are ignored."""
+        """Keep the table up to date with arriving predictions; those without an id are ignored."""
         typed = parse_times(predictions.where("id IS NOT NULL").drop("created_time"))
         versions = classify(typed).selectExpr("id", *self._VERSION, "1L AS rows_seen")
-        return run.start(versions, self._table.upsert)
+        return run.start(versions, self.table.upsert)

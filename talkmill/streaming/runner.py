@@ -10,9 +10,13 @@ from talkmill.sources.exports import READ_OPTIONS
 
 
 def stream_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """The files that arrive in `folder` as a stream of rows with a declared schema, oldest first."""
+    """The files that arrive in `folder` as a stream with a declared schema, oldest first."""
     reader = spark.readStream.format(file_format).options(**READ_OPTIONS[file_format])
     return reader.schema(schema).load(folder, maxFilesPerTrigger=files_per_batch, mode="FAILFAST")
 

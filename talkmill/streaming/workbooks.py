@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from talkmill.operators.days import LOG_DATE
-from talkmill.runtime import session_settings
+from talkmill.operators.dedup import first_per_key
+from talkmill.runtime import materialized, session_with
 from talkmill.schemas import CHATS, PREDICTIONS
 from talkmill.sources import workbooks
 from talkmill.streaming.runner import StreamRun
-from talkmill.tables.warehouse import BatchTable, Warehouse
+from talkmill.tables.batches import BatchTable
+from talkmill.tables.warehouse import Warehouse
 
 _FILES = (
     "file_id bigint, file_name string, export_kind string, verdict string, data_rows bigint, "
     "missing_columns string, error string"
 )
+_FILE_KEY = ["file_id", "export_kind", "file_name"]
 
 
 class WorkbookIngest:
@@ -24,7 +27,7 @@ class WorkbookIngest:
         self._spark = warehouse.spark
         self._files = BatchTable(warehouse, f"{prefix}_files", _FILES)
         self._landed = {
-            layout: BatchTable(warehouse, f"{prefix}_{layout.kind}_rows", workbooks.row_schema(layout))
+            layout: BatchTable(warehouse, f"{prefix}_{layout.kind}", workbooks.row_schema(layout))
             for layout in (CHATS, PREDICTIONS)
         }
 
@@ -53,20 +56,19 @@ class WorkbookIngest:
 
     def follow(self, folder: str, run: StreamRun, files_per_batch: int) -> StreamingQuery:
         """Land the workbooks that arrive under `folder`, which has a subfolder per kind."""
-        scan = self._spark.readStream.format("binaryFile").schema(workbooks.SCAN_SCHEMA)
-        scan = scan.load(folder, maxFilesPerTrigger=files_per_batch, **workbooks.SCAN_OPTIONS)
         # Each batch lists its files in a job of its own, by default with one task per file.
         cores = str(self._spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with session_settings(self._spark, workbooks.SCAN_SETTINGS | listing):
-            return run.start(workbooks.as_files(scan), self._land)
+        session = session_with(self._spark, workbooks.scan_settings(self._spark) | listing)
+        reader = session.readStream.format("binaryFile").schema(workbooks.SCAN_SCHEMA)
+        scan = reader.load(folder, maxFilesPerTrigger=files_per_batch, **workbooks.SCAN_OPTIONS)
+        return run.start(workbooks.as_files(scan), self._land)
 
     def _land(self, files: DataFrame, batch_id: str) -> None:
-        taken = self._files.read_without(batch_id).select("file_id")
-        sheets = workbooks.unpack(files).join(taken, "file_id", "anti").persist()
-        try:
+        with materialized(workbooks.unpack(files)) as sheets:
+            offered = first_per_key(workbooks.file_verdicts(sheets), *_FILE_KEY)
+            taken_before = self._files.read_without(batch_id).select("file_id")
+            self._files.write(offered.join(taken_before, "file_id", "anti"), batch_id)
+            taken = sheets.join(self._files.read_batch(batch_id), _FILE_KEY, "semi")
             for layout, table in self._landed.items():
-                table.write(workbooks.typed_rows(sheets, layout), batch_id)
-            self._files.write(workbooks.file_verdicts(sheets), batch_id)
-        finally:
-            sheets.unpersist()
+                table.write(workbooks.typed_rows(taken, layout), batch_id)

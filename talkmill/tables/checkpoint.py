@@ -8,41 +8,40 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.times import iso_text, parse_iso_time
 from talkmill.paths import SharedPath
-from talkmill.runtime import new_id
 
 # The one field of a checkpoint file; its value has the form yyyy-MM-ddTHH:mm:ss.
 FIELD = "last_processed_timestamp"
 
 
-def greatest_cutoff(versions: DataFrame, column: str = "json_text") -> str | None:
-    """The greatest valid time among the checkpoint texts in `column`, or None.
+def greatest_cutoff(versions: DataFrame) -> str | None:
+    """The greatest valid time among old versions of a checkpoint file, given as ``json_text``.
 
     Empty, cut-off and junk versions are ignored, as are those that moved backwards.
     """
     # Inside brackets, anything that trails the JSON document makes it malformed too.
-    document = F.try_parse_json(F.concat(F.lit("["), column, F.lit("]")))
+    document = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit("]")))
     saved = parse_iso_time(F.try_variant_get(document, f"$[0].{FIELD}", "string"))
     return versions.agg(iso_text(F.max(saved))).first()[0]
 
 
 class Checkpoint:
-    """A folder with one small JSON file per saved cutoff, of which the greatest counts.
+    """A folder with one small JSON file per saved cutoff, named after it. The greatest counts.
 
     Nothing is overwritten, so a stop in mid-save can't damage the checkpoint, and it never moves
-    backwards. To carry over an existing checkpoint file, copy it into the folder.
+    backwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str | SharedPath):
-        self.spark = spark
         self.folder = SharedPath(spark, folder).absolute()
 
     def read(self) -> str | None:
         """The cutoff as ``yyyy-MM-ddTHH:mm:ss``; None means that everything is still to load."""
-        if not self.folder.exists():
-            return None
-        return greatest_cutoff(self.spark.read.text(str(self.folder), wholetext=True), "value")
+        versions = self.folder.children("cutoff-*.json")
+        return json.loads(versions[-1].read_text())[FIELD] if versions else None
 
     def save(self, cutoff: str) -> None:
         """Record that everything up to the ISO time `cutoff`, in whole seconds, is loaded."""
-        time = datetime.fromisoformat(cutoff).replace(microsecond=0, tzinfo=None)
-        (self.folder / f"{new_id('cutoff')}.json").write_text(json.dumps({FIELD: time.isoformat()}))
+        time = datetime.fromisoformat(cutoff).replace(tzinfo=None).isoformat(timespec="seconds")
+        version = self.folder / f"cutoff-{time.replace(':', '')}.json"
+        if not version.exists():
+            version.publish_text(json.dumps({FIELD: time}))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from talkmill.operators.days import LOG_DATE, is_among
-from talkmill.tables.warehouse import BATCH_ID, Table, Warehouse, checked_batch_id, merging_query
+from talkmill.paths import SharedPath
+from talkmill.tables.batches import BATCH_ID
+from talkmill.tables.warehouse import Table, Warehouse, checked_batch_id, merging_query
 
 
 class DailyTable:
@@ -27,9 +29,10 @@ class DailyTable:
         name: str,
         keys: Mapping[str, str],
         counts: Sequence[str],
-        **layout,
+        *,
+        bucket_by: str | None = None,
+        buckets: int = 3,
     ):
-        self.name = name
         self._keys = [LOG_DATE, *keys]
         columns = [
             *(f"{key} {kind}" for key, kind in keys.items()),
@@ -38,8 +41,7 @@ class DailyTable:
             f"{LOG_DATE} date",
         ]
         self._parts = Table(warehouse, f"{name}_parts", LOG_DATE)
-        self._parts.create(", ".join(columns), **layout)
-        self._markers = self._parts.folder / "_batches"
+        self._parts.create(", ".join(columns), bucket_by=bucket_by, buckets=buckets)
         filled = f"{self._parts.name} WHERE {BATCH_ID} IS NOT NULL"
         sums = {count: f"sum({count})" for count in counts}
         self._view = warehouse.publish(name, merging_query(filled, self._keys, sums))
@@ -50,7 +52,7 @@ class DailyTable:
         return self._parts.spark.table(self._view)
 
     def parts(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows as their batches stored them, with ``batch_id``; only those of `days` if given."""
+        """The rows of `days`, or of all days, as their batches stored them, with ``batch_id``."""
         stored = self._parts.read().where(f"{BATCH_ID} IS NOT NULL")
         return stored if days is None else stored.where(is_among(days))
 
@@ -70,7 +72,8 @@ class DailyTable:
         if days:
             # An overwrite skips days without rows, so each day gets a blank that readers ignore.
             listed = F.explode(F.split(F.lit(" ".join(map(str, days))), " ")).alias("day")
-            blanks = rows.sparkSession.range(1).select(listed).selectExpr(f"date(day) {LOG_DATE}")
+            blanks = rows.sparkSession.range(0, 1, numPartitions=1).select(listed)
+            blanks = blanks.selectExpr(f"date(day) AS {LOG_DATE}")
             rows = rows.unionByName(blanks, allowMissingColumns=True)
         rows = self._parts.clustered(rows)
         tallied = Observation()
@@ -79,10 +82,6 @@ class DailyTable:
         self._parts.replace_partitions(rows.where(f"{LOG_DATE} IS NOT NULL"))
         return {name: tallied.get[name] or 0 for name in tallies}
 
-    def has_batch(self, batch_id: str) -> bool:
-        """Whether a batch of this name has been added completely."""
-        return (self._markers / f"{checked_batch_id(batch_id)}.added").exists()
-
     def add(self, rows: DataFrame, batch_id: str) -> None:
         """Add the counts of `rows`, which have one row per key, exactly once per `batch_id`.
 
@@ -91,12 +90,24 @@ class DailyTable:
         if self.has_batch(batch_id):
             return
         rows = rows.where(f"{LOG_DATE} IS NOT NULL").withColumn(BATCH_ID, F.lit(batch_id))
-        started = self._markers / f"{batch_id}.started"
+        started = self._marker(batch_id, "started")
         if started.exists():
+            self._parts.recover_partitions()
             written = self.parts().where(F.col(BATCH_ID) == batch_id)
             same_key = " AND ".join(f"given.{key} <=> written.{key}" for key in self._keys)
             rows = rows.alias("given").join(written.alias("written"), F.expr(same_key), "anti")
         else:
             started.write_text("")
         self._parts.append(self._parts.clustered(rows))
-        (self._markers / f"{batch_id}.added").write_text("")
+        self.mark_batch(batch_id)
+
+    def has_batch(self, batch_id: str) -> bool:
+        """Whether all rows of a batch of this name are counted."""
+        return self._marker(batch_id, "counted").exists()
+
+    def mark_batch(self, batch_id: str) -> None:
+        """Record that all rows of a batch are counted, so that it is never added again."""
+        self._marker(batch_id, "counted").write_text("")
+
+    def _marker(self, batch_id: str, state: str) -> SharedPath:
+        return self._parts.folder / "_batches" / f"{checked_batch_id(batch_id)}.{state}"

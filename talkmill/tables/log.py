@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.paths import SharedPath
-from talkmill.runtime import materialize, new_id
-from talkmill.schemas import SchemaError, quoted, require_columns, with_lower_case_names
-from talkmill.tables.warehouse import Table, Warehouse, checked_batch_id, column_definitions
+from talkmill.runtime import materialized
+from talkmill.schemas import (
+    SchemaError,
+    quoted,
+    require_columns,
+    require_same_type,
+    with_lower_case_names,
+)
+from talkmill.tables.rewrites import RewritableTable
+from talkmill.tables.warehouse import Warehouse, checked_batch_id, column_definitions
 
 LOG_TABLE = "processed_logs"
 
@@ -20,6 +27,9 @@ LOG_TABLE = "processed_logs"
 LOAD_ID = "load_id"
 UPDATED_BY = "updated_by"
 
+# The load that stands for all rows of a log that was taken over from elsewhere.
+IMPORTED = "imported"
+
 _logger = logging.getLogger(__name__)
 
 
@@ -38,6 +48,13 @@ class SchemaChange:
     added: tuple[str, ...] = ()
     missing: tuple[str, ...] = ()
 
+    @classmethod
+    def between(cls, stored: DataFrame, batch: DataFrame) -> SchemaChange:
+        return cls(
+            added=tuple(name for name in batch.columns if name not in stored.columns),
+            missing=tuple(name for name in stored.columns if name not in batch.columns),
+        )
+
     def __bool__(self) -> bool:
         return bool(self.added or self.missing)
 
@@ -48,59 +65,52 @@ class SchemaChange:
 class LogTable:
     """The log, stored under upper-case column names with one partition per load.
 
-    Loads are daily, so a partition is about a day of rows. Appending one needs no shuffle, a
-    load's rows can be read back alone, and an update rewrites only the loads that it touches. The
-    table expects one writer at a time. It never deletes files: what an update or a rebuild
-    supersedes moves to the folder ``_superseded`` of the warehouse, for its owner to expire.
+    Loads are daily, so a partition is about a day of rows. Appending one needs no shuffle, and a
+    load's rows can be read back alone. All readers here give lower-case names, and fail if there
+    is no log yet.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = LOG_TABLE):
         self.spark = warehouse.spark
-        self._table = Table(warehouse, name, LOAD_ID.upper())
-        self._rewrites = warehouse.folder / "_rewrites" / name
-        self._superseded = warehouse.folder / "_superseded" / name
-
-    @property
-    def name(self) -> str:
-        return self._table.name
+        self._table = RewritableTable(warehouse, name, LOAD_ID.upper())
+        self.name = self._table.name
+        if self._table.has_files():
+            self._reopen()
 
     def exists(self) -> bool:
-        """Whether there is a log; one that only the folder knows of is registered on the way."""
-        self._finish_rewrites()
-        if self._table.is_registered():
-            return True
-        if not self._table.has_files():
-            return False
-        files = self.spark.read.option("mergeSchema", True).parquet(str(self._table.folder))
-        self._create(files.drop(LOAD_ID, UPDATED_BY))
-        return True
+        return self._table.is_registered()
+
+    def load_ids(self) -> list[str]:
+        """The loads that have appended rows."""
+        return self._table.partitions()
 
     def read(self) -> DataFrame:
-        """All stored rows, under lower-case names."""
+        """All stored rows."""
         return self.read_with_lineage().drop(LOAD_ID, UPDATED_BY)
 
     def read_with_lineage(self) -> DataFrame:
-        """All stored rows with ``load_id`` and ``updated_by``. Fails if there is no log."""
-        self.exists()
+        """All stored rows with ``load_id`` and ``updated_by``."""
         return with_lower_case_names(self._table.read())
 
-    def read_load(self, load_id: str) -> DataFrame:
-        """The rows that one load appended; no other load's files are opened."""
-        return self.read_with_lineage().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID, UPDATED_BY)
+    def read_with_files(self) -> DataFrame:
+        """All stored rows with their lineage and their file, as `rewrite` needs them."""
+        return with_lower_case_names(self._table.read_with_files())
+
+    def read_loads(self, *load_ids: str) -> DataFrame:
+        """The rows that the given loads appended; no other load's files are opened."""
+        appended = self.read_with_lineage().where(F.col(LOAD_ID).isin(list(load_ids)))
+        return appended.drop(LOAD_ID, UPDATED_BY)
 
-    def check_id_type(self, batch: DataFrame) -> None:
-        """Refuse ids of another type than the stored ones, since they would never match."""
-        stored, given = self.read().schema["id"].dataType, batch.schema["id"].dataType
-        if stored != given:
-            raise SchemaError(
-                f"{self.name} has {stored.simpleString()} ids, the batch {given.simpleString()}"
-            )
+    def read_updated(self, load_id: str) -> DataFrame:
+        """The rows that a load was the last to update; Parquet's statistics skip the rest."""
+        updated = self.read_with_lineage().where(F.col(UPDATED_BY) == load_id)
+        return updated.drop(LOAD_ID, UPDATED_BY)
 
     def fill_from(self, rows: DataFrame) -> LogTable:
         """Start the table from existing log rows, all kept exactly as they are."""
-        if self.exists():
-            raise FileExistsError(f"{self.name} already exists")
-        self.append(rows, "imported")
+        if self._table.has_files():
+            raise FileExistsError(f"{self.name} already has rows")
+        self.append(rows, IMPORTED)
         return self
 
     def append(
@@ -110,66 +120,50 @@ class LogTable:
 
         An empty batch leaves an existing table alone, whatever its columns.
         """
-        policy, load_id = SchemaPolicy(policy), checked_batch_id(load_id)
+        policy, load = SchemaPolicy(policy), F.lit(checked_batch_id(load_id))
         batch = with_lower_case_names(batch)
         require_columns(batch, ["id"], "log rows")
         if {LOAD_ID, UPDATED_BY} & set(batch.columns):
             raise SchemaError(f"the column names {LOAD_ID} and {UPDATED_BY} are reserved")
-        if not self.exists():
-            self._create(batch)
-        self.check_id_type(batch)
-
-        stored = self.read().columns
-        change = SchemaChange(
-            added=tuple(name for name in batch.columns if name not in stored),
-            missing=tuple(name for name in stored if name not in batch.columns),
-        )
-        if change:
-            if policy is SchemaPolicy.FAIL:
-                raise SchemaError(f"the batch doesn't fit {self.name}: {change}")
-            # The batch may be computed from the very table that is about to change.
-            batch = materialize(batch)
-            if batch.isEmpty():
-                return change
-            _logger.warning("%s: %s; applying the policy '%s'", self.name, change, policy)
-            if policy is SchemaPolicy.RECREATE:
-                self._recreate(batch)
-            elif change.added:
-                added = column_definitions(batch.select(*map(quoted, change.added)), str.upper)
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added})")
-        self._table.append(batch.withColumn(LOAD_ID, F.lit(load_id)))
+        self._create(batch)
+        stored = self.read()
+        require_same_type(stored, "id", batch, "id")
+
+        change = SchemaChange.between(stored, batch)
+        if not change:
+            self._table.append(batch.withColumn(LOAD_ID, load))
+            return change
+        if policy is SchemaPolicy.FAIL:
+            raise SchemaError(f"the batch doesn't fit {self.name}: {change}")
+        # The batch may be computed from the very table that is about to change.
+        with materialized(batch) as computed:
+            if not computed.isEmpty():
+                self._adapt(computed, change, policy)
+                self._table.append(computed.withColumn(LOAD_ID, load))
         return change
 
-    def rewrite_loads(self, rows: DataFrame) -> None:
-        """Replace every load that occurs in `rows`, which are shaped like `read_with_lineage`.
-
-        Spark's own overwrite deletes a partition before its successor is in place, and the log
-        can't be computed again. So the new files are completed beside the table first; from then
-        on, whoever next opens the table finishes moving them in.
-        """
-        rewrite = self._rewrites / new_id("rewrite")
-        stored = rows.toDF(*(name.upper() for name in rows.columns))
-        stored.write.partitionBy(self._table.partition).parquet(str(rewrite / "writing"))
-        (rewrite / "writing").move_to(rewrite / "complete")
-        self._finish_rewrites()
-
-    def _finish_rewrites(self) -> None:
-        if not self._rewrites.has_match(f"*/complete/{self._table.partition}=*"):
-            return
-        for rewrite in self._rewrites.children():
-            for load in (rewrite / "complete").children():
-                if load.name.startswith(f"{self._table.partition}="):
-                    self._set_aside(self._table.folder / load.name, rewrite.name)
-                    load.move_to(self._table.folder / load.name)
-
-    def _recreate(self, batch: DataFrame) -> None:
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self._set_aside(self._table.folder, new_id("rebuild"))
-        self._create(batch)
+    def rewrite(self, files: Collection[str], rows: DataFrame) -> None:
+        """Replace the given `files` by `rows`, which keep the load that they belong to."""
+        self._table.rewrite(files, rows)
 
-    def _set_aside(self, folder: SharedPath, occasion: str) -> None:
-        if folder.exists():
-            folder.move_to(self._superseded / occasion / folder.name)
+    def _reopen(self) -> None:
+        """Make sure that the catalog knows of every stored load, or its ids would be added again."""
+        if self.exists():
+            self._table.recover_partitions()
+        else:
+            files = self.spark.read.option("mergeSchema", True).parquet(str(self._table.folder))
+            self._create(files.drop(LOAD_ID, UPDATED_BY))
+
+    def _adapt(self, batch: DataFrame, change: SchemaChange, policy: SchemaPolicy) -> None:
+        _logger.warning("%s: %s; applying the policy '%s'", self.name, change, policy)
+        if policy is SchemaPolicy.RECREATE:
+            self._table.retire()
+            self._create(batch)
+        elif change.added:
+            added = column_definitions(batch.select(*map(quoted, change.added)), str.upper)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added})")
+        # A stream's batches have a session of their own, which remembers the old columns.
+        batch.sparkSession.catalog.refreshTable(self.name)
 
     def _create(self, rows: DataFrame) -> None:
         lineage = f"{UPDATED_BY} string, {LOAD_ID} string".upper()

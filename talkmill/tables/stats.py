@@ -1,24 +1,50 @@
 """The two daily statistics tables that dashboards read."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from talkmill.functions.intents import MAX_GROUP_LENGTH, intent_label, is_fallback, is_too_long
 from talkmill.functions.text import user_id
-from talkmill.operators.days import LOG_DATE, distinct_days, on_days, with_log_date
-from talkmill.runtime import materialize, new_id
+from talkmill.operators.days import LOG_DATE, on_days, with_log_date
+from talkmill.operators.lookup import narrowed
+from talkmill.runtime import materialized, new_id
+from talkmill.tables.batches import BATCH_ID
 from talkmill.tables.daily import DailyTable
-from talkmill.tables.warehouse import BATCH_ID, Warehouse
+from talkmill.tables.warehouse import Warehouse
 
 CHAT_STATS = "gold_chat_stats_daily"
 FALLBACK_STATS = "gold_fallback_stats_daily"
 
 
-class ChatStats:
-    """Messages and unique users per day.
+class DailyStats(ABC):
+    """Figures per day of the log, which can be computed afresh or merged in batch by batch."""
+
+    # The name under which the table's nightly task appears in the run history.
+    task_name: str
+
+    def __init__(self, name: str, counts: DailyTable):
+        self.name = name
+        self.counts = counts
+
+    def read(self) -> DataFrame:
+        """The table, with one row per key."""
+        return self.counts.read()
+
+    @abstractmethod
+    def refresh(self, log: DataFrame, days: Collection[date] | None = None) -> dict[str, int]:
+        """Compute `days`, or all days of the log, afresh; return the number of rows left out."""
+
+    @abstractmethod
+    def accumulate(self, batch: DataFrame, batch_id: str) -> None:
+        """Merge new log rows in, once per `batch_id`, without reading the log."""
+
+
+class ChatStats(DailyStats):
+    """``total_messages`` and ``unique_users`` per ``log_date``.
 
     Beside the counts, the table ``<name>_users`` keeps each day's set of users as rows, so that
     later batches and longer periods can be merged exactly. A user's first row of a day is marked
@@ -31,47 +57,40 @@ class ChatStats:
     task_name = "gold_chat_stats"
 
     def __init__(self, warehouse: Warehouse, name: str = CHAT_STATS, *, hashed: bool = False):
-        self.name = name
+        super().__init__(name, DailyTable(warehouse, name, {}, ["total_messages", "unique_users"]))
         self._hashed = hashed
         self._member = "user_hash" if hashed else "sender_id"
         member_key = {self._member: "int" if hashed else "string"}
-        self._counts = DailyTable(warehouse, name, {}, ["total_messages", "unique_users"])
         self._users = DailyTable(warehouse, f"{name}_users", member_key, ["messages", "first_seen"])
 
-    def read(self) -> DataFrame:
-        """``log_date``, ``total_messages`` and ``unique_users``."""
-        return self._counts.read()
-
     def members(self) -> DataFrame:
         """One row per day and user."""
         return self._users.parts().where("first_seen = 1").select(LOG_DATE, self._member)
 
     def refresh(self, log: DataFrame, days: Collection[date] | None = None) -> dict[str, int]:
-        """Compute `days`, or all days of the log, afresh; return the number of rows left out."""
         batch_id = new_id("refresh")
         per_user = self._per_user(log if days is None else on_days(log, days))
-        first_seen = F.col(self._member).isNotNull().cast("bigint")
+        first_seen = F.expr(f"bigint({self._member} IS NOT NULL)")
         left_out = self._users.replace_days(
             per_user.withColumn("first_seen", first_seen), batch_id, days, ["malformed_times"]
         )
-        self._counts.replace_days(self._counts_of(batch_id, days), batch_id, days)
+        self.counts.replace_days(self._counts_of(batch_id, days), batch_id, days)
         return left_out
 
     def accumulate(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge new log rows in, once per `batch_id`: messages add up and user sets unite."""
-        if self._counts.has_batch(batch_id):
+        if self.counts.has_batch(batch_id):
             return
-        per_user = materialize(self._per_user(batch))
-        days = distinct_days(per_user)
-        known = (
-            self._users.parts(days)
-            .where((F.col("first_seen") == 1) & (F.col(BATCH_ID) != batch_id))
-            .selectExpr(LOG_DATE, self._member, "true AS known")
-        )
-        first_seen = F.expr(f"bigint({self._member} IS NOT NULL AND known IS NULL)")
-        merged = per_user.join(known, [LOG_DATE, self._member], "left")
-        self._users.add(merged.withColumn("first_seen", first_seen), batch_id)
-        self._counts.add(self._counts_of(batch_id, days), batch_id)
+        extent = Observation()
+        figures = F.count("*").alias("rows"), F.collect_set(LOG_DATE).alias("days")
+        with materialized(self._per_user(batch).observe(extent, *figures)) as per_user:
+            rows, days = extent.get["rows"], extent.get["days"]
+            earlier = self._users.parts(days).where(F.col(BATCH_ID) != batch_id)
+            known = earlier.where("first_seen = 1").selectExpr(LOG_DATE, self._member, "1 AS known")
+            known = narrowed(known, self._member, per_user.select(self._member), rows)
+            first_seen = F.expr(f"bigint({self._member} IS NOT NULL AND known IS NULL)")
+            merged = per_user.join(known, [LOG_DATE, self._member], "left")
+            self._users.add(merged.withColumn("first_seen", first_seen), batch_id)
+        self.counts.add(self._counts_of(batch_id, days), batch_id)
 
     def _per_user(self, log: DataFrame) -> DataFrame:
         """Messages per day and user; rows without a day or a user are counted under null."""
@@ -88,8 +107,8 @@ class ChatStats:
         )
 
 
-class FallbackStats:
-    """Queries and fallbacks per day and intent group.
+class FallbackStats(DailyStats):
+    """``total_queries`` and ``fallback_queries`` per ``log_date`` and ``intent_group``.
 
     A group is a final intent exactly as stored, with null as empty text. One that is too long for
     its column is left out and reported, never cut. With `bucketed`, a new table is laid out in
@@ -106,8 +125,7 @@ class FallbackStats:
         bucketed: bool = False,
         buckets: int = 3,
     ):
-        self.name = name
-        self._counts = DailyTable(
+        counts = DailyTable(
             warehouse,
             name,
             {"intent_group": f"varchar({MAX_GROUP_LENGTH})"},
@@ -115,44 +133,32 @@ class FallbackStats:
             bucket_by="intent_group" if bucketed else None,
             buckets=buckets,
         )
-
-    def read(self) -> DataFrame:
-        """``log_date``, ``intent_group``, ``total_queries`` and ``fallback_queries``."""
-        return self._counts.read()
+        super().__init__(name, counts)
 
     def refresh(self, log: DataFrame, days: Collection[date] | None = None) -> dict[str, int]:
-        """Compute `days`, or all days of the log, afresh; return the number of rows left out."""
-        per_group = self._per_group(log if days is None else on_days(log, days))
-        return self._counts.replace_days(
+        per_group = _per_group(log if days is None else on_days(log, days))
+        return self.counts.replace_days(
             per_group, new_id("refresh"), days, ["malformed_times", "long_intent_rows"]
         )
 
     def accumulate(self, batch: DataFrame, batch_id: str) -> None:
-        """Merge new log rows in, once per `batch_id`."""
-        self.add_counts(self._per_group(batch), batch_id)
-
-    def add_counts(self, counts: DataFrame, batch_id: str) -> None:
-        """Merge in counts that are already shaped like the table, once per `batch_id`."""
-        self._counts.add(counts, batch_id)
-
-    @staticmethod
-    def _per_group(log: DataFrame) -> DataFrame:
-        """Counts per day and group; rows that the table can't take are counted under no day."""
-        keyed = with_log_date(log).withColumn("intent_group", intent_label())
-        counts = keyed.groupBy(LOG_DATE, "intent_group").agg(
-            F.count("*").alias("total_queries"), _malformed_times()
-        )
-        total, too_long = F.col("total_queries"), is_too_long("intent_group")
-        return counts.withColumns(
-            {
-                LOG_DATE: F.when(~too_long, F.col(LOG_DATE)),
-                "fallback_queries": F.when(is_fallback("intent_group"), total).otherwise(0),
-                "long_intent_rows": F.when(too_long, total),
-            }
-        )
-
-
-DailyStats = ChatStats | FallbackStats
+        self.counts.add(_per_group(batch), batch_id)
+
+
+def _per_group(log: DataFrame) -> DataFrame:
+    """Counts per day and intent group; rows that the table can't take are counted under no day."""
+    keyed = with_log_date(log).withColumn("intent_group", intent_label())
+    counts = keyed.groupBy(LOG_DATE, "intent_group").agg(
+        F.count("*").alias("total_queries"), _malformed_times()
+    )
+    total, too_long = F.col("total_queries"), is_too_long("intent_group")
+    return counts.withColumns(
+        {
+            LOG_DATE: F.when(~too_long, F.col(LOG_DATE)),
+            "fallback_queries": F.when(is_fallback("intent_group"), total).otherwise(0),
+            "long_intent_rows": F.when(too_long, total),
+        }
+    )
 
 
 def _malformed_times() -> Column:

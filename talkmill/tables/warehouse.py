@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import re
+import secrets
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from talkmill.paths import SharedPath
 from talkmill.runtime import scratch_folder, session_settings
-from talkmill.schemas import field_types, quoted
-
-BATCH_ID = "batch_id"
+from talkmill.schemas import quoted
 
 _WRITE_SETTINGS = {
     # An overwrite replaces only the partitions that it has rows for.
@@ -21,6 +20,9 @@ _WRITE_SETTINGS = {
     # Small partitions cost by the file, not by the byte, so don't leave them all to one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+# Hadoop's committer publishes all finished tasks that it finds under this number, which Spark
+# leaves at 0. Without a number of its own, a write would publish the leftovers of a killed one.
+_COMMIT_NUMBER = "mapreduce.job.application.attempt.id"
 
 
 def checked_name(name: str, pattern: str = r"\w+") -> str:
@@ -64,7 +66,7 @@ class Warehouse:
 
 
 class Table:
-    """A Parquet table with one partition column."""
+    """A Parquet table with one partition column. It expects one writer at a time."""
 
     def __init__(self, warehouse: Warehouse, name: str, partition: str):
         self.spark = warehouse.spark
@@ -76,9 +78,14 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def has_files(self) -> bool:
-        return self.folder.has_match(f"{self.partition}=*")
+        return self.folder.has_child(f"{self.partition}=*")
+
+    def partitions(self) -> list[str]:
+        """The values of the partition column, as their folders spell them."""
+        folders = self.folder.children(f"{self.partition}=*")
+        return [folder.name.partition("=")[2] for folder in folders]
 
-    def create(self, columns: str, *, bucket_by: str | None = None, buckets: int = 3) -> Table:
+    def create(self, columns: str, *, bucket_by: str | None = None, buckets: int = 3) -> Self:
         """Create the table unless it exists, taking over any partitions already in its folder."""
         if self.is_registered():
             return self
@@ -90,11 +97,15 @@ class Table:
             args={"folder": str(self.folder)},
         )
         if self.has_files():
-            self.spark.catalog.recoverPartitions(self.name)
+            self.recover_partitions()
         else:
             self.folder.make_folder()
         return self
 
+    def recover_partitions(self) -> None:
+        """Tell the catalog of folders that a write has completed but didn't live to register."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def read(self) -> DataFrame:
         """The table as it is now, including what other sessions have written."""
         self.spark.catalog.refreshTable(self.name)
@@ -118,7 +129,8 @@ class Table:
             quoted(name) if name.lower() in given else f"NULL AS {quoted(name)}"
             for name in self.spark.table(self.name).columns
         ]
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        settings = _WRITE_SETTINGS | {_COMMIT_NUMBER: str(secrets.randbits(31))}
+        with session_settings(rows.sparkSession, settings):
             rows.selectExpr(*values).write.insertInto(self.name, overwrite=overwrite)
 
 
@@ -138,72 +150,3 @@ def merging_query(source: str, keys: Sequence[str], merges: Mapping[str, str]) -
     """SQL that folds the rows of `source` into one per key; `merges` maps columns to aggregates."""
     merged = ", ".join(f"{aggregate} AS {name}" for name, aggregate in merges.items())
     return f"SELECT {', '.join(keys)}, {merged} FROM {source} GROUP BY {', '.join(keys)}"
-
-
-class BatchTable:
-    """A table that grows by named batches. Writing a batch again replaces it, so retries are safe.
-
-    Without `columns`, the table takes its columns from the first batch.
-    """
-
-    def __init__(self, warehouse: Warehouse, name: str, columns: str | None = None):
-        self.table = Table(warehouse, name, BATCH_ID)
-        if columns:
-            self._create(columns)
-
-    def write(self, rows: DataFrame, batch_id: str) -> None:
-        self._create(column_definitions(rows))
-        self.table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(checked_batch_id(batch_id))))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.table.read().drop(BATCH_ID)
-
-    def read_batch(self, batch_id: str) -> DataFrame:
-        """The rows of one batch; no other batch's files are opened."""
-        return self.table.read().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
-
-    def read_without(self, batch_id: str) -> DataFrame:
-        """The table as it was before a batch, even if an earlier attempt has written that batch."""
-        return self.table.read().where(F.col(BATCH_ID) != batch_id).drop(BATCH_ID)
-
-    def _create(self, columns: str) -> None:
-        self.table.create(f"{columns}, {BATCH_ID} string")
-
-
-class KeyedTable:
-    """One row per key, kept up to date by batches at a cost that depends on the batch alone.
-
-    Rewriting Parquet in place would cost as much as the table. Instead each batch writes its own
-    rows to the table ``<name>_changes``, and the view ``<name>`` folds equal keys together.
-
-    `merges` maps each column that isn't part of the key to the aggregate that folds it, which must
-    be associative. Keys for which the condition `keep` fails afterwards count as deleted.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        columns: str,
-        merges: Mapping[str, str],
-        keep: str = "true",
-    ):
-        self.changes = BatchTable(warehouse, f"{name}_changes", columns)
-        self._keys = [column for column in field_types(columns) if column not in merges]
-        self._merges = {column: merges[column] for column in field_types(columns) if column in merges}
-        self._keep = keep
-        folded = merging_query(self.changes.table.name, self._keys, self._merges)
-        warehouse.publish(name, f"SELECT * FROM ({folded}) WHERE {keep}")
-
-    def read(self) -> DataFrame:
-        return self.merged(self.changes.read())
-
-    def upsert(self, rows: DataFrame, batch_id: str) -> None:
-        """Merge `rows` in by key. Upserting a batch again replaces its earlier attempt."""
-        self.changes.write(self.merged(rows), batch_id)
-
-    def merged(self, rows: DataFrame) -> DataFrame:
-        """`rows` folded into one per key, the way the table does it."""
-        aggregates = (F.expr(aggregate).alias(name) for name, aggregate in self._merges.items())
-        return rows.groupBy(*self._keys).agg(*aggregates).where(self._keep)
