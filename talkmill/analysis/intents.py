@@ -46,7 +46,8 @@ def queries_per_day(log: DataFrame) -> DataFrame:
 
 def top_intents_per_day(daily_queries: DataFrame, count: int = 5) -> DataFrame:
     """Each day's most frequent intent groups, with their change from the calendar day before."""
-    day_before = Window.partitionBy("intent_group").orderBy(F.unix_date(LOG_DATE)).rangeBetween(-1, -1)
+    of_group = Window.partitionBy("intent_group").orderBy(F.unix_date(LOG_DATE))
+    day_before = of_group.rangeBetween(-1, -1)
     ranking = Window.partitionBy(LOG_DATE).orderBy(F.desc("total_queries"), "intent_group")
     change = F.col("total_queries") - F.zeroifnull(F.sum("total_queries").over(day_before))
     return (
@@ -100,24 +101,28 @@ def forecast_queries(daily_queries: DataFrame, run_date: date) -> DataFrame:
 
 
 def top_missed_messages(log: DataFrame, count: int = 100) -> DataFrame:
-    """The phrases that the bot misses most often, with all their rows and the users it failed."""
-    per_user = (
-        log.select(
-            phrase("message_text").alias("phrase"),
-            is_miss().alias("missed"),
-            F.when(is_miss(), user_id()).alias("missed_user"),
-        )
+    """The phrases that the bot misses most often, with all their rows and the users it failed.
+
+    Only missed texts are shuffled to find them. A second scan then counts the rows and users of
+    just those `count` phrases.
+    """
+    said = phrase("message_text").alias("phrase")
+    misses = (
+        log.where(is_miss())
+        .select(said)
         .where("phrase != ''")
-        .groupBy("phrase", "missed_user")
-        .agg(F.count_if("missed").alias("misses"), F.count("*").alias("total_rows"))
+        .groupBy("phrase")
+        .agg(F.count("*").alias("misses"))
     )
-    phrases = per_user.groupBy("phrase").agg(
-        F.sum("misses").alias("misses"),
-        F.sum("total_rows").alias("total_rows"),
-        F.count("missed_user").alias("missed_users"),
+    most_missed = F.broadcast(top(misses, count, F.desc("misses"), "phrase"))
+    figures = (
+        log.select(said, F.when(is_miss(), user_id()).alias("missed_user"))
+        .join(most_missed, "phrase")
+        .groupBy("phrase", "place", "misses")
+    )
+    return figures.agg(
+        F.count("*").alias("total_rows"), F.count_distinct("missed_user").alias("missed_users")
     )
-    ranked = top(phrases.where("misses > 0"), count, F.desc("misses"), "phrase")
-    return ranked.select("phrase", "place", "misses", "total_rows", "missed_users")
 
 
 def confusable_intent_groups(log: DataFrame, min_chats: int = 2, min_percent: int = 5) -> DataFrame:
@@ -126,13 +131,18 @@ def confusable_intent_groups(log: DataFrame, min_chats: int = 2, min_percent: in
     Two intents are linked if they share `min_chats` chats and `min_percent` of the chats of the
     rarer one. A group is everything connected by links, and is named after its least intent.
     """
-    predicted = log.where(F.expr("id_chatlog IS NOT NULL AND intent_name != ''") & ~is_fallback("intent_name"))
-    chats = materialize(predicted.selectExpr("intent_name AS owner", "id_chatlog AS member").distinct())
+    chats = materialize(
+        log.where("id_chatlog IS NOT NULL AND intent_name != ''")
+        .where(~is_fallback("intent_name"))
+        .selectExpr("intent_name AS owner", "id_chatlog AS member")
+        .distinct()
+    )
     links = overlapping_pairs(chats, min_chats, min_percent)
     groups = connected_components(links, "owner", "other").withColumnRenamed("node", "owner")
     return (
         set_sizes(chats)
         .join(groups, "owner", "left")
-        .selectExpr("owner AS intent_name", "size AS chats", "coalesce(component, owner) AS group_name")
+        .selectExpr("owner", "size", "coalesce(component, owner)")
+        .toDF("intent_name", "chats", "group_name")
         .withColumn("group_size", F.count("*").over(Window.partitionBy("group_name")))
     )

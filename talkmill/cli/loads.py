@@ -8,6 +8,7 @@ from talkmill.plans.log_load import load_log
 from talkmill.plans.log_upsert import upsert_log
 from talkmill.plans.workbook_load import load_workbook_folder
 from talkmill.tables.batches import BatchTable
+from talkmill.tables.checkpoint import greatest_cutoff
 from talkmill.tables.log import SchemaPolicy
 
 COMMANDS = Commands()
@@ -24,8 +25,8 @@ _TARGET = option("--target", required=True, help="the table that takes the copy"
 @COMMANDS.declare(*EXPORTS, *_LOAD_OPTIONS)
 def run(call: Invocation):
     """The daily chain: load the log, update the daily tables, and answer the charts."""
-    options = _load_options(call)
-    return exports_to_charts(call.chats, call.predictions, call.store, call.warehouse, options)
+    exports, tables = (call.chats, call.predictions), (call.chat_stats, call.fallback_stats)
+    return exports_to_charts(*exports, call.store, *tables, _load_options(call))
 
 
 @COMMANDS.declare(*EXPORTS, *_LOAD_OPTIONS, _LOAD_ID)
@@ -70,11 +71,17 @@ def upsert(call: Invocation):
 
 @COMMANDS.declare(
     option("log", help="the Parquet file or folder of the existing log"),
-    option("--cutoff", help="the time up to which it is loaded, as yyyy-MM-ddTHH:mm:ss"),
+    option("--from-catalog", action="store_true", help="it is a table of any format instead"),
+    option("--checkpoint-files", help="its JSON checkpoint file, or a folder of saved versions"),
 )
 def adopt(call: Invocation):
-    """Start the log as a copy of an existing one."""
-    call.store.adopt(call.spark.read.parquet(call.args.log), call.args.cutoff)
+    """Start the log as a copy of an existing one, and go on from that log's checkpoint."""
+    read = call.spark.read.table if call.args.from_catalog else call.spark.read.parquet
+    cutoff = None
+    if call.args.checkpoint_files:
+        versions = call.spark.read.text(call.args.checkpoint_files, wholetext=True)
+        cutoff = greatest_cutoff(versions.toDF("json_text"))
+    call.store.adopt(read(call.args.log), cutoff)
     return {"rows": call.log.count(), "cutoff": call.store.checkpoint.read()}
 
 

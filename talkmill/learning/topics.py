@@ -47,6 +47,8 @@ def assign_topics(log: DataFrame, topics: int = 40, seed: int = 1) -> DataFrame:
                 k=topics,
                 maxIter=_MAX_ITERATIONS,
                 seed=seed,
+                # The block solver fails when there are fewer distinct phrases than topics.
+                solver="row",
             ),
         ]
     )

@@ -3,8 +3,9 @@
 A log that already has a ``log_date`` column, because it is stored by day, is taken at its word.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from talkmill.functions.times import has_stored_form
 
 LOG_DATE = "log_date"
 
+# Beyond this many ranges, comparing each row with all of them costs more than the scan can save.
+_MAX_PUSHED_RANGES = 64
+
 
 def with_log_date(log: DataFrame) -> DataFrame:
     """Add each row's day as ``log_date``: null if its time is null, empty or malformed."""
@@ -41,15 +45,21 @@ def dated_with_group(log: DataFrame) -> DataFrame:
     return dated(log).where(~is_too_long()).withColumn("intent_group", intent_label())
 
 
-def on_days(log: DataFrame, days: Collection[date]) -> DataFrame:
-    """The log rows of the given days, selected so that the scan can skip the rest.
+def on_days(log: DataFrame, days: Collection[date], *, invert: bool = False) -> DataFrame:
+    """The dated rows of `days`, or with `invert` of all other days; the scan skips the rest.
 
     A log stored by day is pruned to those folders. In any other, stored times sort like the times
-    they spell, so a range on the text itself reaches the row-group statistics.
+    they spell, so ranges on the text itself reach the row-group statistics.
     """
-    if days and LOG_DATE not in log.columns:
-        log = log.where(f"created_time BETWEEN '{min(days)} 00:00:00' AND '{max(days)} 23:59:59'")
-    return dated(log).where(is_among(days))
+    ranges = [
+        f"created_time BETWEEN '{first} 00:00:00' AND '{last} 23:59:59'"
+        for first, last in _stretches(days)
+    ]
+    if LOG_DATE not in log.columns and 0 < len(ranges) <= _MAX_PUSHED_RANGES:
+        listed = F.expr(" OR ".join(ranges))
+    else:
+        log, listed = with_log_date(log), is_among(days)
+    return dated(log.where(~listed if invert else listed))
 
 
 def is_among(days: Collection[date]) -> Column:
@@ -82,3 +92,11 @@ def with_periods(rows: DataFrame) -> DataFrame:
 
 def _date_part() -> Column:
     return F.expr("try_cast(left(created_time, 10) AS date)")
+
+
+def _stretches(days: Collection[date]) -> Iterator[tuple[date, date]]:
+    """The first and last day of each run of consecutive `days`."""
+    numbered = enumerate(sorted(set(days)))
+    for _, run in groupby(numbered, key=lambda entry: entry[1].toordinal() - entry[0]):
+        consecutive = [day for _, day in run]
+        yield consecutive[0], consecutive[-1]

@@ -8,22 +8,21 @@ from talkmill.plans.log_load import load_log
 from talkmill.plans.stats_load import refresh_new_loads
 from talkmill.tables.stats import ChatStats, FallbackStats
 from talkmill.tables.store import LogStore
-from talkmill.tables.warehouse import Warehouse
 
 
 def exports_to_charts(
     chats: DataFrame,
     predictions: DataFrame,
     store: LogStore,
-    warehouse: Warehouse,
+    chat_stats: ChatStats,
+    fallback_stats: FallbackStats,
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """Load the log, bring the daily tables of `warehouse` up to date, and answer the charts.
+    """Load the log, bring both daily tables up to date, and answer the charts from them.
 
     Only new rows are loaded, and only their days are computed again. A failed stage raises and so
     stops the later ones; the next run completes them. A rerun changes nothing.
     """
     load_log(chats, predictions, store, options)
-    chat_stats, fallback_stats = ChatStats(warehouse), FallbackStats(warehouse)
     refresh_new_loads([chat_stats, fallback_stats], store.log, store.history)
     return all_charts(chat_stats.read(), fallback_stats.read())

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.operators.days import LOG_DATE, dated, distinct_days, is_among
+from talkmill.operators.days import LOG_DATE, dated, distinct_days, is_among, on_days
 from talkmill.runtime import materialize, new_id
 from talkmill.sources import console_lines
 from talkmill.tables.batches import BatchTable
@@ -119,10 +119,10 @@ def backfill_missed_days(
     """
     nights = nightly_outcomes(task_runs, stats.task_name)
     covered = distinct_days(nights.where("covered"))
-    missed = (F.col(LOG_DATE) < (run_date or date.today())) & ~is_among(covered)
-    refresh(stats, dated(log).where(missed))
-    loaded = stats.read().where(missed).join(nights.drop("covered"), LOG_DATE, "left")
-    return loaded.fillna(0, "failed_runs")
+    is_past = F.col(LOG_DATE) < (run_date or date.today())
+    refresh(stats, on_days(log, covered, invert=True).where(is_past))
+    loaded = stats.read().where(is_past & ~is_among(covered))
+    return loaded.join(nights.drop("covered"), LOG_DATE, "left").fillna(0, "failed_runs")
 
 
 def load_console_lines(

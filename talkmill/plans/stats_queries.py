@@ -143,7 +143,8 @@ def report_fallback_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 def exports_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw exports through a new log and the daily tables to the three charts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    return exports_to_charts(data.chats(), data.predictions(), LogStore.open(warehouse), warehouse)
+    store, tables = LogStore.open(warehouse), [ChatStats(warehouse), FallbackStats(warehouse)]
+    return exports_to_charts(data.chats(), data.predictions(), store, *tables)
 
 
 def daily_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ def daily_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     store, tables = working_copy(data, warehouse), [ChatStats(warehouse), FallbackStats(warehouse)]
     stats_load.refresh_new_loads(tables, store.log, store.history)
-    return exports_to_charts(data.chats(), data.predictions(), store, warehouse)
+    return exports_to_charts(data.chats(), data.predictions(), store, *tables)
 
 
 def _after_nightly_task(

@@ -244,9 +244,6 @@ def _identity(path: Column, kind: str | None, unnumbered_id: Column) -> list[Col
 
 def _listed_files(scan: DataFrame, kind: str | None) -> DataFrame:
     """The files that the scan has listed, which includes the empty ones that it never opens."""
-    spark = scan.sparkSession
-    # One call for the whole listing; ``inputFiles()`` would make one per file.
-    join = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join
-    paths = join("\n\n", scan._jdf.inputFiles()).split("\n\n")
-    listing = spark.createDataFrame(pa.table({"path": paths})).where("path != ''")
+    paths = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
+    listing = scan.sparkSession.createDataFrame(paths)
     return listing.select(*_identity(F.col("path"), kind, F.lit(None)))
