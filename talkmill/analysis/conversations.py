@@ -30,7 +30,7 @@ def daily_session_outcomes(log: DataFrame) -> DataFrame:
 
 
 def intent_transitions(log: DataFrame) -> DataFrame:
-    """How often each final intent follows each other within a session; null is the session's end."""
+    """How often one final intent follows another within a session; null is the session's end."""
     pairs = (
         sessions.steps(log)
         .groupBy(intent_label().alias("from_intent"), "next_intent")

@@ -82,9 +82,8 @@ def intent_mix_drift(daily_queries: DataFrame) -> DataFrame:
             F.expr("min(struct(-abs(now - before), intent_group, now - before AS change)) AS top"),
         )
         .where("has_both")
-        .selectExpr(
-            "week_start", "divergence", "top.intent_group AS top_mover", "top.change AS share_change"
-        )
+        .select("week_start", "divergence", "top.intent_group", "top.change")
+        .toDF("week_start", "divergence", "top_mover", "share_change")
     )
 
 

@@ -76,7 +76,7 @@ def forecast_queries(daily_queries: DataFrame, run_date: date) -> DataFrame:
     if training_days < MIN_TRAINING_DAYS:
         past = past.limit(0)
 
-    # The weekday that lies `ahead` days after the run date fell on the days ahead - 7, ahead - 14...
+    # The weekday `ahead` days after the run date fell on the days ahead - 7, ahead - 14 and so on.
     weekdays = past.selectExpr(
         "intent_group", "day", "total_queries", "explode(sequence(0, 6)) AS ahead"
     ).selectExpr(

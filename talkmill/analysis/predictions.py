@@ -37,7 +37,7 @@ def threshold_sweep(predictions: DataFrame, percents: range = CANDIDATE_PERCENTS
     Each row is counted once, under the lowest candidate that rejects it. Only that small histogram
     is then repeated for every candidate.
     """
-    steps = " ".join(f"WHEN intent_confidence < {pct / 100}D THEN {pct}" for pct in sorted(percents))
+    steps = " ".join(f"WHEN intent_confidence < {p / 100}D THEN {p}" for p in sorted(percents))
     histogram = (
         _attempted(predictions)
         .where("is_low IS NOT NULL")
@@ -81,9 +81,10 @@ def prediction_latency(chats: DataFrame, predictions: DataFrame) -> DataFrame:
         .groupBy(F.col("id_chatlog").alias("id"))
         .agg(F.min("created_time").alias("answer_time"))
     )
-    asked = first_delivered(parse_times(chats.select(SOURCE_ORDER, "id", "channel", "created_time")))
+    asked = parse_times(chats.select(SOURCE_ORDER, "id", "channel", "created_time"))
     waits = materialize(
-        asked.join(first_answers, "id")
+        first_delivered(asked)
+        .join(first_answers, "id")
         .where("created_time IS NOT NULL AND answer_time IS NOT NULL")
         .select(
             F.col("created_time").cast("date").alias(LOG_DATE),
@@ -96,7 +97,8 @@ def prediction_latency(chats: DataFrame, predictions: DataFrame) -> DataFrame:
         F.expr("count(*) AS answered_chats"), F.expr("count_if(wait < 0) AS negative_waits")
     )
     percents = {"p50_us": 50, "p95_us": 95, "max_us": 100}
-    return counts.join(exact_percentiles(waits.where("wait >= 0"), keys, "wait", percents), keys, "left")
+    percentiles = exact_percentiles(waits.where("wait >= 0"), keys, "wait", percents)
+    return counts.join(percentiles, keys, "left")
 
 
 def _attempted(predictions: DataFrame) -> DataFrame:

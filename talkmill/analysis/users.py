@@ -114,6 +114,9 @@ def intent_reach(daily_sets: DataFrame) -> DataFrame:
         daily_sets.drop(LOG_DATE)
         .distinct()
         .groupBy("intent_group")
-        .agg(F.count("id_chatlog").alias("distinct_chats"), F.count("sender_id").alias("unique_users"))
+        .agg(
+            F.count("id_chatlog").alias("distinct_chats"),
+            F.count("sender_id").alias("unique_users"),
+        )
     )
     return days.join(united, "intent_group")

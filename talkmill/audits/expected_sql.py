@@ -19,7 +19,8 @@ _TIME_VALUES = f"""(
         UNION ALL
         SELECT 'prediction_created', src_ord, export_date, created_time FROM bot_predictions
         UNION ALL
-        SELECT 'prediction_updated', src_ord, export_date, last_updated_time FROM bot_predictions))"""
+        SELECT 'prediction_updated', src_ord, export_date, last_updated_time
+        FROM bot_predictions))"""
 
 PARSED_TIMES = f"""
 SELECT time_column, src_ord, {normalised("text")} AS normalised, parsed,

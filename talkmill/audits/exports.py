@@ -41,7 +41,7 @@ def repeated_ids(chats: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def join_coverage(chats: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per export date, how many kept chats and predictions find their counterpart, and how many not.
+    """Per export date, how many kept chats and predictions do and don't find their counterpart.
 
     References are counted before they meet their chat, so a chat brings together at most one row
     per export date, however many predictions refer to it.
@@ -74,9 +74,8 @@ def lost_to_cutoff(predictions: DataFrame, log: DataFrame, cutoff: str | None) -
     """
     typed = parse_times(predictions.where("id IS NOT NULL"))
     ever_new = F.bool_or(is_after(typed, cutoff, TIME_COLUMNS)).alias("ever_new")
-    never_new = first_values(typed, SOURCE_ORDER, EXPORT_DATE, *TIME_COLUMNS, also=[ever_new]).where(
-        "ever_new IS NOT TRUE"
-    )
+    per_id = first_values(typed, SOURCE_ORDER, EXPORT_DATE, *TIME_COLUMNS, also=[ever_new])
+    never_new = per_id.where("ever_new IS NOT TRUE")
     return never_new.join(log.select("id").distinct(), "id", "anti").selectExpr(
         "id",
         SOURCE_ORDER,

@@ -26,7 +26,7 @@ def row_count(log: DataFrame) -> DataFrame:
 
 
 def preview(log: DataFrame, count: int = 10) -> DataFrame:
-    """Any `count` rows of the log, in the columns that show at a glance whether a load went well."""
+    """Any `count` rows of the log, in the columns that show at a glance how a load went."""
     return log.select("id", "sender_id", "final_intent", "created_time").limit(count)
 
 
@@ -81,7 +81,9 @@ def reconcile(log: DataFrame, chat_stats: DataFrame, fallback_stats: DataFrame)
         .agg(F.count("*").alias("log_rows"), F.count_if(is_too_long()).alias("long_intent_rows"))
     )
     chat_totals = chat_stats.selectExpr(LOG_DATE, "total_messages AS chat_total")
-    intent_totals = fallback_stats.groupBy(LOG_DATE).agg(F.sum("total_queries").alias("intent_total"))
+    intent_totals = fallback_stats.groupBy(LOG_DATE).agg(
+        F.sum("total_queries").alias("intent_total")
+    )
     verdict = """CASE WHEN chat_total = 0 THEN 'missing'
         WHEN log_rows = chat_total AND log_rows = intent_total + long_intent_rows THEN 'ok'
         ELSE 'stale' END"""

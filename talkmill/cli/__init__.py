@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--log-table", default=LOG_TABLE)
     parser.add_argument("--chat-table", default=CHAT_STATS)
     parser.add_argument("--fallback-table", default=FALLBACK_STATS)
-    parser.add_argument("--checkpoint", help="the load's checkpoint folder, if not in the warehouse")
+    parser.add_argument("--checkpoint", help="the checkpoint folder, if not in the warehouse")
     parser.add_argument("--output", help="write a resulting table to this new Parquet folder")
     parser.add_argument("--show", type=int, default=50, help="else print this many of its rows")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -90,6 +90,10 @@ class Invocation:
     def log(self) -> DataFrame:
         return self.store.log.read()
 
+    @property
+    def cutoff(self) -> str | None:
+        return self.store.checkpoint.read()
+
     @property
     def run_date(self) -> date:
         return self.args.run_date or date.today()

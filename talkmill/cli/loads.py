@@ -82,7 +82,7 @@ def adopt(call: Invocation):
         versions = call.spark.read.text(call.args.checkpoint_files, wholetext=True)
         cutoff = greatest_cutoff(versions.toDF("json_text"))
     call.store.adopt(read(call.args.log), cutoff)
-    return {"rows": call.log.count(), "cutoff": call.store.checkpoint.read()}
+    return {"rows": call.log.count(), "cutoff": call.cutoff}
 
 
 @COMMANDS.declare(option("defect", choices=["duplicates", "times", "chats"]), _TARGET, *EXPORTS)

@@ -57,10 +57,8 @@ REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "time-quality": lambda c: export_audits.time_quality(c.chats, c.predictions),
     "repeated-ids": lambda c: export_audits.repeated_ids(c.chats, c.predictions),
     "join-coverage": lambda c: export_audits.join_coverage(c.chats, c.predictions),
-    "pending-rows": lambda c: pending_rows(c.chats, c.predictions, c.log, c.store.checkpoint.read()),
-    "lost-to-cutoff": lambda c: export_audits.lost_to_cutoff(
-        c.predictions, c.log, c.store.checkpoint.read()
-    ),
+    "pending-rows": lambda c: pending_rows(c.chats, c.predictions, c.log, c.cutoff),
+    "lost-to-cutoff": lambda c: export_audits.lost_to_cutoff(c.predictions, c.log, c.cutoff),
     "low-confidence": lambda c: predictions.low_confidence_by_intent(c.predictions),
     "threshold-sweep": lambda c: predictions.threshold_sweep(c.predictions),
     "rescored-intents": lambda c: predictions.rescored_intent_changes(c.predictions, c.log),

@@ -46,7 +46,7 @@ def backfill(call: Invocation):
 
 @COMMANDS.declare(
     option("lines", help="a text file, or a folder of them"),
-    option("--batch-id", required=True, help="lines under an id that was loaded aren't added again"),
+    option("--batch-id", required=True, help="a batch of this name is added only once"),
 )
 def load_lines(call: Invocation):
     """Add counts that a query console printed to the daily fallback table."""

@@ -21,7 +21,9 @@ STREAMS: dict[str, Callable[[Invocation, StreamRun], StreamingQuery]] = {
     "fallback-stats": lambda c, run: stream_fallback_stats(
         _predictions(c), c.fallback_stats, c.warehouse, run
     ),
-    "latest-predictions": lambda c, run: LatestPredictions(c.warehouse).follow(_predictions(c), run),
+    "latest-predictions": lambda c, run: LatestPredictions(c.warehouse).follow(
+        _predictions(c), run
+    ),
     "answers": lambda c, run: AnswerMatches(c.warehouse).follow(_chats(c), _predictions(c), run),
     "chat-stats": lambda c, run: stream_daily_stats(_log_rows(c), c.chat_stats, run),
     "miss-rate": lambda c, run: MissRateWindows(c.warehouse).follow(_log_rows(c), run),

@@ -11,7 +11,7 @@ from talkmill.operators.days import dated
 
 
 def split_by_day(log: DataFrame, first_later_day: date) -> tuple[DataFrame, DataFrame]:
-    """The dated rows with a message: those before a day, to learn from, and the rest, to test on."""
+    """The dated rows with a message: those before a day to learn from, and the rest to test on."""
     messages = dated(log.where("message_text != ''"))
     is_earlier = F.col("created_time") < first_later_day.isoformat()
     return messages.where(is_earlier), messages.where(~is_earlier)

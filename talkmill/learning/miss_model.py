@@ -80,6 +80,6 @@ def _by_text(messages: DataFrame) -> DataFrame:
 
 
 def _weighted_labels(by_text: DataFrame, column: str) -> DataFrame:
-    """`column` once for a message's misses and once for its other rows, weighted by their number."""
+    """`column` once for a message's misses and once for its other rows, each with its weight."""
     labels = "stack(2, 1D, misses, 0D, row_count - misses) AS (label, weight)"
     return by_text.selectExpr(column, labels).where("weight > 0")

@@ -73,9 +73,12 @@ def describe_topics(assigned: DataFrame, keywords: int = 6, examples: int = 3) -
     topic_keywords = materialize(_best(term_scores, "term", "keywords", keywords, F.desc("score")))
     typicality = "size(array_intersect(terms, keywords)) / size(array_union(terms, keywords))"
     typical = assigned.join(topic_keywords, "topic").withColumn("score", F.expr(typicality))
-    topic_examples = _best(typical, "phrase", "examples", examples, F.desc("score"), F.desc("misses"))
+    most_typical = (F.desc("score"), F.desc("misses"))
+    topic_examples = _best(typical, "phrase", "examples", examples, *most_typical)
 
-    sizes = assigned.groupBy("topic").agg(F.sum("misses").alias("misses"), F.count("*").alias("phrases"))
+    sizes = assigned.groupBy("topic").agg(
+        F.sum("misses").alias("misses"), F.count("*").alias("phrases")
+    )
     largest_first = Window.orderBy(F.desc("misses"), "keywords")
     return (
         sizes.join(topic_keywords, "topic", "left")

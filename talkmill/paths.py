@@ -40,7 +40,7 @@ class SharedPath:
         return self._file_system.exists(self._path)
 
     def children(self, pattern: str = "*") -> list[SharedPath]:
-        """The entries of this folder that match the glob `pattern`, by name; none if it's absent."""
+        """The entries of this folder that match the glob `pattern`, by name; none if absent."""
         names = sorted(entry.getPath().getName() for entry in self._matches(pattern))
         return [self / name for name in names]
 

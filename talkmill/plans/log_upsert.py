@@ -41,13 +41,14 @@ def upsert_log(
     with store.history.attempt(TASK_NAME, load_id) as figures:
         cutoff, stored = store.checkpoint.read(), stored_ids(store.log, load_id)
         options = LoadOptions(chat_scope=ChatScope.ALL)
-        batch = MeteredBatch(plan_batch(chats, predictions, stored, cutoff, options, latest_versions))
+        planned = plan_batch(chats, predictions, stored, cutoff, options, latest_versions)
+        batch = MeteredBatch(planned)
         with materialized(batch.rows) as changes:
             report = batch.report(load_id, cutoff)
             figures.update(asdict(report), updated_rows=0)
-            if report.already_stored:
+            if known_ids := report.already_stored:
                 updates = changes.where(STORED_BEFORE)
-                figures["updated_rows"] = _update(store.log, updates, report.already_stored, load_id)
+                figures["updated_rows"] = _update(store.log, updates, known_ids, load_id)
             if report.written_rows:
                 store.log.append(new_rows(changes), load_id)
         if report.cutoff_after != cutoff:

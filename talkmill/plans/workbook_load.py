@@ -11,7 +11,9 @@ from talkmill.tables.batches import BatchTable
 from talkmill.tables.store import LogStore
 
 
-def export_from_sheets(sheets: DataFrame, layout: ExportLayout, *, extra_columns: bool) -> DataFrame:
+def export_from_sheets(
+    sheets: DataFrame, layout: ExportLayout, *, extra_columns: bool
+) -> DataFrame:
     """One kind of unpacked workbooks as an export, typed once for the load's several passes.
 
     With `extra_columns`, columns beyond the layout pass through under their inferred types.

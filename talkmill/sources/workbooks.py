@@ -74,7 +74,9 @@ def unpack(files: DataFrame) -> DataFrame:
 def spread(files: DataFrame) -> DataFrame:
     """Give every core some of the *files* of a table, if its scan has too few splits for that."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > 2 * cores else files.repartition(cores, "file_id")
+    if files.rdd.getNumPartitions() > 2 * cores:
+        return files
+    return files.repartition(cores, "file_id")
 
 
 def read_workbook_folder(

@@ -48,7 +48,7 @@ _DAMAGE = (
 
 
 def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``file_bytes`` by those of `SHEET_PART`, with a row per part of a sheet."""
+    """Replace ``file_bytes`` by the columns of `SHEET_PART`, with a row per part of a sheet."""
     for batch in batches:
         origins, parts, pending_rows = [], [], 0
         for index, content in enumerate(batch["file_bytes"]):
@@ -129,7 +129,7 @@ def _cell(cell, value: str | None, strings: list[str], date_styles: set[str]) ->
 
 
 def _text_of(item) -> str:
-    """The text of a string item: plain, or in runs of rich text. Phonetic hints are no part of it."""
+    """The text of a string item, plain or in runs of rich text, without its phonetic hints."""
     return "".join(
         (child.text or "") if child.tag.endswith("}t") else _text_of(child)
         for child in item

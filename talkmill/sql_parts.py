@@ -33,7 +33,7 @@ def export_time(text: str) -> str:
 def exact_time(text: str, form: str = STORED_FORMAT) -> str:
     """`text` as a timestamp if it survives a round trip through `form`, else null."""
     parsed = f"try_strptime({text}, {form})"
-    return f"CASE WHEN length({text}) = 19 AND strftime({parsed}, {form}) = {text} THEN {parsed} END"
+    return f"if(length({text}) = 19 AND strftime({parsed}, {form}) = {text}, {parsed}, NULL)"
 
 
 def first_per_id(rows: str, order: str = "src_ord") -> str:

@@ -147,7 +147,8 @@ class LogTable:
         self._table.rewrite(files, rows)
 
     def _reopen(self) -> None:
-        """Make sure that the catalog knows of every stored load, or its ids would be added again."""
+        """Make sure that the catalog knows every stored load, or its ids would be added again."""
+        self._table.finish_rewrites()
         if self.exists():
             self._table.recover_partitions()
         else:

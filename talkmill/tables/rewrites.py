@@ -31,7 +31,7 @@ class RewritableTable(Table):
         self._superseded = warehouse.folder / "_superseded" / name
 
     def read(self) -> DataFrame:
-        self._finish_rewrites()
+        self.finish_rewrites()
         return super().read()
 
     def read_with_files(self) -> DataFrame:
@@ -45,14 +45,15 @@ class RewritableTable(Table):
         writer = rows.selectExpr(*columns).write.partitionBy(self.partition)
         writer.parquet(str(self._rewrites / occasion))
         (self._rewrites / f"{occasion}.pending").publish_text("\n".join(files))
-        self._finish_rewrites()
+        self.finish_rewrites()
 
     def retire(self) -> None:
         """Take the table out of the catalog and set its files aside, to make room for a new one."""
         self.spark.sql(f"DROP TABLE {self.name}")
         self.folder.move_to(self._superseded / new_id("retired"))
 
-    def _finish_rewrites(self) -> None:
+    def finish_rewrites(self) -> None:
+        """Carry out every published exchange of files, or what a stop has left of it."""
         for pending in self._rewrites.children("*.pending"):
             occasion = pending.name.removesuffix(".pending")
             for file in pending.read_text().splitlines():

@@ -1,13 +1,14 @@
 """Compare a Spark result with what DuckDB, or plain Python, makes of the same tables."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def table_rows(data_dir: str, table: str) -> list[dict]:
@@ -18,8 +19,9 @@ def table_rows(data_dir: str, table: str) -> list[dict]:
 def sql_table(statement: str, data_dir: str) -> pa.Table:
     """DuckDB's answer to `statement`, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for file in Path(data_dir).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         return pa.table(connection.sql(statement))
 
 
@@ -31,6 +33,25 @@ def dicts(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def assert_query_matches_sql(
+    spark: SparkSession,
+    query: Callable[[SparkSession, str], DataFrame],
+    statement: str,
+    data_dirs: Sequence[str],
+) -> None:
+    """Compare on several data folders side by side, since a small query leaves most cores idle."""
+
+    def compare(data_dir: str) -> None:
+        try:
+            assert_matches_sql(query(spark.newSession(), data_dir), statement, data_dir)
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, data_dirs))
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """Both have the same columns, in the same order, and the same rows in any order."""
     expected = sql_table(statement, data_dir)

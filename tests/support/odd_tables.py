@@ -31,7 +31,8 @@ SCORES = [None, math.nan, 0.0, 0.05, 0.15, 0.3, 0.6, 0.6, 0.7, 0.95, 1.0]
 BAD_TIMES = [
     *(None, "", "   ", "junk", "2024-02-30 10:00:00", "2024-04-28 24:00:00", "2024-04-28"),
     *("2024-4-28 10:00:00", "2024-04-28 10:00:00 ", "2024-04-28 10:00:00\n", "2024-04-28T10:00:00"),
-    *("28.04.2024 10.00.00", "31-APR-24 01.00.00 PM", "28-APR-24 13.00.00 PM", "28-XYZ-24 10.00.00"),
+    *("28.04.2024 10.00.00", "31-APR-24 01.00.00 PM", "28-APR-24 13.00.00 PM"),
+    "28-XYZ-24 10.00.00",
 ]
 EXPORT_FORMS = [
     *("%d-%b-%y %I.%M.%S.%f000 %p", "%d-%b-%y %I:%M:%S %p", "%d-%b-%y %H.%M.%S.%f"),
@@ -137,7 +138,8 @@ def _predictions(chance: random.Random) -> list[tuple]:
 
 def _log(chance: random.Random) -> list[tuple]:
     """Short sessions, some across midnight or a clock change, a third of them by one sender."""
-    starts = [datetime(2024, 3, 10, 1, 50), datetime(2024, 3, 31, 23, 45), datetime(2024, 4, 28)] * 4
+    starts = [datetime(2024, 3, 10, 1, 50), datetime(2024, 3, 31, 23, 45), datetime(2024, 4, 28)]
+    starts *= 4
     starts += [CUTOFF - timedelta(minutes=chance.randrange(9 * 24 * 60)) for _ in range(150)]
     rows = []
     for time in starts:

@@ -70,7 +70,7 @@ def odd_workbook_files() -> list[tuple]:
     )
     predictions = workbook(
         [
-            ["ID", "ID_CHATLOG", "INTENT_NAME", "INTENT_CONFIDENCE", "NLU_THRESHOLD", "created_time"],
+            "ID ID_CHATLOG INTENT_NAME INTENT_CONFIDENCE NLU_THRESHOLD created_time".split(),
             [10, 1, "pay", Number("0.4"), Number("0.6", CUSTOM_NUMBER), "2024-05-06 15:07:42.5"],
             [11, "3", "fallback", Number("0.1"), 1, Number("45419", BUILT_IN_DATE)],
             [12, "-1", " ask", "0.1", Number("0.6"), None],
@@ -78,7 +78,11 @@ def odd_workbook_files() -> list[tuple]:
         shared_strings=False,
     )
     unscored = workbook(
-        [["intent_name", "id_chatlog", "id", "MODEL_TAG"], ["late", 2, 10, "v2"], ["ask", 2, 13, "v2"]]
+        [
+            ["intent_name", "id_chatlog", "id", "MODEL_TAG"],
+            ["late", 2, 10, "v2"],
+            ["ask", 2, 13, "v2"],
+        ]
     )
     files = [
         ("chat", chats),
