@@ -33,7 +33,7 @@ class DailyTable:
         bucket_by: str | None = None,
         buckets: int = 3,
     ):
-        self._keys = [LOG_DATE, *keys]
+        self._keys, self._counts = [LOG_DATE, *keys], counts
         columns = [
             *(f"{key} {kind}" for key, kind in keys.items()),
             *(f"{count} bigint DEFAULT 0" for count in counts),
@@ -44,12 +44,12 @@ class DailyTable:
         self._parts.create(", ".join(columns), bucket_by=bucket_by, buckets=buckets)
         filled = f"{self._parts.name} WHERE {BATCH_ID} IS NOT NULL"
         sums = {count: f"sum({count})" for count in counts}
-        self._view = warehouse.publish(name, merging_query(filled, self._keys, sums))
+        warehouse.publish(name, merging_query(filled, self._keys, sums))
 
     def read(self) -> DataFrame:
         """One row per key, with the counts of all batches summed."""
-        self._parts.spark.catalog.refreshTable(self._parts.name)
-        return self._parts.spark.table(self._view)
+        sums = (F.sum(count).alias(count) for count in self._counts)
+        return self.parts().groupBy(*self._keys).agg(*sums)
 
     def parts(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days, as their batches stored them, with ``batch_id``."""

@@ -15,10 +15,14 @@ _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving, so that any result that depends on the zone is caught.
     "spark.sql.session.timeZone": "America/New_York",
-    # On tiny inputs the time goes into compiling, so compile less and keep what was compiled.
+    # On tiny inputs the time goes into compiling and describing plans, so do less of both.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
     "spark.driver.memory": "4g",
 }
 
