@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from talkmill import schemas
+from talkmill.plans.workbook_load import read_workbook_export
 from talkmill.sources.exports import READ_OPTIONS, read_export
 from talkmill.tables.batches import BatchTable
 from talkmill.tables.stats import ChatStats, FallbackStats
@@ -26,7 +27,7 @@ def option(*names: str, **settings) -> Option:
 EXPORTS = (
     option("--chats", help="the file or folder of the chat export"),
     option("--predictions", help="the file or folder of the prediction export"),
-    option("--format", choices=list(READ_OPTIONS), default="parquet"),
+    option("--format", choices=[*READ_OPTIONS, "xlsx"], default="parquet"),
     option("--chat-schema", default=schemas.CHAT_FIELDS, help="default: %(default)s"),
     option("--prediction-schema", default=schemas.PREDICTION_FIELDS, help="default: %(default)s"),
 )
@@ -78,13 +79,17 @@ class Invocation:
     def fallback_stats(self) -> FallbackStats:
         return FallbackStats(self.warehouse, self.args.fallback_table)
 
+    @cached_property
+    def unusable_workbooks(self) -> BatchTable:
+        return BatchTable(self.warehouse, "unusable_workbooks")
+
     @cached_property
     def chats(self) -> DataFrame:
-        return self._export(self.needed("chats"), self.args.chat_schema)
+        return self._export("chats", schemas.CHATS, self.args.chat_schema)
 
     @cached_property
     def predictions(self) -> DataFrame:
-        return self._export(self.needed("predictions"), self.args.prediction_schema)
+        return self._export("predictions", schemas.PREDICTIONS, self.args.prediction_schema)
 
     @property
     def log(self) -> DataFrame:
@@ -105,6 +110,9 @@ class Invocation:
             raise SystemExit(f"talkmill {self.args.command}: --{name} is required")
         return value
 
-    def _export(self, path: str, schema: str) -> DataFrame:
+    def _export(self, path_option: str, layout: schemas.ExportLayout, schema: str) -> DataFrame:
+        path = self.needed(path_option)
+        if self.args.format == "xlsx":
+            return read_workbook_export(self.spark, path, layout, self.unusable_workbooks)
         quarantine = BatchTable(self.warehouse, "unfit_records")
         return read_export(self.spark, path, schema, self.args.format, quarantine)

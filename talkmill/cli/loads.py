@@ -7,7 +7,6 @@ from talkmill.plans.log_batch import ChatScope, LoadOptions
 from talkmill.plans.log_load import load_log
 from talkmill.plans.log_upsert import upsert_log
 from talkmill.plans.workbook_load import load_workbook_folder
-from talkmill.tables.batches import BatchTable
 from talkmill.tables.checkpoint import greatest_cutoff
 from talkmill.tables.log import SchemaPolicy
 
@@ -46,7 +45,7 @@ def load_workbooks(call: Invocation):
     return load_workbook_folder(
         call.args.folder,
         call.store,
-        BatchTable(call.warehouse, "unusable_workbooks"),
+        call.unusable_workbooks,
         _load_options(call),
         extra_columns=call.args.extra_columns,
     )

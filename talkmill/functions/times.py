@@ -5,7 +5,7 @@
 
 Neither has a zone, so everything here stays in ``timestamp_ntz``. Spark's pattern functions
 (``to_timestamp``, ``date_format``) pass through the session's zone and would shift the hour that
-daylight saving skips; a regular expression followed by a plain cast is exact, and faster too.
+daylight saving skips; checking the shape and then taking the fields is exact, and faster too.
 """
 
 from pyspark.sql import Column
@@ -27,7 +27,8 @@ _WITH_NAMED_MONTH = (
     rf"^\d\d-[A-Za-z]{{3}}-\d\d "
     rf"(?:{_HOUR_OF_12}{_AFTER_HOUR} [APap][Mm]|{_HOUR_OF_24}{_AFTER_HOUR})\z"
 )
-_WITH_NUMBERED_MONTH = rf"^(?:\d\d/\d\d/{_YEAR}|{_ISO_DATE}) {_HOUR_OF_24}{_AFTER_HOUR}\z"
+_WITH_DAY_FIRST = rf"^\d\d/\d\d/{_YEAR} {_HOUR_OF_24}{_AFTER_HOUR}\z"
+_WITH_YEAR_FIRST = rf"^{_ISO_DATE} {_HOUR_OF_24}{_AFTER_HOUR}\z"
 _STORED_TIME = rf"^{_ISO_DATE} {_HOUR_OF_24}:[0-5]\d:[0-5]\d\z"
 _ISO_TIME = _STORED_TIME.replace(" ", "T")
 
@@ -52,10 +53,27 @@ def parse_export_time(column: str) -> Column:
     other rows, so a value reads the same in every batch.
     """
     text = quoted(column)
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_WITH_NAMED_MONTH}' THEN {_from_named_month(text)}
-        WHEN {text} RLIKE r'{_WITH_NUMBERED_MONTH}' THEN {_from_numbered_month(text)} END"""
+
+    def number(start: int, digits: int = 2) -> str:
+        return f"int(substr({text}, {start}, {digits}))"
+
+    def seconds(start: int) -> str:
+        return f"cast(substring_index(substr({text}, {start}, 9), ' ', 1) AS decimal(16, 6))"
+
+    month = f"find_in_set(upper(substr({text}, 4, 3)), '{_MONTHS}')"
+    hour = f"""CASE upper(substr({text}, -2)) WHEN 'PM' THEN {number(11)} % 12 + 12
+        WHEN 'AM' THEN {number(11)} % 12 ELSE {number(11)} END"""
+    clock = number(12), number(15), seconds(18)
+    fields_by_shape = {
+        _WITH_NAMED_MONTH: (f"2000 + {number(8)}", month, number(1), hour, number(14), seconds(17)),
+        _WITH_DAY_FIRST: (number(7, 4), number(4), number(1), *clock),
+        _WITH_YEAR_FIRST: (number(1, 4), number(6), number(9), *clock),
+    }
+    cases = (
+        f"WHEN {text} RLIKE r'{shape}' THEN try_make_timestamp_ntz({', '.join(fields)})"
+        for shape, fields in fields_by_shape.items()
     )
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def has_stored_form(column: str) -> Column:
@@ -109,26 +127,3 @@ def time_slot(column: str, seconds: int) -> Column:
 def slot_start(slot: Column, seconds: int) -> Column:
     """The time at which a `time_slot` begins."""
     return F.expr(_SLOT_ORIGIN) + F.expr(f"INTERVAL {seconds} SECONDS") * slot
-
-
-def _from_named_month(text: str) -> str:
-    """SQL for the time in `text`, which is known to be shaped like ``06-MAY-24 03.07.41 PM``."""
-
-    def part(start: int, length: int) -> str:
-        # The text is ASCII, and bytes can be sliced without counting characters first.
-        return f"string(substr(binary({text}), {start}, {length}))"
-
-    month = f"string(find_in_set(upper({part(4, 3)}), '{_MONTHS}'))"
-    date = f"'20', {part(8, 2)}, '-', {month}, '-', {part(1, 2)}"
-    clock = f"{part(11, 2)}, ':', {part(14, 2)}, ':', substring_index({part(17, 9)}, ' ', 1)"
-    as_written = f"try_cast(concat({date}, ' ', {clock}) AS timestamp_ntz)"
-    # On a twelve-hour clock PM adds half a day, and the hour 12 stands for 0.
-    half_days = f"int(contains('Pp', {part(-2, 1)})) - int({part(11, 2)} = '12')"
-    return f"{as_written} + INTERVAL 12 HOURS * if(contains('Mm', {part(-1, 1)}), {half_days}, 0)"
-
-
-def _from_numbered_month(text: str) -> str:
-    """SQL for the time in `text`, which is known to start with ``06/05/2024`` or ``2024-05-06``."""
-    either_date = r"(?:(..)/(..)/(....)|(....)-(..)-(..))"
-    iso = f"regexp_replace({text}, '^{either_date} (..).(..).', '$3$4-$2$5-$1$6 $7:$8:')"
-    return f"try_cast({iso} AS timestamp_ntz)"

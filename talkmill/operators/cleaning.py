@@ -27,6 +27,11 @@ def with_computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame
     )
 
 
+def text_times(rows: DataFrame) -> list[str]:
+    """The time columns of `rows` that are still text."""
+    return [name for name, kind in rows.dtypes if name in TIME_COLUMNS and kind == "string"]
+
+
 def parse_times(rows: DataFrame) -> DataFrame:
     """Turn the time columns that are present and are text into ``timestamp_ntz``.
 
@@ -34,8 +39,7 @@ def parse_times(rows: DataFrame) -> DataFrame:
     twice changes nothing. Names come back in lower case.
     """
     rows = with_lower_case_names(rows)
-    as_text = [name for name, kind in rows.dtypes if name in TIME_COLUMNS and kind == "string"]
-    return with_computed_once(rows, {name: parse_export_time(name) for name in as_text})
+    return with_computed_once(rows, {name: parse_export_time(name) for name in text_times(rows)})
 
 
 def clean_scores(rows: DataFrame) -> DataFrame:
@@ -50,21 +54,24 @@ def times_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: stored_text(F.col(quoted(name))) for name in typed})
 
 
-def is_after(rows: DataFrame, cutoff: str | None, columns: Sequence[str]) -> Column:
-    """Whether any of the time `columns`, typed or text, is strictly after the ISO time `cutoff`.
+def is_after(typed: DataFrame, cutoff: str | None, columns: Sequence[str]) -> Column:
+    """Whether any of the parsed time `columns` is strictly after the ISO time `cutoff`.
 
-    A null or unreadable time is never after it, and neither is a column that `rows` lack. Without
-    a cutoff every row passes, whatever its times.
+    A null time is never after it, and neither is a column that the rows lack. Without a cutoff
+    every row passes, whatever its times.
     """
     if cutoff is None:
         return F.lit(True)
-    kinds = dict(rows.dtypes)
-    times = [
-        parse_export_time(name) if kinds[name] == "string" else F.col(name)
-        for name in columns
-        if name in kinds
-    ]
-    if not times:
+    present = [name for name in columns if name in typed.columns]
+    if not present:
         raise SchemaError(f"a cutoff needs one of the time columns {', '.join(columns)}")
     limit = F.lit(cutoff).cast("timestamp_ntz")
-    return reduce(or_, (time > limit for time in times))
+    return reduce(or_, (F.col(name) > limit for name in present))
+
+
+def after_cutoff(export: DataFrame, cutoff: str | None, columns: Sequence[str]) -> DataFrame:
+    """The rows for which `is_after` holds, with parsed times; without a cutoff, the very export."""
+    if cutoff is None:
+        return export
+    typed = parse_times(export)
+    return typed.where(is_after(typed, cutoff, columns))

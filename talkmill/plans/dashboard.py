@@ -1,12 +1,11 @@
 """The dashboard's charts and reports, answered from the daily tables and never from the log."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkmill.operators.days import LOG_DATE
 from talkmill.operators.ranking import rank_by_count, top
+from talkmill.operators.stacking import stacked
 from talkmill.tables.stats import ChatStats, FallbackStats
 
 
@@ -48,7 +47,7 @@ def all_charts(chat_stats: DataFrame, fallback_stats: DataFrame) -> DataFrame:
         "top_intents": top_intents(fallback_stats).withColumnRenamed("intent_group", "label"),
         "intent_share": intent_share(fallback_stats).withColumnRenamed("intent_group", "label"),
     }
-    return _stacked("chart", charts)
+    return stacked("chart", charts)
 
 
 def first_rows(chat_stats: ChatStats, fallback_stats: FallbackStats, count: int = 10) -> DataFrame:
@@ -60,7 +59,7 @@ def first_rows(chat_stats: ChatStats, fallback_stats: FallbackStats, count: int
         fallback_stats.name: _look_at(groups, count, LOG_DATE, "intent_group"),
     }
     figures = ("intent_group", "total", "unique_users", "fallback_queries")
-    return _stacked("table_name", looks).select(
+    return stacked("table_name", looks).select(
         "table_name", "row_no", "table_rows", LOG_DATE, *figures
     )
 
@@ -72,9 +71,3 @@ def _intent_totals(fallback_stats: DataFrame) -> DataFrame:
 def _look_at(table: DataFrame, count: int, *order: str) -> DataFrame:
     size = table.agg(F.count("*")).scalar()
     return top(table, count, *order, place="row_no").withColumn("table_rows", size)
-
-
-def _stacked(column: str, frames: dict[str, DataFrame]) -> DataFrame:
-    """All `frames` under each other, with their names in `column` and null for absent columns."""
-    named = (frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), named)

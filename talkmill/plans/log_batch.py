@@ -16,9 +16,17 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from talkmill.operators.classify import classify
-from talkmill.operators.cleaning import clean_scores, is_after, parse_times, times_as_text
+from talkmill.operators.cleaning import (
+    after_cutoff,
+    clean_scores,
+    parse_times,
+    text_times,
+    times_as_text,
+)
 from talkmill.operators.dedup import first_delivered
 from talkmill.operators.lookup import find_hot_keys, lookup, narrowed
+from talkmill.operators.stacking import stacked
+from talkmill.runtime import materialize
 from talkmill.schemas import (
     CHATS,
     EXPORT_DATE,
@@ -117,27 +125,27 @@ def plan_batch(
         require_same_type(stored, "id", predictions, "id")
 
     chat_cutoff = cutoff if ChatScope(options.chat_scope) is ChatScope.NEW else None
-    chat_passes = is_after(chats, chat_cutoff, ["created_time"])
-    of_chats, of_predictions = _profile(
-        chats.select(chat_passes.alias("passes")),
-        predictions.select("id", is_after(predictions, cutoff, TIME_COLUMNS).alias("passes")),
-    )
-    counts = ExportCounts(of_chats.rows, of_predictions.rows, of_chats.kept, of_predictions.kept)
-
-    typed = parse_times(predictions)
-    chosen = choose(typed.where(is_after(typed, cutoff, TIME_COLUMNS))).drop(SOURCE_ORDER)
+    new_chats = after_cutoff(chats, chat_cutoff, ["created_time"])
+    new_predictions = after_cutoff(predictions, cutoff, TIME_COLUMNS)
+    if cutoff and text_times(predictions):
+        # No scan can skip by a time that is text, so find the new rows once for all later passes.
+        new_predictions = materialize(new_predictions)
+    counts, id_range = _profile(chats, predictions, new_chats, new_predictions)
+    batch_rows = counts.predictions_after_filter
+
+    chosen = choose(parse_times(new_predictions)).drop(SOURCE_ORDER)
     if not options.keep_export_date:
         chosen = chosen.drop(EXPORT_DATE)
     if stored is None:
         marked = chosen.selectExpr("*", f"boolean(NULL) AS {STORED_BEFORE}")
     else:
-        marked = _mark_stored(chosen, stored, predictions.select("id"), of_predictions)
+        marked = _mark_stored(chosen, stored, new_predictions.select("id"), batch_rows, id_range)
 
-    in_scope, references = chats.where(chat_passes), predictions.select("id_chatlog")
-    if counts.chats_after_filter >= _SPARSE_REFERENCES * counts.prediction_rows:
-        in_scope = narrowed(in_scope, "id", references, counts.prediction_rows)
-    hot_chats = find_hot_keys(references, "id_chatlog", at_most=counts.predictions_after_filter)
-    return LogBatch(counts, _completed(marked, in_scope, hot_chats))
+    references = new_predictions.select("id_chatlog")
+    if counts.chats_after_filter >= _SPARSE_REFERENCES * batch_rows:
+        new_chats = narrowed(new_chats, "id", references, batch_rows)
+    hot_chats = find_hot_keys(references, "id_chatlog", at_most=batch_rows)
+    return LogBatch(counts, _completed(marked, new_chats, hot_chats))
 
 
 def _checked(export: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -146,28 +154,34 @@ def _checked(export: DataFrame, layout: ExportLayout) -> DataFrame:
     return with_lower_case_names(export.drop(*leftovers))
 
 
-def _profile(chats: DataFrame, predictions: DataFrame) -> list[Row]:
-    """Aggregate both exports, which have a flag ``passes``, into one row each, in one action."""
-    counts = ("count(*) AS rows", "count_if(passes) AS kept")
-    of_chats = chats.selectExpr("0 AS side", *counts)
-    of_predictions = predictions.selectExpr(
-        "1 AS side",
-        *counts,
-        "min(id) FILTER (WHERE passes) AS least_id",
-        "max(id) FILTER (WHERE passes) AS greatest_id",
-        "bool_or(passes AND id IS NULL) AS has_null_id",
+def _profile(
+    chats: DataFrame, predictions: DataFrame, new_chats: DataFrame, new_predictions: DataFrame
+) -> tuple[ExportCounts, Row]:
+    """Count all four frames, and find the range of the new predictions' ids, in one aggregation."""
+    counted = {
+        "chat_rows": chats.select(),
+        "prediction_rows": predictions.select(),
+        "chats_after_filter": new_chats.select(),
+        "predictions_after_filter": new_predictions.selectExpr("id", "id IS NULL AS lacks_id"),
+    }
+    totals = stacked("figure", counted).selectExpr(
+        *(f"count_if(figure = '{name}') AS {name}" for name in counted),
+        "struct(min(id) AS least, max(id) AS greatest, bool_or(lacks_id) AS has_null) AS id_range",
     )
-    return sorted(of_chats.unionByName(of_predictions, allowMissingColumns=True).collect())
+    profile = totals.first()
+    return ExportCounts(**{name: profile[name] for name in counted}), profile.id_range
 
 
-def _mark_stored(chosen: DataFrame, stored: DataFrame, ids: DataFrame, profile: Row) -> DataFrame:
+def _mark_stored(
+    chosen: DataFrame, stored: DataFrame, ids: DataFrame, id_count: int, id_range: Row
+) -> DataFrame:
     """Add `STORED_BEFORE`, shuffling only those of the log's ids that can be among `ids`."""
     before = F.bool_or(STORED_BEFORE).alias(STORED_BEFORE)
-    in_range = stored.where(F.col("id").between(profile.least_id, profile.greatest_id))
-    candidates = narrowed(in_range, "id", ids, profile.rows)
+    in_range = stored.where(F.col("id").between(id_range.least, id_range.greatest))
+    candidates = narrowed(in_range, "id", ids, id_count)
     # A plain equi-join reuses the partitioning by id; a null-safe one would shuffle again.
     marked = chosen.join(candidates.groupBy("id").agg(before), "id", "left")
-    if not profile.has_null_id:
+    if not id_range.has_null:
         return marked
     null_id_before = stored.where("id IS NULL").agg(before).scalar()
     flag = F.when(F.expr("id IS NULL"), null_id_before).otherwise(F.col(STORED_BEFORE))

@@ -95,7 +95,8 @@ def load_log(
         batch = plan_batch(chats, predictions, stored_ids(store.log, load_id), cutoff, options)
         if batch.counts.predictions_after_filter:
             metered = MeteredBatch(batch)
-            store.log.append(new_rows(metered.rows), load_id, options.schema_policy)
+            if change := store.log.append(new_rows(metered.rows), load_id, options.schema_policy):
+                figures["schema_change"] = change
             report = metered.report(load_id, cutoff)
         else:
             report = LoadReport(*asdict(batch.counts).values(), load_id, cutoff, cutoff)

@@ -82,13 +82,15 @@ def backfill_chat_columns(
     Only the rows in need, a small part of the log, go through the join.
     """
     log = log.drop("repaired")
-    lacks_chat = F.coalesce(*CHAT_COLUMNS).isNull()
+    lacks_chat = F.expr(" AND ".join(f"{name} IS NULL" for name in CHAT_COLUMNS))
     repairable = lacks_chat & F.col("id_chatlog").isNotNull()
     in_need = log.where(repairable).drop(*CHAT_COLUMNS)
     kept_chats = first_delivered(chats).selectExpr(
         "id AS id_chatlog", *CHAT_COLUMNS, "true AS repaired"
     )
-    filled = lookup(in_need, kept_chats, "id_chatlog", find_hot_keys(in_need, "id_chatlog"))
+    # The sender alone tells well enough which chats are hot, and spares that pass the texts.
+    hot_chats = find_hot_keys(log.where("sender_id IS NULL"), "id_chatlog")
+    filled = lookup(in_need, kept_chats, "id_chatlog", hot_chats)
     rows = log.where(~repairable).unionByName(filled, allowMissingColumns=True)
     counts = {
         "repaired_rows": F.count_if("repaired"),

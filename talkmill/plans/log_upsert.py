@@ -27,6 +27,9 @@ TASK_NAME = "log_upsert"
 # What a new scoring can change. A stored row keeps its creation time and its chat.
 UPDATED_COLUMNS = ("intent_name", *SCORE_COLUMNS, "last_updated_time", "final_intent")
 
+# Up to this many updates, of some 200 bytes each, are broadcast, so that the log isn't shuffled.
+MAX_BROADCAST_UPDATES = 250_000
+
 
 def upsert_log(
     chats: DataFrame, predictions: DataFrame, store: LogStore, load_id: str | None = None
@@ -72,14 +75,15 @@ def _update(log: LogTable, changes: DataFrame, changed_ids: int, load_id: str) -
     changes = changes.withColumn(UPDATED_BY, F.lit(load_id))
     in_both = set(changes.columns) & set(stored.columns)
     columns = [name for name in (*UPDATED_COLUMNS, UPDATED_BY) if name in in_both]
-    # With their true size known, few updates are broadcast and the log is never shuffled.
-    with materialized(changes.select("id", F.struct(*columns).alias("_update"))) as updates:
-        rows_per_file = _rows_per_file(stored, updates.select("id"), changed_ids)
-        touched = stored.where(F.col(FILE).isin(list(rows_per_file)))
-        revised = lookup(touched, updates, "id", find_hot_keys(touched, "id")).withColumns(
-            {name: F.expr(f"if(_update IS NULL, {name}, _update.{name})") for name in columns}
-        )
-        log.rewrite(rows_per_file, revised)
+    updates = changes.select("id", F.struct(*columns).alias("_update"))
+    rows_per_file = _rows_per_file(stored, updates.select("id"), changed_ids)
+    touched = stored.where(F.col(FILE).isin(list(rows_per_file)))
+    if changed_ids <= MAX_BROADCAST_UPDATES:
+        matched = touched.join(F.broadcast(updates), "id", "left")
+    else:
+        matched = lookup(touched, updates, "id", find_hot_keys(touched, "id"))
+    revised = {name: F.expr(f"if(_update IS NULL, {name}, _update.{name})") for name in columns}
+    log.rewrite(rows_per_file, matched.withColumns(revised))
     return sum(rows_per_file.values())
 
 

@@ -1,6 +1,6 @@
 """The log load from spreadsheets, the form in which the exports are delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from talkmill.plans.log_batch import LoadOptions
 from talkmill.plans.log_load import LoadReport, load_log
@@ -22,6 +22,14 @@ def export_from_sheets(
     return materialize(workbooks.as_export(workbooks.typed_rows(sheets, layout, extra)))
 
 
+def read_workbook_export(
+    spark: SparkSession, path: str, layout: ExportLayout, quarantine: BatchTable
+) -> DataFrame:
+    """The workbook at `path`, or all workbooks under it, as one export with all of its columns."""
+    sheets = workbooks.read_workbook_folder(spark, path, quarantine, layout.kind)
+    return export_from_sheets(sheets, layout, extra_columns=True)
+
+
 def load_workbook_folder(
     folder: str,
     store: LogStore,

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from talkmill.sources.exports import READ_OPTIONS
 
@@ -17,8 +17,16 @@ def stream_folder(
     file_format: str = "parquet",
 ) -> DataFrame:
     """The files that arrive in `folder` as a stream with a declared schema, oldest first."""
-    reader = spark.readStream.format(file_format).options(**READ_OPTIONS[file_format])
-    return reader.schema(schema).load(folder, maxFilesPerTrigger=files_per_batch, mode="FAILFAST")
+    reader = file_stream_reader(spark, file_format, schema, files_per_batch)
+    return reader.load(folder, mode="FAILFAST", **READ_OPTIONS[file_format])
+
+
+def file_stream_reader(
+    spark: SparkSession, file_format: str, schema: str, files_per_batch: int
+) -> DataStreamReader:
+    """A reader that takes every file; by default Spark ignores one that comes a week late."""
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 @dataclass(frozen=True)

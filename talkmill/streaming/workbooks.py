@@ -9,7 +9,7 @@ from talkmill.operators.dedup import first_per_key
 from talkmill.runtime import materialized, session_with
 from talkmill.schemas import CHATS, PREDICTIONS
 from talkmill.sources import workbooks
-from talkmill.streaming.runner import StreamRun
+from talkmill.streaming.runner import StreamRun, file_stream_reader
 from talkmill.tables.batches import BatchTable
 from talkmill.tables.warehouse import Warehouse
 
@@ -60,8 +60,8 @@ class WorkbookIngest:
         cores = str(self._spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         session = session_with(self._spark, workbooks.scan_settings(self._spark) | listing)
-        reader = session.readStream.format("binaryFile").schema(workbooks.SCAN_SCHEMA)
-        scan = reader.load(folder, maxFilesPerTrigger=files_per_batch, **workbooks.SCAN_OPTIONS)
+        reader = file_stream_reader(session, "binaryFile", workbooks.SCAN_SCHEMA, files_per_batch)
+        scan = reader.load(folder, **workbooks.SCAN_OPTIONS)
         return run.start(workbooks.as_files(scan), self._land)
 
     def _land(self, files: DataFrame, batch_id: str) -> None:

@@ -18,7 +18,7 @@ _WRITE_SETTINGS = {
     # An overwrite replaces only the partitions that it has rows for.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Small partitions cost by the file, not by the byte, so don't leave them all to one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
 }
 # Hadoop's committer publishes all finished tasks that it finds under this number, which Spark
 # leaves at 0. Without a number of its own, a write would publish the leftovers of a killed one.

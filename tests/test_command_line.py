@@ -95,6 +95,14 @@ def test_workbooks_csv_files_and_console_lines_are_loaded(shell):
     assert_rows(shell("report", "fallback-stats"), [(date(2024, 1, 1), "pay", 4, 0)])
 
 
+def test_two_single_workbooks_are_loaded_with_all_their_columns(shell):
+    chats, predictions = shell.folder / "chats.xlsx", shell.folder / "predictions.xlsx"
+    for path, file in zip((chats, predictions), odd_workbook_files()):
+        path.write_bytes(file[-1])
+    shell("load", "--format", "xlsx", "--chats", chats, "--predictions", predictions)
+    assert_rows(shell("sql", "SELECT id, device FROM {log}"), [(10, "phone"), (11, None), (12, None)])
+
+
 def test_a_stream_goes_on_from_where_its_last_run_stopped(spark, shell, odd_dir):
     rows = spark.read.parquet(f"{odd_dir}/bot_predictions.parquet").where("id = 1000")
     for _ in range(3):

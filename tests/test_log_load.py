@@ -1,13 +1,12 @@
 """Loading, merging and repairing the log, also across stops. All chats here are made up."""
 
-import math
 from dataclasses import asdict
 from datetime import date, datetime
 
 import pytest
 
 from talkmill.operators.days import on_days
-from talkmill.plans import log_queries, log_repair
+from talkmill.plans import log_queries, log_repair, log_upsert
 from talkmill.plans.log_batch import ChatScope, LoadOptions
 from talkmill.plans.log_catch_up import catch_up, daily_run_report
 from talkmill.plans.log_load import load_log
@@ -84,6 +83,12 @@ def test_among_all_chats_an_older_chat_is_found(loaded, exports):
     assert_rows(brief(loaded).where("id = 3"), [(3, "early", "ask")])
 
 
+def test_a_changed_set_of_columns_is_recorded_with_the_run(loaded, exports):
+    load_log(exports[0].drop("channel"), exports[1], loaded, LoadOptions(keep_export_date=True))
+    change = "added columns ['export_date'], missing columns ['channel']"
+    assert_rows(loaded.history.read().select("figures.schema_change"), [(change,)])
+
+
 def test_an_empty_first_load_writes_neither_table_nor_checkpoint(store):
     load_log(chat_export({"id": 1}), prediction_export(), store)
     assert not store.log.exists() and store.checkpoint.read() is None
@@ -155,7 +160,9 @@ def test_the_load_runs_no_python_and_reads_only_the_ids_of_the_log(spark, sample
     assert log_scans and all("ReadSchema: struct<id:bigint>" in scan for scan in log_scans)
 
 
-def test_a_merge_updates_scores_but_keeps_the_chat(loaded, exports):
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_a_merge_updates_scores_but_keeps_the_chat(loaded, exports, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(log_upsert, "MAX_BROADCAST_UPDATES", broadcast_limit)
     report = upsert_log(*exports, loaded)
     merged = with_outcome(loaded.log, report.load_id)
     assert_rows(

@@ -65,6 +65,16 @@ def arriving(folder: Path, schema: str, *batches: list) -> DataFrame:
     return stream_folder(SparkSession.active(), str(folder), schema, files_per_batch=1)
 
 
+def test_a_file_that_comes_weeks_late_is_still_taken(spark, tmp_path):
+    taken, folder, run = [], tmp_path / "in", StreamRun(str(tmp_path / "progress"))
+    for week in (9, 1):
+        write_table(folder / f"{week}.parquet", [(week,)], "week int")
+        os.utime(folder / f"{week}.parquet", (0, week * 7 * 86_400))
+        stream = stream_folder(spark, str(folder), "week int", files_per_batch=1)
+        run.start(stream, lambda batch, _: taken.extend(batch.collect())).awaitTermination()
+    assert taken == [(9,), (1,)]
+
+
 def test_each_id_is_appended_to_the_log_once(warehouse, store, tmp_path, run_with_stop):
     log = store.log.fill_from(frame([{"id": 1, "final_intent": "stored"}], schemas.LOG))
     chats = chat_export({"id": 7, "sender_id": "ann"})
