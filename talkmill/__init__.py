@@ -4,4 +4,31 @@ Two raw exports, the users' chat messages and the bot's intent predictions, beco
 table. Daily statistics are kept from that log, and dashboards and analyses are answered from both.
 """
 
+from talkmill.plans.chain import exports_to_charts
+from talkmill.plans.log_batch import ChatScope, LoadOptions
+from talkmill.plans.log_load import load_log
+from talkmill.plans.log_upsert import upsert_log
+from talkmill.plans.stats_load import load_statistics, refresh_yesterday
+from talkmill.sources.exports import read_export
+from talkmill.tables.log import SchemaPolicy
+from talkmill.tables.stats import ChatStats, FallbackStats
+from talkmill.tables.store import LogStore
+from talkmill.tables.warehouse import Warehouse
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "ChatScope",
+    "ChatStats",
+    "FallbackStats",
+    "LoadOptions",
+    "LogStore",
+    "SchemaPolicy",
+    "Warehouse",
+    "exports_to_charts",
+    "load_log",
+    "load_statistics",
+    "read_export",
+    "refresh_yesterday",
+    "upsert_log",
+]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talkmill import schemas
 from talkmill.plans.workbook_load import read_workbook_export
-from talkmill.sources.exports import READ_OPTIONS, read_export
+from talkmill.sources.exports import READ_OPTIONS, discover_schema, read_export
 from talkmill.tables.batches import BatchTable
 from talkmill.tables.stats import ChatStats, FallbackStats
 from talkmill.tables.store import LogStore
@@ -30,6 +30,7 @@ EXPORTS = (
     option("--format", choices=[*READ_OPTIONS, "xlsx"], default="parquet"),
     option("--chat-schema", default=schemas.CHAT_FIELDS, help="default: %(default)s"),
     option("--prediction-schema", default=schemas.PREDICTION_FIELDS, help="default: %(default)s"),
+    option("--discover-schema", action="store_true", help="take all columns that the files have"),
 )
 RUN_DATE = option("--run-date", type=date.fromisoformat, help="yyyy-MM-dd; default: today")
 
@@ -114,5 +115,7 @@ class Invocation:
         path = self.needed(path_option)
         if self.args.format == "xlsx":
             return read_workbook_export(self.spark, path, layout, self.unusable_workbooks)
+        if getattr(self.args, "discover_schema", False):
+            schema = discover_schema(self.spark, path, schema, self.args.format)
         quarantine = BatchTable(self.warehouse, "unfit_records")
         return read_export(self.spark, path, schema, self.args.format, quarantine)

@@ -7,6 +7,7 @@ from talkmill.plans.log_batch import ChatScope, LoadOptions
 from talkmill.plans.log_load import load_log
 from talkmill.plans.log_upsert import upsert_log
 from talkmill.plans.workbook_load import load_workbook_folder
+from talkmill.sources import workbooks
 from talkmill.tables.checkpoint import greatest_cutoff
 from talkmill.tables.log import SchemaPolicy
 
@@ -18,6 +19,7 @@ _LOAD_OPTIONS = (
     option("--keep-export-date", action="store_true", help="store export_date in the log"),
 )
 _LOAD_ID = option("--load-id", help="the scheduler's run id; a retry passes the same one")
+_WORKBOOK_FOLDER = option("folder", help="a folder with the subfolders chat and predict")
 _TARGET = option("--target", required=True, help="the table that takes the copy")
 
 
@@ -36,7 +38,7 @@ def load(call: Invocation):
 
 
 @COMMANDS.declare(
-    option("folder", help="a folder with the subfolders chat and predict"),
+    _WORKBOOK_FOLDER,
     option("--extra-columns", action="store_true", help="also load columns of unknown names"),
     *_LOAD_OPTIONS,
 )
@@ -51,6 +53,13 @@ def load_workbooks(call: Invocation):
     )
 
 
+@COMMANDS.declare(_WORKBOOK_FOLDER)
+def check_workbooks(call: Invocation):
+    """Say of each spreadsheet whether it is readable, complete, not empty and not a copy."""
+    files = workbooks.folder_files(call.spark, call.args.folder)
+    return workbooks.validate(files, call.unusable_workbooks).orderBy("file_id")
+
+
 @COMMANDS.declare(*EXPORTS, *_LOAD_OPTIONS)
 def catch_up(call: Invocation):
     """Run the load once for each export date that hasn't been loaded yet."""

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from talkmill.operators.cleaning import clean_scores, parse_times
-from talkmill.runtime import materialize, new_id
+from talkmill.runtime import materialize, new_id, session_settings
 from talkmill.schemas import (
     EXPORT_DATE,
     SOURCE_ORDER,
+    TIME_COLUMNS,
     SchemaError,
     field_types,
+    quoted,
     with_lower_case_names,
 )
 from talkmill.tables.batches import BatchTable
@@ -68,6 +71,21 @@ def read_export(
     return _in_declared_order(parsed.where(~is_unfit).drop("_file", _UNFIT), schema)
 
 
+def discover_schema(spark: SparkSession, path: str, known: str, file_format: str) -> str:
+    """The schema of exports that declare none, at the cost of one more pass over their files.
+
+    Columns that `known` declares get that type, so that a sender ``007`` stays text and times are
+    left to the load's own rules. All other types are inferred.
+    """
+    reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+    with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        found = reader.load(path, inferSchema=True, mode="DROPMALFORMED")
+    declared = field_types(known)
+    return ", ".join(
+        f"{quoted(name)} {declared.get(name.lower(), kind)}" for name, kind in found.dtypes
+    )
+
+
 def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write export rows to a new folder that `read_export` can read, one folder per export date."""
     by_export = rows.hint("rebalance", EXPORT_DATE).write.partitionBy(EXPORT_DATE)
@@ -81,12 +99,16 @@ def land_typed(export: DataFrame, warehouse: Warehouse, table: str) -> Table:
     statistics; after landing, a cutoff is pushed down to the scan. Landing an export date again
     replaces it.
     """
-    return store_partitioned(warehouse, table, clean_scores(parse_times(export)), EXPORT_DATE)
+    typed = clean_scores(parse_times(export))
+    # Unsorted, a few placeholder times in the far future would make every page look new.
+    order = [name for name in reversed(TIME_COLUMNS) if name in typed.columns]
+    return store_partitioned(warehouse, table, typed, EXPORT_DATE, order)
 
 
 def _check_types(rows: DataFrame, schema: str, path: str) -> None:
     found = dict(with_lower_case_names(rows).dtypes)
-    for name, declared in field_types(schema).items():
+    for field in StructType.fromDDL(schema):
+        name, declared = field.name.lower(), field.dataType.simpleString()
         typed_time = declared == "string" and found.get(name, "").startswith("timestamp")
         if found.get(name, declared) != declared and not typed_time:
             raise SchemaError(f"{path}: {name} is {found[name]}, but is declared {declared}")
@@ -94,7 +116,8 @@ def _check_types(rows: DataFrame, schema: str, path: str) -> None:
 
 def _in_declared_order(rows: DataFrame, schema: str) -> DataFrame:
     """Undo that Spark moves a column which comes from folder names to the end."""
-    return rows.select(*dict.fromkeys([*field_types(schema), *rows.columns]))
+    names = dict.fromkeys([*StructType.fromDDL(schema).names, *rows.columns])
+    return rows.select(*map(quoted, names))
 
 
 def _with_source_order(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ Three shapes of DataFrame pass between these functions:
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -59,9 +60,26 @@ def as_files(scan: DataFrame, kind: str | None = None) -> DataFrame:
     source order, is the number before ``__`` in a name like ``1042__chats.xlsx``. Files without one
     follow the numbered files in the order in which they were written.
     """
-    path = F.col("_metadata.file_path")
-    by_time = F.unix_millis("modificationTime") * 10**6 + F.pmod(F.xxhash64(path), 10**6)
-    return scan.select(*_identity(path, kind, by_time), F.col("content").alias("file_bytes"))
+    segments = F.split("path", "/")
+    name = F.element_at(segments, -1)
+    number = F.regexp_extract(name, r"^(-?\d+)__", 1).try_cast("bigint")
+    by_time = F.unix_millis("modificationTime") * 10**6 + F.pmod(F.xxhash64("path"), 10**6)
+    return scan.select(
+        F.coalesce(number, by_time).alias("file_id"),
+        name.alias("file_name"),
+        (F.lit(kind) if kind else F.element_at(segments, -2)).alias("export_kind"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
+def folder_files(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """All workbooks under `path` as *files*, also the empty ones that Spark lists but skips."""
+    scan = spark.read.format("binaryFile").load(path, **SCAN_OPTIONS)
+    # The listing has URIs, whereas the scan spells its paths the way Hadoop prints them.
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(scan.select("path"), "path", "anti").withColumn("content", F.lit(b""))
+    return as_files(scan.unionByName(empty, allowMissingColumns=True), kind)
 
 
 def unpack(files: DataFrame) -> DataFrame:
@@ -83,14 +101,9 @@ def read_workbook_folder(
     spark: SparkSession, path: str, quarantine: BatchTable, kind: str | None = None
 ) -> DataFrame:
     """Unpack all workbooks under `path` into *sheets*, and list the unusable in `quarantine`."""
-    scan = spark.read.format("binaryFile").load(path, **SCAN_OPTIONS)
     with session_settings(spark, scan_settings(spark)):
-        sheets = materialize(unpack(as_files(scan, kind)))
-    verdicts = file_verdicts(sheets)
-    empty = _listed_files(scan, kind).join(verdicts, ["export_kind", "file_name"], "anti")
-    empty = empty.selectExpr("*", "'unreadable' AS verdict", "'the file is empty' AS error")
-    set_aside = unusable(verdicts).unionByName(empty, allowMissingColumns=True)
-    quarantine.write(set_aside, new_id("read"))
+        sheets = materialize(unpack(folder_files(spark, path, kind)))
+    quarantine.write(unusable(file_verdicts(sheets)), new_id("read"))
     return sheets
 
 
@@ -231,21 +244,3 @@ def _value(name: str, kind: str) -> Column:
             from_number = from_serial_days(content.try_cast("double"))
             return F.when(is_text, parse_export_time(name)).otherwise(from_number)
     raise ValueError(f"cells can't be read as {kind}")
-
-
-def _identity(path: Column, kind: str | None, unnumbered_id: Column) -> list[Column]:
-    segments = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
-    name = F.element_at(segments, -1)
-    number = F.regexp_extract(name, r"^(-?\d+)__", 1).try_cast("bigint")
-    return [
-        F.coalesce(number, unnumbered_id).alias("file_id"),
-        name.alias("file_name"),
-        (F.lit(kind) if kind else F.element_at(segments, -2)).alias("export_kind"),
-    ]
-
-
-def _listed_files(scan: DataFrame, kind: str | None) -> DataFrame:
-    """The files that the scan has listed, which includes the empty ones that it never opens."""
-    paths = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-    listing = scan.sparkSession.createDataFrame(paths)
-    return listing.select(*_identity(F.col("path"), kind, F.lit(None)))

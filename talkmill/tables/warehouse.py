@@ -134,10 +134,15 @@ class Table:
             rows.selectExpr(*values).write.insertInto(self.name, overwrite=overwrite)
 
 
-def store_partitioned(warehouse: Warehouse, name: str, rows: DataFrame, partition: str) -> Table:
-    """Store `rows` with one folder per value of `partition`; storing a value again replaces it."""
+def store_partitioned(
+    warehouse: Warehouse, name: str, rows: DataFrame, partition: str, order: Sequence[str] = ()
+) -> Table:
+    """Store `rows` with one folder per value of `partition`; storing a value again replaces it.
+
+    Each file is sorted by the columns in `order`, so that filters on them can skip most of it.
+    """
     table = Table(warehouse, name, partition).create(column_definitions(rows))
-    table.replace_partitions(table.clustered(rows))
+    table.replace_partitions(table.clustered(rows).sortWithinPartitions(partition, *order))
     return table
 
 

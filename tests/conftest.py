@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving, so that any result that depends on the zone is caught.
     "spark.sql.session.timeZone": "America/New_York",
+    # Local folders are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # On tiny inputs the time goes into compiling and describing plans, so do less of both.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -39,7 +39,7 @@ def assert_query_matches_sql(
     statement: str,
     data_dirs: Sequence[str],
 ) -> None:
-    """Compare on several data folders side by side, since a small query leaves most cores idle."""
+    """Compare on several data folders side by side, each in a session of its own."""
 
     def compare(data_dir: str) -> None:
         try:

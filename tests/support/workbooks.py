@@ -97,7 +97,7 @@ def odd_workbook_files() -> list[tuple]:
         ("chat", b""),
     ]
     return [
-        (file_id, f"site {file_id}.xlsx", kind, datetime(2024, 5, 7), content)
+        (file_id, f"hà nội+{file_id}%20.xlsx", kind, datetime(2024, 5, 7), content)
         for file_id, (kind, content) in enumerate(files, start=1)
     ]
 

@@ -79,8 +79,9 @@ def test_a_merge_keeps_the_daily_tables_in_step(shell, odd_dir):
 
 
 def test_workbooks_csv_files_and_console_lines_are_loaded(shell):
-    report = shell("load-workbooks", write_files(shell.folder / "in", odd_workbook_files()))
-    assert report.written_rows == 4
+    folder = write_files(shell.folder / "in", odd_workbook_files())
+    assert shell("check-workbooks", folder).count() == len(odd_workbook_files())
+    assert shell("load-workbooks", folder).written_rows == 4
 
     # These records are made up.
     chats, predictions, lines = (shell.folder / name for name in ("c.csv", "p.csv", "lines.txt"))

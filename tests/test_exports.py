@@ -8,7 +8,7 @@ from talkmill import schemas
 from talkmill.operators.cleaning import is_after
 from talkmill.operators.dedup import first_delivered
 from talkmill.sources.dataset import Dataset
-from talkmill.sources.exports import land_typed, read_export, write_export
+from talkmill.sources.exports import discover_schema, land_typed, read_export, write_export
 from talkmill.tables.batches import BatchTable
 from tests.support.comparing import assert_rows, table_rows
 from tests.support.frames import prediction_export, write_table
@@ -57,6 +57,14 @@ def test_a_header_that_differs_from_the_schema_fails(spark, tmp_path, quarantine
         read_export(spark, str(tmp_path), NOTES, "csv", quarantine)
 
 
+def test_undeclared_columns_are_discovered_with_their_types(spark, tmp_path, quarantine):
+    (tmp_path / "notes.csv").write_text("NOTE,app v.,ID,seen\n007,1.5,1,2024-03-10 02:30:00\n")
+    schema = discover_schema(spark, str(tmp_path), NOTES, "csv")
+    rows = read_export(spark, str(tmp_path), schema, "csv", quarantine).drop("src_ord")
+    assert [kind for _, kind in rows.dtypes] == ["string", "double", "bigint", "timestamp_ntz"]
+    assert_rows(rows, [("007", 1.5, 1, datetime(2024, 3, 10, 2, 30))])
+
+
 def test_parquet_of_another_type_than_declared_is_refused(spark, tmp_path):
     write_table(tmp_path / "notes.parquet", [("1", "fine")], "ID string, note string")
     with pytest.raises(schemas.SchemaError, match="declared bigint"):

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from talkmill.analysis import expected_sql as analysis_sql
@@ -77,6 +79,18 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, all_dirs):
+    """Starts the comparisons of all selected queries, since one at a time leaves cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        yield {
+            query: pool.submit(assert_query_matches_sql, spark, query, STATEMENTS[query], all_dirs)
+            for query in (test.callspec.params["query"] for test in tests)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, all_dirs, query):
-    assert_query_matches_sql(spark, query, STATEMENTS[query], all_dirs)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
