@@ -30,6 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--checkpoint", help="the checkpoint folder, if not in the warehouse")
     parser.add_argument("--output", help="write a resulting table to this new Parquet folder")
     parser.add_argument("--show", type=int, default=50, help="else print this many of its rows")
+    parser.set_defaults(discover_schema=False)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for module in (loads, statistics, reports, streams):
         module.COMMANDS.add_to(commands)

@@ -115,7 +115,7 @@ class Invocation:
         path = self.needed(path_option)
         if self.args.format == "xlsx":
             return read_workbook_export(self.spark, path, layout, self.unusable_workbooks)
-        if getattr(self.args, "discover_schema", False):
+        if self.args.discover_schema:
             schema = discover_schema(self.spark, path, schema, self.args.format)
         quarantine = BatchTable(self.warehouse, "unfit_records")
         return read_export(self.spark, path, schema, self.args.format, quarantine)

@@ -2,65 +2,66 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import IDF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkmill.functions.intents import is_miss
+from talkmill.functions.intents import is_fallback, is_miss
 from talkmill.functions.text import phrase, words
 from talkmill.learning.messages import term_vectorizer
 from talkmill.runtime import materialize
 
-# The topic of messages without any word, such as "???" or a lone emoji.
-NO_WORDS = -1
+# The topic of messages without any word that tells them apart, such as "???" or a lone emoji.
+UNSORTED = -1
 
 _MAX_TERMS = 2**16
 _MAX_ITERATIONS = 12
 
 
 def assign_topics(log: DataFrame, topics: int = 40, seed: int = 1) -> DataFrame:
-    """Each distinct missed ``phrase`` with its ``misses``, its ``terms`` and its ``topic``.
+    """Each distinct missed ``phrase`` with its ``misses``, ``fallbacks``, ``terms`` and ``topic``.
 
-    Phrases are clustered by k-means on unit-length TF-IDF vectors into at most `topics` topics.
-    Each phrase counts once there, so that one much-repeated message can't claim many topics.
+    Phrases are clustered into at most `topics` topics by k-means on the angle between their TF-IDF
+    vectors; by plain distance, one topic would swallow half of them. Each phrase counts once there,
+    so that one much-repeated message can't claim many topics.
     """
     phrases = materialize(
         log.where(is_miss())
-        .select(phrase("message_text").alias("phrase"))
+        .withColumns({"phrase": phrase("message_text"), "gave_up": is_fallback("final_intent")})
         .where("phrase != ''")
         .groupBy("phrase")
-        .agg(F.count("*").alias("misses"))
+        .agg(F.count("*").alias("misses"), F.count_if("gave_up").alias("fallbacks"))
         .withColumn("terms", words("phrase"))
     )
-    worded = phrases.where("size(terms) > 0")
-    wordless = phrases.where("size(terms) = 0").withColumn("topic", F.lit(NO_WORDS))
-    if worded.isEmpty():
-        return wordless
-    clustering = Pipeline(
-        stages=[
-            term_vectorizer(_MAX_TERMS),
-            IDF(inputCol="features", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="direction"),
-            KMeans(
-                featuresCol="direction",
-                predictionCol="topic",
-                k=topics,
-                maxIter=_MAX_ITERATIONS,
-                seed=seed,
-                # The block solver fails when there are fewer distinct phrases than topics.
-                solver="row",
-            ),
-        ]
-    )
-    clustered = clustering.fit(worded).transform(worded)
-    return clustered.select(*wordless.columns).unionByName(wordless)
+    if phrases.where("size(terms) > 0").isEmpty():
+        return phrases.withColumn("topic", F.lit(UNSORTED))
+
+    stages = [term_vectorizer(_MAX_TERMS), IDF(inputCol="features", outputCol="weights")]
+    weighted = materialize(Pipeline(stages=stages).fit(phrases).transform(phrases).drop("features"))
+    has_direction = F.exists(F.unwrap_udt("weights")["values"], lambda weight: weight > 0)
+    sortable = weighted.where(has_direction)
+    assigned = weighted.where(~has_direction).withColumn("topic", F.lit(UNSORTED))
+    if not sortable.isEmpty():
+        clustering = KMeans(
+            featuresCol="weights",
+            predictionCol="topic",
+            distanceMeasure="cosine",
+            k=topics,
+            maxIter=_MAX_ITERATIONS,
+            seed=seed,
+            # The block solver fails when there are fewer distinct phrases than topics.
+            solver="row",
+        )
+        assigned = assigned.unionByName(clustering.fit(sortable).transform(sortable))
+    return assigned.select(*phrases.columns, "topic")
 
 
 def describe_topics(assigned: DataFrame, keywords: int = 6, examples: int = 3) -> DataFrame:
     """One row per topic, the largest first: its size, its keywords and its most typical phrases.
 
     A keyword is common in its topic and rare in the others. A typical phrase consists mostly of
-    keywords; among equally typical ones, the most often missed comes first.
+    keywords; among equally typical ones, the most often missed comes first. A high
+    ``fallback_share`` means that the bot rarely even had a guess, the mark of a missing intent.
     """
     assigned = materialize(assigned)
     own_share = F.col("uses") / F.sum("uses").over(Window.partitionBy("term"))
@@ -77,7 +78,9 @@ def describe_topics(assigned: DataFrame, keywords: int = 6, examples: int = 3) -
     topic_examples = _best(typical, "phrase", "examples", examples, *most_typical)
 
     sizes = assigned.groupBy("topic").agg(
-        F.sum("misses").alias("misses"), F.count("*").alias("phrases")
+        F.sum("misses").alias("misses"),
+        F.count("*").alias("phrases"),
+        (F.sum("fallbacks") / F.sum("misses")).alias("fallback_share"),
     )
     largest_first = Window.orderBy(F.desc("misses"), "keywords")
     return (
@@ -88,6 +91,7 @@ def describe_topics(assigned: DataFrame, keywords: int = 6, examples: int = 3) -
             "misses",
             "phrases",
             (F.col("misses") / F.sum("misses").over(Window.partitionBy())).alias("miss_share"),
+            "fallback_share",
             F.concat_ws(", ", "keywords").alias("keywords"),
             F.concat_ws(" | ", "examples").alias("examples"),
         )

@@ -4,8 +4,6 @@ The folder is only read. Each job writes to a scratch warehouse in the cluster's
 starting from a copy of the log where it needs one, and returns what it stored there.
 """
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +69,13 @@ def incremental_load_all_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load, and return one row that accounts for every export row."""
+    """Run the daily load, and return its row of the history, which accounts for all export rows."""
     data = Dataset(spark, data_dir)
-    report = asdict(load_log(data.chats(), data.predictions(), working_copy(data)))
+    store = working_copy(data)
+    load_log(data.chats(), data.predictions(), store)
     metrics = schemas.field_types(_RUN_METRICS)
-    return spark.range(1).select(
-        *(F.lit(report[name]).cast(kind).alias(name) for name, kind in metrics.items())
+    return store.history.read().select(
+        *(F.col("figures")[name].cast(kind).alias(name) for name, kind in metrics.items())
     )
 
 

@@ -1,6 +1,6 @@
 """Folders of CSV, JSON lines or Parquet exports, read against a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,17 +55,19 @@ def read_export(
     if file_format == "parquet":
         rows = reader.load(path)
         _check_types(rows, schema, path)
-        return _with_source_order(rows)
+        return _with_source_order(rows, F.col("_metadata.row_index"))
 
+    # The running number only has to rise within one block of a file, which one task reads in order.
+    line = F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("row")
     if quarantine is None:
         rows = reader.schema(schema).load(path, mode="FAILFAST")
-        return _in_declared_order(_with_source_order(rows), schema)
+        return _in_declared_order(_with_source_order(rows, *line), schema)
 
     rows = reader.schema(f"{schema}, {_UNFIT} string").load(path, columnNameOfCorruptRecord=_UNFIT)
     is_unfit = F.col(_UNFIT).isNotNull()
     rows = rows.withColumn("_file", F.when(is_unfit, F.col("_metadata.file_path")))
     # Whether a record fits depends on which columns are parsed, so parse all of them, once.
-    parsed = materialize(_with_source_order(rows))
+    parsed = materialize(_with_source_order(rows, *line))
     unfit = parsed.where(is_unfit).selectExpr("_file AS file_path", f"{_UNFIT} AS record")
     quarantine.write(unfit, new_id("read"))
     return _in_declared_order(parsed.where(~is_unfit).drop("_file", _UNFIT), schema)
@@ -120,13 +122,7 @@ def _in_declared_order(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*map(quoted, names))
 
 
-def _with_source_order(rows: DataFrame) -> DataFrame:
+def _with_source_order(rows: DataFrame, *place_in_file: Column) -> DataFrame:
     if SOURCE_ORDER in map(str.lower, rows.columns):
         return rows
-    # The running number only has to rise within one block of a file, which one task reads in order.
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return rows.withColumn(SOURCE_ORDER, place)
+    return rows.withColumn(SOURCE_ORDER, F.struct("_metadata.file_path", *place_in_file))

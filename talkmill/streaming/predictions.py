@@ -27,7 +27,8 @@ def stream_log_load(
     """Append each prediction id to the log when it first arrives, completed from static `chats`.
 
     The stream's progress takes the place of the time cutoff, so late rows are loaded too. The log
-    itself remembers which ids were seen.
+    itself remembers which ids were seen. Chat files are listed once, so where chats keep arriving
+    too, start the stream on a schedule rather than with an interval.
     """
 
     def append(batch: DataFrame, batch_id: str) -> None:

@@ -81,9 +81,10 @@ class ChatStats(DailyStats):
         if self.counts.has_batch(batch_id):
             return
         extent = Observation()
-        figures = F.count("*").alias("rows"), F.collect_set(LOG_DATE).alias("days")
+        # As text, because an observed date passes through the Julian calendar and may change.
+        figures = F.count("*").alias("rows"), F.expr(f"collect_set(string({LOG_DATE})) AS days")
         with materialized(self._per_user(batch).observe(extent, *figures)) as per_user:
-            rows, days = extent.get["rows"], extent.get["days"]
+            rows, days = extent.get["rows"], list(map(date.fromisoformat, extent.get["days"]))
             earlier = self._users.parts(days).where(F.col(BATCH_ID) != batch_id)
             known = earlier.where("first_seen = 1").selectExpr(LOG_DATE, self._member, "1 AS known")
             known = narrowed(known, self._member, per_user.select(self._member), rows)

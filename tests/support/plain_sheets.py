@@ -41,7 +41,8 @@ def typed_rows(data_dir: str, layout: ExportLayout) -> list[dict]:
             for name, kind in field_types(layout.fields).items()
         }
         for file in sheets(data_dir)
-        if file["export_kind"] == layout.kind and set(layout.required) <= set(file.get("header", ()))
+        if file["export_kind"] == layout.kind
+        if set(layout.required) <= set(file.get("header", ()))
         for row_no, cells in file["rows"].items()
     ]
     as_text = [(row, name) for row in rows for name in TIME_COLUMNS if type(row.get(name)) is str]
@@ -73,7 +74,7 @@ def _rows(package: zipfile.ZipFile) -> Iterator[tuple[int, dict[str, Cell]]]:
 
     link = _attribute(package.read("xl/workbook.xml").decode(), "r:id")
     target = _attribute(re.search(f'<[^<]*Id="{link}"[^>]*>', part("_rels/workbook.xml.rels"))[0])
-    strings = [_text(item) for item in re.findall("<si>(.*?)</si>", part("sharedStrings.xml"), re.S)]
+    strings = list(map(_text, re.findall("<si>(.*?)</si>", part("sharedStrings.xml"), re.S)))
     styles = part("styles.xml")
     custom_dates = re.findall(r'numFmtId="(\d+)" formatCode="[^"]*yy', styles)
     formats = re.findall(r'<xf [^>]*?numFmtId="(\d+)"', styles.partition("<cellXfs")[2]) or ["0"]

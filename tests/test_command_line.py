@@ -101,7 +101,8 @@ def test_two_single_workbooks_are_loaded_with_all_their_columns(shell):
     for path, file in zip((chats, predictions), odd_workbook_files()):
         path.write_bytes(file[-1])
     shell("load", "--format", "xlsx", "--chats", chats, "--predictions", predictions)
-    assert_rows(shell("sql", "SELECT id, device FROM {log}"), [(10, "phone"), (11, None), (12, None)])
+    devices = shell("sql", "SELECT id, device FROM {log}")
+    assert_rows(devices, [(10, "phone"), (11, None), (12, None)])
 
 
 def test_a_stream_goes_on_from_where_its_last_run_stopped(spark, shell, odd_dir):

@@ -78,6 +78,14 @@ def test_source_order_goes_by_file_name_and_then_by_line(spark, tmp_path):
     assert_rows(kept.select("id", "note"), [(1, "first file"), (2, "first line")])
 
 
+def test_source_order_of_parquet_files_lets_filters_reach_the_scan(spark, tmp_path):
+    write_table(tmp_path / "b.parquet", [(1, "later file")], NOTES)
+    write_table(tmp_path / "a.parquet", [(2, "other"), (1, "first row"), (1, "later row")], NOTES)
+    kept = first_delivered(read_export(spark, str(tmp_path), NOTES)).where("id = 1")
+    assert_rows(kept.select("note"), [("first row",)])
+    assert "EqualTo(id,1)" in pushed_filters(kept)
+
+
 def test_landing_an_export_again_replaces_it_and_a_cutoff_reaches_the_scan(warehouse):
     next_day = {"export_date": date(2024, 5, 2), "created_time": "02-MAY-24 01.00.00 PM"}
     land_typed(prediction_export({"id": 1}, {"id": 2} | next_day), warehouse, "landed")

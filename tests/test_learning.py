@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.intents import MISS_INTENTS
 from talkmill.learning import queries
-from talkmill.learning.topics import NO_WORDS, assign_topics
+from talkmill.learning.topics import UNSORTED, assign_topics
 from talkmill.learning.training import MODELS, train_and_try
 from talkmill.sources.dataset import Dataset
 from talkmill.sql_parts import valid_rows
@@ -92,11 +92,17 @@ def test_topics_keep_unrelated_subjects_apart():
     missed = [(text, "fallback") for text in [*subject_of, "???"]]
     log = frame([*missed, ("understood", "pay")], "message_text string, final_intent string")
     topic_of = dict(assign_topics(log, topics=6).select("phrase", "topic").collect())
-    assert topic_of.pop("???") == NO_WORDS and topic_of.keys() == subject_of.keys()
+    assert topic_of.pop("???") == UNSORTED and topic_of.keys() == subject_of.keys()
     pairs = {(topic, subject_of[text]) for text, topic in topic_of.items()}
     assert len(pairs) == len(set(topic_of.values()))
 
 
+@pytest.mark.parametrize("texts", [["???"], ["help", "help!"], ["help", "bye", "?"]])
+def test_fewer_phrases_than_topics_are_all_kept(texts):
+    log = log_of(*((None, None, "fallback", text) for text in texts))
+    assert_rows(assign_topics(log).select("phrase"), zip(texts))
+
+
 def test_topics_cover_every_missed_message(spark, data_dir):
     topics = dicts(queries.cluster_missed_messages(spark, data_dir).orderBy("topic_no"))
     missed = [
@@ -106,4 +112,5 @@ def test_topics_cover_every_missed_message(spark, data_dir):
     ]
     sizes = [topic["misses"] for topic in topics]
     assert sum(sizes) == len(missed) and sizes == sorted(sizes, reverse=True)
+    assert sizes[0] < 0.4 * len(missed)
     assert sum(1 for topic in topics if not topic["examples"]) <= 1

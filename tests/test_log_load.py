@@ -97,7 +97,8 @@ def test_an_empty_first_load_writes_neither_table_nor_checkpoint(store):
 def test_any_columns_pass_through_and_the_predictions_win(store):
     chats = frame(
         [(0, "c1", "chat", "phone", "x", "02/07/2024 15.40.45.5")],
-        "src_ord bigint, ID string, Site string, DEVICE string, old_chat string, CREATED_TIME string",
+        "src_ord bigint, ID string, Site string, DEVICE string, old_chat string, "
+        "CREATED_TIME string",
     )
     predictions = frame(
         [(0, "p1", "c1", "pay", "prediction", datetime(2024, 7, 3, 1, 2, 3, 4))],
@@ -167,7 +168,11 @@ def test_a_merge_updates_scores_but_keeps_the_chat(loaded, exports, monkeypatch,
     merged = with_outcome(loaded.log, report.load_id)
     assert_rows(
         merged.select("id", "sender_id", "final_intent", "outcome"),
-        [(1, "ann", "new", "updated"), (2, "bob", "pay", "inserted"), (3, "early", "ask", "inserted")],
+        [
+            (1, "ann", "new", "updated"),
+            (2, "bob", "pay", "inserted"),
+            (3, "early", "ask", "inserted"),
+        ],
     )
     figures = loaded.history.read().select("figures.written_rows", "figures.updated_rows")
     assert_rows(figures, [("2", "1")])
@@ -200,7 +205,8 @@ def replayed_runs(data_dir: str) -> list[tuple]:
 
     def first_new(export: list[dict], day: date, *times: str) -> dict:
         delivered = (row for row in export if row["export_date"] <= day)
-        return {r["id"]: r for r in delivered if any(r[time] and r[time] > cutoff for time in times)}
+        new = (row for row in delivered if any(row[time] and row[time] > cutoff for time in times))
+        return {row["id"]: row for row in new}
 
     runs = []
     for day in sorted({row["export_date"] for row in chats + predictions}):

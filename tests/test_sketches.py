@@ -90,7 +90,8 @@ def test_confidence_quantiles(spark, data_dir):
         values, n = exact["confidences"], len(exact["confidences"])
         assert row["scored"] == n and row["p10"] <= row["p50"] <= row["p90"]
         for name, quantile in QUANTILES.items():
-            first, last = bisect.bisect_left(values, row[name]) + 1, bisect.bisect(values, row[name])
+            first = bisect.bisect_left(values, row[name]) + 1
+            last = bisect.bisect_right(values, row[name])
             assert first <= last
             assert first - (0.01 * n + 1) <= quantile * n <= last + (0.01 * n + 1)
 

@@ -84,6 +84,12 @@ def test_a_batch_is_merged_once_wherever_its_first_attempt_stops(warehouse, log,
     assert files < data_files(warehouse.folder)
 
 
+def test_days_of_any_century_are_merged(warehouse):
+    days, stats = [date(24, 4, 28), date(1582, 10, 10), date(9999, 12, 31)], ChatStats(warehouse)
+    stats.accumulate(log_of(*((at(day), "ann", "pay") for day in days)), "batch")
+    assert_rows(stats.read(), [(day, 1, 1) for day in days])
+
+
 def test_hashed_user_sets_unite_and_name_nobody(spark, warehouse, log):
     stats = ChatStats(warehouse, hashed=True)
     stats.refresh(log)

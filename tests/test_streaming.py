@@ -187,7 +187,8 @@ def test_a_late_row_joins_two_sessions(warehouse, tmp_path, run_with_stop):
 def test_each_workbook_is_landed_once(warehouse, tmp_path, run_with_stop):
     files = odd_workbook_files()
     delivered_again = (files[0][0], "again.xlsx", *files[0][2:])
-    folder, ingest = write_files(tmp_path / "in", [*files, delivered_again]), WorkbookIngest(warehouse)
+    folder = write_files(tmp_path / "in", [*files, delivered_again])
+    ingest = WorkbookIngest(warehouse)
     run_with_stop(lambda run: ingest.follow(folder, run, files_per_batch=6))
     assert_rows(ingest.chats().groupBy("file_id").count(), [(1, 7), (4, 7)])
     assert_rows(ingest.predictions().groupBy("file_id").count(), [(2, 3), (3, 2)])
