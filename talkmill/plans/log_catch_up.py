@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talkmill.operators.cleaning import parse_times
 from talkmill.plans.log_batch import LoadOptions
 from talkmill.plans.log_load import TASK_NAME, load_log
+from talkmill.runtime import materialize
 from talkmill.schemas import EXPORT_DATE
-from talkmill.sources.exports import land_typed
+from talkmill.sources.exports import landing_order
 from talkmill.tables.history import SUCCESS
 from talkmill.tables.log import LOAD_ID
 from talkmill.tables.store import LogStore
-from talkmill.tables.warehouse import Warehouse
 
 _LOAD_PREFIX = "export-"
 
@@ -30,10 +31,7 @@ def catch_up(
     unfinished = delivered.join(_finished_runs(store), EXPORT_DATE, "anti")
     pending = sorted(row[EXPORT_DATE] for row in unfinished.collect())
     if pending:
-        # Each run looks at all earlier exports again. Typed, the cutoff skips most of their rows.
-        landing = Warehouse.scratch(store.log.spark)
-        chats = land_typed(chats, landing, "chats").read()
-        predictions = land_typed(predictions, landing, "predictions").read()
+        chats, predictions = _typed_copy(chats), _typed_copy(predictions)
     for export_date in pending:
         so_far = F.col(EXPORT_DATE) <= export_date
         load_id = f"{_LOAD_PREFIX}{export_date}"
@@ -61,6 +59,12 @@ def daily_run_report(store: LogStore) -> DataFrame:
     )
 
 
+def _typed_copy(export: DataFrame) -> DataFrame:
+    """Each run looks at all earlier exports again. Typed and sorted, a cutoff skips most rows."""
+    typed = parse_times(export).hint("rebalance", EXPORT_DATE)
+    return materialize(typed.sortWithinPartitions(EXPORT_DATE, *landing_order(typed)))
+
+
 def _finished_runs(store: LogStore) -> DataFrame:
     runs = store.history.read().where(
         f"task_name = '{TASK_NAME}' AND run_state = '{SUCCESS}' AND run_key LIKE '{_LOAD_PREFIX}%'"

@@ -102,9 +102,12 @@ def land_typed(export: DataFrame, warehouse: Warehouse, table: str) -> Table:
     replaces it.
     """
     typed = clean_scores(parse_times(export))
-    # Unsorted, a few placeholder times in the far future would make every page look new.
-    order = [name for name in reversed(TIME_COLUMNS) if name in typed.columns]
-    return store_partitioned(warehouse, table, typed, EXPORT_DATE, order)
+    return store_partitioned(warehouse, table, typed, EXPORT_DATE, landing_order(typed))
+
+
+def landing_order(typed: DataFrame) -> list[str]:
+    """The columns to sort by; unsorted, placeholder update times would make every page look new."""
+    return [name for name in reversed(TIME_COLUMNS) if name in typed.columns]
 
 
 def _check_types(rows: DataFrame, schema: str, path: str) -> None:

@@ -1,7 +1,9 @@
 """Change rows that are already stored, in tables that can't be computed again."""
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from talkmill.paths import SharedPath
@@ -12,6 +14,9 @@ from talkmill.tables.warehouse import Table, Warehouse
 # The file that holds a row, named from the table's folder on.
 FILE = "_file"
 
+# An object store copies a file in order to move it, so moves wait far more than they work.
+_PARALLEL_MOVES = 32
+
 
 class RewritableTable(Table):
     """A table in which single files can be exchanged, so that a change costs what it touches.
@@ -46,6 +51,7 @@ class RewritableTable(Table):
         writer.parquet(str(self._rewrites / occasion))
         (self._rewrites / f"{occasion}.pending").publish_text("\n".join(files))
         self.finish_rewrites()
+        self.spark.catalog.refreshTable(self.name)
 
     def retire(self) -> None:
         """Take the table out of the catalog and set its files aside, to make room for a new one."""
@@ -56,14 +62,28 @@ class RewritableTable(Table):
         """Carry out every published exchange of files, or what a stop has left of it."""
         for pending in self._rewrites.children("*.pending"):
             occasion = pending.name.removesuffix(".pending")
-            for file in pending.read_text().splitlines():
-                if (self.folder / file).exists():
-                    (self.folder / file).move_to(self._superseded / occasion / file)
-            self._move_in(self._rewrites / occasion)
-            pending.move_to(self._rewrites / f"{occasion}.done")
-            self.spark.catalog.refreshTable(self.name)
-
-    def _move_in(self, written: SharedPath) -> None:
-        for partition in written.children(f"{self.partition}=*"):
-            for file in partition.children("part-*"):
-                file.move_to(self.folder / partition.name / file.name)
+            written = self._rewrites / occasion
+            _move(pending.read_text().splitlines(), self.folder, self._superseded / occasion)
+            _move(self._data_files(written), written, self.folder)
+            _move([pending.name], self._rewrites, written)
+
+    def _data_files(self, folder: SharedPath) -> list[str]:
+        return [
+            f"{partition.name}/{file.name}"
+            for partition in folder.children(f"{self.partition}=*")
+            for file in partition.children("part-*")
+        ]
+
+
+def _move(files: Collection[str], source: SharedPath, target: SharedPath) -> None:
+    """Move `files` between two folders, but for those that another process has moved already."""
+
+    def move_one(file: str) -> None:
+        try:
+            (source / file).move_to(target / file)
+        except (OSError, Py4JJavaError):
+            if (source / file).exists() or not (target / file).exists():
+                raise
+
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move_one, files))

@@ -112,5 +112,6 @@ def test_topics_cover_every_missed_message(spark, data_dir):
     ]
     sizes = [topic["misses"] for topic in topics]
     assert sum(sizes) == len(missed) and sizes == sorted(sizes, reverse=True)
-    assert sizes[0] < 0.4 * len(missed)
+    phrases = [topic["phrases"] for topic in topics]
+    assert max(phrases) < 0.4 * sum(phrases)
     assert sum(1 for topic in topics if not topic["examples"]) <= 1
