@@ -89,7 +89,8 @@ def adopt(call: Invocation):
     if call.args.checkpoint_files:
         versions = call.spark.read.text(call.args.checkpoint_files, wholetext=True)
         cutoff = greatest_cutoff(versions.toDF("json_text"))
-    call.store.adopt(read(call.args.log), cutoff)
+    # Unsorted, a few junk times would keep the nightly jobs from skipping any page of the copy.
+    call.store.adopt(read(call.args.log).sortWithinPartitions("created_time"), cutoff)
     return {"rows": call.log.count(), "cutoff": call.cutoff}
 
 

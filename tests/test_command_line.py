@@ -9,6 +9,7 @@ import pytest
 from talkmill.cli import build_parser, main
 from talkmill.cli.invocation import Invocation
 from talkmill.cli.reports import REPORTS
+from talkmill.cli.streams import STREAMS
 from talkmill.plans import expected_sql
 from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.odd_tables import CHECKPOINTS, CUTOFF
@@ -115,6 +116,22 @@ def test_a_stream_goes_on_from_where_its_last_run_stopped(spark, shell, odd_dir)
     assert_rows(latest.select("id", "rows_seen"), [(1000, 3 * rows.count())])
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_without_new_files_writes_nothing(shell, odd_dir, name):
+    idle = shell.folder / "in"
+    idle.mkdir()
+    chats = f"{odd_dir}/chat_logs.parquet" if name == "log" else idle
+    folders = "--predictions", idle, "--rows", idle, "--workbooks", idle
+    assert shell("stream", name, "--chats", chats, *folders)["stream"] == name
+    assert not list(shell.folder.rglob("*.parquet"))
+
+
+def test_catching_up_and_training_with_nothing_to_do_are_no_errors(shell, empty_dir):
+    shell("adopt", f"{empty_dir}/processed_logs.parquet")
+    assert shell("catch-up", *exports_in(empty_dir)).isEmpty()
+    assert shell("train", "intent")["model_path"] is None
+
+
 def test_copies_are_repaired_and_partitioned(filled):
     assert filled("repair", "duplicates", "--target", "unique_logs")["removed_rows"] > 0
     assert filled("partition-by-day", "--target", "logs_by_day")["folders"] > 1
