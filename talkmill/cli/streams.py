@@ -1,6 +1,6 @@
 """Commands that follow folders of arriving files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +10,15 @@ from talkmill.cli.invocation import Commands, Invocation, option
 from talkmill.sources.exports import READ_OPTIONS
 from talkmill.streaming.answers import AnswerMatches
 from talkmill.streaming.log_rows import LOG_ROW, MissRateWindows, UserSessions, stream_daily_stats
-from talkmill.streaming.predictions import LatestPredictions, stream_fallback_stats, stream_log_load
+from talkmill.streaming.predictions import (
+    LatestPredictions,
+    counted_predictions,
+    stream_fallback_stats,
+    stream_log_load,
+)
 from talkmill.streaming.runner import StreamRun, stream_folder
 from talkmill.streaming.workbooks import WorkbookIngest
+from talkmill.tables.batches import BatchTable, KeyedTable
 
 COMMANDS = Commands()
 
@@ -32,10 +38,14 @@ STREAMS: dict[str, Callable[[Invocation, StreamRun], StreamingQuery]] = {
         c.needed("workbooks"), run, c.args.files_per_batch
     ),
 }
-_KEYED = {
-    "latest-predictions": LatestPredictions,
-    "miss-rate": MissRateWindows,
-    "sessions": UserSessions,
+# The tables in which a stream keeps its own state, with a partition per micro-batch.
+BATCHED_TABLES: dict[str, Callable[[Invocation], Sequence[BatchTable | KeyedTable]]] = {
+    "fallback-stats": lambda c: [counted_predictions(c.fallback_stats, c.warehouse)],
+    "latest-predictions": lambda c: [LatestPredictions(c.warehouse).table],
+    "answers": lambda c: AnswerMatches(c.warehouse).tables,
+    "miss-rate": lambda c: [MissRateWindows(c.warehouse).table],
+    "sessions": lambda c: [UserSessions(c.warehouse).table],
+    "workbooks": lambda c: WorkbookIngest(c.warehouse).tables,
 }
 
 
@@ -59,10 +69,11 @@ def stream(call: Invocation):
     return {"stream": call.args.name, "progress_folder": progress}
 
 
-@COMMANDS.declare(option("name", choices=list(_KEYED)))
+@COMMANDS.declare(option("name", choices=list(BATCHED_TABLES)))
 def compact(call: Invocation):
-    """Fold the batches of a stream's table into one, while that stream isn't running."""
-    return {"folded_batches": _KEYED[call.args.name](call.warehouse).table.compact()}
+    """Fold the batches of a stream's tables into one, while that stream isn't running."""
+    tables = BATCHED_TABLES[call.args.name](call)
+    return {"folded_batches": max(table.compact() for table in tables)}
 
 
 def _chats(call: Invocation) -> DataFrame:

@@ -25,6 +25,7 @@ class AnswerMatches:
     def __init__(self, warehouse: Warehouse, name: str = "chat_answers"):
         self._arrivals = BatchTable(warehouse, f"{name}_arrivals", _ARRIVALS)
         self._matches = BatchTable(warehouse, name, _MATCHES)
+        self.tables = (self._arrivals, self._matches)
 
     def read(self) -> DataFrame:
         """All pairs so far, and once more each chat row that has no answer yet."""

@@ -39,16 +39,17 @@ def stream_log_load(
     return run.start(predictions, append)
 
 
+def counted_predictions(stats: FallbackStats, warehouse: Warehouse) -> BatchTable:
+    """The ids that a stream has counted into `stats`, kept to know even a very late repeat."""
+    columns = "id bigint, created_time string, final_intent string"
+    return BatchTable(warehouse, f"{stats.name}_counted", columns)
+
+
 def stream_fallback_stats(
     predictions: DataFrame, stats: FallbackStats, warehouse: Warehouse, run: StreamRun
 ) -> StreamingQuery:
-    """Count the first row of each prediction id into the daily fallback table, without a log.
-
-    The counted ids are kept in the table ``<stats>_counted``, however late a repeat may come.
-    """
-    counted = BatchTable(
-        warehouse, f"{stats.name}_counted", "id bigint, created_time string, final_intent string"
-    )
+    """Count the first row of each prediction id into the daily fallback table, without a log."""
+    counted = counted_predictions(stats, warehouse)
 
     def count(batch: DataFrame, batch_id: str) -> None:
         rows, least, greatest = batch.selectExpr("count(*)", "min(id)", "max(id)").first()

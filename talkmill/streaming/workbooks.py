@@ -30,6 +30,7 @@ class WorkbookIngest:
             layout: BatchTable(warehouse, f"{prefix}_{layout.kind}", workbooks.row_schema(layout))
             for layout in (CHATS, PREDICTIONS)
         }
+        self.tables = (self._files, *self._landed.values())
 
     def chats(self) -> DataFrame:
         return self._landed[CHATS].read()

@@ -1,6 +1,6 @@
 """Tables that are written batch by batch, such that repeating a batch does no harm."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,23 @@ class BatchTable:
         """The table as it was before a batch, even if an earlier attempt has written that batch."""
         return self.table.read().where(F.col(BATCH_ID) != batch_id).drop(BATCH_ID)
 
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+        """Fold the stored batches into one, so that reading stays cheap; return their number.
+
+        Run it while no stream writes the table. Batches are named ``<series>-<rising number>``, and
+        the last of each series is left as it is, because a stream that resumes may replay it.
+        """
+        batch_ids = self.table.partitions()
+        last_of_series = {name.rpartition("-")[0]: name for name in batch_ids}
+        settled = sorted(set(batch_ids) - set(last_of_series.values()))
+        if len(settled) > 1:
+            self.table.recover_partitions()
+            rows = self.table.read_with_files().where(F.col(BATCH_ID).isin(settled))
+            files = [row[FILE] for row in rows.select(FILE).distinct().collect()]
+            self.table.rewrite(files, fold(rows).withColumn(BATCH_ID, F.lit(settled[0])))
+            self.table.retire_partitions(settled[1:])
+        return len(settled)
+
     def _create(self, columns: str) -> None:
         self.table.create(f"{columns}, {BATCH_ID} string")
 
@@ -82,17 +99,5 @@ class KeyedTable:
         return rows.groupBy(*self._keys).agg(*aggregates).where(self._keep)
 
     def compact(self) -> int:
-        """Fold the stored batches into one, so that reading stays cheap; return their number.
-
-        Run it while no stream writes the table. Batches are named ``<series>-<rising number>``, and
-        the last of each series is left as it is, because a stream that resumes may replay it.
-        """
-        last_of_series = {name.rpartition("-")[0]: name for name in self.changes.table.partitions()}
-        is_last = F.col(BATCH_ID).isin(list(last_of_series.values()))
-        settled = self.changes.table.read_with_files().where(~is_last)
-        batch_of_file = dict(settled.select(FILE, BATCH_ID).distinct().collect())
-        batch_ids = set(batch_of_file.values())
-        if len(batch_ids) > 1:
-            folded = self.merged(settled).withColumn(BATCH_ID, F.lit(min(batch_ids)))
-            self.changes.table.rewrite(batch_of_file, folded)
-        return len(batch_ids)
+        """Like `BatchTable.compact`, leaving one row per key of the folded batches."""
+        return self.changes.compact(self.merged)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from talkmill.paths import SharedPath
 from talkmill.runtime import new_id
 from talkmill.schemas import quoted
-from talkmill.tables.warehouse import Table, Warehouse
+from talkmill.tables.warehouse import Table, Warehouse, checked_batch_id
 
 # The file that holds a row, named from the table's folder on.
 FILE = "_file"
@@ -58,6 +58,13 @@ class RewritableTable(Table):
         self.spark.sql(f"DROP TABLE {self.name}")
         self.folder.move_to(self._superseded / new_id("retired"))
 
+    def retire_partitions(self, values: Collection[str]) -> None:
+        """Set aside partitions that a rewrite has emptied, so that no reader lists them again."""
+        specs = ", ".join(f"PARTITION ({self.partition} = '{checked_batch_id(v)}')" for v in values)
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+        folders = [f"{self.partition}={value}" for value in values]
+        _move(folders, self.folder, self._superseded / new_id("retired"))
+
     def finish_rewrites(self) -> None:
         """Carry out every published exchange of files, or what a stop has left of it."""
         for pending in self._rewrites.children("*.pending"):

@@ -9,7 +9,7 @@ import pytest
 from talkmill.cli import build_parser, main
 from talkmill.cli.invocation import Invocation
 from talkmill.cli.reports import REPORTS
-from talkmill.cli.streams import STREAMS
+from talkmill.cli.streams import BATCHED_TABLES, STREAMS
 from talkmill.plans import expected_sql
 from tests.support.comparing import assert_matches_sql, assert_rows
 from tests.support.odd_tables import CHECKPOINTS, CUTOFF
@@ -123,6 +123,8 @@ def test_a_stream_without_new_files_writes_nothing(shell, odd_dir, name):
     chats = f"{odd_dir}/chat_logs.parquet" if name == "log" else idle
     folders = "--predictions", idle, "--rows", idle, "--workbooks", idle
     assert shell("stream", name, "--chats", chats, *folders)["stream"] == name
+    if name in BATCHED_TABLES:
+        assert shell("compact", name) == {"folded_batches": 0}
     assert not list(shell.folder.rglob("*.parquet"))
 
 

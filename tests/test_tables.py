@@ -127,6 +127,20 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_be_replayed(warehouse
     assert_rows(warehouse.spark.table(f"{warehouse.namespace}.sums"), [("b", 8), ("c", 4)])
 
 
+@pytest.mark.parametrize("move_no", [1, 3, 5, 9])
+def test_a_stopped_compaction_loses_no_row_and_is_completed_later(warehouse, move_no):
+    table = BatchTable(warehouse, "rows", "value int")
+    for number in range(4):
+        table.write(frame([(number,)], "value int"), f"series-{number}")
+    with stopped_at(SharedPath, "move_to", move_no):
+        table.compact()
+    found = BatchTable(in_new_catalog(warehouse), "rows", "value int")
+    assert_rows(found.read(), zip(range(4)))
+    found.compact()
+    assert_rows(found.read(), zip(range(4)))
+    assert found.table.partitions() == ["series-0", "series-3"]
+
+
 def test_daily_counts_add_up_once_per_batch(daily):
     daily.add(counts((MAY_1, "a", 1), (None, "a", 9)), "first")
     for _ in range(2):
