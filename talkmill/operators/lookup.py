@@ -8,7 +8,7 @@ the shuffle join and reuse the partitioning that the deduplication left.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.schemas import quoted
@@ -41,18 +41,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence) -> D
     if len(hot_keys) > MAX_HOT_KEYS:
         raise ValueError(f"at most {MAX_HOT_KEYS} keys can be broadcast, got {len(hot_keys)}")
     is_hot = F.expr(f"{key} IS NULL") | F.col(key).isin(list(hot_keys))
-    values = f"struct({', '.join(quoted(name) for name in table.columns if name != key)})"
-    cold = table.where(~is_hot).selectExpr(f"{key} AS _cold_key", f"{values} AS _cold")
-    hot = table.where(is_hot).selectExpr(f"{key} AS _hot_key", f"{values} AS _hot")
+    added = [quoted(name) for name in table.columns if name != key]
+
+    def side(label: str, condition: Column) -> DataFrame:
+        values = (f"{name} AS _{label}_{at}" for at, name in enumerate(added))
+        return table.where(condition).selectExpr(f"{key} AS _{label}_key", *values)
 
     # Hot rows pass through the shuffle join unmatched, under a stand-in key per input partition.
     stand_in = F.spark_partition_id().cast(rows.schema[key].dataType)
     routed = rows.withColumn("_route", F.when(is_hot, stand_in).otherwise(F.col(key)))
+    found = (f"coalesce(_cold_{at}, _hot_{at}) AS {name}" for at, name in enumerate(added))
     return (
-        routed.join(cold, F.expr("_route = _cold_key") & ~is_hot, "left")
-        .join(F.broadcast(hot), F.expr(f"{key} <=> _hot_key"), "left")
-        .withColumn("_found", F.expr("coalesce(_cold, _hot)"))
-        .selectExpr(*map(quoted, rows.columns), "_found.*")
+        routed.join(side("cold", ~is_hot), F.expr("_route = _cold_key") & ~is_hot, "left")
+        .join(F.broadcast(side("hot", is_hot)), F.expr(f"{key} <=> _hot_key"), "left")
+        .selectExpr(*map(quoted, rows.columns), *found)
     )
 
 

@@ -105,7 +105,7 @@ def pending_rows(
     cutoff: str | None,
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
-    """The rows that the next load appends to a log with these rows. Nothing is written."""
+    """The rows that the next load appends to a log with these rows. No table is changed."""
     stored = log.selectExpr("id AS id", f"true AS {STORED_BEFORE}")
     return new_rows(plan_batch(chats, predictions, stored, cutoff, options).marked_rows)
 

@@ -7,13 +7,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from talkmill.paths import SharedPath
-from talkmill.runtime import new_id
+from talkmill.runtime import new_id, session_settings
 from talkmill.schemas import quoted
 from talkmill.tables.warehouse import Table, Warehouse, checked_batch_id
 
 # The file that holds a row, named from the table's folder on.
 FILE = "_file"
 
+# A task's files come from few partitions, so it can write them side by side instead of sorting.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 # An object store copies a file in order to move it, so moves wait far more than they work.
 _PARALLEL_MOVES = 32
 
@@ -48,7 +50,8 @@ class RewritableTable(Table):
         occasion = new_id("rewrite")
         columns = [f"{name} AS {name}" for name in map(quoted, self.read().columns)]
         writer = rows.selectExpr(*columns).write.partitionBy(self.partition)
-        writer.parquet(str(self._rewrites / occasion))
+        with session_settings(rows.sparkSession, _UNSORTED_WRITE):
+            writer.parquet(str(self._rewrites / occasion))
         (self._rewrites / f"{occasion}.pending").publish_text("\n".join(files))
         self.finish_rewrites()
         self.spark.catalog.refreshTable(self.name)

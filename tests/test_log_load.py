@@ -161,6 +161,11 @@ def test_the_load_runs_no_python_and_reads_only_the_ids_of_the_log(spark, sample
     assert log_scans and all("ReadSchema: struct<id:bigint>" in scan for scan in log_scans)
 
 
+def test_chat_columns_that_nobody_asks_for_are_not_read(spark, sample_dir):
+    senders = log_queries.next_load(Dataset(spark, sample_dir)).select("sender_id")
+    assert "message_text" not in plan_of(senders)
+
+
 @pytest.mark.parametrize("broadcast_limit", [1000, 0])
 def test_a_merge_updates_scores_but_keeps_the_chat(loaded, exports, monkeypatch, broadcast_limit):
     monkeypatch.setattr(log_upsert, "MAX_BROADCAST_UPDATES", broadcast_limit)
