@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmill.llm import pii, quality
+from talkmill.llm.licenses import scan_licenses
+from talkmill.llm.licenses.templates import CATEGORIES
 from talkmill.llm.line_dedup import dedup_lines
 from talkmill.llm.near_dedup import near_duplicate_groups
 from talkmill.llm.near_dedup.minhash import MinHash
 from talkmill.llm.packing import pack_by_retrieval
 from talkmill.llm.pii.spans import BASE_KINDS
+from talkmill.llm.search import build_index, exact_top_k
+from talkmill.llm.sentence_pieces import encode_pieces
+from talkmill.llm.suffix_dedup import remove_repeats
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +28,29 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_pieces(read_table(spark, folder, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "round_trip", "ids")
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest integer inner products of each vector whose id is a multiple of 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return exact_top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much lies in strings of 200 bytes that repeat, and a digest of the rest."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the counts and a digest of its base spans, and all spans as text."""
     docs = read_table(spark, folder, "documents")
@@ -67,8 +95,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the licenses that it names, the strictest category, and where they stand."""
+    strictest_first = F.lit(list(reversed(CATEGORIES)))
+    return scan_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.array_sort(F.array_distinct("matches.license")).alias("licenses"),
+        F.get(F.array_intersect(strictest_first, "matches.category"), 0).alias("category"),
+        "matches",
+    )
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, those that it loses as repeats, and a digest of the rest."""
     return dedup_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest found for each vector whose id is a multiple of 20.
+
+    Queries probe as few partitions as reach a recall of 0.95 against brute force on a sample of
+    them; ``probes`` and ``measured_recall`` report that choice.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    queries, index = vectors.where("vec_id % 20 = 0"), build_index(vectors)
+    recalls = index.recall_by_probes(queries, k=20).tolist()
+    probes, recall = next(pair for pair in enumerate(recalls, start=1) if pair[1] >= 0.95)
+    found = index.search(queries, k=20, probes=probes)
+    return found.withColumns({"probes": F.lit(probes), "measured_recall": F.lit(recall)})
