@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.intents import is_miss
-from talkmill.learning.messages import term_vectorizer, with_terms
+from talkmill.learning.messages import term_features, with_terms
 from talkmill.runtime import materialize
 
 # Intents times terms. Every task gets the model, so it is held to 64 MB.
@@ -38,7 +38,7 @@ class IntentModel:
         names = intents.labels
         pipeline = Pipeline(
             stages=[
-                term_vectorizer(max(_MAX_WEIGHTS // len(names), 1)),
+                *term_features(max(_MAX_WEIGHTS // len(names), 1)),
                 NaiveBayes(smoothing=_SMOOTHING, weightCol="row_count", probabilityCol=""),
                 IndexToString(inputCol="prediction", outputCol="suggested_intent", labels=names),
             ]

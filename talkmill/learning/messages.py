@@ -2,13 +2,17 @@
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.text import words
 from talkmill.operators.days import dated
 
+# As a fit's ``maxIter``, so that only its tolerance ends it.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 def split_by_day(log: DataFrame, first_later_day: date) -> tuple[DataFrame, DataFrame]:
     """The dated rows with a message: those before a day to learn from, and the rest to test on."""
@@ -27,6 +31,14 @@ def with_terms(messages: DataFrame) -> DataFrame:
     return worded.withColumn("terms", F.expr(f"array_append(terms, {length_term})"))
 
 
-def term_vectorizer(max_terms: int) -> CountVectorizer:
-    """Turns ``terms`` into ``features`` over the `max_terms` most common terms."""
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max_terms)
+def term_features(slots: int) -> list[Transformer | Estimator]:
+    """Pipeline stages that turn ``terms`` into at most `slots` ``features``, leaving out no term.
+
+    Every term is hashed to a slot, which bounds a model however large the vocabulary grows. All the
+    slots that occur are then numbered densely, so that a small vocabulary gives a small model.
+    """
+    hashed = f"transform(terms, term -> string(pmod(xxhash64(term), {slots:d}))) AS slots"
+    return [
+        SQLTransformer(statement=f"SELECT *, {hashed} FROM __THIS__"),
+        CountVectorizer(inputCol="slots", outputCol="features", vocabSize=slots),
+    ]

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.functions.intents import is_miss
-from talkmill.learning.messages import term_vectorizer, with_terms
+from talkmill.learning.messages import UNTIL_CONVERGED, term_features, with_terms
 from talkmill.runtime import materialize
 
-_MAX_TERMS = 2**18
-_MAX_ITERATIONS = 15
+_TERM_SLOTS = 2**18
+_TOLERANCE = 1e-4
 # The ridge penalty in rows: a term needs evidence of about this many to move far from neutral.
 _PRIOR_ROWS = 4.0
 _UNKNOWN_RISK = 0.5
@@ -30,6 +30,8 @@ class MissRiskModel:
     """
 
     stages: PipelineModel | None
+    # How many the fit took to converge; unknown for a model that was loaded.
+    iterations: int | None = None
 
     @classmethod
     def train(cls, messages: DataFrame, path: str) -> MissRiskModel:
@@ -43,11 +45,13 @@ class MissRiskModel:
             weightCol="weight",
             regParam=_PRIOR_ROWS / rows,
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=UNTIL_CONVERGED,
+            tol=_TOLERANCE,
         )
-        Pipeline(stages=[term_vectorizer(_MAX_TERMS), regression]).fit(examples).save(path)
+        fitted = Pipeline(stages=[*term_features(_TERM_SLOTS), regression]).fit(examples)
+        fitted.save(path)
         # A fresh fit holds on to its session for the training summary, and can't be sent to tasks.
-        return cls.load(path)
+        return cls(PipelineModel.load(path), fitted.stages[-1].summary.totalIterations)
 
     @classmethod
     def load(cls, path: str) -> MissRiskModel:
@@ -67,7 +71,7 @@ class MissRiskModel:
             F.expr("sum(misses) / sum(row_count) AS miss_share"),
             F.expr("sum(miss_risk * row_count) / sum(row_count) AS mean_risk"),
         )
-        quality = totals.first().asDict() | {"area_under_roc": None}
+        quality = totals.first().asDict() | {"area_under_roc": None, "iterations": self.iterations}
         if quality["miss_share"] not in (None, 0, 1):
             curve = BinaryClassificationEvaluator(rawPredictionCol="miss_risk", weightCol="weight")
             quality["area_under_roc"] = curve.evaluate(_weighted_labels(scored, "miss_risk"))

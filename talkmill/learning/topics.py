@@ -1,5 +1,7 @@
 """Cluster the messages that the bot missed into topics, to find the intents that it lacks."""
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF
@@ -8,14 +10,15 @@ from pyspark.sql import functions as F
 
 from talkmill.functions.intents import is_fallback, is_miss
 from talkmill.functions.text import phrase, words
-from talkmill.learning.messages import term_vectorizer
+from talkmill.learning.messages import UNTIL_CONVERGED, term_features
 from talkmill.runtime import materialize
 
 # The topic of messages without any word that tells them apart, such as "???" or a lone emoji.
 UNSORTED = -1
 
-_MAX_TERMS = 2**16
-_MAX_ITERATIONS = 12
+_TERM_SLOTS = 2**16
+
+_logger = logging.getLogger(__name__)
 
 
 def assign_topics(log: DataFrame, topics: int = 40, seed: int = 1) -> DataFrame:
@@ -36,7 +39,7 @@ def assign_topics(log: DataFrame, topics: int = 40, seed: int = 1) -> DataFrame:
     if phrases.where("size(terms) > 0").isEmpty():
         return phrases.withColumn("topic", F.lit(UNSORTED))
 
-    stages = [term_vectorizer(_MAX_TERMS), IDF(inputCol="features", outputCol="weights")]
+    stages = [*term_features(_TERM_SLOTS), IDF(inputCol="features", outputCol="weights")]
     weighted = materialize(Pipeline(stages=stages).fit(phrases).transform(phrases).drop("features"))
     has_direction = F.exists(F.unwrap_udt("weights")["values"], lambda weight: weight > 0)
     sortable = weighted.where(has_direction)
@@ -47,12 +50,14 @@ def assign_topics(log: DataFrame, topics: int = 40, seed: int = 1) -> DataFrame:
             predictionCol="topic",
             distanceMeasure="cosine",
             k=topics,
-            maxIter=_MAX_ITERATIONS,
+            maxIter=UNTIL_CONVERGED,
             seed=seed,
             # The block solver fails when there are fewer distinct phrases than topics.
             solver="row",
         )
-        assigned = assigned.unionByName(clustering.fit(sortable).transform(sortable))
+        model = clustering.fit(sortable)
+        _logger.info("the topics converged in %d iterations", model.summary.numIter)
+        assigned = assigned.unionByName(model.transform(sortable))
     return assigned.select(*phrases.columns, "topic")
 
 

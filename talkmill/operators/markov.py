@@ -1,80 +1,57 @@
 """The chance that a Markov chain reaches certain states before it stops."""
 
+import logging
+import math
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkmill.runtime import materialize
 
-# Up to this many states the equations fit an 8 MB matrix, and are solved directly.
-MAX_DIRECT_STATES = 1000
+# So many steps run as one job before their result is stored and tested.
+_STEPS_PER_JOB = 6
 
-_TOLERANCE = 1e-13
-_MAX_DOUBLINGS = 64
+_logger = logging.getLogger(__name__)
 
 
 def hitting_probabilities(
-    moves: DataFrame, targets: Sequence[str], *, max_direct_states: int = MAX_DIRECT_STATES
+    moves: DataFrame, targets: Sequence[str], *, tolerance: float = 1e-11
 ) -> DataFrame:
     """Per ``state``, the ``probability`` of reaching one of `targets` before the chain stops.
 
     `moves` has one row per ``state`` and ``next_state`` with its ``share``; a null next state stops
     the chain, and every state must lead to a stop or a target. `moves` are read several times.
-    """
-    is_target = F.col("state").isin(list(targets))
-    hits = F.col("next_state").isin(list(targets))
-    # From here on a null next state stands for a hit, and stopping is the share that is left out.
-    open_moves = (
-        moves.where(~is_target & F.col("next_state").isNotNull())
-        .groupBy("state", F.when(~hits, F.col("next_state")).alias("next_state"))
-        .agg(F.sum("share").alias("share"))
-    )
-    states = moves.select("state").distinct()
-    solve = _solve_directly if states.count() <= max_direct_states else _solve_by_doubling
-    found = F.least(F.coalesce("probability", F.lit(0.0)), F.lit(1.0))
-    return states.join(solve(open_moves), "state", "left").select(
-        "state", F.when(is_target, 1.0).otherwise(found).alias("probability")
-    )
-
-
-def _solve_directly(open_moves: DataFrame) -> DataFrame:
-    """Solve ``x = hit + onward @ x`` for the states from which a hit can be reached."""
-    states, next_states, shares = (part.to_pylist() for part in open_moves.toArrow().columns)
-    names = sorted({*states, *next_states} - {None})
-    position = {name: index for index, name in enumerate([*names, None])}
-    matrix = np.zeros((len(names), len(names) + 1))
-    matrix[[position[name] for name in states], [position[name] for name in next_states]] = shares
-    onward, hit = matrix[:, :-1], matrix[:, -1]
-
-    # Leaving out the states that can't reach a hit keeps their probability at exactly zero.
-    reaching = hit > 0
-    while (added := ~reaching & (onward @ reaching > 0)).any():
-        reaching |= added
-    system = np.eye(reaching.sum()) - onward[np.ix_(reaching, reaching)]
-    solved = {
-        "state": pa.array(names, pa.string()).filter(reaching),
-        "probability": np.linalg.solve(system, hit[reaching]).clip(0.0),
-    }
-    return open_moves.sparkSession.createDataFrame(pa.table(solved))
 
-
-def _solve_by_doubling(open_moves: DataFrame) -> DataFrame:
-    """Square the sparse matrix with joins until hardly any chain is still under way."""
-    moves = materialize(open_moves)
-    for _ in range(_MAX_DOUBLINGS):
-        arrived = moves.where("next_state IS NULL")
-        under_way = moves.where("next_state IS NOT NULL")
-        remaining = under_way.groupBy("state").agg(F.sum("share").alias("share"))
-        if remaining.where(F.col("share") > _TOLERANCE).isEmpty():
-            return arrived.selectExpr("state", "share AS probability")
-        twice = (
-            under_way.toDF("state", "via", "first_share")
-            .join(moves.toDF("via", "next_state", "share"), "via")
-            .selectExpr("state", "next_state", "first_share * share AS share")
+    Each step joins the moves with one row per state: its chance to have hit a target by now, and
+    to be still under way. The latter bounds the error, and steps go on until it is below
+    `tolerance` everywhere. A state that can't reach a target gets exactly zero.
+    """
+    is_target, hits = (F.col(name).isin(list(targets)) for name in ("state", "next_state"))
+    # Staying put only delays the outcome, so those moves are shared out among the others.
+    leaving = moves.where(~is_target & F.expr("NOT state <=> next_state"))
+    share = F.try_divide("share", F.sum("share").over(Window.partitionBy("state")))
+    leaving = materialize(leaving.select("state", "next_state", share.alias("share")))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        hit = F.when(hits, 1.0).otherwise(F.col("next_hit"))
+        return rows.groupBy("state").agg(
+            F.sum(F.col("share") * hit).alias("hit"),
+            F.sum(F.col("share") * F.col("next_under_way")).alias("under_way"),
         )
-        summed = arrived.unionByName(twice).groupBy("state", "next_state")
-        moves = materialize(summed.agg(F.sum("share").alias("share")))
-    raise ValueError("some states lead neither to a target nor to a stop")
+
+    start = {"next_hit": F.lit(0.0), "next_under_way": (~hits).cast("double")}
+    chances, steps, remaining, error = summed(leaving.withColumns(start)), 1, math.inf, 1.0
+    while error >= tolerance:
+        for _ in range(_STEPS_PER_JOB):
+            onward = chances.toDF("next_state", "next_hit", "next_under_way")
+            chances = summed(leaving.join(onward, "next_state", "left"))
+        chances, steps, before = materialize(chances), steps + _STEPS_PER_JOB, remaining
+        error, remaining = chances.agg(F.max("under_way"), F.sum("under_way")).fillna(0).first()
+        if remaining >= before:
+            raise ValueError("some states lead neither to a target nor to a stop")
+    _logger.info("the chain converged to %.1e in %d steps", error, steps)
+
+    found = F.least(F.coalesce("hit", F.lit(0.0)), F.lit(1.0))
+    states = moves.select("state").distinct().join(chances, "state", "left")
+    return states.select("state", F.when(is_target, 1.0).otherwise(found).alias("probability"))

@@ -6,10 +6,12 @@ from datetime import date
 
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from talkmill.functions.intents import MISS_INTENTS
 from talkmill.learning import queries
+from talkmill.learning.messages import term_features, with_terms
 from talkmill.learning.topics import UNSORTED, assign_topics
 from talkmill.learning.training import MODELS, train_and_try
 from talkmill.sources.dataset import Dataset
@@ -51,6 +53,7 @@ def test_miss_risks_rank_and_match_the_later_misses(spark, sample_dir, warehouse
     area = (risk.rank()[missed].mean() - (missed.sum() + 1) / 2) / (~missed).sum()
     assert area >= 0.7 and figures["area_under_roc"] == pytest.approx(area, abs=0.01)
     assert risk.between(0, 1).all() and risk.mean() == pytest.approx(missed.mean(), abs=0.1)
+    assert figures["iterations"] > 1
 
 
 @pytest.mark.parametrize("kind", MODELS)
@@ -97,6 +100,17 @@ def test_topics_keep_unrelated_subjects_apart():
     assert len(pairs) == len(set(topic_of.values()))
 
 
+def test_no_word_is_too_rare_to_be_clustered(spark):
+    log = spark.range(70_000).selectExpr("'word' || id AS message_text", "'fallback' AS final_intent")
+    assert assign_topics(log, topics=3).where(f"topic != {UNSORTED}").count() == 70_000
+
+
+def test_every_word_counts_however_few_features_a_model_may_have(spark):
+    examples = with_terms(spark.range(500).selectExpr("'word' || id AS message_text"))
+    vectors = Pipeline(stages=term_features(16)).fit(examples).transform(examples).collect()
+    assert {(row.features.size, row.features.values.sum()) for row in vectors} == {(16, 2)}
+
+
 @pytest.mark.parametrize("texts", [["???"], ["help", "help!"], ["help", "bye", "?"]])
 def test_fewer_phrases_than_topics_are_all_kept(texts):
     log = log_of(*((None, None, "fallback", text) for text in texts))
