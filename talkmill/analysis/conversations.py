@@ -109,7 +109,7 @@ def rephrased_misses(log: DataFrame, min_users: int = 2) -> DataFrame:
     # Only missed texts are carried through the sort, which is the costly part.
     missed_text = F.when(is_miss(), phrase("message_text"))
     recovered = (
-        sessions.steps(log.withColumn("phrase", missed_text), "phrase")
+        sessions.steps(log.where("sender_id != ''").withColumn("phrase", missed_text), "phrase")
         .where("phrase != '' AND next_intent != ''")
         .where(~is_miss("next_intent"))
         .groupBy("phrase", F.col("next_intent").alias("reached_intent"))

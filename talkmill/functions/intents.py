@@ -47,7 +47,7 @@ def final_intent_reason() -> Column:
 
 def is_miss(column: str = "final_intent") -> Column:
     """Whether the final intent in `column` says that the user wasn't understood; never null."""
-    return F.col(column).isin(*MISS_INTENTS).eqNullSafe(True)
+    return F.col(column).isNotNull() & F.col(column).isin(*MISS_INTENTS)
 
 
 def intent_label(column: str = "final_intent") -> Column:

@@ -55,5 +55,11 @@ def words(column: str) -> Column:
 
 
 def _normal_form(method: str, text: Column | str) -> Column:
+    """ASCII text is in every normal form, and is spared the call by reflection.
+
+    Spark pushes no filter past such a call, so callers filter first.
+    """
     never_null = F.coalesce(text, F.lit(""))
-    return F.java_method(F.lit(_NORMALIZER), F.lit(method), never_null, F.lit(False))
+    normalised = F.java_method(F.lit(_NORMALIZER), F.lit(method), never_null, F.lit(False))
+    is_ascii = F.length(never_null) == F.octet_length(never_null)
+    return F.when(is_ascii, never_null).otherwise(normalised)

@@ -69,6 +69,28 @@ def test_a_streak_ends_with_its_session():
     assert_rows(streaks, [(1, 2, None), (2, 2, "")])
 
 
+def test_a_missed_phrase_is_credited_to_the_intent_that_came_next():
+    turns = [
+        ("10:00:00", "ann", "fallback", "Wheres  my box"),
+        ("10:01:00", "ann", "track", "track my parcel"),
+        ("10:00:00", "bob", "bot_khong_hieu", "wheres my box"),
+        ("10:30:00", "bob", "track", "parcel"),
+        ("10:00:00", "cy", "fallback", "wheres my box"),
+        ("10:01:00", "cy", "refund", "money back"),
+        ("10:00:00", "di", "fallback", "wheres my box"),
+        ("10:30:01", "di", "track", "too late to count"),
+    ]
+    log = log_of(*((f"2024-05-01 {clock}", *rest) for clock, *rest in turns))
+    assert_rows(conversations.rephrased_misses(log), [("wheres my box", "track", 2, 2, 2 / 3)])
+
+
+def test_a_contact_is_repeated_within_a_week_and_counts_once_its_week_is_over():
+    days_of = {"ann": (1, 1, 8, 16), "bob": (12, 13), "cy": (13,), "": (1, 2)}
+    turns = [(f"2024-05-{d:02} 10:00:00", user, "pay") for user, days in days_of.items() for d in days]
+    log = log_of(*turns, ("2024-05-01 10:00:00", "ann", "fallback"))
+    assert_rows(health.repeat_contacts(log, date(2024, 5, 20)), [("pay", 3, 2, 2 / 3)])
+
+
 def test_the_preview_shows_stored_rows(spark, data_dir):
     preview = log_preview(spark, data_dir)
     log = table_rows(data_dir, "processed_logs")
