@@ -23,7 +23,8 @@ def build_parser() -> argparse.ArgumentParser:
         prog="talkmill", description="Load, summarise and analyse a conversation assistant's logs."
     )
     parser.add_argument("--warehouse", required=True, help="the folder that holds all tables")
-    parser.add_argument("--namespace", default="talkmill", help="their namespace in the catalog")
+    parser.add_argument("--namespace", default="talkmill", help="as NAME or CATALOG.NAME")
+    parser.add_argument("--table-format", default="parquet", help="that of new tables")
     parser.add_argument("--log-table", default=LOG_TABLE)
     parser.add_argument("--chat-table", default=CHAT_STATS)
     parser.add_argument("--fallback-table", default=FALLBACK_STATS)

@@ -24,6 +24,7 @@ def option(*names: str, **settings) -> Option:
     return lambda parser: parser.add_argument(*names, **settings)
 
 
+ID_TYPE = option("--id-type", choices=schemas.ID_TYPES, default="bigint", help="in spreadsheets")
 EXPORTS = (
     option("--chats", help="the file or folder of the chat export"),
     option("--predictions", help="the file or folder of the prediction export"),
@@ -31,6 +32,7 @@ EXPORTS = (
     option("--chat-schema", default=schemas.CHAT_FIELDS, help="default: %(default)s"),
     option("--prediction-schema", default=schemas.PREDICTION_FIELDS, help="default: %(default)s"),
     option("--discover-schema", action="store_true", help="take all columns that the files have"),
+    ID_TYPE,
 )
 RUN_DATE = option("--run-date", type=date.fromisoformat, help="yyyy-MM-dd; default: today")
 
@@ -66,7 +68,8 @@ class Invocation:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.namespace, self.args.warehouse)
+        args = self.args
+        return Warehouse(self.spark, args.namespace, args.warehouse, args.table_format)
 
     @cached_property
     def store(self) -> LogStore:
@@ -96,6 +99,10 @@ class Invocation:
     def log(self) -> DataFrame:
         return self.store.log.read()
 
+    @property
+    def log_by_day(self) -> DataFrame:
+        return self.store.log.read_by_day()
+
     @property
     def cutoff(self) -> str | None:
         return self.store.checkpoint.read()
@@ -114,6 +121,7 @@ class Invocation:
     def _export(self, path_option: str, layout: schemas.ExportLayout, schema: str) -> DataFrame:
         path = self.needed(path_option)
         if self.args.format == "xlsx":
+            layout = layout.with_ids(self.args.id_type)
             return read_workbook_export(self.spark, path, layout, self.unusable_workbooks)
         if self.args.discover_schema:
             schema = discover_schema(self.spark, path, schema, self.args.format)

@@ -1,6 +1,6 @@
 """Commands that fill and mend the log."""
 
-from talkmill.cli.invocation import EXPORTS, Commands, Invocation, option
+from talkmill.cli.invocation import EXPORTS, ID_TYPE, Commands, Invocation, option
 from talkmill.plans import log_catch_up, log_repair, stats_load
 from talkmill.plans.chain import exports_to_charts
 from talkmill.plans.log_batch import ChatScope, LoadOptions
@@ -40,6 +40,7 @@ def load(call: Invocation):
 @COMMANDS.declare(
     _WORKBOOK_FOLDER,
     option("--extra-columns", action="store_true", help="also load columns of unknown names"),
+    ID_TYPE,
     *_LOAD_OPTIONS,
 )
 def load_workbooks(call: Invocation):
@@ -50,6 +51,7 @@ def load_workbooks(call: Invocation):
         call.unusable_workbooks,
         _load_options(call),
         extra_columns=call.args.extra_columns,
+        id_type=call.args.id_type,
     )
 
 
@@ -71,9 +73,8 @@ def catch_up(call: Invocation):
 def upsert(call: Invocation):
     """Merge new and updated predictions into the log, and refresh the days that they touch."""
     report = upsert_log(call.chats, call.predictions, call.store, call.args.load_id)
-    if call.store.log.exists():
-        for stats in (call.chat_stats, call.fallback_stats):
-            stats_load.refresh_touched_days(stats, call.store.log, report.load_id)
+    tables = call.chat_stats, call.fallback_stats
+    stats_load.refresh_new_loads(tables, call.store.log, call.store.history)
     return report
 
 
@@ -89,8 +90,7 @@ def adopt(call: Invocation):
     if call.args.checkpoint_files:
         versions = call.spark.read.text(call.args.checkpoint_files, wholetext=True)
         cutoff = greatest_cutoff(versions.toDF("json_text"))
-    # Unsorted, a few junk times would keep the nightly jobs from skipping any page of the copy.
-    call.store.adopt(read(call.args.log).sortWithinPartitions("created_time"), cutoff)
+    call.store.adopt(read(call.args.log), cutoff)
     return {"rows": call.log.count(), "cutoff": call.cutoff}
 
 

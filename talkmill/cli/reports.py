@@ -24,6 +24,7 @@ REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "messages-per-day": lambda c: dashboard.messages_per_day(c.chat_stats.read()),
     "top-intents": lambda c: dashboard.top_intents(c.fallback_stats.read()),
     "intent-share": lambda c: dashboard.intent_share(c.fallback_stats.read()),
+    "intent-history": lambda c: dashboard.intent_history(c.fallback_stats.read()),
     "fallback-percentages": lambda c: dashboard.fallback_percentages(c.fallback_stats.read()),
     "top-intents-per-day": lambda c: intents.top_intents_per_day(c.fallback_stats.read()),
     "forecast": lambda c: intents.forecast_queries(c.fallback_stats.read(), c.run_date),
@@ -84,7 +85,7 @@ def report(call: Invocation):
 )
 def sql(call: Invocation):
     """Answer a SQL statement over the log."""
-    return query_log(call.log, call.args.statement, day=call.args.day)
+    return query_log(call.log_by_day, call.args.statement, day=call.args.day)
 
 
 @COMMANDS.declare(

@@ -16,7 +16,7 @@ from talkmill.streaming.predictions import (
     stream_fallback_stats,
     stream_log_load,
 )
-from talkmill.streaming.runner import StreamRun, stream_folder
+from talkmill.streaming.runner import StreamRun, stream_export, stream_folder
 from talkmill.streaming.workbooks import WorkbookIngest
 from talkmill.tables.batches import BatchTable, KeyedTable
 
@@ -76,6 +76,12 @@ def compact(call: Invocation):
     return {"folded_batches": max(table.compact() for table in tables)}
 
 
+@COMMANDS.declare()
+def compact_log(call: Invocation):
+    """Merge the small files that a stream has left in the log's days, while nothing writes it."""
+    return {"compacted_days": call.store.log.compact()}
+
+
 def _chats(call: Invocation) -> DataFrame:
     return _arriving(call, "chats", call.args.chat_schema)
 
@@ -85,9 +91,9 @@ def _predictions(call: Invocation) -> DataFrame:
 
 
 def _log_rows(call: Invocation) -> DataFrame:
-    return _arriving(call, "rows", LOG_ROW)
+    return _arriving(call, "rows", LOG_ROW, stream_folder)
 
 
-def _arriving(call: Invocation, folder_option: str, schema: str) -> DataFrame:
+def _arriving(call: Invocation, folder_option: str, schema: str, read=stream_export) -> DataFrame:
     folder = call.needed(folder_option)
-    return stream_folder(call.spark, folder, schema, call.args.files_per_batch, call.args.format)
+    return read(call.spark, folder, schema, call.args.files_per_batch, call.args.format)

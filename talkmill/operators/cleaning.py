@@ -67,11 +67,3 @@ def is_after(typed: DataFrame, cutoff: str | None, columns: Sequence[str]) -> Co
         raise SchemaError(f"a cutoff needs one of the time columns {', '.join(columns)}")
     limit = F.lit(cutoff).cast("timestamp_ntz")
     return reduce(or_, (F.col(name) > limit for name in present))
-
-
-def after_cutoff(export: DataFrame, cutoff: str | None, columns: Sequence[str]) -> DataFrame:
-    """The rows for which `is_after` holds, with parsed times; without a cutoff, the very export."""
-    if cutoff is None:
-        return export
-    typed = parse_times(export)
-    return typed.where(is_after(typed, cutoff, columns))

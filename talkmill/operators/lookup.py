@@ -19,6 +19,9 @@ HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 # The keys of a batch of up to this many rows are broadcast, as hashes of eight bytes each.
 MAX_BROADCAST_KEYS = 1_000_000
+# More keys are broadcast as a Bloom filter of at most so many 64-bit words, until it would be full.
+FILTER_WORDS = 2**22
+MAX_FILTERED_KEYS = 24 * FILTER_WORDS
 
 
 def find_hot_keys(rows: DataFrame, key: str, *, at_most: int | None = None) -> list:
@@ -59,13 +62,36 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence) -> D
 
 
 def narrowed(table: DataFrame, key: str, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
-    """Leave out, before any shuffle, rows of a large `table` that a small batch can't match.
+    """Leave out, before any shuffle, rows of a large `table` that a smaller batch can't match.
 
     `batch_keys` is one column of `batch_rows` rows, typed like `key`. Every matching row stays, and
-    null matches null. Others may stay too, and for a large batch all do: the join that follows
+    null matches null. Others may stay too, and for a huge batch all do: the join that follows
     decides.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return table
-    wanted = F.broadcast(batch_keys.selectExpr("xxhash64(*) AS _wanted"))
-    return table.join(wanted, F.expr(f"xxhash64({key}) = _wanted"), "semi")
+    return table if batch_rows > MAX_FILTERED_KEYS else _sifted(table, key, batch_keys, batch_rows)
+
+
+def left_out(table: DataFrame, key: str, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
+    """Exactly the rows that `narrowed` leaves out."""
+    if batch_rows > MAX_FILTERED_KEYS:
+        return table.limit(0)
+    return _sifted(table, key, batch_keys, batch_rows, "anti")
+
+
+def _sifted(
+    table: DataFrame, key: str, batch_keys: DataFrame, batch_rows: int, how: str = "semi"
+) -> DataFrame:
+    hashes, own = batch_keys.selectExpr("xxhash64(*) AS _wanted"), f"xxhash64({key})"
+    if batch_rows <= MAX_BROADCAST_KEYS:
+        return table.join(F.broadcast(hashes), F.expr(f"{own} = _wanted"), how)
+
+    def word(hashed: str) -> str:
+        return f"pmod({hashed}, {FILTER_WORDS})"
+
+    def bits(hashed: str) -> str:
+        return " | ".join(f"shiftleft(1L, int({hashed} >> {at} & 63))" for at in (40, 46, 52))
+
+    by_word = hashes.groupBy(F.expr(f"{word('_wanted')} AS _word"))
+    bloom = by_word.agg(F.expr(f"bit_or({bits('_wanted')}) AS _bits"))
+    may_match = F.expr(f"{word(own)} = _word AND ({bits(own)} | _bits) = _bits")
+    return table.join(F.broadcast(bloom), may_match, how)

@@ -35,6 +35,21 @@ def fallback_percentages(fallback_stats: DataFrame) -> DataFrame:
     )
 
 
+def intent_history(fallback_stats: DataFrame) -> DataFrame:
+    """When each intent group was first and last seen, on how many days, and when it peaked.
+
+    Of equally busy days the latest is the peak. On a table bucketed by group nothing is shuffled.
+    """
+    return fallback_stats.groupBy("intent_group").agg(
+        F.min(LOG_DATE).alias("first_day"),
+        F.max(LOG_DATE).alias("last_day"),
+        F.count("*").alias("active_days"),
+        F.sum("total_queries").alias("total"),
+        F.max_by(LOG_DATE, F.struct("total_queries", LOG_DATE)).alias("peak_day"),
+        F.max("total_queries").alias("peak_queries"),
+    )
+
+
 def all_charts(chat_stats: DataFrame, fallback_stats: DataFrame) -> DataFrame:
     """The three charts in one frame: ``chart``, ``label``, ``total``, ``place`` and ``share``."""
     days = chat_stats.select(

@@ -209,5 +209,13 @@ SELECT intent_group, count(*) AS total, count(*) FILTER (final_intent = 'fallbac
 FROM {grouped_rows()} GROUP BY intent_group
 """
 
+INTENT_HISTORY = f"""
+SELECT intent_group, min(log_date) AS first_day, max(log_date) AS last_day,
+       count(*) AS active_days, sum(queries)::BIGINT AS total,
+       last(log_date ORDER BY queries, log_date) AS peak_day, max(queries) AS peak_queries
+FROM (SELECT intent_group, log_date, count(*) AS queries FROM {grouped_rows()} GROUP BY ALL)
+GROUP BY intent_group
+"""
+
 CHARTS_FROM_EXPORTS = _charts(f"({FIRST_LOAD_ROWS})")
 CHARTS_AFTER_LOAD = _charts(LOG_AFTER_LOAD)

@@ -3,30 +3,32 @@
 The order of the steps is part of the meaning: rows are first filtered by the cutoff, then one row
 per id is chosen among the survivors, and only then are predictions joined to their chats.
 
-A first pass over a few narrow columns profiles the exports. It gives the run its counts, and gives
-the main pass what it needs to stay small and balanced: the range of ids to look for in the log,
-and the chats that so many predictions refer to that they must not be shuffled by key.
+One pass over a few narrow columns profiles the exports. It gives the run its counts, and gives the
+main pass what it needs to stay small and balanced: the ranges of ids to look for in the log and
+among the chats, and whether so many predictions may refer to one chat that it needs special care.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, fields
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.operators.classify import classify
 from talkmill.operators.cleaning import (
-    after_cutoff,
     clean_scores,
+    is_after,
     parse_times,
     text_times,
     times_as_text,
 )
 from talkmill.operators.dedup import first_delivered
+from talkmill.operators.key_ranges import KeyRanges, band_figures, band_of
 from talkmill.operators.lookup import find_hot_keys, lookup, narrowed
 from talkmill.operators.stacking import stacked
-from talkmill.runtime import materialize
+from talkmill.runtime import materialize, side_by_side
 from talkmill.schemas import (
     CHATS,
     EXPORT_DATE,
@@ -70,12 +72,20 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class ExportCounts:
-    """The rows of both exports, and how many of them pass the cutoff."""
+    """The rows of both exports, how many pass the cutoff, and how many lack an id or a time.
+
+    A value is lacking if it was blank or could not be read.
+    """
 
     chat_rows: int
     prediction_rows: int
     chats_after_filter: int
     predictions_after_filter: int
+    chats_without_id: int
+    chats_without_created_time: int
+    predictions_without_id: int
+    predictions_without_created_time: int
+    predictions_without_last_updated_time: int
 
 
 @dataclass(frozen=True)
@@ -92,9 +102,13 @@ def new_rows(marked_rows: DataFrame) -> DataFrame:
 
 
 def stored_ids(log: LogTable, load_id: str) -> DataFrame | None:
-    """The log's ids as `plan_batch` takes them for one load; None if there is no log yet."""
+    """The log's ids as `plan_batch` takes them for one load; None if there is no log yet.
+
+    They include the rows that a stopped attempt wrote but never showed to the catalog.
+    """
     if not log.exists():
         return None
+    log.recover()
     return log.read_with_lineage().select("id", (F.col(LOAD_ID) != load_id).alias(STORED_BEFORE))
 
 
@@ -120,32 +134,61 @@ def plan_batch(
 ) -> LogBatch:
     """Profile the exports and plan their log rows. `choose` picks one prediction per id."""
     chats, predictions = _checked(chats, CHATS), _checked(predictions, PREDICTIONS)
-    require_same_type(chats, "id", predictions, "id_chatlog")
-    if stored is not None:
-        require_same_type(stored, "id", predictions, "id")
-
+    _require_matching_ids(chats, predictions, stored)
     chat_cutoff = cutoff if ChatScope(options.chat_scope) is ChatScope.NEW else None
-    new_chats = after_cutoff(chats, chat_cutoff, ["created_time"])
-    new_predictions = after_cutoff(predictions, cutoff, TIME_COLUMNS)
-    if cutoff and text_times(predictions):
-        # No scan can skip by a time that is text, so find the new rows once for all later passes.
-        new_predictions = materialize(new_predictions)
-    counts, id_range = _profile(chats, predictions, new_chats, new_predictions)
-    batch_rows = counts.predictions_after_filter
-
-    chosen = choose(parse_times(new_predictions)).drop(SOURCE_ORDER)
-    if not options.keep_export_date:
-        chosen = chosen.drop(EXPORT_DATE)
-    if stored is None:
-        marked = chosen.selectExpr("*", f"boolean(NULL) AS {STORED_BEFORE}")
-    else:
-        marked = _mark_stored(chosen, stored, new_predictions.select("id"), batch_rows, id_range)
+    (new_chats, chat_tallies), (new_predictions, prediction_tallies) = side_by_side(
+        chats.sparkSession,
+        lambda: _selected("chat", chats, chat_cutoff, ["created_time"]),
+        lambda: _selected("prediction", predictions, cutoff, TIME_COLUMNS),
+    )
+    profile = _Profile(new_predictions, chat_tallies | prediction_tallies)
+    counts = ExportCounts(*(profile.totals[field.name] for field in fields(ExportCounts)))
+    wanted = _referred_to(new_chats, counts.chats_after_filter, new_predictions, profile)
+    marked = _marked(new_predictions, stored, profile, options, choose)
+    return LogBatch(counts, _completed(marked, first_delivered(wanted), profile.hot_chats))
+
+
+class KeptChats:
+    """The first delivered row of each chat, stored once in the order of ids for many batches."""
+
+    def __init__(self, chats: DataFrame):
+        # The choice leaves each partition sorted by id, so that ranges of ids skip most pages.
+        self.rows = materialize(first_delivered(_checked(chats, CHATS)))
+        self.count = self.rows.count()
+
+
+def plan_micro_batch(
+    chats: KeptChats, predictions: DataFrame, stored: DataFrame | None, options: LoadOptions
+) -> DataFrame | None:
+    """The new log rows of all `predictions`, at a cost that follows them; None if there are none."""
+    predictions = _checked(predictions, PREDICTIONS)
+    _require_matching_ids(chats.rows, predictions, stored)
+    profile = _Profile(predictions, {})
+    if not profile.rows:
+        return None
+    wanted = _referred_to(chats.rows, chats.count, predictions, profile)
+    marked = _marked(predictions, stored, profile, options, first_delivered)
+    return new_rows(_completed(marked, wanted, profile.hot_chats))
+
+
+class _Profile:
+    """The keys of a batch of predictions, and the totals of any further `tallies`, from one job.
 
-    references = new_predictions.select("id_chatlog")
-    if counts.chats_after_filter >= _SPARSE_REFERENCES * batch_rows:
-        new_chats = narrowed(new_chats, "id", references, batch_rows)
-    hot_chats = find_hot_keys(references, "id_chatlog", at_most=batch_rows)
-    return LogBatch(counts, _completed(marked, new_chats, hot_chats))
+    Each of the `tallies` has boolean columns, whose true values are counted under their names.
+    """
+
+    def __init__(self, batch: DataFrame, tallies: Mapping[str, DataFrame]):
+        keys = {key: batch.select(key, band_of(batch, key)) for key in ("id", "id_chatlog")}
+        names = [name for tally in tallies.values() for name in tally.columns]
+        figures = [F.struct(*band_figures(key)).alias(key) for key in keys]
+        figures += [F.expr(f"count_if({name}) AS {name}") for name in names]
+        by_band = stacked("part", keys | dict(tallies)).groupBy("part", "band")
+        bands = by_band.agg(F.count("*").alias("rows"), *figures).collect()
+
+        self.totals = Counter({name: sum(band[name] for band in bands) for name in names})
+        self.rows = sum(band.rows for band in bands if band.part == "id")
+        self.ids, self.references = (KeyRanges.from_bands(b[key] for b in bands) for key in keys)
+        self.hot_chats = find_hot_keys(batch, "id_chatlog", at_most=self.references.most_copies)
 
 
 def _checked(export: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -154,48 +197,74 @@ def _checked(export: DataFrame, layout: ExportLayout) -> DataFrame:
     return with_lower_case_names(export.drop(*leftovers))
 
 
-def _profile(
-    chats: DataFrame, predictions: DataFrame, new_chats: DataFrame, new_predictions: DataFrame
-) -> tuple[ExportCounts, Row]:
-    """Count all four frames, and find the range of the new predictions' ids, in one aggregation."""
-    counted = {
-        "chat_rows": chats.select(),
-        "prediction_rows": predictions.select(),
-        "chats_after_filter": new_chats.select(),
-        "predictions_after_filter": new_predictions.selectExpr("id", "id IS NULL AS lacks_id"),
+def _require_matching_ids(
+    chats: DataFrame, predictions: DataFrame, stored: DataFrame | None
+) -> None:
+    require_same_type(chats, "id", predictions, "id_chatlog")
+    if stored is not None:
+        require_same_type(stored, "id", predictions, "id")
+
+
+def _selected(
+    kind: str, export: DataFrame, cutoff: str | None, times: Sequence[str]
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The rows of an export that pass the cutoff, and the tallies of its `ExportCounts`."""
+    typed = parse_times(export)
+    passes = is_after(typed, cutoff, times)
+    checked = [name for name in ("id", *times) if name in typed.columns]
+    notable = typed.where(passes | F.expr(" OR ".join(f"{name} IS NULL" for name in checked)))
+    if cutoff and text_times(export):
+        # No scan can skip by a time that is text, so parse it once for all later passes.
+        notable = materialize(notable)
+    flags = [F.isnull(name).alias(f"{kind}s_without_{name}") for name in checked]
+    tallies = {
+        f"all {kind}s": export.selectExpr(f"true AS {kind}_rows"),
+        f"notable {kind}s": notable.select(passes.alias(f"{kind}s_after_filter"), *flags),
     }
-    totals = stacked("figure", counted).selectExpr(
-        *(f"count_if(figure = '{name}') AS {name}" for name in counted),
-        "struct(min(id) AS least, max(id) AS greatest, bool_or(lacks_id) AS has_null) AS id_range",
-    )
-    profile = totals.first()
-    return ExportCounts(**{name: profile[name] for name in counted}), profile.id_range
+    return notable.where(passes) if cutoff else export, tallies
+
 
+def _referred_to(chats: DataFrame, count: int, batch: DataFrame, profile: _Profile) -> DataFrame:
+    """At least those of `count` chats that the batch refers to; the scan skips most others."""
+    if count < _SPARSE_REFERENCES * profile.rows:
+        return chats
+    in_range = chats.where(profile.references.hold("id") | F.isnull("id"))
+    return narrowed(in_range, "id", batch.select("id_chatlog"), profile.rows)
 
-def _mark_stored(
-    chosen: DataFrame, stored: DataFrame, ids: DataFrame, id_count: int, id_range: Row
+
+def _marked(
+    batch: DataFrame,
+    stored: DataFrame | None,
+    profile: _Profile,
+    options: LoadOptions,
+    choose: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add `STORED_BEFORE`, shuffling only those of the log's ids that can be among `ids`."""
+    """One typed prediction per id, with `STORED_BEFORE`. Only likely ids of the log are shuffled."""
+    chosen = choose(parse_times(batch)).drop(SOURCE_ORDER)
+    if not options.keep_export_date:
+        chosen = chosen.drop(EXPORT_DATE)
+    if stored is None:
+        return chosen.selectExpr("*", f"boolean(NULL) AS {STORED_BEFORE}")
     before = F.bool_or(STORED_BEFORE).alias(STORED_BEFORE)
-    in_range = stored.where(F.col("id").between(id_range.least, id_range.greatest))
-    candidates = narrowed(in_range, "id", ids, id_count)
+    in_range = stored.where(profile.ids.hold("id"))
+    candidates = narrowed(in_range, "id", batch.select("id"), profile.rows)
     # A plain equi-join reuses the partitioning by id; a null-safe one would shuffle again.
     marked = chosen.join(candidates.groupBy("id").agg(before), "id", "left")
-    if not id_range.has_null:
+    if profile.ids.count == profile.rows:
         return marked
     null_id_before = stored.where("id IS NULL").agg(before).scalar()
     flag = F.when(F.expr("id IS NULL"), null_id_before).otherwise(F.col(STORED_BEFORE))
     return marked.withColumn(STORED_BEFORE, flag)
 
 
-def _completed(predictions: DataFrame, chats: DataFrame, hot_chats: list) -> DataFrame:
+def _completed(predictions: DataFrame, kept_chats: DataFrame, hot_chats: list) -> DataFrame:
     """Complete typed predictions with their chat and final intent, in the log's stored form.
 
-    The chat is the first one delivered under the id that the prediction refers to; null matches
-    null. Where both exports have a column, the prediction's is kept. All others pass through.
+    `kept_chats` has one row per id; null matches null. Where both exports have a column, the
+    prediction's is kept. All others pass through.
     """
     not_taken = {*predictions.columns, SOURCE_ORDER, EXPORT_DATE}
-    chat_columns = [quoted(name) for name in chats.columns if name not in not_taken]
-    kept_chats = first_delivered(chats).selectExpr("id AS id_chatlog", *chat_columns)
-    joined = lookup(predictions, parse_times(kept_chats), "id_chatlog", hot_chats)
+    chat_columns = [quoted(name) for name in kept_chats.columns if name not in not_taken]
+    chats = kept_chats.selectExpr("id AS id_chatlog", *chat_columns)
+    joined = lookup(predictions, parse_times(chats), "id_chatlog", hot_chats)
     return times_as_text(classify(clean_scores(joined)))

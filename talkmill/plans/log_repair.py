@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from talkmill.functions.times import parse_export_time, parse_stored_time, stored_text
 from talkmill.operators.days import LOG_DATE, with_log_date
 from talkmill.operators.dedup import first_delivered
-from talkmill.operators.lookup import find_hot_keys, lookup
+from talkmill.operators.lookup import find_hot_keys, left_out, lookup, narrowed
+from talkmill.runtime import materialize
 from talkmill.schemas import CHAT_COLUMNS, TIME_COLUMNS, quoted
 from talkmill.tables.batches import BatchTable
 from talkmill.tables.history import RunHistory
@@ -34,10 +35,12 @@ def remove_duplicates(log: DataFrame, warehouse: Warehouse, target: str) -> Repa
     """Keep one row per id, with the number of ``copies`` that the id had.
 
     The log is insert-only, so the oldest version stays: the row with the earliest valid
-    ``last_updated_time``. Remaining ties go by all columns in order, nulls last. The choice is an
-    aggregate, so the copies of an id collapse before they are shuffled.
+    ``last_updated_time``. Remaining ties go by all columns in order, nulls last. The repeated ids
+    are found first, so that only their rows are shuffled, and their copies collapse before that.
     """
     log = log.drop("copies")
+    repeated = materialize(log.groupBy("id").count().where("count > 1").select("id"))
+    by_repeats = log, "id", repeated, repeated.count()
     order = {"_valid_time": parse_stored_time("last_updated_time")}
     order |= {name: F.col(quoted(name)) for name in log.columns if name != "id"}
     fields = [
@@ -46,12 +49,14 @@ def remove_duplicates(log: DataFrame, warehouse: Warehouse, target: str) -> Repa
         for field in (f"{quoted(name)} IS NULL AS {quoted('_no_' + name)}", quoted(name))
     ]
     oldest = (
-        log.withColumn("_valid_time", order["_valid_time"])
+        narrowed(*by_repeats)
+        .withColumn("_valid_time", order["_valid_time"])
         .groupBy("id")
         .agg(F.expr(f"min(struct({', '.join(fields)})) AS _kept"), F.count("*").alias("copies"))
         .select("id", "_kept.*", "copies")
     )
-    rows = oldest.select(*map(quoted, log.columns), "copies")
+    single = left_out(*by_repeats).selectExpr("*", "1L AS copies")
+    rows = single.union(oldest.select(*map(quoted, log.columns), "copies"))
     counts = {"kept_rows": F.count("*"), "removed_rows": F.sum("copies") - F.count("*")}
     return _write_copy("remove_duplicates", rows, counts, warehouse, target)
 

@@ -1,16 +1,19 @@
 """The log load with updates: predictions that were scored again change their stored rows."""
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from talkmill.operators.days import LOG_DATE
 from talkmill.operators.dedup import latest_versions
 from talkmill.operators.lookup import find_hot_keys, lookup, narrowed
 from talkmill.plans.log_batch import (
     STORED_BEFORE,
     ChatScope,
     LoadOptions,
+    LogBatch,
     new_rows,
     plan_batch,
     stored_ids,
@@ -18,8 +21,7 @@ from talkmill.plans.log_batch import (
 from talkmill.plans.log_load import LoadReport, MeteredBatch
 from talkmill.runtime import materialized, new_id
 from talkmill.schemas import SCORE_COLUMNS
-from talkmill.tables.log import LOAD_ID, UPDATED_BY, LogTable
-from talkmill.tables.rewrites import FILE
+from talkmill.tables.log import LOAD_ID, UPDATED_BY, LogTable, is_on
 from talkmill.tables.store import LogStore
 
 TASK_NAME = "log_upsert"
@@ -30,6 +32,8 @@ UPDATED_COLUMNS = ("intent_name", *SCORE_COLUMNS, "last_updated_time", "final_in
 # Up to this many updates, of some 200 bytes each, are broadcast, so that the log isn't shuffled.
 MAX_BROADCAST_UPDATES = 250_000
 
+_EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def upsert_log(
     chats: DataFrame, predictions: DataFrame, store: LogStore, load_id: str | None = None
@@ -37,23 +41,24 @@ def upsert_log(
     """Merge the latest version of every prediction after the cutoff into the log.
 
     Unknown ids are inserted, with their chat looked up among all chats; for known ids, every
-    stored row is updated. In the report, ``already_stored`` counts the updated ids. Merging the
-    same exports again changes no value, so a stopped merge is simply repeated.
+    stored row is updated. In the report, ``already_stored`` counts the updated ids. A stopped merge
+    is simply repeated. Predictions that were merged before are recognised and skipped: under the
+    cutoff that they moved, an older version of an id could win.
     """
     load_id = load_id or new_id("upsert")
     with store.history.attempt(TASK_NAME, load_id) as figures:
         cutoff, stored = store.checkpoint.read(), stored_ids(store.log, load_id)
         options = LoadOptions(chat_scope=ChatScope.ALL)
         planned = plan_batch(chats, predictions, stored, cutoff, options, latest_versions)
-        batch = MeteredBatch(planned)
-        with materialized(batch.rows) as changes:
-            report = batch.report(load_id, cutoff)
-            figures.update(asdict(report), updated_rows=0)
-            if known_ids := report.already_stored:
-                updates = changes.where(STORED_BEFORE)
-                figures["updated_rows"] = _update(store.log, updates, known_ids, load_id)
-            if report.written_rows:
-                store.log.append(new_rows(changes), load_id)
+        receipt = store.checkpoint.folder / "merged" / _fingerprint(predictions)
+        if receipt.exists():
+            reached = max(cutoff or "", receipt.read_text()) or None
+            report = LoadReport(*asdict(planned.counts).values(), load_id, cutoff, reached)
+            figures.update(asdict(report), updated_rows=0, merged_before=True)
+        else:
+            report, updated_rows = _merge(store.log, planned, load_id, cutoff)
+            figures.update(asdict(report), updated_rows=updated_rows)
+            receipt.publish_text(report.cutoff_after or "")
         if report.cutoff_after != cutoff:
             store.checkpoint.save(report.cutoff_after)
     return report
@@ -66,28 +71,49 @@ def with_outcome(log: LogTable, load_id: str) -> DataFrame:
         .when(F.col(UPDATED_BY) == load_id, "updated")
         .otherwise("kept")
     )
-    return log.read_with_lineage().withColumn("outcome", outcome).drop(LOAD_ID, UPDATED_BY)
+    rows = log.read_with_lineage().withColumn("outcome", outcome)
+    return rows.drop(LOAD_ID, UPDATED_BY, LOG_DATE)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """A name that depends on all values of all `rows`, but not on their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": _EXACT_TIME}))
+    return "{}_{}".format(*rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20)"))).first())
+
+
+def _merge(
+    log: LogTable, planned: LogBatch, load_id: str, cutoff: str | None
+) -> tuple[LoadReport, int]:
+    """Update and insert; return the report and the number of rows updated."""
+    batch, updated_rows = MeteredBatch(planned), 0
+    with materialized(batch.rows) as changes:
+        report = batch.report(load_id, cutoff)
+        if known_ids := report.already_stored:
+            updated_rows = _update(log, changes.where(STORED_BEFORE), known_ids, load_id)
+        if report.written_rows:
+            log.append(new_rows(changes), load_id)
+    return report, updated_rows
 
 
 def _update(log: LogTable, changes: DataFrame, changed_ids: int, load_id: str) -> int:
-    """Rewrite the files that hold a changed id, and no others; return the rows updated."""
-    stored = log.read_with_files()
+    """Rewrite the days that hold a changed id, and no others; return the rows updated."""
+    stored = log.read_with_lineage()
     changes = changes.withColumn(UPDATED_BY, F.lit(load_id))
     in_both = set(changes.columns) & set(stored.columns)
     columns = [name for name in (*UPDATED_COLUMNS, UPDATED_BY) if name in in_both]
     updates = changes.select("id", F.struct(*columns).alias("_update"))
-    rows_per_file = _rows_per_file(stored, updates.select("id"), changed_ids)
-    touched = stored.where(F.col(FILE).isin(list(rows_per_file)))
+    rows_per_day = _rows_per_day(stored, updates.select("id"), changed_ids)
+    touched = stored.where(is_on(rows_per_day))
     if changed_ids <= MAX_BROADCAST_UPDATES:
         matched = touched.join(F.broadcast(updates), "id", "left")
     else:
         matched = lookup(touched, updates, "id", find_hot_keys(touched, "id"))
     revised = {name: F.expr(f"if(_update IS NULL, {name}, _update.{name})") for name in columns}
-    log.rewrite(rows_per_file, matched.withColumns(revised))
-    return sum(rows_per_file.values())
+    log.rewrite(rows_per_day, matched.withColumns(revised), load_id)
+    return sum(rows_per_day.values())
 
 
-def _rows_per_file(stored: DataFrame, ids: DataFrame, id_count: int) -> dict[str, int]:
-    """The files that hold any of `ids`, with the number of such rows."""
-    copies = narrowed(stored, "id", ids, id_count).groupBy("id", FILE).count()
-    return dict(copies.join(ids, "id", "semi").groupBy(FILE).sum("count").collect())
+def _rows_per_day(stored: DataFrame, ids: DataFrame, id_count: int) -> dict[date | None, int]:
+    """The days that hold any of `ids`, with the number of such rows."""
+    copies = narrowed(stored, "id", ids, id_count).groupBy("id", LOG_DATE).count()
+    return dict(copies.join(ids, "id", "semi").groupBy(LOG_DATE).sum("count").collect())

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talkmill.operators.days import LOG_DATE, dated, distinct_days, is_among, on_days
+from talkmill.operators.days import LOG_DATE, distinct_days, is_among, on_days
 from talkmill.runtime import materialize, new_id
 from talkmill.sources import console_lines
 from talkmill.tables.batches import BatchTable
@@ -26,8 +26,8 @@ def refresh(
 ) -> dict[str, int]:
     """Replace `days`, or all days of the log, in one table; warn of rows that it can't take."""
     left_out = stats.refresh(log, days)
-    if any(left_out.values()):
-        _logger.warning("%s left out log rows: %s", stats.name, left_out)
+    if found := {kind: rows for kind, rows in left_out.items() if rows}:
+        _logger.warning("%s left out log rows: %s", stats.name, found)
     return left_out
 
 
@@ -53,30 +53,31 @@ def refresh_new_loads(
 ) -> list[str]:
     """Replace the days of the loads that `tables` don't count yet, and return those loads.
 
-    The tables remember which loads they count, so this also completes a run that stopped between
-    its load and its statistics. The cost depends on those days, not on the length of the history.
+    The tables remember how far into the log's journal they count, so this also completes a run that
+    stopped between its load and its statistics. It opens no other day's files, and its cost doesn't
+    depend on the length of the history.
     """
-    loads = log.load_ids()
-    new = [load for load in loads if not all(stats.counts.has_batch(load) for stats in tables)]
-    if new:
+    position = min(stats.counts.journal_position() for stats in tables)
+    writes = log.journal.loads_from(position)
+    loads = list(dict.fromkeys(writes))
+    if loads:
         with history.attempt(TASK_NAME, new_id("new")) as figures:
-            days = None if new == loads else distinct_days(dated(log.read_loads(*new)))
+            log.recover()
+            days = _days_of(log, loads) if position else None
             for stats in tables:
-                figures.update(refresh(stats, log.read(), days))
-                for load in new:
-                    stats.counts.mark_batch(load)
-    return new
+                if days != []:
+                    figures.update(refresh(stats, log.read_by_day(), days))
+                stats.counts.save_journal_position(position + len(writes))
+    return loads
 
 
 def refresh_touched_days(stats: DailyStats, log: LogTable, load_id: str) -> list[date]:
     """Replace the days on which one merge inserted or updated rows, and return them.
 
-    The days are found from the log's own lineage, so a stopped refresh can be completed later.
+    The log itself knows those days, so a stopped refresh can be completed later.
     """
-    days = distinct_days(dated(log.read_loads(load_id).union(log.read_updated(load_id))))
-    if days:
-        refresh(stats, log.read(), days)
-    stats.counts.mark_batch(load_id)
+    if days := _days_of(log, [load_id]):
+        refresh(stats, log.read_by_day(), days)
     return days
 
 
@@ -137,3 +138,7 @@ def load_console_lines(
     sums = console_lines.sums(digest)
     stats.counts.add(sums, batch_id)
     return sums
+
+
+def _days_of(log: LogTable, load_ids: Sequence[str]) -> list[date]:
+    return sorted({day for load_id in load_ids for day in log.days_of(load_id) if day})

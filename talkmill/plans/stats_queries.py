@@ -140,6 +140,13 @@ def report_fallback_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.fallback_percentages(stored_fallback_stats(spark, data_dir).read())
 
 
+def intent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each intent group's span of days, its totals and its busiest day, from three buckets."""
+    stats = FallbackStats(Warehouse.scratch(spark), bucketed=True)
+    stats_load.refresh(stats, Dataset(spark, data_dir).log())
+    return dashboard.intent_history(stats.read())
+
+
 def exports_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw exports through a new log and the daily tables to the three charts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

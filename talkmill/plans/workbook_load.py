@@ -11,15 +11,13 @@ from talkmill.tables.batches import BatchTable
 from talkmill.tables.store import LogStore
 
 
-def export_from_sheets(
-    sheets: DataFrame, layout: ExportLayout, *, extra_columns: bool
-) -> DataFrame:
+def export_from_sheets(sheets: DataFrame, layout: ExportLayout) -> DataFrame:
     """One kind of unpacked workbooks as an export, typed once for the load's several passes.
 
-    With `extra_columns`, columns beyond the layout pass through under their inferred types.
+    Columns beyond the layout pass through under their inferred types.
     """
-    extra = workbooks.extra_columns(sheets, layout) if extra_columns else None
-    return materialize(workbooks.as_export(workbooks.typed_rows(sheets, layout, extra)))
+    rows = workbooks.typed_rows(sheets, layout, workbooks.extra_columns(sheets, layout))
+    return materialize(workbooks.as_export(rows))
 
 
 def read_workbook_export(
@@ -27,7 +25,7 @@ def read_workbook_export(
 ) -> DataFrame:
     """The workbook at `path`, or all workbooks under it, as one export with all of its columns."""
     sheets = workbooks.read_workbook_folder(spark, path, quarantine, layout.kind)
-    return export_from_sheets(sheets, layout, extra_columns=True)
+    return export_from_sheets(sheets, layout)
 
 
 def load_workbook_folder(
@@ -37,12 +35,19 @@ def load_workbook_folder(
     options: LoadOptions = LoadOptions(),
     *,
     extra_columns: bool = False,
+    id_type: str = "bigint",
 ) -> LoadReport:
     """Load the workbooks in the subfolders ``chat`` and ``predict`` of `folder` into the log.
 
-    Unusable files are listed in `quarantine` with the reason, and don't stop the load.
+    Unusable files are listed in `quarantine` with the reason, and don't stop the load. Ids that
+    don't fit `id_type` become null and are counted in the report; with ``string`` all ids fit.
+    With `extra_columns`, columns of unknown names pass through, at the cost of a second pass.
     """
-    sheets = workbooks.read_workbook_folder(store.log.spark, folder, quarantine)
-    chats = export_from_sheets(sheets, CHATS, extra_columns=extra_columns)
-    predictions = export_from_sheets(sheets, PREDICTIONS, extra_columns=extra_columns)
-    return load_log(chats, predictions, store, options)
+    spark, layouts = store.log.spark, [CHATS.with_ids(id_type), PREDICTIONS.with_ids(id_type)]
+    if extra_columns:
+        sheets = workbooks.read_workbook_folder(spark, folder, quarantine)
+        exports = [export_from_sheets(sheets, layout) for layout in layouts]
+    else:
+        typed = workbooks.read_typed_folder(spark, folder, quarantine, layouts)
+        exports = map(workbooks.as_export, typed)
+    return load_log(*exports, store, options)

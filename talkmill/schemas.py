@@ -1,8 +1,10 @@
 """Declared schemas of the inputs, and the checks that refuse a frame before any work starts."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +36,7 @@ TASK_RUNS = (
 )
 CHECKPOINT_VERSIONS = "checkpoint_id bigint, saved_at timestamp_ntz, json_text string"
 
+ID_COLUMNS, ID_TYPES = ("id", "id_chatlog"), ("bigint", "string")
 TIME_COLUMNS = ("created_time", "last_updated_time")
 SCORE_COLUMNS = ("intent_confidence", "nlu_threshold")
 CHAT_COLUMNS = ("sender_id", "channel", "message_text")
@@ -47,6 +50,13 @@ class ExportLayout:
     fields: str
     required: tuple[str, ...]
 
+    def with_ids(self, id_type: str) -> Self:
+        """The same layout with ids of one of the `ID_TYPES`."""
+        if id_type not in ID_TYPES:
+            raise ValueError(f"ids are one of {', '.join(ID_TYPES)}, not {id_type}")
+        fields = re.sub(r"\b(id|id_chatlog) \w+", rf"\1 {id_type}", self.fields)
+        return replace(self, fields=fields)
+
 
 CHATS = ExportLayout("chat", CHAT_FIELDS, ("id",))
 PREDICTIONS = ExportLayout(

@@ -22,10 +22,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Fields after the fourth are ignored, and an empty count is 0. Blank lines are dropped.
     """
-    split = with_computed_once(lines, {"_fields": F.split(without_quotes("line_text"), ",")})
+    filled = lines.where(stripped(F.col("line_text")) != "")
+    split = with_computed_once(filled, {"_fields": F.split(without_quotes("line_text"), ",")})
     fields = split.withColumns(
         {name: stripped(F.get("_fields", at)) for at, name in enumerate(_FIELDS)}
-    ).where("size(_fields) > 1 OR log_date != ''")
+    )
     counts = {
         name: F.expr(rf"CASE WHEN {name} RLIKE r'^\d{{0,9}}\z' THEN bigint('0' || {name}) END")
         for name in _COUNTS

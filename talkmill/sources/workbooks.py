@@ -7,10 +7,8 @@ Three shapes of DataFrame pass between these functions:
 * *rows*: typed export rows, with the ``file_id`` and ``row_no`` that give their source order.
 """
 
-from collections.abc import Mapping
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from talkmill.operators.lookup import find_hot_keys, lookup
 from talkmill.runtime import materialize, new_id, session_settings
 from talkmill.schemas import (
     CHATS,
+    ID_COLUMNS,
     PREDICTIONS,
     SOURCE_ORDER,
     TIME_COLUMNS,
@@ -39,6 +38,7 @@ SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][x
 
 # The kind of cell that `infer_columns` counts a file's header under.
 _HEADER = -1
+_FILE_FACTS = ("file_id", "file_name", "export_kind", "verdict", "missing_columns", "error")
 
 
 def scan_settings(spark: SparkSession) -> dict[str, str]:
@@ -75,13 +75,22 @@ def as_files(scan: DataFrame, kind: str | None = None) -> DataFrame:
 def folder_files(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
     """All workbooks under `path` as *files*, also the empty ones that Spark lists but skips."""
     scan = spark.read.format("binaryFile").load(path, **SCAN_OPTIONS)
-    # The listing has URIs, whereas the scan spells its paths the way Hadoop prints them.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(scan.select("path"), "path", "anti").withColumn("content", F.lit(b""))
+    # Spark's own listing becomes a table inside the JVM, so no path passes through Python.
+    jvm = spark._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    empty = empty_files(DataFrame(listed.toDF(), spark).toDF("uri"), scan)
     return as_files(scan.unionByName(empty, allowMissingColumns=True), kind)
 
 
+def empty_files(listed: DataFrame, scanned: DataFrame) -> DataFrame:
+    """The `listed` files (by ``uri``) that the scan skipped, in its shape. They have no bytes."""
+    # A scan spells its paths the way Hadoop prints them.
+    path = "regexp_replace(url_decode(replace(uri, '+', '%2B')), r'^(\\w+):///', '$1:/')"
+    files = listed.withColumn("path", F.expr(path)).drop("uri")
+    return files.join(scanned.select("path"), "path", "anti").withColumn("content", F.lit(b""))
+
+
 def unpack(files: DataFrame) -> DataFrame:
     """Turn *files* into *sheets*. A file that isn't a complete workbook gets an ``error``."""
     columns = [*files.drop("file_bytes").schema, *from_arrow_schema(xlsx.SHEET_PART)]
@@ -107,26 +116,38 @@ def read_workbook_folder(
     return sheets
 
 
+def read_typed_folder(
+    spark: SparkSession, path: str, quarantine: BatchTable, layouts: Sequence[ExportLayout]
+) -> list[DataFrame]:
+    """The *rows* of each layout under `path`, unpacked and typed in one pass and stored once.
+
+    Unusable files are listed in `quarantine`.
+    """
+    types = {name: kind for layout in layouts for name, kind in _field_types(layout, {}).items()}
+    with session_settings(spark, scan_settings(spark)):
+        sheets = _with_verdict(unpack(folder_files(spark, path)))
+        # A file without usable rows leaves one blank row, which carries its verdict.
+        is_usable = F.col("verdict") == "ok"
+        sheets = sheets.where(is_usable | (F.col("part") == 0))
+        sheets = sheets.withColumn("rows", F.when(is_usable, F.col("rows")))
+        landed = materialize(_typed(sheets, types, _FILE_FACTS, F.inline_outer("rows")))
+    quarantine.write(unusable(landed), new_id("read"))
+    return [
+        landed.where(is_usable & (F.col("export_kind") == layout.kind)).select(
+            "file_id", "row_no", *_field_types(layout, {})
+        )
+        for layout in layouts
+    ]
+
+
 def file_verdicts(sheets: DataFrame) -> DataFrame:
     """One row per file, with its ``verdict``: unreadable, missing_columns, no_rows or ok."""
-    is_predictions = F.col("export_kind") == PREDICTIONS.kind
-    missing = F.when(is_predictions, _missing(PREDICTIONS)).otherwise(_missing(CHATS))
-    verdict = """CASE WHEN error IS NOT NULL THEN 'unreadable'
-        WHEN missing_columns != '' THEN 'missing_columns'
-        WHEN data_rows = 0 THEN 'no_rows' ELSE 'ok' END"""
-    return (
-        sheets.where("part = 0")
-        .withColumn("missing_columns", F.array_join(missing, ","))
-        .withColumn("verdict", F.expr(verdict))
-        .drop("part", "header", "rows")
-    )
+    return _with_verdict(sheets.where("part = 0")).drop("part", "header", "rows")
 
 
 def unusable(verdicts: DataFrame) -> DataFrame:
     """The files that can't be loaded and that someone should look at, with the reason."""
-    return verdicts.where("verdict IN ('unreadable', 'missing_columns')").select(
-        "file_id", "file_name", "export_kind", "verdict", "missing_columns", "error"
-    )
+    return verdicts.where("verdict IN ('unreadable', 'missing_columns')").select(*_FILE_FACTS)
 
 
 def validate(files: DataFrame, quarantine: BatchTable) -> DataFrame:
@@ -147,23 +168,8 @@ def typed_rows(
     Headers match in any case and order. Absent columns, blank cells, and cells that don't fit the
     column's type are null.
     """
-    types = _field_types(layout, extra or {})
-    wanted = F.lit([name.upper() for name in types])
-    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    cells = (
-        sheets.where((F.col("export_kind") == layout.kind) & (F.size(_missing(layout)) == 0))
-        .withColumn("positions", positions)
-        .select("file_id", "positions", F.inline("rows"))
-        .selectExpr(
-            "file_id",
-            "row_no",
-            *(f"get(cells, positions[{at}]) AS {quoted(name)}" for at, name in enumerate(types)),
-        )
-    )
-    kinds = {f"_kind_{name}": F.expr(f"{quoted(name)}.kind") for name in types}
-    contents = {name: F.expr(f"{quoted(name)}.content") for name in types}
-    values = [_value(name, kind).alias(name) for name, kind in types.items()]
-    return cells.withColumns(kinds | contents).select("file_id", "row_no", *values)
+    usable = sheets.where((F.col("export_kind") == layout.kind) & (F.size(_missing(layout)) == 0))
+    return _typed(usable, _field_types(layout, extra or {}), ["file_id"], F.inline("rows"))
 
 
 def row_schema(layout: ExportLayout) -> str:
@@ -216,6 +222,37 @@ def extra_columns(sheets: DataFrame, layout: ExportLayout) -> dict[str, str]:
     return {name: kind for name, kind in found if name not in known}
 
 
+def _with_verdict(sheets: DataFrame) -> DataFrame:
+    is_predictions = F.col("export_kind") == PREDICTIONS.kind
+    missing = F.when(is_predictions, _missing(PREDICTIONS)).otherwise(_missing(CHATS))
+    verdict = """CASE WHEN error IS NOT NULL THEN 'unreadable'
+        WHEN missing_columns != '' THEN 'missing_columns'
+        WHEN data_rows = 0 THEN 'no_rows' ELSE 'ok' END"""
+    judged = sheets.withColumn("missing_columns", F.array_join(missing, ","))
+    return judged.withColumn("verdict", F.expr(verdict))
+
+
+def _typed(
+    sheets: DataFrame, types: Mapping[str, str], carried: Sequence[str], each_row: Column
+) -> DataFrame:
+    """The `carried` columns of `sheets`, and the number and typed cells of `each_row`."""
+    wanted = F.lit([name.upper() for name in types])
+    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    cells = (
+        sheets.withColumn("positions", positions)
+        .select(*carried, "positions", each_row)
+        .selectExpr(
+            *carried,
+            "row_no",
+            *(f"get(cells, positions[{at}]) AS {quoted(name)}" for at, name in enumerate(types)),
+        )
+    )
+    kinds = {f"_kind_{name}": F.expr(f"{quoted(name)}.kind") for name in types}
+    contents = {name: F.expr(f"{quoted(name)}.content") for name in types}
+    values = [_value(name, kind).alias(name) for name, kind in types.items()]
+    return cells.withColumns(kinds | contents).select(*carried, "row_no", *values)
+
+
 def _field_types(layout: ExportLayout, extra: Mapping[str, str]) -> dict[str, str]:
     return {
         name: "timestamp_ntz" if name in TIME_COLUMNS or kind == "timestamp" else kind
@@ -231,6 +268,9 @@ def _value(name: str, kind: str) -> Column:
     """The cell content in column `name` as a value of type `kind`."""
     content, is_text = F.col(quoted(name)), F.col(quoted(f"_kind_{name}")) == xlsx.TEXT
     match kind:
+        case "string" if name in ID_COLUMNS:
+            # A spreadsheet may spell the number 12 as 12.0, and that is still the same id.
+            return F.coalesce(F.when(~is_text, _value(name, "bigint").cast("string")), content)
         case "string":
             return content
         case "double":

@@ -8,7 +8,7 @@ from talkmill.functions.times import microseconds_between, time_slot
 from talkmill.operators.cleaning import parse_times
 from talkmill.operators.days import time_bounds
 from talkmill.schemas import SOURCE_ORDER
-from talkmill.streaming.runner import StreamRun
+from talkmill.streaming.runner import StreamRun, with_checked_order
 from talkmill.tables.batches import BatchTable
 from talkmill.tables.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ class AnswerMatches:
 
 
 def _arrivals(export: DataFrame, chat_id: str, is_chat: bool) -> DataFrame:
-    rows = export.selectExpr(
+    rows = with_checked_order(export, numbered=True).selectExpr(
         f"{is_chat} AS is_chat", SOURCE_ORDER, f"{chat_id} AS chat_id", "created_time"
     )
     return parse_times(rows).dropna()

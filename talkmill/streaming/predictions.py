@@ -1,5 +1,7 @@
 """Jobs that are fed by the stream of raw predictions."""
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +10,9 @@ from talkmill.operators.classify import classify
 from talkmill.operators.cleaning import parse_times, times_as_text
 from talkmill.operators.dedup import first_delivered
 from talkmill.operators.lookup import narrowed
-from talkmill.plans.log_batch import LoadOptions, new_rows, plan_batch, stored_ids
+from talkmill.plans.log_batch import KeptChats, LoadOptions, plan_micro_batch, stored_ids
 from talkmill.schemas import SOURCE_ORDER
-from talkmill.streaming.runner import StreamRun
+from talkmill.streaming.runner import StreamRun, with_checked_order
 from talkmill.tables.batches import BatchTable, KeyedTable
 from talkmill.tables.log import LogTable
 from talkmill.tables.stats import FallbackStats
@@ -27,16 +29,17 @@ def stream_log_load(
     """Append each prediction id to the log when it first arrives, completed from static `chats`.
 
     The stream's progress takes the place of the time cutoff, so late rows are loaded too. The log
-    itself remembers which ids were seen. Chat files are listed once, so where chats keep arriving
-    too, start the stream on a schedule rather than with an interval.
+    itself remembers which ids were seen. The chats are read and deduplicated once, with the first
+    batch, so where they keep arriving too, start the stream on a schedule and without an interval.
     """
+    kept_chats = cache(partial(KeptChats, chats))
 
     def append(batch: DataFrame, batch_id: str) -> None:
-        planned = plan_batch(chats, batch, stored_ids(log, batch_id), None, options)
-        if planned.counts.prediction_rows:
-            log.append(new_rows(planned.marked_rows), batch_id, options.schema_policy)
+        rows = plan_micro_batch(kept_chats(), batch, stored_ids(log, batch_id), options)
+        if rows is not None:
+            log.append(rows, batch_id, options.schema_policy)
 
-    return run.start(predictions, append)
+    return run.start(with_checked_order(predictions), append)
 
 
 def counted_predictions(stats: FallbackStats, warehouse: Warehouse) -> BatchTable:
@@ -60,8 +63,8 @@ def stream_fallback_stats(
         counted.write(times_as_text(parse_times(unseen)), batch_id)
         stats.accumulate(counted.read_batch(batch_id), batch_id)
 
-    classified = classify(predictions).select(SOURCE_ORDER, "id", "created_time", "final_intent")
-    return run.start(classified, count)
+    classified = classify(with_checked_order(predictions))
+    return run.start(classified.select(SOURCE_ORDER, "id", "created_time", "final_intent"), count)
 
 
 class LatestPredictions:
@@ -90,6 +93,7 @@ class LatestPredictions:
 
     def follow(self, predictions: DataFrame, run: StreamRun) -> StreamingQuery:
         """Keep the table up to date with arriving predictions; those without an id are ignored."""
-        typed = parse_times(predictions.where("id IS NOT NULL").drop("created_time"))
+        ordered = with_checked_order(predictions, numbered=True)
+        typed = parse_times(ordered.where("id IS NOT NULL").drop("created_time"))
         versions = classify(typed).selectExpr("id", *self._VERSION, "1L AS rows_seen")
         return run.start(versions, self.table.upsert)

@@ -4,10 +4,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from talkmill.paths import SharedPath
+from talkmill.schemas import SOURCE_ORDER, SchemaError, require_columns
 from talkmill.sources.exports import READ_OPTIONS
 
+# The last field of a source order that is derived from the files.
+_PLACE = "place_in_block"
+
 
 def stream_folder(
     spark: SparkSession,
@@ -21,6 +27,36 @@ def stream_folder(
     return reader.load(folder, mode="FAILFAST", **READ_OPTIONS[file_format])
 
 
+def stream_export(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    files_per_batch: int,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Like `stream_folder`, for an export. If `schema` has no ``src_ord``, one is derived.
+
+    It orders rows by their file's time and name, and then by their place in the file.
+    """
+    rows = stream_folder(spark, folder, schema, files_per_batch, file_format)
+    if SOURCE_ORDER in map(str.lower, rows.columns):
+        return rows
+    block = (f"_metadata.file_{fact}" for fact in ("modification_time", "path", "block_start"))
+    return rows.withColumn(SOURCE_ORDER, F.struct(*block, F.lit(0).cast("long").alias(_PLACE)))
+
+
+def with_checked_order(export: DataFrame, *, numbered: bool = False) -> DataFrame:
+    """`export` such that a row without ``src_ord`` fails its batch rather than win or lose by luck.
+
+    A job that stores the order as a row's name needs it `numbered`, and can't use a derived one.
+    """
+    require_columns(export, [SOURCE_ORDER], "the arriving rows")
+    if numbered and export.select(SOURCE_ORDER).dtypes[0][1] not in ("int", "bigint"):
+        raise SchemaError(f"this stream needs exports with a whole number as {SOURCE_ORDER}")
+    problem = f"a row has no {SOURCE_ORDER}; leave it out of the schema to go by file order"
+    return export.withColumn(SOURCE_ORDER, F.coalesce(SOURCE_ORDER, F.raise_error(problem)))
+
+
 def file_stream_reader(
     spark: SparkSession, file_format: str, schema: str, files_per_batch: int
 ) -> DataStreamReader:
@@ -47,8 +83,29 @@ class StreamRun:
         def named(batch: DataFrame, number: int) -> None:
             # The query id lives in the progress folder, so two streams never share a batch name.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch, f"stream-{query_id}-{number:010d}")
+            handle(_with_places(batch), f"stream-{query_id}-{number:010d}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(named).trigger(**trigger)
         return writer.start(checkpointLocation=self.progress_folder)
+
+    def listed_files(self, spark: SparkSession, batch_id: str) -> DataFrame:
+        """The ``uri`` and ``modificationTime`` of the files that a one-folder stream gave a batch.
+
+        They come from the stream's record of its progress, which also has files of zero bytes.
+        """
+        number = int(batch_id.rpartition("-")[2])
+        record = SharedPath(spark, f"{self.progress_folder}/sources/0/{number}")
+        entries = spark.read.schema("path string, timestamp bigint, batchId bigint").json(
+            str(record) if record.exists() else f"{record}.compact"
+        )
+        own = entries.where(F.col("batchId") == number)
+        return own.selectExpr("path AS uri", "timestamp_millis(timestamp) AS modificationTime")
+
+
+def _with_places(batch: DataFrame) -> DataFrame:
+    """Complete a derived source order. A stream can't number its rows, but each batch can."""
+    if _PLACE not in dict(batch.dtypes).get(SOURCE_ORDER, ""):
+        return batch
+    placed = F.col(SOURCE_ORDER).withField(_PLACE, F.monotonically_increasing_id())
+    return batch.withColumn(SOURCE_ORDER, placed)

@@ -1,5 +1,7 @@
 """Watch a folder for new spreadsheets, and land the rows of each file once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,7 +41,7 @@ class WorkbookIngest:
         return self._landed[PREDICTIONS].read()
 
     def unusable_files(self) -> DataFrame:
-        """The files that were set aside, with the reason. Files of zero bytes are never opened."""
+        """The files that were set aside, with the reason."""
         return workbooks.unusable(self._files.read())
 
     def rows_per_day(self) -> DataFrame:
@@ -63,9 +65,11 @@ class WorkbookIngest:
         session = session_with(self._spark, workbooks.scan_settings(self._spark) | listing)
         reader = file_stream_reader(session, "binaryFile", workbooks.SCAN_SCHEMA, files_per_batch)
         scan = reader.load(folder, **workbooks.SCAN_OPTIONS)
-        return run.start(workbooks.as_files(scan), self._land)
+        return run.start(scan, partial(self._land, run))
 
-    def _land(self, files: DataFrame, batch_id: str) -> None:
+    def _land(self, run: StreamRun, scan: DataFrame, batch_id: str) -> None:
+        empty = workbooks.empty_files(run.listed_files(scan.sparkSession, batch_id), scan)
+        files = workbooks.as_files(scan.unionByName(empty, allowMissingColumns=True))
         with materialized(workbooks.unpack(files)) as sheets:
             offered = first_per_key(workbooks.file_verdicts(sheets), *_FILE_KEY)
             taken_before = self._files.read_without(batch_id).select("file_id")

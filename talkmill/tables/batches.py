@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.schemas import field_types
-from talkmill.tables.rewrites import FILE, RewritableTable
+from talkmill.tables.rewrites import RewritableTable
 from talkmill.tables.warehouse import Warehouse, checked_batch_id, column_definitions, merging_query
 
 BATCH_ID = "batch_id"
@@ -29,15 +29,15 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.table.read().drop(BATCH_ID)
+        return self._all().drop(BATCH_ID)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows of one batch; no other batch's files are opened."""
-        return self.table.read().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+        return self._all().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
     def read_without(self, batch_id: str) -> DataFrame:
         """The table as it was before a batch, even if an earlier attempt has written that batch."""
-        return self.table.read().where(F.col(BATCH_ID) != batch_id).drop(BATCH_ID)
+        return self._all().where(F.col(BATCH_ID) != batch_id).drop(BATCH_ID)
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
         """Fold the stored batches into one, so that reading stays cheap; return their number.
@@ -45,17 +45,22 @@ class BatchTable:
         Run it while no stream writes the table. Batches are named ``<series>-<rising number>``, and
         the last of each series is left as it is, because a stream that resumes may replay it.
         """
+        if not self.table.is_plain_files:
+            raise ValueError(f"compact {self.table.name} with the tools of its format")
+        self.table.recover()
         batch_ids = self.table.partitions()
         last_of_series = {name.rpartition("-")[0]: name for name in batch_ids}
         settled = sorted(set(batch_ids) - set(last_of_series.values()))
         if len(settled) > 1:
-            self.table.recover_partitions()
-            rows = self.table.read_with_files().where(F.col(BATCH_ID).isin(settled))
-            files = [row[FILE] for row in rows.select(FILE).distinct().collect()]
-            self.table.rewrite(files, fold(rows).withColumn(BATCH_ID, F.lit(settled[0])))
-            self.table.retire_partitions(settled[1:])
+            rows = self.table.read().where(F.col(BATCH_ID).isin(settled))
+            self.table.rewrite(settled, fold(rows).withColumn(BATCH_ID, F.lit(settled[0])))
         return len(settled)
 
+    def _all(self) -> DataFrame:
+        """A compaction moves rows between partitions, so one that was stopped is finished first."""
+        self.table.finish_rewrites()
+        return self.table.read()
+
     def _create(self, columns: str) -> None:
         self.table.create(f"{columns}, {BATCH_ID} string")
 

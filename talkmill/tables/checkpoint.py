@@ -1,6 +1,7 @@
 """The log load's checkpoint: the time up to which the exports have been loaded."""
 
 import json
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,13 @@ def greatest_cutoff(versions: DataFrame) -> str | None:
 
     Empty, cut-off and junk versions are ignored, as are those that moved backwards.
     """
-    # Inside brackets, anything that trails the JSON document makes it malformed too.
-    document = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit("]")))
-    saved = parse_iso_time(F.try_variant_get(document, f"$[0].{FIELD}", "string"))
-    return versions.agg(iso_text(F.max(saved))).first()[0]
+    # The parser ignores what trails a document, so each text is put in a list before a fresh mark.
+    # Only if the text is exactly one well-formed document is that mark the second element.
+    mark = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), "json_text", F.lit(f',"{mark}"]')))
+    well_formed = versions.where(F.try_variant_get(pair, "$[1]", "string") == mark)
+    saved = parse_iso_time(F.try_variant_get(pair, f"$[0].{FIELD}", "string"))
+    return well_formed.agg(iso_text(F.max(saved))).first()[0]
 
 
 class Checkpoint:

@@ -42,6 +42,7 @@ class DailyTable:
         ]
         self._parts = Table(warehouse, f"{name}_parts", LOG_DATE)
         self._parts.create(", ".join(columns), bucket_by=bucket_by, buckets=buckets)
+        self._position = self._parts.folder / "_batches" / "journal-position"
         filled = f"{self._parts.name} WHERE {BATCH_ID} IS NOT NULL"
         sums = {count: f"sum({count})" for count in counts}
         warehouse.publish(name, merging_query(filled, self._keys, sums))
@@ -92,7 +93,7 @@ class DailyTable:
         rows = rows.where(f"{LOG_DATE} IS NOT NULL").withColumn(BATCH_ID, F.lit(batch_id))
         started = self._marker(batch_id, "started")
         if started.exists():
-            self._parts.recover_partitions()
+            self._parts.recover()
             written = self.parts().where(F.col(BATCH_ID) == batch_id)
             same_key = " AND ".join(f"given.{key} <=> written.{key}" for key in self._keys)
             rows = rows.alias("given").join(written.alias("written"), F.expr(same_key), "anti")
@@ -109,5 +110,12 @@ class DailyTable:
         """Record that all rows of a batch are counted, so that it is never added again."""
         self._marker(batch_id, "counted").write_text("")
 
+    def journal_position(self) -> int:
+        """How many of the log's writes are counted. A save that was cut short gives too few."""
+        return int(self._position.read_text() or 0) if self._position.exists() else 0
+
+    def save_journal_position(self, position: int) -> None:
+        self._position.write_text(str(position))
+
     def _marker(self, batch_id: str, state: str) -> SharedPath:
         return self._parts.folder / "_batches" / f"{checked_batch_id(batch_id)}.{state}"

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from talkmill.operators.days import LOG_DATE, is_among, with_log_date
 from talkmill.runtime import materialized
 from talkmill.schemas import (
     SchemaError,
@@ -18,18 +20,29 @@ from talkmill.schemas import (
     require_same_type,
     with_lower_case_names,
 )
+from talkmill.tables.journal import LoadJournal
 from talkmill.tables.rewrites import RewritableTable
-from talkmill.tables.warehouse import Warehouse, checked_batch_id, column_definitions
+from talkmill.tables.warehouse import (
+    NULL_PARTITION,
+    Warehouse,
+    checked_batch_id,
+    column_definitions,
+)
 
 LOG_TABLE = "processed_logs"
 
-# Lineage columns: the load that appended a row, which is its partition, and the last to update it.
+# Lineage columns: the load that appended a row, and the last to update it.
 LOAD_ID = "load_id"
 UPDATED_BY = "updated_by"
+_OWN_COLUMNS = (UPDATED_BY, LOAD_ID, LOG_DATE)
 
 # The load that stands for all rows of a log that was taken over from elsewhere.
 IMPORTED = "imported"
 
+# Each of these types can hold the values of those before it; a double, whole numbers up to 2**53.
+_WIDENING = ("void", "tinyint", "smallint", "int", "bigint", "double", "string")
+_SMALL_FILE_BYTES = 2**23
+
 _logger = logging.getLogger(__name__)
 
 
@@ -63,54 +76,61 @@ class SchemaChange:
 
 
 class LogTable:
-    """The log, stored under upper-case column names with one partition per load.
+    """The log, stored under upper-case column names with one partition per day of creation.
 
-    Loads are daily, so a partition is about a day of rows. Appending one needs no shuffle, and a
-    load's rows can be read back alone. All readers here give lower-case names, and fail if there
-    is no log yet.
+    Rows without a valid time share a partition. Within a file rows are sorted by id, so a search
+    for recent ids skips nearly everything. The `journal` tells which days each load wrote to. All
+    readers here give lower-case names, and fail if there is no log yet.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = LOG_TABLE):
         self.spark = warehouse.spark
-        self._table = RewritableTable(warehouse, name, LOAD_ID.upper())
+        self._table = RewritableTable(warehouse, name, LOG_DATE.upper())
         self.name = self._table.name
-        if self._table.has_files():
-            self._reopen()
+        self.journal = LoadJournal(warehouse.folder / "journals" / name)
+        if self._table.folder.has_child(f"{LOAD_ID.upper()}=*"):
+            raise SchemaError(f"{self.name} is stored by load; adopt its rows into a new table")
+        if self._table.has_files() and not self.exists():
+            self._create(self._table.stored_columns().drop(*_OWN_COLUMNS))
 
     def exists(self) -> bool:
         return self._table.is_registered()
 
-    def load_ids(self) -> list[str]:
-        """The loads that have appended rows."""
-        return self._table.partitions()
+    def recover(self) -> None:
+        """Complete what a stopped write has left, so that the catalog shows every stored row."""
+        self._table.recover()
 
     def read(self) -> DataFrame:
         """All stored rows."""
+        return self.read_with_lineage().drop(*_OWN_COLUMNS)
+
+    def read_by_day(self) -> DataFrame:
+        """All stored rows with ``log_date``. A filter on that opens no other day's files."""
         return self.read_with_lineage().drop(LOAD_ID, UPDATED_BY)
 
     def read_with_lineage(self) -> DataFrame:
-        """All stored rows with ``load_id`` and ``updated_by``."""
+        """All stored rows with ``log_date``, ``load_id`` and ``updated_by``."""
         return with_lower_case_names(self._table.read())
 
-    def read_with_files(self) -> DataFrame:
-        """All stored rows with their lineage and their file, as `rewrite` needs them."""
-        return with_lower_case_names(self._table.read_with_files())
+    def read_load(self, load_id: str) -> DataFrame:
+        """The rows that one load appended; only the files of its days are opened."""
+        on_its_days = self.read_with_lineage().where(is_on(self.days_of(load_id)))
+        return on_its_days.where(F.col(LOAD_ID) == load_id).drop(*_OWN_COLUMNS)
 
-    def read_loads(self, *load_ids: str) -> DataFrame:
-        """The rows that the given loads appended; no other load's files are opened."""
-        appended = self.read_with_lineage().where(F.col(LOAD_ID).isin(list(load_ids)))
-        return appended.drop(LOAD_ID, UPDATED_BY)
-
-    def read_updated(self, load_id: str) -> DataFrame:
-        """The rows that a load was the last to update; Parquet's statistics skip the rest."""
-        updated = self.read_with_lineage().where(F.col(UPDATED_BY) == load_id)
-        return updated.drop(LOAD_ID, UPDATED_BY)
+    def days_of(self, load_id: str) -> set[date | None]:
+        """The days on which a load appended or updated rows; None is that of rows without one."""
+        days = self.journal.days_of(load_id)
+        if days is None:
+            is_own = (F.col(LOAD_ID) == load_id) | (F.col(UPDATED_BY) == load_id)
+            own = self.read_with_lineage().where(is_own)
+            days = [day for (day,) in own.selectExpr(f"string({LOG_DATE})").distinct().collect()]
+        return {day and date.fromisoformat(day) for day in days}
 
     def fill_from(self, rows: DataFrame) -> LogTable:
-        """Start the table from existing log rows, all kept exactly as they are."""
-        if self._table.has_files():
+        """Start the table from existing log rows, all kept as they are but for their lineage."""
+        if self.exists() and (self._table.has_files() or not self.read().isEmpty()):
             raise FileExistsError(f"{self.name} already has rows")
-        self.append(rows, IMPORTED)
+        self.append(rows.drop(*_OWN_COLUMNS) if _has_lineage(rows) else rows, IMPORTED)
         return self
 
     def append(
@@ -118,20 +138,22 @@ class LogTable:
     ) -> SchemaChange:
         """Add `batch` by column name, creating the table if needed; return how the names differed.
 
-        An empty batch leaves an existing table alone, whatever its columns.
+        An empty batch leaves an existing table alone, whatever its column names. Under any policy,
+        a batch is refused if a stored column's type can't hold the values of the batch's type.
         """
-        policy, load = SchemaPolicy(policy), F.lit(checked_batch_id(load_id))
-        batch = with_lower_case_names(batch)
+        policy, batch = SchemaPolicy(policy), with_lower_case_names(batch)
+        checked_batch_id(load_id)
         require_columns(batch, ["id"], "log rows")
-        if {LOAD_ID, UPDATED_BY} & set(batch.columns):
-            raise SchemaError(f"the column names {LOAD_ID} and {UPDATED_BY} are reserved")
+        if set(_OWN_COLUMNS) & set(batch.columns):
+            raise SchemaError(f"the column names {', '.join(_OWN_COLUMNS)} are reserved")
         self._create(batch)
         stored = self.read()
         require_same_type(stored, "id", batch, "id")
+        batch = _in_stored_types(batch, stored)
 
         change = SchemaChange.between(stored, batch)
         if not change:
-            self._table.append(batch.withColumn(LOAD_ID, load))
+            self._insert(batch, load_id)
             return change
         if policy is SchemaPolicy.FAIL:
             raise SchemaError(f"the batch doesn't fit {self.name}: {change}")
@@ -139,21 +161,41 @@ class LogTable:
         with materialized(batch) as computed:
             if not computed.isEmpty():
                 self._adapt(computed, change, policy)
-                self._table.append(computed.withColumn(LOAD_ID, load))
+                self._insert(computed, load_id)
         return change
 
-    def rewrite(self, files: Collection[str], rows: DataFrame) -> None:
-        """Replace the given `files` by `rows`, which keep the load that they belong to."""
-        self._table.rewrite(files, rows)
+    def rewrite(self, days: Collection[date | None], rows: DataFrame, load_id: str) -> None:
+        """Replace whole `days` by `rows`, which come from `read_with_lineage` and keep their day."""
+        with self.journal.writing(load_id) as written:
+            self._replace(days, rows)
+            written.update(day and day.isoformat() for day in days)
+
+    def compact(self, max_files: int = 8) -> int:
+        """Merge the files of each day that has over `max_files` small ones, and count those days.
 
-    def _reopen(self) -> None:
-        """Make sure that the catalog knows every stored load, or its ids would be added again."""
+        A stream adds files with every batch. Run this while nothing else writes the log.
+        """
+        self.recover()
+        files = self._table.read().where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
+        per_day = files.groupBy(LOG_DATE).agg(F.count_distinct("_metadata.file_name").alias("files"))
+        if days := [day for day, _ in per_day.where(F.col("files") > max_files).collect()]:
+            self._replace(days, self.read_with_lineage().where(is_on(days)))
+        return len(days)
+
+    def _insert(self, batch: DataFrame, load_id: str) -> None:
         self._table.finish_rewrites()
-        if self.exists():
-            self._table.recover_partitions()
-        else:
-            files = self.spark.read.option("mergeSchema", True).parquet(str(self._table.folder))
-            self._create(files.drop(LOAD_ID, UPDATED_BY))
+        if "created_time" not in batch.columns:
+            batch = batch.withColumn("created_time", F.lit(None).cast("string"))
+        seen = Observation()
+        rows = self._table.clustered(with_log_date(batch).withColumn(LOAD_ID, F.lit(load_id)))
+        rows = rows.observe(seen, F.expr(f"collect_set(nvl(string({LOG_DATE}), '')) AS days"))
+        with self.journal.writing(load_id) as written:
+            self._table.append(rows.sortWithinPartitions(LOG_DATE, "id"))
+            written.update(day or None for day in seen.get["days"])
+
+    def _replace(self, days: Collection[date | None], rows: DataFrame) -> None:
+        in_order = self._table.clustered(rows).sortWithinPartitions(LOG_DATE, "id")
+        self._table.rewrite([str(day or NULL_PARTITION) for day in days], in_order)
 
     def _adapt(self, batch: DataFrame, change: SchemaChange, policy: SchemaPolicy) -> None:
         _logger.warning("%s: %s; applying the policy '%s'", self.name, change, policy)
@@ -167,5 +209,32 @@ class LogTable:
         batch.sparkSession.catalog.refreshTable(self.name)
 
     def _create(self, rows: DataFrame) -> None:
-        lineage = f"{UPDATED_BY} string, {LOAD_ID} string".upper()
-        self._table.create(f"{column_definitions(rows, str.upper)}, {lineage}")
+        own = f"{UPDATED_BY} string, {LOAD_ID} string, {LOG_DATE} date".upper()
+        self._table.create(f"{column_definitions(rows, str.upper)}, {own}")
+
+
+def is_on(days: Collection[date | None]) -> Column:
+    """Whether ``log_date`` is one of `days`, where None stands for rows without a day."""
+    return is_among(list(filter(None, days))) | (F.isnull(LOG_DATE) & F.lit(None in days))
+
+
+def _has_lineage(rows: DataFrame) -> bool:
+    return {LOAD_ID, UPDATED_BY} <= set(map(str.lower, rows.columns))
+
+
+def _in_stored_types(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Widen the batch's columns to the stored types, and refuse whatever would lose a value."""
+    stored_types, widened = dict(stored.dtypes), {}
+    for name, kind in batch.dtypes:
+        wanted, value = stored_types.get(name, kind), F.col(quoted(name))
+        if wanted == kind:
+            continue
+        problem = f"{name} is stored as {wanted}, which can't hold the batch's {kind}"
+        rank = "double" if kind == "float" else kind
+        if rank not in _WIDENING or wanted not in _WIDENING[_WIDENING.index(rank) :]:
+            raise SchemaError(f"{problem}; adopt the log with a wider column to go on")
+        widened[name] = value.cast(wanted)
+        if (kind, wanted) == ("bigint", "double"):
+            too_long = ~value.between(-(2**53), 2**53)
+            widened[name] = F.when(too_long, F.raise_error(problem)).otherwise(widened[name])
+    return batch.withColumns(widened) if widened else batch

@@ -2,98 +2,110 @@
 
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 
 from talkmill.paths import SharedPath
-from talkmill.runtime import new_id, session_settings
+from talkmill.runtime import materialized, new_id, session_settings
 from talkmill.schemas import quoted
-from talkmill.tables.warehouse import Table, Warehouse, checked_batch_id
+from talkmill.tables.warehouse import WRITE_SETTINGS, Table, Warehouse, checked_name
 
-# The file that holds a row, named from the table's folder on.
-FILE = "_file"
-
-# A task's files come from few partitions, so it can write them side by side instead of sorting.
-_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-# An object store copies a file in order to move it, so moves wait far more than they work.
-_PARALLEL_MOVES = 32
+# Moves and catalog calls wait far more than they work.
+_PARALLEL_SWITCHES = 16
 
 
 class RewritableTable(Table):
-    """A table in which single files can be exchanged, so that a change costs what it touches.
+    """A table whose partitions can be exchanged such that a stop at any point hides no row.
 
-    Spark's own overwrite works on whole partitions, and deletes one before its successor is in
-    place. Here the new files are completed beside the table first, and then a list of the files
-    that they replace is published. From then on, whoever next reads the table finishes the
-    exchange, so a stop at any point loses no row.
+    On plain files, Spark's own overwrite deletes a partition before its successor is in place.
+    Here the successor is completed in a folder of its own under ``<name>_versions``, and only then
+    is the catalog pointed at it. `recover` finishes the switches that a stop has left over.
 
-    Nothing is deleted. Replaced files move to the folder ``_superseded`` of the warehouse, where
-    they allow going back until their owner expires them.
+    Nothing is deleted. Replaced folders move to ``_superseded`` in the warehouse, where they allow
+    going back until their owner expires them.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partition: str):
         super().__init__(warehouse, name, partition)
+        self._versions = warehouse.folder / f"{name}_versions"
         self._rewrites = warehouse.folder / "_rewrites" / name
         self._superseded = warehouse.folder / "_superseded" / name
 
-    def read(self) -> DataFrame:
-        self.finish_rewrites()
-        return super().read()
-
-    def read_with_files(self) -> DataFrame:
-        """The table with each row's `FILE`. A filter on that column opens no other files."""
-        return self.read().selectExpr("*", f"substring_index(_metadata.file_path, '/', -2) {FILE}")
-
-    def rewrite(self, files: Collection[str], rows: DataFrame) -> None:
-        """Replace `files` by `rows`, which have all columns of the table and no new partition."""
+    def has_files(self) -> bool:
+        return super().has_files() or self._versions.has_child("*/*")
+
+    def stored_columns(self) -> DataFrame:
+        """No rows, but the columns of all stored files, for a table that the catalog has lost."""
+        folders = [str(folder) for folder in (self._versions, self.folder) if folder.exists()]
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        return reader.load(folders, self.table_format).limit(0)
+
+    def rewrite(self, values: Collection[str], rows: DataFrame) -> None:
+        """Replace the partitions `values` by `rows`, which have all columns and no other value."""
+        if not self.is_plain_files:
+            with materialized(rows) as computed:
+                self.replace_partitions(computed)
+            return
         occasion = new_id("rewrite")
         columns = [f"{name} AS {name}" for name in map(quoted, self.read().columns)]
         writer = rows.selectExpr(*columns).write.partitionBy(self.partition)
-        with session_settings(rows.sparkSession, _UNSORTED_WRITE):
-            writer.parquet(str(self._rewrites / occasion))
-        (self._rewrites / f"{occasion}.pending").publish_text("\n".join(files))
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
+            writer.save(str(self._rewrites / occasion), self.table_format)
+        (self._rewrites / f"{occasion}.pending").publish_text("\n".join(values))
         self.finish_rewrites()
-        self.spark.catalog.refreshTable(self.name)
 
-    def retire(self) -> None:
-        """Take the table out of the catalog and set its files aside, to make room for a new one."""
-        self.spark.sql(f"DROP TABLE {self.name}")
-        self.folder.move_to(self._superseded / new_id("retired"))
-
-    def retire_partitions(self, values: Collection[str]) -> None:
-        """Set aside partitions that a rewrite has emptied, so that no reader lists them again."""
-        specs = ", ".join(f"PARTITION ({self.partition} = '{checked_batch_id(v)}')" for v in values)
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
-        folders = [f"{self.partition}={value}" for value in values]
-        _move(folders, self.folder, self._superseded / new_id("retired"))
+    def recover(self) -> None:
+        unknown = self.unregistered(self._versions)
+        super().recover()
+        for value in unknown:
+            for folder in (self._versions / self._folder_name(value)).children():
+                self._point_at(value, folder)
+        self.finish_rewrites()
 
     def finish_rewrites(self) -> None:
-        """Carry out every published exchange of files, or what a stop has left of it."""
+        """Carry out every published rewrite, or what a stop has left of it."""
         for pending in self._rewrites.children("*.pending"):
             occasion = pending.name.removesuffix(".pending")
-            written = self._rewrites / occasion
-            _move(pending.read_text().splitlines(), self.folder, self._superseded / occasion)
-            _move(self._data_files(written), written, self.folder)
-            _move([pending.name], self._rewrites, written)
-
-    def _data_files(self, folder: SharedPath) -> list[str]:
-        return [
-            f"{partition.name}/{file.name}"
-            for partition in folder.children(f"{self.partition}=*")
-            for file in partition.children("part-*")
-        ]
-
-
-def _move(files: Collection[str], source: SharedPath, target: SharedPath) -> None:
-    """Move `files` between two folders, but for those that another process has moved already."""
-
-    def move_one(file: str) -> None:
-        try:
-            (source / file).move_to(target / file)
-        except (OSError, Py4JJavaError):
-            if (source / file).exists() or not (target / file).exists():
-                raise
-
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(move_one, files))
+            with ThreadPoolExecutor(_PARALLEL_SWITCHES) as pool:
+                list(pool.map(partial(self._switch, occasion), pending.read_text().splitlines()))
+            pending.move_to(self._rewrites / occasion / pending.name)
+
+    def retire(self) -> None:
+        """Take the table out of the catalog and set its files aside, to make room for a new one."""
+        occasion = new_id("retired")
+        if not self.is_plain_files:
+            suffix = occasion.replace("-", "_")
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self.name}_{suffix}")
+            return
+        self.spark.sql(f"DROP TABLE {self.name}")
+        for folder in (self.folder, self._versions):
+            if folder.exists():
+                folder.move_to(self._superseded / occasion / folder.name)
+
+    def _switch(self, occasion: str, value: str) -> None:
+        name = self._folder_name(value)
+        written, current = self._rewrites / occasion / name, self._versions / name / occasion
+        if written.exists():
+            written.move_to(current)
+        if current.exists():
+            self._point_at(value, current)
+            replaced = [old for old in (self._versions / name).children() if old.name != occasion]
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {self._spec(value)}")
+            replaced = [self._versions / name]
+        for old in (self.folder / name, *replaced):
+            if old.exists():
+                old.move_to(self._superseded / occasion / name / old.name)
+
+    def _point_at(self, value: str, folder: SharedPath) -> None:
+        spec, arguments = self._spec(value), {"folder": str(folder)}
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {spec} LOCATION :folder", arguments)
+        self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION :folder", arguments)
+
+    def _folder_name(self, value: str) -> str:
+        return f"{self.partition}={value}"
+
+    def _spec(self, value: str) -> str:
+        safe_value = checked_name(value, r"[\w.-]+")
+        return f"PARTITION ({self.partition} = '{safe_value}')"

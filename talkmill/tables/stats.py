@@ -36,7 +36,10 @@ class DailyStats(ABC):
 
     @abstractmethod
     def refresh(self, log: DataFrame, days: Collection[date] | None = None) -> dict[str, int]:
-        """Compute `days`, or all days of the log, afresh; return the number of rows left out."""
+        """Compute `days`, or all days of the log, afresh; return the number of rows left out.
+
+        Malformed times belong to no day, so they are only counted when all days are computed.
+        """
 
     @abstractmethod
     def accumulate(self, batch: DataFrame, batch_id: str) -> None:
@@ -72,7 +75,7 @@ class ChatStats(DailyStats):
         per_user = self._per_user(log if days is None else on_days(log, days))
         first_seen = F.expr(f"bigint({self._member} IS NOT NULL)")
         left_out = self._users.replace_days(
-            per_user.withColumn("first_seen", first_seen), batch_id, days, ["malformed_times"]
+            per_user.withColumn("first_seen", first_seen), batch_id, days, _undated_tallies(days)
         )
         self.counts.replace_days(self._counts_of(batch_id, days), batch_id, days)
         return left_out
@@ -139,7 +142,7 @@ class FallbackStats(DailyStats):
     def refresh(self, log: DataFrame, days: Collection[date] | None = None) -> dict[str, int]:
         per_group = _per_group(log if days is None else on_days(log, days))
         return self.counts.replace_days(
-            per_group, new_id("refresh"), days, ["malformed_times", "long_intent_rows"]
+            per_group, new_id("refresh"), days, [*_undated_tallies(days), "long_intent_rows"]
         )
 
     def accumulate(self, batch: DataFrame, batch_id: str) -> None:
@@ -162,5 +165,9 @@ def _per_group(log: DataFrame) -> DataFrame:
     )
 
 
+def _undated_tallies(days: Collection[date] | None) -> list[str]:
+    return ["malformed_times"] if days is None else []
+
+
 def _malformed_times() -> Column:
     return F.expr(f"count_if({LOG_DATE} IS NULL AND created_time != '') AS malformed_times")

@@ -1,4 +1,4 @@
-"""A catalog namespace with its folder, and the partitioned Parquet tables in it."""
+"""A catalog namespace with its folder, and the partitioned tables in it."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from talkmill.paths import SharedPath
 from talkmill.runtime import scratch_folder, session_settings
 from talkmill.schemas import quoted
 
-_WRITE_SETTINGS = {
+WRITE_SETTINGS = {
     # An overwrite replaces only the partitions that it has rows for.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Small partitions cost by the file, not by the byte, so don't leave them all to one task.
@@ -24,6 +24,13 @@ _WRITE_SETTINGS = {
 # leaves at 0. Without a number of its own, a write would publish the leftovers of a killed one.
 _COMMIT_NUMBER = "mapreduce.job.application.attempt.id"
 
+# Formats whose tables are folders of plain files. Any other is left to its catalog to manage.
+FILE_FORMATS = ("parquet", "orc")
+# How folders and the catalog spell a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_DOTTED_NAME = r"\w+(\.\w+)*"
+
 
 def checked_name(name: str, pattern: str = r"\w+") -> str:
     """Return `name` if it is safe to use in SQL and as a folder name."""
@@ -38,15 +45,19 @@ def checked_batch_id(batch_id: str) -> str:
 
 
 class Warehouse:
-    """A namespace of the session's catalog whose tables live under one folder.
+    """A namespace, such as ``logs`` or ``catalog.logs``, and a folder for its tables and state.
 
-    The namespace is created if it is missing. Tables are external, so a session without a lasting
-    metastore finds them again from their files.
+    The namespace is created if it is missing. Tables in one of the `FILE_FORMATS` are external and
+    live in the folder, so a session without a lasting metastore finds them again from their files.
+    Those of any other `table_format` are placed by their catalog, and rely on its transactions.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, folder: str):
+    def __init__(
+        self, spark: SparkSession, namespace: str, folder: str, table_format: str = "parquet"
+    ):
         self.spark = spark
-        self.namespace = checked_name(namespace)
+        self.namespace = checked_name(namespace, _DOTTED_NAME)
+        self.table_format = checked_name(table_format, _DOTTED_NAME)
         self.folder = SharedPath(spark, folder).absolute()
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder",
@@ -66,44 +77,58 @@ class Warehouse:
 
 
 class Table:
-    """A Parquet table with one partition column. It expects one writer at a time."""
+    """A table with one partition column. It expects one writer at a time."""
 
     def __init__(self, warehouse: Warehouse, name: str, partition: str):
         self.spark = warehouse.spark
         self.name = f"{warehouse.namespace}.{checked_name(name)}"
         self.folder = warehouse.folder / name
         self.partition = partition
+        self.table_format = warehouse.table_format
+        self.is_plain_files = self.table_format.lower() in FILE_FORMATS
 
     def is_registered(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
     def has_files(self) -> bool:
-        return self.folder.has_child(f"{self.partition}=*")
+        """Whether the warehouse's folder holds partitions, be they known to the catalog or not."""
+        return self.is_plain_files and self.folder.has_child(f"{self.partition}=*")
 
     def partitions(self) -> list[str]:
-        """The values of the partition column, as their folders spell them."""
-        folders = self.folder.children(f"{self.partition}=*")
-        return [folder.name.partition("=")[2] for folder in folders]
+        """The values of the partition column that the catalog knows, as folders spell them."""
+        if not self.is_plain_files:
+            spelled = f"nvl(string({self.partition}), '{NULL_PARTITION}')"
+            return sorted(row[0] for row in self.read().selectExpr(spelled).distinct().collect())
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted(row[0].partition("=")[2] for row in listed)
 
     def create(self, columns: str, *, bucket_by: str | None = None, buckets: int = 3) -> Self:
         """Create the table unless it exists, taking over any partitions already in its folder."""
         if self.is_registered():
             return self
-        self.folder.make_folder()
         layout = f"CLUSTERED BY ({bucket_by}) INTO {buckets:d} BUCKETS" if bucket_by else ""
+        if self.is_plain_files:
+            self.folder.make_folder()
+            layout += " LOCATION :folder"
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({self.partition}) {layout} LOCATION :folder""",
+            f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.table_format}
+            OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition}) {layout}""",
             args={"folder": str(self.folder)},
         )
         if self.has_files():
-            self.recover_partitions()
+            self.recover()
         return self
 
-    def recover_partitions(self) -> None:
+    def recover(self) -> None:
         """Tell the catalog of folders that a write has completed but didn't live to register."""
-        self.spark.catalog.recoverPartitions(self.name)
+        if self.unregistered(self.folder):
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def unregistered(self, folder: SharedPath) -> set[str]:
+        """The partitions that have a subfolder in `folder`, and that the catalog doesn't know."""
+        found = folder.children(f"{self.partition}=*") if self.is_plain_files else []
+        values = {child.name.partition("=")[2] for child in found}
+        return values and values - set(self.partitions())
 
     def read(self) -> DataFrame:
         """The table as it is now, including what other sessions have written."""
@@ -128,7 +153,7 @@ class Table:
             quoted(name) if name.lower() in given else f"NULL AS {quoted(name)}"
             for name in self.spark.table(self.name).columns
         ]
-        settings = _WRITE_SETTINGS | {_COMMIT_NUMBER: str(secrets.randbits(31))}
+        settings = WRITE_SETTINGS | {_COMMIT_NUMBER: str(secrets.randbits(31))}
         with session_settings(rows.sparkSession, settings):
             rows.selectExpr(*values).write.insertInto(self.name, overwrite=overwrite)
 

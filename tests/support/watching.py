@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.paths import SharedPath
+from talkmill.tables.log import LogTable
 
 
 class Stop(Exception):
@@ -38,6 +39,24 @@ def stopped_at(owner: type, method: str, call_no: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_after(owner: type, method: str) -> Iterator[None]:
+    """Like `stopped_at`, but the method's first call does all its work before the stop."""
+    original = getattr(owner, method)
+
+    def doomed(*args, **kwargs):
+        original(*args, **kwargs)
+        raise Stop(f"stopped after {method}")
+
+    with patch.object(owner, method, doomed), pytest.raises(Stop):
+        yield
+
+
+def unregister_day(log: LogTable, day: str) -> None:
+    """Leave a day as a write does that commits its files and dies before it tells the catalog."""
+    log.spark.sql(f"ALTER TABLE {log.name} DROP PARTITION (log_date = '{day}')")
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession.sql("EXPLAIN FORMATTED FROM {frame}", frame=frame).first()[0]
 

@@ -17,9 +17,10 @@ from talkmill.sql_parts import CUTOFF, TYPED_CHATS, TYPED_PREDICTIONS
 from talkmill.tables.checkpoint import Checkpoint
 from talkmill.tables.log import LogTable
 from talkmill.tables.store import LogStore
+from talkmill.tables.warehouse import Warehouse
 from tests.support.comparing import assert_rows, dicts, sql_rows, table_rows
 from tests.support.frames import chat_export, frame, log_of, prediction_export
-from tests.support.watching import data_files, plan_of, stopped_at
+from tests.support.watching import data_files, plan_of, stopped_after, stopped_at, unregister_day
 
 BEFORE, AT_CUTOFF, AFTER = "2024-05-01 11:00:00", "2024-05-01 12:00:00", "2024-05-01 13:00:00"
 
@@ -60,6 +61,11 @@ def test_a_load_appends_only_new_ids_and_accounts_for_every_row(loaded, exports)
         "prediction_rows": 5,
         "chats_after_filter": 1,
         "predictions_after_filter": 3,
+        "chats_without_id": 0,
+        "chats_without_created_time": 0,
+        "predictions_without_id": 0,
+        "predictions_without_created_time": 1,
+        "predictions_without_last_updated_time": 4,
         "merged_rows": 3,
         "already_stored": 1,
         "written_rows": 2,
@@ -183,11 +189,50 @@ def test_a_merge_updates_scores_but_keeps_the_chat(loaded, exports, monkeypatch,
     assert_rows(figures, [("2", "1")])
 
 
-def test_a_merge_rewrites_only_files_with_an_updated_id(warehouse, loaded, exports):
-    loaded.log.append(frame([{"id": 99}], LOG), "other")
-    untouched = data_files(warehouse.folder, "processed_logs/LOAD_ID=other")
+def test_a_merge_rewrites_only_days_with_an_updated_id(warehouse, loaded, exports):
+    loaded.log.append(frame([{"id": 99, "created_time": "2024-04-30 10:00:00"}], LOG), "other")
+    other_day = warehouse.folder, "processed_logs/LOG_DATE=2024-04-30"
+    untouched = data_files(*other_day)
     upsert_log(*exports, loaded)
-    assert untouched and data_files(warehouse.folder, "processed_logs/LOAD_ID=other") == untouched
+    assert untouched and data_files(*other_day) == untouched
+
+
+def test_merging_a_batch_again_never_puts_an_older_version_back(warehouse, store):
+    store.adopt(frame([], LOG), "2024-05-01T10:00:00")
+    predictions = prediction_export(
+        {"id": 1, "intent_name": "older", "created_time": f"{AT_CUTOFF}.5"},
+        {"id": 1, "intent_name": "newer", "created_time": "junk", "last_updated_time": BEFORE},
+        {"id": 2, "intent_name": "other", "created_time": AT_CUTOFF},
+    )
+    upsert_log(chat_export(), predictions, store)
+    files = data_files(warehouse.folder)
+    upsert_log(chat_export(), predictions.orderBy("intent_name"), store)
+    assert_rows(brief(store), [(1, None, "newer"), (2, None, "other")])
+    assert data_files(warehouse.folder) == files
+
+
+@pytest.mark.parametrize("job", [load_log, upsert_log])
+def test_a_retry_finds_rows_that_the_catalog_never_heard_of(loaded, job):
+    exports = chat_export(), prediction_export({"id": 2, "created_time": "2024-05-02 08:00:00"})
+    with stopped_after(LogTable, "append"):
+        job(*exports, loaded, load_id="night")
+    unregister_day(loaded.log, "2024-05-02")
+    job(*exports, loaded, load_id="night")
+    assert_rows(loaded.log.read().select("id"), [(1,), (2,)])
+    assert loaded.checkpoint.read() == "2024-05-02T08:00:00"
+
+
+@pytest.mark.parametrize("table_format", ["orc", "org.apache.spark.sql.execution.datasources.orc"])
+def test_the_log_lives_in_a_named_catalog_and_another_format(spark, tmp_path, exports, table_format):
+    # Under its long name the format is unknown to the library, and so left to the catalog.
+    namespace = f"spark_catalog.format_{len(table_format)}"
+    store = LogStore.open(Warehouse(spark, namespace, str(tmp_path), table_format))
+    store.adopt(frame([{"id": 1, "sender_id": "ann"}], LOG), "2024-05-01T12:00:00")
+    upsert_log(*exports, store)
+    load_log(chat_export(), prediction_export({"id": 5, "created_time": "2024-05-02 08:00:00"}), store)
+    stored = spark.table(f"{namespace}.processed_logs").select("id", "final_intent")
+    assert_rows(stored, [(1, "new"), (2, "pay"), (3, "ask"), (5, None)])
+    assert list(tmp_path.rglob("*.orc")) and not list(tmp_path.rglob("*.parquet"))
 
 
 @pytest.mark.parametrize(("owner", "step"), [(LogTable, "append"), (Checkpoint, "save")])

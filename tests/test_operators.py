@@ -13,6 +13,7 @@ from talkmill.operators import days, lookup, sessions
 from talkmill.operators.cleaning import is_after, parse_times
 from talkmill.operators.components import connected_components
 from talkmill.operators.dedup import first_delivered, latest_versions
+from talkmill.operators.key_ranges import KeyRanges, band_figures, band_of
 from talkmill.operators.markov import hitting_probabilities
 from talkmill.operators.overlap import overlapping_pairs
 from talkmill.operators.ranking import exact_percentiles, rank_by_count
@@ -93,11 +94,29 @@ def test_lookup_refuses_to_broadcast_too_many_keys(spark):
         lookup.lookup(spark.range(1), spark.range(1), "id", range(lookup.MAX_HOT_KEYS + 1))
 
 
-def test_narrowing_keeps_every_match_and_broadcasts_only_a_small_batch():
+@pytest.mark.parametrize("claimed_rows", [2, lookup.MAX_BROADCAST_KEYS + 1])
+def test_narrowing_keeps_every_match_by_hashes_and_by_a_bloom_filter(claimed_rows):
     table = frame([(None,), (1,), (2,), (2,)], "id bigint")
     batch = frame([(None,), (2,)], "id bigint")
-    assert_rows(lookup.narrowed(table, "id", batch, 2), [(None,), (2,), (2,)])
-    assert lookup.narrowed(table, "id", batch, lookup.MAX_BROADCAST_KEYS + 1) is table
+    assert_rows(lookup.narrowed(table, "id", batch, claimed_rows), [(None,), (2,), (2,)])
+    assert_rows(lookup.left_out(table, "id", batch, claimed_rows), [(1,)])
+
+
+def test_a_crowded_bloom_filter_still_sifts_and_a_full_one_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "FILTER_WORDS", 128)
+    table, batch = spark.range(50_000), spark.range(1000)
+    kept = lookup.narrowed(table, "id", batch, lookup.MAX_BROADCAST_KEYS + 1)
+    assert kept.where("id < 1000").count() == 1000 and kept.count() < 4000
+    assert lookup.narrowed(table, "id", batch, lookup.MAX_FILTERED_KEYS + 1) is table
+    assert lookup.left_out(table, "id", batch, lookup.MAX_FILTERED_KEYS + 1).isEmpty()
+
+
+def test_a_few_old_keys_do_not_stretch_the_range_of_a_batch():
+    keys = [None, -(2**63), 1, *(3**power for power in range(20)), *range(10**10, 10**10 + 99)]
+    batch = frame(list(zip(keys)), "id bigint")
+    found = KeyRanges.from_bands(batch.groupBy(band_of(batch, "id")).agg(*band_figures("id")).collect())
+    assert found.ranges[-1] == (10**10, 10**10 + 98) and len(found.ranges) <= 8
+    assert found.count == batch.where(found.hold("id")).count() == len(keys) - 1
 
 
 @pytest.mark.parametrize("offsets", [[], [3], [0, 1, 2, 7, 9], range(0, 200, 2)])
@@ -168,8 +187,7 @@ def test_overlaps_are_exact_although_some_members_are_in_every_set():
     assert_rows(overlapping_pairs(rows, 2, 35, max_narrow_width=3), expected)
 
 
-@pytest.mark.parametrize("max_direct_states", [1000, 0])
-def test_hitting_probabilities_solve_the_chain(max_direct_states):
+def test_hitting_probabilities_solve_the_chain():
     moves = [
         *(("a", "a", 0.1), ("a", "b", 0.3), ("a", "goal", 0.2), ("a", None, 0.4)),
         *(("b", "a", 0.2), ("b", "aside", 0.8), ("aside", None, 1.0), ("goal", "a", 1.0)),
@@ -177,11 +195,35 @@ def test_hitting_probabilities_solve_the_chain(max_direct_states):
     chain = frame(moves, "state string, next_state string, share double")
     from_a = 0.2 / (1 - 0.1 - 0.3 * 0.2)
     assert_rows(
-        hitting_probabilities(chain, ["goal"], max_direct_states=max_direct_states),
+        hitting_probabilities(chain, ["goal"]),
         [("a", from_a), ("b", 0.2 * from_a), ("aside", 0.0), ("goal", 1.0)],
     )
 
 
+def test_hitting_probabilities_of_many_states_equal_plain_iteration():
+    chance, states = random.Random(5), [f"s{number}" for number in range(1500)]
+    moves = [
+        (state, next_state, share)
+        for state in states
+        for next_state, share in zip([*chance.sample(states, 2), None], (0.3, 0.2, 0.5))
+    ]
+    targets = dict.fromkeys(states[:100], 1.0)
+    expected = dict.fromkeys(states, 0.0)
+    for _ in range(80):
+        onward = dict.fromkeys(states, 0.0)
+        for state, next_state, share in moves:
+            onward[state] += share * expected.get(next_state, 0.0)
+        expected = onward | targets
+    chain = frame(moves, "state string, next_state string, share double")
+    assert dict(hitting_probabilities(chain, targets).collect()) == pytest.approx(expected, abs=1e-11)
+
+
+def test_a_chain_that_never_ends_is_refused():
+    chain = frame([("a", "b", 1.0), ("b", "a", 1.0)], "state string, next_state string, share double")
+    with pytest.raises(ValueError, match="neither to a target nor to a stop"):
+        hitting_probabilities(chain, ["goal"])
+
+
 @pytest.mark.parametrize(
     ("analysis", "statement"),
     [

@@ -40,6 +40,7 @@ STATEMENTS = {
     stats_queries.chart_top_intents: plans_sql.RANKED_INTENTS,
     stats_queries.chart_intent_share: plans_sql.INTENT_SHARES,
     stats_queries.report_fallback_pct: plans_sql.FALLBACK_PERCENTAGES,
+    stats_queries.intent_history: plans_sql.INTENT_HISTORY,
     stats_queries.exports_to_dashboard: plans_sql.CHARTS_FROM_EXPORTS,
     stats_queries.daily_dashboard_refresh: plans_sql.CHARTS_AFTER_LOAD,
     sources.land_typed_predictions: sources_sql.LANDED_PREDICTIONS,

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from talkmill.audits import log as log_audits
 from talkmill.plans import dashboard, stats_load
 from talkmill.plans.chain import exports_to_charts
+from talkmill.plans.log_load import load_log
 from talkmill.plans.log_sql import USERS_OF_DAY, query_log
 from talkmill.plans.log_upsert import upsert_log
 from talkmill.sources.dataset import Dataset
@@ -65,7 +66,7 @@ def test_a_bucketed_table_groups_by_intent_without_a_shuffle(warehouse, log):
     stats = FallbackStats(warehouse, bucketed=True)
     stats.refresh(log)
     totals = stats.read().groupBy("intent_group").sum("total_queries")
-    assert "Exchange" not in plan_of(totals)
+    assert "Exchange" not in plan_of(totals) + plan_of(dashboard.intent_history(stats.read()))
     assert_rows(totals, [("pay", 1), ("fallback", 1), ("", 1)])
 
 
@@ -133,13 +134,13 @@ def test_a_group_that_an_update_empties_disappears(warehouse, store, log):
 
 def test_console_lines_are_added_once_and_rejected_with_a_reason(warehouse):
     texts = ["“2024-05-01”, pay ,4,", "2024-05-01,pay,1,1,more", "", "WARNING: slow"]
-    texts += ["2024-02-30,pay,1,1", "2024-05-01,pay,-1,0", f"2024-05-01,{'x' * 101},1,1"]
+    texts += ["2024-02-30,pay,1,1", "2024-05-01,pay,-1,0", f"2024-05-01,{'x' * 101},1,1", '""']
     lines = frame(list(zip(texts)), "line_text string")
     stats, quarantine = FallbackStats(warehouse), BatchTable(warehouse, "rejected")
     for _ in range(2):
         stats_load.load_console_lines(lines, stats, quarantine, "capture")
     assert_rows(stats.read(), [(MAY_1, "pay", 5, 1)])
-    reasons = ["too_few_fields", "bad_date", "bad_count", "intent_too_long"]
+    reasons = ["too_few_fields", "bad_date", "bad_count", "intent_too_long", "too_few_fields"]
     assert_rows(quarantine.read().select("line_text", "problem"), zip(texts[3:], reasons))
 
 
@@ -170,6 +171,34 @@ def test_the_chain_completes_a_stopped_run_and_then_changes_nothing(warehouse, s
     assert data_files(warehouse.folder) == files
 
 
+@pytest.mark.parametrize("start", ["adopt", "first load"])
+def test_daily_work_opens_no_other_days_files(warehouse, store, start):
+    def predicted(*days: date):
+        return prediction_export(*({"id": day.day, "created_time": at(day)} for day in days))
+
+    if start == "adopt":
+        store.adopt(log_of((at(MAY_1), None, None), (at(MAY_2), None, None)), None)
+    else:
+        load_log(chat_export(), predicted(MAY_1, MAY_2), store)
+    tables = ChatStats(warehouse), FallbackStats(warehouse)
+    stats_load.refresh_new_loads(tables, store.log, store.history)
+    report = load_log(chat_export(), predicted(MAY_3), store)
+    for file in data_files(warehouse.folder, f"processed_logs/LOG_DATE={MAY_1}"):
+        file.write_bytes(b"damaged on purpose")
+
+    assert stats_load.refresh_new_loads(tables, store.log, store.history) == [report.load_id]
+    for stats in tables:
+        stats_load.refresh_yesterday(stats, store.log.read_by_day(), store.history, MAY_3)
+    assert_rows(tables[0].read(), [(day, 1, 0) for day in (MAY_1, MAY_2, MAY_3)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        store.log.read().collect()
+
+
+def test_a_refresh_of_some_days_makes_no_claim_about_malformed_times(warehouse, log):
+    assert FallbackStats(warehouse).refresh(log, [MAY_1]) == {"long_intent_rows": 1}
+    assert ChatStats(warehouse).refresh(log, [MAY_1]) == {}
+
+
 def test_fallback_percentages_go_up_from_the_half():
     counts = [("a", 20000, 201), ("b", 3, 2), ("c", 0, 0)]
     stats = frame(counts, "intent_group string, total_queries bigint, fallback_queries bigint")

@@ -15,12 +15,12 @@ from talkmill import schemas
 from talkmill.streaming.answers import AnswerMatches
 from talkmill.streaming.log_rows import LOG_ROW, MissRateWindows, UserSessions, stream_daily_stats
 from talkmill.streaming.predictions import LatestPredictions, stream_fallback_stats, stream_log_load
-from talkmill.streaming.runner import StreamRun, stream_folder
+from talkmill.streaming.runner import StreamRun, stream_export, stream_folder
 from talkmill.streaming.workbooks import WorkbookIngest
 from talkmill.tables.stats import ChatStats, FallbackStats
 from tests.support.comparing import assert_rows
 from tests.support.frames import chat_export, frame, write_table
-from tests.support.watching import Stop, data_files
+from tests.support.watching import Stop, data_files, unregister_day
 from tests.support.workbooks import odd_workbook_files, write_files
 
 DAY = date(2024, 3, 10)
@@ -94,6 +94,60 @@ def test_each_id_is_appended_to_the_log_once(warehouse, store, tmp_path, run_wit
     assert data_files(warehouse.folder) == files
 
 
+def test_a_resumed_stream_finds_rows_that_the_catalog_never_heard_of(store, tmp_path):
+    batches = [{"id": 1}], [{"id": 2, "created_time": at("10:00:00")}]
+    inputs = arriving(tmp_path / "in", schemas.PREDICTION_EXPORT, *batches), chat_export(), store.log
+    with pytest.raises(Exception, match="stopped after a batch"):
+        stream_log_load(*inputs, DoomedRun(str(tmp_path / "progress"))).awaitTermination()
+    unregister_day(store.log, str(DAY))
+    stream_log_load(*inputs, StreamRun(str(tmp_path / "progress"))).awaitTermination()
+    assert_rows(store.log.read().select("id"), [(1,), (2,)])
+
+
+def test_the_chats_are_read_for_the_first_batch_only(spark, store, tmp_path):
+    class ForgetfulRun(StreamRun):
+        def start(self, stream, handle, mode="append"):
+            def handle_and_damage(batch: DataFrame, batch_id: str) -> None:
+                handle(batch, batch_id)
+                (tmp_path / "chats.parquet").write_bytes(b"damaged on purpose")
+
+            return super().start(stream, handle_and_damage, mode)
+
+    chat = {"src_ord": 0, "id": 7, "sender_id": "ann"}
+    write_table(tmp_path / "chats.parquet", [chat], schemas.CHAT_EXPORT)
+    chats = spark.read.parquet(str(tmp_path / "chats.parquet"))
+    batches = ([{"id": number, "id_chatlog": 7}] for number in range(2))
+    predictions = arriving(tmp_path / "in", schemas.PREDICTION_EXPORT, *batches)
+    run = ForgetfulRun(str(tmp_path / "progress"))
+    stream_log_load(predictions, chats, store.log, run).awaitTermination()
+    assert_rows(store.log.read().select("id", "sender_id"), [(0, "ann"), (1, "ann")])
+
+
+def test_exports_without_a_source_order_go_by_file_and_row(spark, store, tmp_path):
+    fields, folder = "id bigint, id_chatlog bigint, intent_name string", tmp_path / "in"
+    folder.mkdir()
+    for arrival, (name, rows) in enumerate({"z": "1,,b\n1,,a\n1,,c", "a": "2,,d\n1,,e"}.items()):
+        (folder / f"{name}.csv").write_text(f"id,id_chatlog,intent_name\n{rows}\n")
+        os.utime(folder / f"{name}.csv", (0, 1000 + arrival))
+    predictions = stream_export(spark, str(folder), fields, 2, "csv")
+    run = StreamRun(str(tmp_path / "progress"))
+    stream_log_load(predictions, chat_export(), store.log, run).awaitTermination()
+    assert_rows(store.log.read().select("id", "final_intent"), [(1, "b"), (2, "d")])
+
+
+@pytest.mark.parametrize(
+    ("schema", "refusal"),
+    [(schemas.PREDICTION_EXPORT, "has no src_ord"), (schemas.PREDICTION_FIELDS, "whole number")],
+)
+def test_a_stream_that_needs_row_numbers_refuses_exports_without(warehouse, tmp_path, schema, refusal):
+    row = {"id": 1, "id_chatlog": 1, "created_time": at("10:00:00")}
+    write_table(tmp_path / "in" / "0.parquet", [row], schemas.PREDICTION_FIELDS)
+    rows = stream_export(warehouse.spark, str(tmp_path / "in"), schema, files_per_batch=1)
+    with pytest.raises(Exception, match=refusal):
+        run = StreamRun(str(tmp_path / "progress"))
+        AnswerMatches(warehouse).follow(rows, rows, run).awaitTermination()
+
+
 def test_only_the_first_row_of_an_id_is_counted(warehouse, tmp_path, run_with_stop):
     fallback = {"intent_name": "fallback", "created_time": at("02:30:00")}
     predictions = arriving(
@@ -192,4 +246,4 @@ def test_each_workbook_is_landed_once(warehouse, tmp_path, run_with_stop):
     run_with_stop(lambda run: ingest.follow(folder, run, files_per_batch=6))
     assert_rows(ingest.chats().groupBy("file_id").count(), [(1, 7), (4, 7)])
     assert_rows(ingest.predictions().groupBy("file_id").count(), [(2, 3), (3, 2)])
-    assert_rows(ingest.unusable_files().select("file_id"), zip([6, 7, 8, 9]))
+    assert_rows(ingest.unusable_files().select("file_id"), zip([6, 7, 8, 9, 10]))

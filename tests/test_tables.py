@@ -10,12 +10,13 @@ from talkmill.paths import ScratchFolder, SharedPath
 from talkmill.schemas import SchemaError
 from talkmill.sources.dataset import Dataset
 from talkmill.tables.batches import BatchTable, KeyedTable
+from talkmill.tables.checkpoint import greatest_cutoff
 from talkmill.tables.daily import DailyTable
 from talkmill.tables.log import LogTable, SchemaChange, SchemaPolicy
-from talkmill.tables.rewrites import FILE
+from talkmill.tables.rewrites import RewritableTable
 from talkmill.tables.warehouse import Warehouse
 from tests.support.comparing import assert_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, log_of
 from tests.support.odd_tables import CUTOFF
 from tests.support.watching import data_files, local, stopped_at
 
@@ -96,6 +97,13 @@ def test_damaged_versions_of_an_old_checkpoint_are_ignored(spark, odd_dir, empty
     assert Dataset(spark, empty_dir).cutoff() is None
 
 
+@pytest.mark.parametrize("trailer", [",{}", "] and more", ',"x"]', "}"])
+def test_a_checkpoint_with_anything_after_its_document_is_malformed(trailer):
+    sound = '{"last_processed_timestamp": "%s-01-01T00:00:00"}'
+    versions = frame([(sound % 2024 + "\n",), (sound % 2030 + trailer,)], "json_text string")
+    assert greatest_cutoff(versions) == "2024-01-01T00:00:00"
+
+
 def test_the_history_numbers_attempts_and_keeps_their_outcomes(store):
     with pytest.raises(OSError), store.history.attempt("task", "night-1"):
         raise OSError("disk full")
@@ -127,7 +135,7 @@ def test_compaction_keeps_the_rows_and_lets_the_last_batch_be_replayed(warehouse
     assert_rows(warehouse.spark.table(f"{warehouse.namespace}.sums"), [("b", 8), ("c", 4)])
 
 
-@pytest.mark.parametrize("move_no", [1, 3, 5, 9])
+@pytest.mark.parametrize("move_no", [1, 2, 4, 6])
 def test_a_stopped_compaction_loses_no_row_and_is_completed_later(warehouse, move_no):
     table = BatchTable(warehouse, "rows", "value int")
     for number in range(4):
@@ -213,17 +221,63 @@ def test_a_refused_batch_writes_nothing(log):
 
 def test_leftovers_of_a_killed_write_are_never_published(warehouse, log):
     (file,) = data_files(warehouse.folder)
-    leftover = local(warehouse.folder) / "processed_logs/_temporary/0/task_1/LOAD_ID=killed"
+    leftover = local(warehouse.folder) / "processed_logs/_temporary/0/task_1/LOG_DATE=2024-05-01"
     leftover.mkdir(parents=True)
     (leftover / file.name).write_bytes(file.read_bytes())
     log.append(log.read().selectExpr("id + 1 AS id", "sender_id", "channel"), "second")
     assert_rows(LogTable(in_new_catalog(warehouse)).read().select("id"), [(1,), (2,)])
 
 
-@pytest.mark.parametrize(("move_no", "sender"), [(1, "ann"), (2, "ANN"), (3, "ANN"), (4, "ANN")])
-def test_a_stopped_rewrite_leaves_the_old_rows_or_the_new(warehouse, log, move_no, sender):
-    stored = log.read_with_files()
-    files = [row[FILE] for row in stored.collect()]
-    with stopped_at(SharedPath, "move_to", move_no):
-        log.rewrite(files, stored.replace("ann", "ANN"))
-    assert_rows(LogTable(in_new_catalog(warehouse)).read(), [(1, sender, "web")])
+@pytest.mark.parametrize("policy", SchemaPolicy)
+def test_a_value_is_never_narrowed_to_fit_its_stored_column(warehouse, policy):
+    log = LogTable(warehouse).fill_from(frame([(1, 2)], "id bigint, cost bigint"))
+    for value, kind in [(0.75, "double"), ("free", "string")]:
+        with pytest.raises(SchemaError, match=f"cost is stored as bigint.*{kind}"):
+            log.append(frame([(2, value)], f"id bigint, cost {kind}"), "second", policy)
+    assert_rows(log.read(), [(1, 2)])
+
+
+def test_a_narrower_value_is_widened_where_that_loses_nothing(warehouse):
+    narrow = "id bigint, cost bigint, note bigint"
+    log = LogTable(warehouse).fill_from(frame([(1, 0.75, "a")], "id bigint, cost double, note string"))
+    log.append(frame([(2, 2, 7)], narrow), "second")
+    with pytest.raises(Exception, match="cost is stored as double"):
+        log.append(frame([(3, 2**53 + 1, 7)], narrow), "third")
+    assert_rows(log.read(), [(1, 0.75, "a"), (2, 2.0, "7")])
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "call_no"),
+    [*((SharedPath, "move_to", n) for n in (2, 3, 6, 7)), (RewritableTable, "_point_at", 1)],
+)
+def test_plain_readers_see_every_row_wherever_a_rewrite_stops(warehouse, owner, step, call_no):
+    log = LogTable(warehouse).fill_from(log_of((f"{MAY_1} 10:00:00", "ann", ""), (None, "ann", "")))
+    with stopped_at(owner, step, call_no):
+        log.rewrite([MAY_1, None], log.read_with_lineage().replace("ann", "ANN"), "mend")
+    plain = warehouse.spark.newSession().table(log.name)
+    assert_rows(plain.selectExpr("id", "lower(sender_id)"), [(0, "ann"), (1, "ann")])
+    sender = "ann" if (step, call_no) == ("move_to", 2) else "ANN"
+    found = LogTable(in_new_catalog(warehouse)).read()
+    assert_rows(found.select("id", "sender_id"), [(0, sender), (1, sender)])
+
+
+def test_a_rewritten_day_takes_more_rows_and_is_compacted(warehouse):
+    def turn(number: int):
+        return frame([(number, f"{MAY_1} 10:00:00")], "id bigint, created_time string")
+
+    log = LogTable(warehouse).fill_from(turn(0))
+    for number in (1, 2):
+        log.append(turn(number), f"load-{number}")
+        assert log.compact(max_files=1) == 1
+    assert log.compact(max_files=1) == 0 and len(log.read().where("id >= 0").inputFiles()) == 1
+    found = LogTable(in_new_catalog(warehouse))
+    assert_rows(found.read().select("id"), zip(range(3)))
+    assert_rows(found.read_load("load-1").select("id"), [(1,)])
+
+
+def test_the_journal_tells_the_days_of_a_load_even_if_it_stopped(warehouse):
+    log = LogTable(warehouse).fill_from(log_of((f"{MAY_1} 10:00:00", "ann", ""), ("", "bob", "")))
+    with stopped_at(SharedPath, "write_text", call_no=3):
+        log.append(log_of((f"{MAY_2} 10:00:00", "cy", "")), "night")
+    assert log.journal.loads_from(0) == ["imported", "night"] and log.journal.loads_from(2) == []
+    assert (log.days_of("imported"), log.days_of("night")) == ({MAY_1, None}, {MAY_2})

@@ -114,3 +114,36 @@ def test_a_folder_of_workbooks_becomes_the_log(store, folder, quarantine):
         ],
     )
     assert report.cutoff_after == store.checkpoint.read() == "2024-05-07T00:00:00"
+
+
+def test_one_pass_lands_the_same_rows_and_verdicts_as_two(spark, warehouse, folder, quarantine):
+    sheets, layouts = workbooks.read_workbook_folder(spark, folder, quarantine), [CHATS, PREDICTIONS]
+    set_aside = BatchTable(warehouse, "set_aside")
+    for layout, rows in zip(layouts, workbooks.read_typed_folder(spark, folder, set_aside, layouts)):
+        assert_rows(rows, workbooks.typed_rows(sheets, layout).collect())
+    assert_rows(set_aside.read(), quarantine.read().collect())
+
+
+def test_empty_files_are_found_under_any_name(spark, tmp_path):
+    files = [(1, "a b+c%20é.xlsx", "chat", None, b""), (2, "d e+f%20é.xlsx", "chat", None, b"x")]
+    found = workbooks.folder_files(spark, write_files(tmp_path, files))
+    assert_rows(found.select("file_id", "file_bytes"), [(1, b""), (2, b"x")])
+
+
+@pytest.mark.parametrize(
+    ("id_type", "lost_ids", "expected"),
+    [
+        ("string", 0, [("p-1", "ann"), ("p-2", "bob"), ("3", None)]),
+        ("bigint", 2, [(None, "ann"), (3, None)]),
+    ],
+)
+def test_text_ids_stay_apart_on_request_and_are_counted_otherwise(
+    store, tmp_path, quarantine, id_type, lost_ids, expected
+):
+    chats = workbook([["ID", "SENDER_ID"], ["c-1", "ann"], [12.0, "bob"]])
+    rows = [["p-1", "c-1", "pay"], ["p-2", "12", "ask"], [3, 99, "ask"]]
+    predictions = workbook([["ID", "ID_CHATLOG", "INTENT_NAME"], *rows])
+    files = [(1, "c.xlsx", "chat", None, chats), (2, "p.xlsx", "predict", None, predictions)]
+    report = load_workbook_folder(write_files(tmp_path, files), store, quarantine, id_type=id_type)
+    assert report.predictions_without_id == lost_ids
+    assert_rows(store.log.read().select("id", "sender_id"), expected)
