@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from talkmill.llm.core import documents
 from talkmill.llm.core.tasks import map_batches
 from talkmill.llm.pii.detector import SPANS, SPANS_TYPE
-from talkmill.llm.pii.features import CUES, HARMLESS_CUES, KEY_PREFIXES, iban_remainder
-from talkmill.llm.pii.spans import Span, digits_of, passes_luhn
+from talkmill.llm.pii.features import CUES, HARMLESS_CUES, iban_remainder
+from talkmill.llm.pii.spans import KEY_PREFIXES, Span, digits_of, passes_luhn
 
 # In a layout these marks stand for a random character of their alphabet; ~ stands for a word.
 _ALPHABETS = {
@@ -35,6 +35,7 @@ _CODES = ["&" * 12, "&" * 18, "&" * 32, "&" * 40, "&" * 64, "*" * 9 + "#", "#" +
 _TELLING = {
     "spelled_email": [
         "~ at ~ dot com",
+        "~ dot ~ at ~ dot edu",
         "~.~ [at] ~ [dot] org",
         "~##(at)~.net",
         "~ AT ~ DOT co DOT uk",
@@ -42,7 +43,7 @@ _TELLING = {
         "~{at}~{dot}de",
     ],
     "local_phone": ["(%##) ###-####", "%##-###-####", "%##.###.####", "0% ## ## ## ##"],
-    "grouped_card": ["4###.####.####.####", "5###  ####  ####  ####", "4### #### #### ####"],
+    "grouped_card": [gap.join(["%###", *["####"] * 3]) for gap in ("", " ", "  ", ".", "-")],
     "national_id": ["%##-%#-%###"],
     "bank_account": ["DE00 #### #### #### #### ##", "GB00^^^^##############", "NL00^^^^##########"],
     "ipv6": ["2001:db8:&&&&:&&&&:&&&:&&&&:&&&&:&&&&", "2a0#:&&&&::&&&:&&", "fe80::&&&&:&&&&:&&&#"],
@@ -65,8 +66,8 @@ _HARMLESS = [
     *("1###.####.####.####", "1###############", "19## 19## 20## 20##", "AB## #### #### ####"),
 ]
 _JOINERS = [" ", " ", ": ", "=", " is ", ' = "', " number ", " me on "]
-# What a card's number often runs on with, which defeats its checksum as one long number.
-_EXPIRY = " 1#/%#"
+# What stands next to a card, and defeats the checksum of a pattern that takes all digits as one.
+_BESIDE_A_CARD = ["", "1#/%#", "%##", "%#.%#"]
 
 
 def planted_examples(docs: DataFrame, *, passages: int = 500, per_passage: int = 24) -> DataFrame:
@@ -100,8 +101,9 @@ def _example(chance: random.Random, words: list[str]) -> tuple[str, list[Span]]:
     cue = chance.choice(cues.split()) + chance.choice(_JOINERS) if cued else ""
     before = " ".join([*chance.choices(words, k=chance.randrange(8)), cue])
     after = " ".join(['"' * cue.endswith('"'), *chance.choices(words, k=chance.randrange(4))])
-    if kind == "grouped_card" and chance.random() < 0.5:
-        after = _filled(chance, _EXPIRY) + after
+    if kind == "grouped_card":
+        left, right = (_filled(chance, chance.choice(_BESIDE_A_CARD)) for _ in range(2))
+        before, after = f"{before}{left} ", f" {right}{after}"
     found = [Span(kind, len(before), len(before) + len(value))] if kind else []
     return before + value + after, found
 

@@ -4,7 +4,7 @@ import ipaddress
 import re
 import string
 
-from talkmill.llm.pii.spans import LEARNED_KINDS, Span, digits_of, passes_luhn
+from talkmill.llm.pii.spans import KEY_PREFIXES, LEARNED_KINDS, Span, digits_of, passes_luhn
 
 # Words that tend to announce each kind, and words that announce a harmless number or code.
 CUES = {
@@ -21,8 +21,6 @@ HARMLESS_CUES = (
     "order invoice isbn version release build commit checksum sha md5 part model serial sku "
     "ticket tracking total price population published updated page figure item ref"
 )
-# The openings of widely used access keys.
-KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk_live_", "xoxb-", "AIza")
 
 _CUE_SETS = {kind: frozenset(words.split()) for kind, words in CUES.items()}
 _HARMLESS = frozenset(HARMLESS_CUES.split())
@@ -36,7 +34,7 @@ def describe(text: str, span: Span) -> list[float]:
     """The feature vector of one candidate. It starts with the number of its kind."""
     value = text[span.start : span.end]
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start]
-    after = text[span.end : span.end + 2]
+    after = text[span.end : span.end + 6]
     described = [*_format(span.kind, value), *_context(span.kind, before, after)]
     return [float(feature) for feature in (LEARNED_KINDS.index(span.kind), *described)]
 
@@ -67,8 +65,8 @@ def _context(kind: str, before: str, after: str) -> list[float]:
         distance(_HARMLESS),
         before.rstrip(" \"'").endswith(("=", ":")),
         # Whether the span is only a part of a longer number or token.
-        bool(re.search(r"(\w[._+/:!#$%-]|\d\)? |\d\)|\(|::)\Z", before[-3:])),
-        bool(re.match(r"[._+/:-]\w| \d", after)),
+        bool(re.search(r"(\w[._+/:!#$%-]|\d\)? |\d\)|\(|::|\bdot\W\W?)\Z", before[-6:])),
+        bool(re.match(r"[._+/:-]\w| \d|\W\W?(dot|DOT)\b", after)),
     ]
 
 

@@ -47,20 +47,25 @@ _BASE: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
     ),
 }
 
+# The openings of widely used access keys.
+KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk_live_", "xoxb-", "AIza")
+
+_KEY = rf"(?:{'|'.join(KEY_PREFIXES)})[\w-]{{16}}"
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
-_DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+_MORE_PARTS = r"(?:(?: ?[\[({]dot[\])}] ?| dot |\.)[\w-]{2,63}+)"
+_DOMAIN = rf"[\w-]{{1,63}}+{_MORE_PARTS}{{1,4}}"
 # The generators aim at recall alone. Each is tried at every word's start, so proposals overlap.
 _GENERATORS = {
     kind: re.compile(rf"(?<![A-Za-z0-9])(?=({pattern})(?![A-Za-z0-9]))", re.ASCII)
     for kind, pattern in {
-        "spelled_email": rf"(?i:\w[\w.+-]{{0,63}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{2,63}}){{1,4}})",
+        "spelled_email": rf"(?i:\w[\w.+-]{{0,63}}+{_MORE_PARTS}{{0,2}}{_AT}{_DOMAIN})",
         "local_phone": r"\(?\d(?:(?:[ ./-]|\) ?| \()?\d){6,12}",
         "grouped_card": r"\d{4}(?:[ ./-]{0,2}\d{4}){3}|\d{4}[ .-]?\d{6}[ .-]?\d{5}",
         "national_id": r"\d{3}[ -]?\d{2}[ -]?\d{4}",
         "bank_account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?",
         "ipv6": r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}",
         "birth_date": r"\d{1,2}[./-]\d{1,2}[./-]\d{4}|\d{4}-\d{2}-\d{2}",
-        "secret": r"(?=[A-Za-z_+!#$%-]{0,63}+\d)[A-Za-z0-9][\w+!#$%-]{6,254}[A-Za-z0-9]",
+        "secret": rf"(?={_KEY}|[A-Za-z_+!#$%-]{{0,63}}+\d)[^\W_][\w+!#$%-]{{6,254}}[^\W_]",
     }.items()
 }
 
@@ -68,7 +73,7 @@ BASE_KINDS, LEARNED_KINDS = tuple(_BASE), tuple(_GENERATORS)
 KINDS = BASE_KINDS + LEARNED_KINDS
 
 # Every span holds one of these marks, so lines without one need no search.
-MARKS = r"[0-9@:]|(?i:[\[({](?:at|dot)[\])}]| dot | at [a-z-]+\.[a-z])"
+MARKS = _KEY + r"|[0-9@:]|(?i:[\[({](?:at|dot)[\])}]| dot | at [a-z-]+\.[a-z])"
 _MARK = re.compile(MARKS, re.ASCII)
 
 
