@@ -30,9 +30,12 @@ def prepare(spark: SparkSession) -> None:
     """Send the library to the executors, and bound Arrow batches unless the caller has."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    if spark.sparkContext not in _contexts_with_library:
-        archive = scratch_folder(spark, "code") / "talkmill.zip"
-        archive.write_bytes(_library_archive())
+    package = Path(talkmill.__file__).parent
+    # A library that was itself submitted as an archive is on the executors already.
+    if package.is_dir() and spark.sparkContext not in _contexts_with_library:
+        folder = scratch_folder(spark, "talkmill")
+        archive = folder / f"{folder.name}.zip"
+        archive.write_bytes(_zipped(package))
         spark.sparkContext.addPyFile(str(archive))
         _contexts_with_library.add(spark.sparkContext)
 
@@ -94,8 +97,7 @@ class Stages:
         return spark.read.schema(rows.schema).parquet(location)
 
 
-def _library_archive() -> bytes:
-    package = Path(talkmill.__file__).parent
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):

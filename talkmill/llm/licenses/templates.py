@@ -43,8 +43,9 @@ _MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla} Pub
 {2}.0. If a copy of the MPL was not distributed with this file, You can obtain one at"""
 
 _UNLICENSE = """This is free and {unencumbered} software released into the public domain. Anyone is
-free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
-form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means."""
 
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the %s as
 published by the Free Software Foundation, either version {%s} of the License"""

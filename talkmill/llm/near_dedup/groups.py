@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkmill.llm.core import arrays, documents
@@ -64,7 +64,7 @@ def drop_near_duplicates(
     return documents.restored(single.join(keepers.distinct(), KEY, "left_semi"), like=docs)
 
 
-def _itself():
+def _itself() -> Column:
     return F.struct(*KEY, "doc_id")
 
 

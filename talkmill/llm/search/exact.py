@@ -40,7 +40,7 @@ def exact_top_k(
 
     Each component x becomes floor(`scale` * x), and a score is the integer inner product, so no
     rounding can change a rank. Components and scores saturate just short of 2**61. The result has
-    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. A task holds `block_rows` of each side.
+    ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``. A tile has `block_rows` a side.
     """
     with Stages() as stages:
         queries, candidates = (stages.keep(vectors.usable(side)) for side in (queries, candidates))
@@ -84,7 +84,8 @@ class _Scorer:
 
     def _quantised(self, rows: pa.Table) -> np.ndarray:
         most = _LIMIT / self.scale
-        return np.floor(self.scale * vectors.matrix(rows["embedding"], self.width).clip(-most, most))
+        components = vectors.matrix(rows["embedding"], self.width)
+        return np.floor(self.scale * components.clip(-most, most))
 
     def _products(self, asked: np.ndarray, offered: np.ndarray) -> np.ndarray:
         rough = asked @ offered.T

@@ -37,7 +37,8 @@ class Normaliser:
         states[offsets] = _START
         writes = self._writes.ravel()[states[:-1] << 8 | data]
         silent, spaced = np.flatnonzero(writes == 0), np.flatnonzero(writes == 2)
-        written = np.insert(np.delete(data, silent), spaced - np.searchsorted(silent, spaced), _SPACE)
+        copied = np.delete(data, silent)
+        written = np.insert(copied, spaced - np.searchsorted(silent, spaced), _SPACE)
         offsets = offsets + np.searchsorted(spaced, offsets) - np.searchsorted(silent, offsets)
         output = arrays.binary_column(written, offsets).view(pa.string())
         output = pc.replace_substring(output, BLANK, " ")

@@ -1,8 +1,8 @@
 """The weighted transducer from normalised text to piece ids, and its shortest path.
 
 The *lexicon* is a trie: it reads a piece's characters, then writes its id and returns to the root.
-A character that is no piece has a fallback arc, which writes its bytes or the unknown piece. Weights
-are in the tropical semiring: they add up along a path, and the least sum wins.
+A character that is no piece has a fallback arc, which writes its bytes or the unknown piece.
+Weights are in the tropical semiring: they add up along a path, and the least sum wins.
 
 For a unigram model a piece weighs minus its score, and that is all. The scores of a BPE model are
 merge priorities, whose least sum is not what merging gives. There the lexicon is composed with a
@@ -113,7 +113,7 @@ class PieceTransducer:
                 j += 1
 
     def _merges_of(self, piece: str) -> list[tuple[float, str, str]]:
-        """Before each merge within `piece` and after the last: its priority, and both end symbols."""
+        """Before each merge in `piece`, and after the last: its priority and both end symbols."""
         symbols, steps = list(piece), []
         while True:
             priorities = [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]

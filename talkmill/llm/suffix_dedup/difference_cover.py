@@ -20,7 +20,6 @@ from talkmill.llm.suffix_dedup.sample_sort import (
     Ranking,
     as_records,
     count_smaller,
-    each_block,
     numbers_in,
     rank_records,
 )

@@ -91,7 +91,8 @@ def _compare(window: int, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     nothing = pa.nulls(len(rows), pa.binary())
     yield findings(rows, farthest[rows], nearest[rows], np.ones(len(rows), bool), nothing)
     rows, backs, repeated = map(np.concatenate, zip(*edges))
-    content = arrays.binary_column(windows[anchors[rows] - backs], np.arange(len(rows) + 1) * window)
+    bounds = np.arange(len(rows) + 1) * window
+    content = arrays.binary_column(windows[anchors[rows] - backs], bounds)
     yield findings(rows, backs, backs, repeated, content)
 
 
