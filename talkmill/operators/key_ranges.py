@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # Every row of the scan is tested against all ranges, so the narrowest gaps are closed.
 _MAX_RANGES = 8
 # Numbers within about one percent of each other share a band, so there are 8,200 bands at most.
-_BAND = "bigint(64 * log2(abs(double(try_cast({0} AS bigint))) + 1) * sign(try_cast({0} AS bigint)))"
+_BAND = "bigint(64 * log2(abs(double({0})) + 1) * sign({0}))"
 
 
 def band_of(rows: DataFrame, key: str) -> Column:
@@ -42,7 +42,8 @@ class KeyRanges:
     @classmethod
     def from_bands(cls, bands: Iterable[Row]) -> KeyRanges:
         bands = sorted((band for band in bands if band.keys), key=lambda band: band.least)
-        by_gap = sorted(range(1, len(bands)), key=lambda at: bands[at - 1].greatest - bands[at].least)
+        gaps = {at: bands[at].least - bands[at - 1].greatest for at in range(1, len(bands))}
+        by_gap = sorted(gaps, key=gaps.get, reverse=True)
         cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(bands)})
         ranges = [(bands[start].least, bands[end - 1].greatest) for start, end in pairwise(cuts)]
         sizes = [band.keys for band in bands]

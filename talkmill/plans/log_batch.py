@@ -160,7 +160,7 @@ class KeptChats:
 def plan_micro_batch(
     chats: KeptChats, predictions: DataFrame, stored: DataFrame | None, options: LoadOptions
 ) -> DataFrame | None:
-    """The new log rows of all `predictions`, at a cost that follows them; None if there are none."""
+    """The new log rows of `predictions`, at a cost that follows them; None if they are empty."""
     predictions = _checked(predictions, PREDICTIONS)
     _require_matching_ids(chats.rows, predictions, stored)
     profile = _Profile(predictions, {})
@@ -239,7 +239,7 @@ def _marked(
     options: LoadOptions,
     choose: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """One typed prediction per id, with `STORED_BEFORE`. Only likely ids of the log are shuffled."""
+    """One typed prediction per id, with `STORED_BEFORE`. Few of the log's ids are shuffled."""
     chosen = choose(parse_times(batch)).drop(SOURCE_ORDER)
     if not options.keep_export_date:
         chosen = chosen.drop(EXPORT_DATE)

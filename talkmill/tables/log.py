@@ -165,7 +165,7 @@ class LogTable:
         return change
 
     def rewrite(self, days: Collection[date | None], rows: DataFrame, load_id: str) -> None:
-        """Replace whole `days` by `rows`, which come from `read_with_lineage` and keep their day."""
+        """Replace whole `days` by `rows` from `read_with_lineage`, which keep their day."""
         with self.journal.writing(load_id) as written:
             self._replace(days, rows)
             written.update(day and day.isoformat() for day in days)
@@ -177,8 +177,8 @@ class LogTable:
         """
         self.recover()
         files = self._table.read().where(f"_metadata.file_size < {_SMALL_FILE_BYTES}")
-        per_day = files.groupBy(LOG_DATE).agg(F.count_distinct("_metadata.file_name").alias("files"))
-        if days := [day for day, _ in per_day.where(F.col("files") > max_files).collect()]:
+        per_day = files.select(LOG_DATE, "_metadata.file_name").distinct().groupBy(LOG_DATE).count()
+        if days := [day for day, _ in per_day.where(F.col("count") > max_files).collect()]:
             self._replace(days, self.read_with_lineage().where(is_on(days)))
         return len(days)
 

@@ -100,8 +100,8 @@ class RewritableTable(Table):
 
     def _point_at(self, value: str, folder: SharedPath) -> None:
         spec, arguments = self._spec(value), {"folder": str(folder)}
-        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {spec} LOCATION :folder", arguments)
-        self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION :folder", arguments)
+        for change in (f"ADD IF NOT EXISTS {spec}", f"{spec} SET"):
+            self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION :folder", arguments)
 
     def _folder_name(self, value: str) -> str:
         return f"{self.partition}={value}"

@@ -112,7 +112,8 @@ class Table:
             layout += " LOCATION :folder"
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING {self.table_format}
-            OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition}) {layout}""",
+            OPTIONS (partitionOverwriteMode 'dynamic')
+            PARTITIONED BY ({self.partition}) {layout}""",
             args={"folder": str(self.folder)},
         )
         if self.has_files():

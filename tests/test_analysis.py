@@ -86,7 +86,7 @@ def test_a_missed_phrase_is_credited_to_the_intent_that_came_next():
 
 def test_a_contact_is_repeated_within_a_week_and_counts_once_its_week_is_over():
     days_of = {"ann": (1, 1, 8, 16), "bob": (12, 13), "cy": (13,), "": (1, 2)}
-    turns = [(f"2024-05-{d:02} 10:00:00", user, "pay") for user, days in days_of.items() for d in days]
+    turns = [(f"2024-05-{d:02} 10:00:00", user, "pay") for user in days_of for d in days_of[user]]
     log = log_of(*turns, ("2024-05-01 10:00:00", "ann", "fallback"))
     assert_rows(health.repeat_contacts(log, date(2024, 5, 20)), [("pay", 3, 2, 2 / 3)])
 

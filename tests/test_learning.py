@@ -101,7 +101,8 @@ def test_topics_keep_unrelated_subjects_apart():
 
 
 def test_no_word_is_too_rare_to_be_clustered(spark):
-    log = spark.range(70_000).selectExpr("'word' || id AS message_text", "'fallback' AS final_intent")
+    columns = "'word' || id AS message_text", "'fallback' AS final_intent"
+    log = spark.range(70_000).selectExpr(*columns)
     assert assign_topics(log, topics=3).where(f"topic != {UNSORTED}").count() == 70_000
 
 

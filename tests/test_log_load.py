@@ -223,13 +223,14 @@ def test_a_retry_finds_rows_that_the_catalog_never_heard_of(loaded, job):
 
 
 @pytest.mark.parametrize("table_format", ["orc", "org.apache.spark.sql.execution.datasources.orc"])
-def test_the_log_lives_in_a_named_catalog_and_another_format(spark, tmp_path, exports, table_format):
+def test_the_log_takes_a_catalog_and_a_format(spark, tmp_path, exports, table_format):
     # Under its long name the format is unknown to the library, and so left to the catalog.
     namespace = f"spark_catalog.format_{len(table_format)}"
     store = LogStore.open(Warehouse(spark, namespace, str(tmp_path), table_format))
     store.adopt(frame([{"id": 1, "sender_id": "ann"}], LOG), "2024-05-01T12:00:00")
     upsert_log(*exports, store)
-    load_log(chat_export(), prediction_export({"id": 5, "created_time": "2024-05-02 08:00:00"}), store)
+    later = prediction_export({"id": 5, "created_time": "2024-05-02 08:00:00"})
+    load_log(chat_export(), later, store)
     stored = spark.table(f"{namespace}.processed_logs").select("id", "final_intent")
     assert_rows(stored, [(1, "new"), (2, "pay"), (3, "ask"), (5, None)])
     assert list(tmp_path.rglob("*.orc")) and not list(tmp_path.rglob("*.parquet"))

@@ -29,6 +29,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+MOVES = "state string, next_state string, share double"
 
 
 @pytest.fixture
@@ -114,7 +115,8 @@ def test_a_crowded_bloom_filter_still_sifts_and_a_full_one_is_not_broadcast(spar
 def test_a_few_old_keys_do_not_stretch_the_range_of_a_batch():
     keys = [None, -(2**63), 1, *(3**power for power in range(20)), *range(10**10, 10**10 + 99)]
     batch = frame(list(zip(keys)), "id bigint")
-    found = KeyRanges.from_bands(batch.groupBy(band_of(batch, "id")).agg(*band_figures("id")).collect())
+    bands = batch.groupBy(band_of(batch, "id")).agg(*band_figures("id"))
+    found = KeyRanges.from_bands(bands.collect())
     assert found.ranges[-1] == (10**10, 10**10 + 98) and len(found.ranges) <= 8
     assert found.count == batch.where(found.hold("id")).count() == len(keys) - 1
 
@@ -192,7 +194,7 @@ def test_hitting_probabilities_solve_the_chain():
         *(("a", "a", 0.1), ("a", "b", 0.3), ("a", "goal", 0.2), ("a", None, 0.4)),
         *(("b", "a", 0.2), ("b", "aside", 0.8), ("aside", None, 1.0), ("goal", "a", 1.0)),
     ]
-    chain = frame(moves, "state string, next_state string, share double")
+    chain = frame(moves, MOVES)
     from_a = 0.2 / (1 - 0.1 - 0.3 * 0.2)
     assert_rows(
         hitting_probabilities(chain, ["goal"]),
@@ -214,12 +216,13 @@ def test_hitting_probabilities_of_many_states_equal_plain_iteration():
         for state, next_state, share in moves:
             onward[state] += share * expected.get(next_state, 0.0)
         expected = onward | targets
-    chain = frame(moves, "state string, next_state string, share double")
-    assert dict(hitting_probabilities(chain, targets).collect()) == pytest.approx(expected, abs=1e-11)
+    chain = frame(moves, MOVES)
+    found = dict(hitting_probabilities(chain, targets).collect())
+    assert found == pytest.approx(expected, abs=1e-11)
 
 
 def test_a_chain_that_never_ends_is_refused():
-    chain = frame([("a", "b", 1.0), ("b", "a", 1.0)], "state string, next_state string, share double")
+    chain = frame([("a", "b", 1.0), ("b", "a", 1.0)], MOVES)
     with pytest.raises(ValueError, match="neither to a target nor to a stop"):
         hitting_probabilities(chain, ["goal"])
 

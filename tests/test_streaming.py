@@ -96,7 +96,8 @@ def test_each_id_is_appended_to_the_log_once(warehouse, store, tmp_path, run_wit
 
 def test_a_resumed_stream_finds_rows_that_the_catalog_never_heard_of(store, tmp_path):
     batches = [{"id": 1}], [{"id": 2, "created_time": at("10:00:00")}]
-    inputs = arriving(tmp_path / "in", schemas.PREDICTION_EXPORT, *batches), chat_export(), store.log
+    predictions = arriving(tmp_path / "in", schemas.PREDICTION_EXPORT, *batches)
+    inputs = predictions, chat_export(), store.log
     with pytest.raises(Exception, match="stopped after a batch"):
         stream_log_load(*inputs, DoomedRun(str(tmp_path / "progress"))).awaitTermination()
     unregister_day(store.log, str(DAY))
@@ -139,7 +140,7 @@ def test_exports_without_a_source_order_go_by_file_and_row(spark, store, tmp_pat
     ("schema", "refusal"),
     [(schemas.PREDICTION_EXPORT, "has no src_ord"), (schemas.PREDICTION_FIELDS, "whole number")],
 )
-def test_a_stream_that_needs_row_numbers_refuses_exports_without(warehouse, tmp_path, schema, refusal):
+def test_a_stream_refuses_exports_that_it_cannot_order(warehouse, tmp_path, schema, refusal):
     row = {"id": 1, "id_chatlog": 1, "created_time": at("10:00:00")}
     write_table(tmp_path / "in" / "0.parquet", [row], schemas.PREDICTION_FIELDS)
     rows = stream_export(warehouse.spark, str(tmp_path / "in"), schema, files_per_batch=1)

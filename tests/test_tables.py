@@ -238,8 +238,8 @@ def test_a_value_is_never_narrowed_to_fit_its_stored_column(warehouse, policy):
 
 
 def test_a_narrower_value_is_widened_where_that_loses_nothing(warehouse):
-    narrow = "id bigint, cost bigint, note bigint"
-    log = LogTable(warehouse).fill_from(frame([(1, 0.75, "a")], "id bigint, cost double, note string"))
+    wide, narrow = "id bigint, cost double, note string", "id bigint, cost bigint, note bigint"
+    log = LogTable(warehouse).fill_from(frame([(1, 0.75, "a")], wide))
     log.append(frame([(2, 2, 7)], narrow), "second")
     with pytest.raises(Exception, match="cost is stored as double"):
         log.append(frame([(3, 2**53 + 1, 7)], narrow), "third")

@@ -117,9 +117,10 @@ def test_a_folder_of_workbooks_becomes_the_log(store, folder, quarantine):
 
 
 def test_one_pass_lands_the_same_rows_and_verdicts_as_two(spark, warehouse, folder, quarantine):
-    sheets, layouts = workbooks.read_workbook_folder(spark, folder, quarantine), [CHATS, PREDICTIONS]
-    set_aside = BatchTable(warehouse, "set_aside")
-    for layout, rows in zip(layouts, workbooks.read_typed_folder(spark, folder, set_aside, layouts)):
+    sheets = workbooks.read_workbook_folder(spark, folder, quarantine)
+    set_aside, layouts = BatchTable(warehouse, "set_aside"), [CHATS, PREDICTIONS]
+    landed = workbooks.read_typed_folder(spark, folder, set_aside, layouts)
+    for layout, rows in zip(layouts, landed):
         assert_rows(rows, workbooks.typed_rows(sheets, layout).collect())
     assert_rows(set_aside.read(), quarantine.read().collect())
 
