@@ -1,7 +1,6 @@
 """The chance that a Markov chain reaches certain states before it stops."""
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -24,8 +23,9 @@ def hitting_probabilities(
     the chain, and every state must lead to a stop or a target. `moves` are read several times.
 
     Each step joins the moves with one row per state: its chance to have hit a target by now, and
-    to be still under way. The latter bounds the error, and steps go on until it is below
-    `tolerance` everywhere. A state that can't reach a target gets exactly zero.
+    to be still under way. Chains under way are credited with the hit rate of those that ended
+    last, and steps go on until the error is provably below `tolerance` everywhere. A state that
+    can't reach a target gets exactly zero.
     """
     is_target, hits = (F.col(name).isin(list(targets)) for name in ("state", "next_state"))
     # Staying put only delays the outcome, so those moves are shared out among the others.
@@ -35,23 +35,44 @@ def hitting_probabilities(
 
     def summed(rows: DataFrame) -> DataFrame:
         hit = F.when(hits, 1.0).otherwise(F.col("next_hit"))
-        return rows.groupBy("state").agg(
+        sums = rows.groupBy("state").agg(
             F.sum(F.col("share") * hit).alias("hit"),
             F.sum(F.col("share") * F.col("next_under_way")).alias("under_way"),
         )
+        return sums.fillna(0.0)
 
     start = {"next_hit": F.lit(0.0), "next_under_way": (~hits).cast("double")}
-    chances, steps, remaining, error = summed(leaving.withColumns(start)), 1, math.inf, 1.0
+    chances, jobs, error = summed(leaving.withColumns(start)), 0, 1.0
     while error >= tolerance:
+        before = chances
         for _ in range(_STEPS_PER_JOB):
             onward = chances.toDF("next_state", "next_hit", "next_under_way")
             chances = summed(leaving.join(onward, "next_state", "left"))
-        chances, steps, before = materialize(chances), steps + _STEPS_PER_JOB, remaining
-        error, remaining = chances.agg(F.max("under_way"), F.sum("under_way")).fillna(0).first()
-        if remaining >= before:
-            raise ValueError("some states lead neither to a target nor to a stop")
-    _logger.info("the chain converged to %.1e in %d steps", error, steps)
+        chances, jobs = materialize(chances), jobs + 1
+        hit_rate, error = _hit_rate_and_error(before, chances, jobs)
+    _logger.info("the chain converged to %.1e in %d steps", error, 1 + jobs * _STEPS_PER_JOB)
 
-    found = F.least(F.coalesce("hit", F.lit(0.0)), F.lit(1.0))
+    estimate = F.least(F.col("hit") + hit_rate * F.col("under_way"), F.lit(1.0))
+    probability = F.when(is_target, 1.0).when(F.col("hit") > 0, estimate).otherwise(0.0)
     states = moves.select("state").distinct().join(chances, "state", "left")
-    return states.select("state", F.when(is_target, 1.0).otherwise(found).alias("probability"))
+    return states.select("state", probability.alias("probability"))
+
+
+def _hit_rate_and_error(before: DataFrame, after: DataFrame, jobs: int) -> tuple[float, float]:
+    """The share of hits among the chains that ended in between, and the error of assuming it.
+
+    All later jobs together change an estimate by at most this job's change, times the number of
+    jobs that a chain can be expected to last.
+    """
+    both = after.join(before.toDF("state", "was_hit", "was_under_way"), "state")
+    gained, ended = F.expr("hit - was_hit"), F.expr("was_under_way - under_way")
+    totals = both.agg(F.sum(gained), F.sum(ended), F.max("under_way")).fillna(0.0)
+    all_gained, all_ended, under_way = totals.first()
+    hit_rate = all_gained / all_ended if all_ended > 0 else 0.0
+    if under_way > 1 - 1e-12:
+        if all_ended <= 0:
+            raise ValueError("some states lead neither to a target nor to a stop")
+        return hit_rate, 1.0
+    uncredited = F.when(F.col("hit") == 0, hit_rate * F.col("under_way"))
+    change = both.agg(F.max(F.greatest(F.abs(gained - hit_rate * ended), uncredited))).first()[0]
+    return hit_rate, min(under_way, (change or 0.0) * (1 + jobs / (1 - under_way)))

@@ -221,6 +221,11 @@ def test_hitting_probabilities_of_many_states_equal_plain_iteration():
     assert found == pytest.approx(expected, abs=1e-11)
 
 
+def test_a_chain_that_lasts_for_thousands_of_steps_is_solved_in_a_few():
+    moves = [("a", "b", 1.0), ("b", "a", 0.999), ("b", "goal", 0.00025), ("b", None, 0.00075)]
+    assert_rows(hitting_probabilities(frame(moves, MOVES), ["goal"]), [("a", 0.25), ("b", 0.25)])
+
+
 def test_a_chain_that_never_ends_is_refused():
     chain = frame([("a", "b", 1.0), ("b", "a", 1.0)], MOVES)
     with pytest.raises(ValueError, match="neither to a target nor to a stop"):
