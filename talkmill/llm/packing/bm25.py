@@ -19,6 +19,8 @@ TERM_BITS, ROUTE_BITS = 20, 16
 _TERMS, _ROUTES = 2**TERM_BITS, 2**ROUTE_BITS
 # What a document weighs beyond its text, which bounds the rows of a shard of empty texts.
 _ROW_BYTES = 256
+# A term is common in a shard if more than this share of its documents hold it.
+_DENSE_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,10 @@ def shards_of(
 
 
 class ShardIndex:
-    """The postings of one shard: per term, the documents that hold it and its weight in each."""
+    """The postings of one shard: per term, the documents that hold it and its weight in each.
+
+    The postings of common terms are dense rows, which are much faster to add up than lists.
+    """
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         words = split_words(texts, PUNCTUATION)
@@ -67,20 +72,29 @@ class ShardIndex:
         saturated = counts * (K1 + 1) / (counts + damping[self._holders])
         self._weights = statistics.idf[terms] * saturated
         self._size = len(texts)
-
-        # A document as a query: its posting lists, but for those that hold nothing else.
-        bounds = np.append(np.flatnonzero(arrays.starts_run(terms)), len(terms))
-        lists, lengths = arrays.rows_of(bounds), np.diff(bounds)
-        shared = lengths[lists] > 1
-        asking, lists, _ = arrays.count_pairs(self._holders[shared], lists[shared], 32)
-        self._query_offsets = np.searchsorted(asking, np.arange(self._size + 1))
-        self._list_starts, self._list_lengths = bounds[lists], lengths[lists]
+        self._starts = np.append(np.flatnonzero(arrays.starts_run(terms)), len(terms))
+        self._lengths, lists = np.diff(self._starts), arrays.rows_of(self._starts)
+
+        is_common = self._lengths > self._size * _DENSE_SHARE
+        dense = is_common[lists]
+        rows = (np.cumsum(is_common) - 1)[lists[dense]]
+        self._rows = np.zeros((is_common.sum(), self._size), np.float32)
+        self._rows[rows, self._holders[dense]] = self._weights[dense]
+        self._rows_of = self._by_document(self._holders[dense], rows)
+        # A list that holds only the seed finds no neighbour.
+        sparse = ~dense & (self._lengths[lists] > 1)
+        self._lists_of = self._by_document(self._holders[sparse], lists[sparse])
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of the shard's other documents for all distinct words of `seed`."""
-        query = slice(*self._query_offsets[seed : seed + 2])
-        postings = arrays.ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._holders[postings], self._weights[postings], self._size)
+        lists = self._lists_of[seed]
+        postings = arrays.ranges(self._starts[lists], self._lengths[lists])
+        rare = np.bincount(self._holders[postings], self._weights[postings], self._size)
+        return rare + self._rows[self._rows_of[seed]].sum(axis=0)
+
+    def _by_document(self, holders: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+        holders, values, _ = arrays.count_pairs(holders, values, 32)
+        return np.split(values, np.searchsorted(holders, np.arange(1, self._size)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from talkmill.llm.core.segments import SegmentCache
 # Byte-level splitting always parts a visible character from the blank that follows it, and a
 # letter from a full stop or comma, and what is on one side has no effect on the other.
 _CUT = re.compile(rb"[!-~][ \n]|[A-Za-z][.,]")
-_SEGMENTS_PER_CALL = 256
+_STRINGS_PER_CALL = 32
 
 
 class TokenIds:
@@ -42,16 +42,21 @@ class TokenIds:
             rows = [self._ids(text) for text in texts.to_pylist()]
             return arrays.ragged_lists(pa.array(rows, pa.list_(pa.int32())))
         data, offsets = arrays.ragged_bytes(texts)
-        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        return self._cache.encode(data, offsets, self._is_cut[pairs])
+        return self._cache.encode(data, offsets, self._cuts(data))
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return self._is_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        # The tokenizer is faster on long strings, so segments stay joined where that makes a cut.
+        data, bounds = arrays.ragged_bytes(segments)
+        joints = 1 + np.flatnonzero(self._cuts(data)[bounds[1:-1] - 1])
+        strings = arrays.binary_column(data, np.delete(bounds, joints)).view(pa.string())
         calls = (
-            self._ids(segments[start : start + _SEGMENTS_PER_CALL].to_pylist())
-            for start in range(0, len(segments), _SEGMENTS_PER_CALL)
+            self._ids(strings[start : start + _STRINGS_PER_CALL].to_pylist())
+            for start in range(0, len(strings), _STRINGS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
-        _, bounds = arrays.ragged_bytes(segments)
         offsets = np.searchsorted(arrays.offsets_of(self._bytes_of[ids]), bounds)
         return arrays.list_column(ids, offsets)
 
