@@ -4,4 +4,5 @@ Nothing else in the library imports this package. Its operators take DataFrames
 (``doc_id``, ``text``) or of *vectors* (``vec_id``, ``embedding``) and ignore or pass through all
 other columns, whatever their names. Unless an operator says otherwise, a null text is an empty
 one, a repeated row is one more document, a null id is carried along, and no rows give no rows.
+Operators that work on characters read bytes that are not UTF-8 as U+FFFD.
 """

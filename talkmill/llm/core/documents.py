@@ -11,13 +11,18 @@ def text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Python could not decode."""
+    return F.make_valid_utf8(text()).alias("text")
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
 def texts(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, the latter never null."""
-    return docs.select(doc_id(), text())
+    """Only ``doc_id`` and ``text``, the latter valid and never null."""
+    return docs.select(doc_id(), valid_text())
 
 
 def keyed(docs: DataFrame) -> DataFrame:

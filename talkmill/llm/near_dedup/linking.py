@@ -23,22 +23,22 @@ from talkmill.llm.core.tasks import Stages, map_groups
 from talkmill.llm.near_dedup.minhash import PairTest
 from talkmill.operators.components import connected_components
 
-Judge = Callable[[pa.Table], PairTest]
+Criterion = Callable[[pa.Table], PairTest]
 
 
-def components_within(members: DataFrame, judge: Judge, tile_weight: int) -> DataFrame:
-    """Link the members of each group that `judge` accepts, and follow links across groups.
+def components_within(members: DataFrame, criterion: Criterion, tile_weight: int) -> DataFrame:
+    """Link the members of each group that `criterion` accepts, and follow links across groups.
 
     `members` is read several times. It has ``group``, ``node``, ``weight`` and the columns that
-    `judge` reads. The result maps each ``node`` to the least that it reaches, as ``component``;
-    a node that reaches no lesser one has no row.
+    `criterion` reads. The result maps each ``node`` to the least that it reaches, as
+    ``component``; a node that reaches no lesser one has no row.
     """
     with Stages() as stages:
         weights = members.groupBy("group").agg(F.sum("weight").alias("total"))
         heavy = stages.keep(weights.where(F.col("total") > tile_weight))
 
         def links(tiled: DataFrame) -> DataFrame:
-            return stages.keep(_tile_links(tiled, members.columns, judge, tile_weight))
+            return stages.keep(_tile_links(tiled, members.columns, criterion, tile_weight))
 
         if heavy.isEmpty():
             whole = members.withColumns({"tile": F.xxhash64("group"), "reached": F.lit(False)})
@@ -93,20 +93,22 @@ def _block(blocks: Column, deal: int = 0) -> Column:
     return F.pmod(F.xxhash64("node", F.lit(deal)), blocks)
 
 
-def _tile_links(tiled: DataFrame, columns: list[str], judge: Judge, tile_weight: int) -> DataFrame:
+def _tile_links(
+    tiled: DataFrame, columns: list[str], criterion: Criterion, tile_weight: int
+) -> DataFrame:
     """Search all tiles. Most are tiny, so they travel and are searched in bins of many."""
     total = tiled.agg(F.sum("weight")).first()[0] or 1
     bins = F.lit(math.ceil(total / tile_weight))
     binned = tiled.select(*columns, "tile", "reached", F.pmod("tile", bins).alias("bin"))
-    search = partial(_search_tiles, judge)
+    search = partial(_search_tiles, criterion)
     return map_groups(binned.drop("group", "weight"), ["bin"], search, "node long, component long")
 
 
-def _search_tiles(judge: Judge, members: pa.Table) -> pa.Table:
+def _search_tiles(criterion: Criterion, members: pa.Table) -> pa.Table:
     """Search all tiles of a bin in step. The ``reached`` members of a tile are one component."""
     order = [("tile", "ascending"), ("reached", "descending"), ("node", "ascending")]
     members = members.sort_by(order)
-    linked = judge(members)
+    linked = criterion(members)
     nodes, reached = arrays.numbers(members["node"]), arrays.numbers(members["reached"])
     opens_tile = arrays.starts_run(arrays.numbers(members["tile"]))
     tiles = np.cumsum(opens_tile) - 1

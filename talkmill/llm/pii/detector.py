@@ -1,4 +1,4 @@
-"""Train the judge of candidate spans, and run it over documents without any shuffle."""
+"""Train the classifier of candidate spans, and run it over documents without any shuffle."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -120,7 +120,7 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
         return pa.array(changed, pa.string())
 
     prepare(docs.sparkSession)
-    text = F.coalesce(changed_text(documents.text()), "text")
+    text = F.coalesce(changed_text(documents.valid_text()), "text")
     return documents.with_current_lengths(docs.withColumn("text", text))
 
 

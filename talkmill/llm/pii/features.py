@@ -1,4 +1,4 @@
-"""Describe a candidate span by its format and its context, for the trees to judge."""
+"""Describe a candidate span by its format and its context, for the trees to classify."""
 
 import ipaddress
 import re

@@ -4,7 +4,7 @@ The features are the unigrams and bigrams of a text's words, and of their *shape
 digits or symbols at a word's ends, its length, whether it repeats the word before), which carry
 over to vocabulary that no example had. The weights are learned with FTRL-Proximal (McMahan et al.,
 "Ad Click Prediction: a View from the Trenches", KDD 2013): shards of the examples update the same
-state side by side, and their states are averaged after each round. Nothing but the text enters a
+state side by side, and their states are averaged after each epoch. Nothing but the text enters a
 score.
 """
 
@@ -24,7 +24,7 @@ from talkmill.llm.core.words import Words, shingles, split_words
 FEATURE_BITS = 18
 ACCEPTED_FROM = 0.7
 
-# A shard makes this many updates a round at least, so that few examples are learned as well.
+# A shard makes this many updates an epoch at least, so that few examples are learned as well.
 _SHARD_EXAMPLES = 2500
 # Letters and digits by their class, other ASCII bytes as they are, and the rest as small letters.
 _BYTE_SHAPES = np.array([ord("a") if byte > 127 else byte for byte in range(256)], np.uint64)
@@ -64,7 +64,7 @@ class QualityModel:
     """One weight per hashed feature, so its size doesn't depend on the corpus."""
 
     weights: np.ndarray
-    rounds: int = 0
+    epochs: int = 0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         rows, features, values = _features(texts)
@@ -83,7 +83,7 @@ def train_quality_model(
     """Learn which texts `labels` (``doc_id`` and `label`) marks with 1, and which with 0.
 
     It learns from a sample of at most `max_examples` labelled rows, chosen by a hash of their ids,
-    until a round lowers the mean loss by less than `tolerance`. Labels that are neither 0 nor 1
+    until an epoch lowers the mean loss by less than `tolerance`. Labels that are neither 0 nor 1
     are ignored, and those that disagree on an id are averaged. Without examples all scores are 0.5.
     """
     chosen = (
@@ -141,16 +141,16 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 
 
 def _fit(examples: DataFrame, learner: Ftrl, tolerance: float) -> QualityModel:
-    state, loss, rounds = np.zeros((2, 2**FEATURE_BITS), np.float32), math.inf, 0
+    state, loss, epochs = np.zeros((2, 2**FEATURE_BITS), np.float32), math.inf, 0
     while True:
-        learn = partial(_learn_shard, learner, state, rounds)
+        learn = partial(_learn_shard, learner, state, epochs)
         results = map_groups(examples, ["shard"], learn, "shard int, state binary, loss double")
         results = sorted(results.collect())
         states = [np.frombuffer(result.state, np.float32) for result in results]
         state = np.mean(states, axis=0).reshape(state.shape)
-        before, loss, rounds = loss, np.mean([result.loss for result in results]), rounds + 1
+        before, loss, epochs = loss, np.mean([result.loss for result in results]), epochs + 1
         if min(before - loss, loss) < tolerance:
-            return QualityModel(learner.weights(*state), rounds)
+            return QualityModel(learner.weights(*state), epochs)
 
 
 def _learn_shard(learner: Ftrl, state: np.ndarray, seed: int, shard: pa.Table) -> pa.Table:

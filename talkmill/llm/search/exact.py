@@ -1,6 +1,6 @@
 """Exact top-k search by distributed histogram selection.
 
-Scores are computed tile by tile and never stored. In each round the tiles count the scores within
+Scores are computed tile by tile and never stored. In each pass the tiles count the scores within
 each query's current range into bins. Their sums show which bin holds the k-th score, and that bin
 is the next range. A query is settled once its bin holds no more scores than it still needs, or a
 single value. A last pass keeps the scores from there up.

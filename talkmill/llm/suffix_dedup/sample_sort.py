@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from talkmill.llm.core import arrays
 from talkmill.llm.core.tasks import flat_map_batches, map_groups
 
-# The driver sees at most this many records to choose splitters from; beyond that, buckets grow.
+# Splitters are chosen from at most this many collected records; beyond that, buckets grow.
 MAX_SAMPLE = 2**19
 _SAMPLE_PER_BUCKET = 8
 _PARCELS = "block long, bucket long, content binary"

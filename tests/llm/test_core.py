@@ -8,7 +8,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from talkmill.llm.core import arrays
+from talkmill.llm.core import arrays, documents
 from talkmill.llm.core.segments import SegmentCache
 from talkmill.llm.core.tasks import Stages
 from talkmill.llm.core.words import shingles, split_words
@@ -56,3 +56,9 @@ def test_intermediate_results_are_files_that_go_with_their_block(spark):
         files = [SharedPath(spark, name) for name in stages.keep(spark.range(5)).inputFiles()]
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_bytes_that_are_not_utf8_never_reach_python(spark):
+    # The text is corrupted on purpose for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert documents.texts(docs).toArrow().to_pylist() == [{"doc_id": 1, "text": "a\ufffdb"}]
