@@ -12,10 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.llm.core import arrays
+from talkmill.llm.core.sampling import bounded_sample
 from talkmill.llm.core.tasks import prepare, stage
 from talkmill.llm.search import graph, vectors
 from talkmill.llm.search.router import Router, train_router
@@ -70,7 +71,7 @@ class LearnedIndex:
         )
         return vectors.ranked(hits, k)
 
-    def _route(self, k: int, probes: int):
+    def _route(self, k: int, probes: int) -> Column:
         router, sizes = self.router, self.sizes
 
         @F.arrow_udf("array<long>")
@@ -86,14 +87,14 @@ class LearnedIndex:
 def build_index(
     candidates: DataFrame,
     *,
-    partitions: int = 64,
+    partitions: int = 256,
     sample_size: int = 2**14,
-    degree: int = 10,
+    degree: int = 20,
     block_rows: int = vectors.BLOCK_ROWS,
 ) -> LearnedIndex:
     """Index every usable row of `candidates`, in files of the shared folder.
 
-    The driver fits the router on at most `sample_size` rows, chosen by hash and linked to `degree`
+    The router is fitted on at most `sample_size` rows, chosen by hash and linked to `degree`
     neighbours each. `partitions` is rounded down to a power of two that this sample can fill. A
     search task holds `block_rows` of each side.
     """
@@ -130,7 +131,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64("vec_id", "embedding")).limit(size)
+    return bounded_sample(rows, size, "vec_id", "embedding")
 
 
 def _counts(rows: DataFrame, partitions: int) -> np.ndarray:
@@ -171,7 +172,8 @@ def _without_surplus_copies(candidates: pa.Table, width: int, k: int) -> tuple[n
     offered = vectors.matrix(candidates["embedding"], width)
     contents = offered.view(f"S{offered.itemsize * width}").ravel()
     order = np.argsort(contents, kind="stable")
-    ids, new_vector = arrays.numbers(candidates["vec_id"])[order], arrays.starts_run(contents[order])
+    ids = arrays.numbers(candidates["vec_id"])[order]
+    new_vector = arrays.starts_run(contents[order])
     new_id = new_vector | arrays.starts_run(ids)
     id_numbers = np.cumsum(new_id)
     lesser_ids = id_numbers - np.maximum.accumulate(id_numbers * new_vector)

@@ -1,73 +1,75 @@
-"""A small neural classifier that tells in which partitions a vector's neighbours lie."""
+"""A small classifier that tells in which partitions a vector's neighbours lie.
+
+It is a softmax regression. A hidden layer would learn the chance edges of the sample's graph, and
+need more probes for the same recall.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_HIDDEN, _BATCH, _STEPS_PER_ROUND, _RATE = 128, 256, 100, 0.005
+_BATCH, _STEPS_PER_EPOCH, _RATE = 512, 32, 0.002
 
 
 @dataclass(frozen=True)
 class Router:
-    """One hidden layer over a vector's direction; each layer's last row is its bias."""
+    """A column of `weights` per partition, over a vector's direction and a constant."""
 
-    hidden: np.ndarray
-    output: np.ndarray
+    weights: np.ndarray
 
     @property
     def width(self) -> int:
-        return len(self.hidden) - 1
+        return len(self.weights) - 1
 
     @property
     def partitions(self) -> int:
-        return self.output.shape[1]
+        return self.weights.shape[1]
 
     def logits(self, points: np.ndarray) -> np.ndarray:
         """A row per point that is the higher the more probable a partition is."""
-        return _with_bias(np.maximum(_inputs(points) @ self.hidden, 0)) @ self.output
+        return _inputs(points) @ self.weights
 
 
 def train_router(
-    points: np.ndarray, targets: np.ndarray, random: np.random.Generator, tolerance: float = 0.005
+    points: np.ndarray, targets: np.ndarray, random: np.random.Generator, tolerance: float = 0.01
 ) -> Router:
-    """Fit the distributions `targets` with Adam, until a round gains less than `tolerance`."""
+    """Fit the distributions `targets` with Adam, until an epoch gains less than `tolerance`.
+
+    Each partition's weights start as the mean direction of its points.
+    """
     inputs = _inputs(points)
-    shapes = [(inputs.shape[1], _HIDDEN), (_HIDDEN + 1, targets.shape[1])]
-    layers = [random.standard_normal(shape, np.float32) / shape[0] ** 0.5 for shape in shapes]
-    moments = [np.zeros((2, *shape), np.float32) for shape in shapes]
+    weights = np.pad(_directions(targets.T @ inputs[:, :-1]).T, ((0, 1), (0, 0)))
+    mean, square = np.zeros((2, *weights.shape), np.float32)
     steps, loss, gain = 0, np.inf, np.inf
     while targets.shape[1] > 1 and gain >= tolerance:
         losses = []
-        for batch in random.integers(len(inputs), size=(_STEPS_PER_ROUND, _BATCH)):
-            batch_loss, gradients = _loss_and_gradients(*layers, inputs[batch], targets[batch])
-            steps += 1
-            for layer, (mean, square), gradient in zip(layers, moments, gradients):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient**2 - square)
-                spread = np.sqrt(square / (1 - 0.999**steps)) + 1e-8
-                layer -= _RATE * mean / (1 - 0.9**steps) / spread
+        for batch in random.integers(len(inputs), size=(_STEPS_PER_EPOCH, _BATCH)):
+            batch_loss, gradient = _loss_and_gradient(weights, inputs[batch], targets[batch])
             losses.append(batch_loss)
+            steps += 1
+            mean += 0.1 * (gradient - mean)
+            square += 0.001 * (gradient**2 - square)
+            spread = np.sqrt(square / (1 - 0.999**steps)) + 1e-8
+            weights -= _RATE * mean / (1 - 0.9**steps) / spread
         gain, loss = loss - np.mean(losses), np.mean(losses)
-    return Router(*layers)
+    return Router(weights)
 
 
-def _loss_and_gradients(hidden, output, inputs, targets) -> tuple[float, list[np.ndarray]]:
-    active = _with_bias(np.maximum(inputs @ hidden, 0))
-    logits = active @ output
+def _loss_and_gradient(weights, inputs, targets) -> tuple[float, np.ndarray]:
+    logits = inputs @ weights
     logits -= logits.max(axis=1, keepdims=True)
     logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    errors = (np.exp(logits) - targets) / len(inputs)
-    earlier = (errors @ output[:-1].T) * (active[:, :-1] > 0)
-    return -(targets * logits).sum() / len(inputs), [inputs.T @ earlier, active.T @ errors]
+    loss, gradient = -(targets * logits).sum(), inputs.T @ (np.exp(logits) - targets)
+    return loss / len(inputs), gradient / len(inputs)
 
 
 def _inputs(points: np.ndarray) -> np.ndarray:
-    """Directions whose components have a mean square of one."""
-    largest = np.abs(points).max(axis=1, keepdims=True, initial=0)
-    scaled = points / np.where(largest > 0, largest, 1)
-    lengths = np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
-    return _with_bias((scaled * points.shape[1] ** 0.5 / lengths).astype(np.float32))
+    """Directions whose components have a mean square of one, and then a one."""
+    scaled = _directions(points) * points.shape[1] ** 0.5
+    return np.pad(scaled, ((0, 0), (0, 1)), constant_values=1)
 
 
-def _with_bias(rows: np.ndarray) -> np.ndarray:
-    return np.hstack([rows, np.ones((len(rows), 1), np.float32)])
+def _directions(points: np.ndarray) -> np.ndarray:
+    largest = np.abs(points).max(axis=1, keepdims=True, initial=0)
+    scaled = (points / np.where(largest > 0, largest, 1)).astype(np.float32)
+    return scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)
