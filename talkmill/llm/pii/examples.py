@@ -11,9 +11,9 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from talkmill.llm.core import documents
+from talkmill.llm.core.sampling import bounded_sample
 from talkmill.llm.core.tasks import map_batches
 from talkmill.llm.pii.detector import SPANS, SPANS_TYPE
 from talkmill.llm.pii.features import CUES, HARMLESS_CUES, iban_remainder
@@ -72,7 +72,7 @@ _BESIDE_A_CARD = ["", "1#/%#", "%##", "%#.%#"]
 
 def planted_examples(docs: DataFrame, *, passages: int = 500, per_passage: int = 24) -> DataFrame:
     """Annotated examples (``text``, ``spans``) from the words of at most `passages` documents."""
-    sample = docs.select(documents.text()).orderBy(F.xxhash64("text")).limit(passages)
+    sample = bounded_sample(documents.texts(docs), passages, "doc_id", "text")
     return map_batches(sample, partial(_plant, per_passage), f"text string, spans {SPANS}")
 
 
