@@ -29,7 +29,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min(edges.low).alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "coalesce(least, low) AS low")
+    # Read from files, this side gets a shuffle of its own, which lets Spark split a large star.
+    joined = edges.join(materialize(least), "low", "left")
+    return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
