@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from talkmill.llm.core import arrays
 from talkmill.paths import SharedPath
 
+_SLOTS = 2**22
+
 
 def read_tokenizer(spark: SparkSession, path: str | None, default_name: str) -> bytes:
     """A tokenizer's file from `path`, local or a URI, or else by name from ``$TOKENIZER_DIR``."""
@@ -22,10 +24,10 @@ def read_tokenizer(spark: SparkSession, path: str | None, default_name: str) ->
 class SegmentCache:
     """Encodes each distinct segment once, and remembers `capacity` bytes of recent answers."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 2**25):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 48 * 2**20):
         self._encode = encode
         self._capacity = capacity
-        self._known: list[pa.RecordBatch] = []
+        self._forget()
 
     def encode(
         self, data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray
@@ -45,16 +47,25 @@ class SegmentCache:
         first_ids = arrays.offsets_of(lengths)[np.searchsorted(bounds, text_offsets)]
         return ids[arrays.ranges(offsets[which], lengths)], first_ids
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ChunkedArray:
-        rows = np.full(len(distinct), -1)
-        remembered = pa.chunked_array([part["segment"] for part in self._known], pa.string())
-        places = pc.index_in(remembered, distinct)
-        rows[arrays.numbers(places.drop_null())] = np.flatnonzero(arrays.numbers(places.is_valid()))
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(remembered) + np.arange(len(missing))
-        new = distinct.take(missing)
-        self._known.append(pa.record_batch({"segment": new, "ids": self._encode(new)}))
-        used = pa.Table.from_batches(self._known).take(rows)
-        if sum(part.nbytes for part in self._known) > self._capacity:
-            self._known = used.to_batches()
-        return used["ids"]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > self._capacity:
+            self._forget()
+        data, bounds = arrays.ragged_bytes(distinct)
+        slots = arrays.hash_slices(data, bounds[:-1], np.diff(bounds)) % _SLOTS
+        # A slot names the last segment that hashed to it, which may be another one.
+        rows = self._rows[slots]
+        differs = pc.not_equal(self._known["segment"].take(rows), distinct)
+        missing, new = np.flatnonzero(arrays.numbers(differs)), distinct.filter(differs)
+        added = pa.record_batch([new, self._encode(new)], self._known.schema)
+        rows[missing] = len(self._known) + np.arange(len(missing))
+        self._known = pa.concat_batches([self._known, added])
+        # The copy that this replaces would stay with the allocator, and with an idle worker.
+        pa.default_memory_pool().release_unused()
+        self._rows[slots[missing]] = rows[missing]
+        return self._known["ids"].take(rows)
+
+    def _forget(self) -> None:
+        """Let all slots name the empty segment, which nobody asks for."""
+        no_ids = pa.array([[]], pa.list_(pa.int32()))
+        self._known = pa.record_batch({"segment": [""], "ids": no_ids})
+        self._rows = np.zeros(_SLOTS, np.int32)

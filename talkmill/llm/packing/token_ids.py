@@ -12,9 +12,10 @@ from tokenizers import Tokenizer
 from talkmill.llm.core import arrays
 from talkmill.llm.core.segments import SegmentCache
 
-# Byte-level splitting always parts a visible character from the blank that follows it, and a
-# letter from a full stop or comma, and what is on one side has no effect on the other.
-_CUT = re.compile(rb"[!-~][ \n]|[A-Za-z][.,]")
+# Byte-level splitting always cuts before the last blank of a run, and between a letter and a full
+# stop or comma, and neither side affects the other. No white space starts with the bytes listed.
+_CUT_BEFORE = re.compile(rb"[ \n][!-~\xc3-\xe0\xe4-\xf4]")
+_CUT_BETWEEN = re.compile(rb"[A-Za-z][.,]")
 _STRINGS_PER_CALL = 32
 
 
@@ -30,7 +31,9 @@ class TokenIds:
         self._tokenizer.no_padding()
         self._by_segments = _splits_at_cuts(json.loads(definition))
         self._cache = SegmentCache(self._encode_segments)
-        self._is_cut = np.array([bool(_CUT.match(pair.to_bytes(2))) for pair in range(2**16)])
+        pairs = [pair.to_bytes(2) for pair in range(2**16)]
+        rules = [2 * bool(_CUT_BEFORE.match(p)) + bool(_CUT_BETWEEN.match(p)) for p in pairs]
+        self._rule_of_pair = np.array(rules, np.uint8)
         # A byte-level token spells each of its bytes with one character.
         vocabulary = self._tokenizer.get_vocab()
         self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -42,15 +45,20 @@ class TokenIds:
             rows = [self._ids(text) for text in texts.to_pylist()]
             return arrays.ragged_lists(pa.array(rows, pa.list_(pa.int32())))
         data, offsets = arrays.ragged_bytes(texts)
-        return self._cache.encode(data, offsets, self._cuts(data))
+        return self._cache.encode(data, offsets, self._cuts(data, offsets))
 
-    def _cuts(self, data: np.ndarray) -> np.ndarray:
-        return self._is_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte of ragged texts but the first, whether a segment may start there."""
+        rules = self._rule_of_pair.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        # A blank at the end of a text is not followed by the start of the next.
+        follows_blank = np.concatenate([[False], rules == 2, [False]])
+        follows_blank[offsets] = False
+        return (rules == 1) | follows_blank[2:]
 
     def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
         # The tokenizer is faster on long strings, so segments stay joined where that makes a cut.
         data, bounds = arrays.ragged_bytes(segments)
-        joints = 1 + np.flatnonzero(self._cuts(data)[bounds[1:-1] - 1])
+        joints = 1 + np.flatnonzero(self._cuts(data, bounds)[bounds[1:-1] - 1])
         strings = arrays.binary_column(data, np.delete(bounds, joints)).view(pa.string())
         calls = (
             self._ids(strings[start : start + _STRINGS_PER_CALL].to_pylist())
@@ -86,5 +94,5 @@ def _splits_at_cuts(definition: dict) -> bool:
 
 def _lies_within_a_segment(token: dict) -> bool:
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    content = token["content"]
-    return content.isascii() and not looks_around and not _CUT.search(content.encode())
+    content = token["content"].encode()
+    return not (looks_around or re.search(rb"[^!-~]", content) or _CUT_BETWEEN.search(content))
