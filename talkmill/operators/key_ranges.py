@@ -20,10 +20,10 @@ _MAX_RANGES = 8
 _BAND = "bigint(64 * log2(abs(double({0})) + 1) * sign({0}))"
 
 
-def band_of(rows: DataFrame, key: str) -> Column:
-    """The band of column `key`. Keys that aren't numbers all share one."""
+def band_of(rows: DataFrame, key: str) -> str:
+    """SQL for the ``band`` of column `key`. Keys that aren't numbers all share one."""
     is_number = dict(rows.dtypes)[key] in ("int", "bigint")
-    return (F.expr(_BAND.format(key)) if is_number else F.lit(0)).alias("band")
+    return f"{_BAND.format(key) if is_number else 0} AS band"
 
 
 def band_figures(key: str) -> list[Column]:

@@ -9,9 +9,10 @@ among the chats, and whether so many predictions may refer to one chat that it n
 """
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from enum import StrEnum
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,7 @@ from talkmill.operators.cleaning import (
 )
 from talkmill.operators.dedup import first_delivered
 from talkmill.operators.key_ranges import KeyRanges, band_figures, band_of
-from talkmill.operators.lookup import find_hot_keys, lookup, narrowed
-from talkmill.operators.stacking import stacked
+from talkmill.operators.lookup import HOT_KEY_ROWS, find_hot_keys, lookup, narrowed
 from talkmill.runtime import materialize, side_by_side
 from talkmill.schemas import (
     CHATS,
@@ -52,6 +52,8 @@ _JOIN_SUFFIX = "_chat"
 
 # From this many chats per prediction on, it pays to leave unwanted chats out of the shuffle.
 _SPARSE_REFERENCES = 2
+# Up to this many predictions, one task could join them all, and no chat needs special care.
+_SMALL_BATCH = 2 * HOT_KEY_ROWS
 
 
 class ChatScope(StrEnum):
@@ -141,11 +143,11 @@ def plan_batch(
         lambda: _selected("chat", chats, chat_cutoff, ["created_time"]),
         lambda: _selected("prediction", predictions, cutoff, TIME_COLUMNS),
     )
-    profile = _Profile(new_predictions, chat_tallies | prediction_tallies)
+    profile = _Profile(new_predictions, chat_tallies + prediction_tallies)
     counts = ExportCounts(*(profile.totals[field.name] for field in fields(ExportCounts)))
     wanted = _referred_to(new_chats, counts.chats_after_filter, new_predictions, profile)
     marked = _marked(new_predictions, stored, profile, options, choose)
-    return LogBatch(counts, _completed(marked, first_delivered(wanted), profile.hot_chats))
+    return LogBatch(counts, _completed(marked, first_delivered(wanted), profile))
 
 
 class KeptChats:
@@ -163,12 +165,12 @@ def plan_micro_batch(
     """The new log rows of `predictions`, at a cost that follows them; None if they are empty."""
     predictions = _checked(predictions, PREDICTIONS)
     _require_matching_ids(chats.rows, predictions, stored)
-    profile = _Profile(predictions, {})
+    profile = _Profile(predictions, [])
     if not profile.rows:
         return None
     wanted = _referred_to(chats.rows, chats.count, predictions, profile)
     marked = _marked(predictions, stored, profile, options, first_delivered)
-    return new_rows(_completed(marked, wanted, profile.hot_chats))
+    return new_rows(_completed(marked, wanted, profile))
 
 
 class _Profile:
@@ -177,18 +179,28 @@ class _Profile:
     Each of the `tallies` has boolean columns, whose true values are counted under their names.
     """
 
-    def __init__(self, batch: DataFrame, tallies: Mapping[str, DataFrame]):
-        keys = {key: batch.select(key, band_of(batch, key)) for key in ("id", "id_chatlog")}
-        names = [name for tally in tallies.values() for name in tally.columns]
-        figures = [F.struct(*band_figures(key)).alias(key) for key in keys]
-        figures += [F.expr(f"count_if({name}) AS {name}") for name in names]
-        by_band = stacked("part", keys | dict(tallies)).groupBy("part", "band")
+    def __init__(self, batch: DataFrame, tallies: Sequence[DataFrame]):
+        keys = ("id", "id_chatlog")
+        parts = [
+            batch.selectExpr("'rows' AS tags", band_of(batch, "id"), "id", "NULL AS id_chatlog"),
+            batch.selectExpr("''", band_of(batch, "id_chatlog"), "NULL", "id_chatlog"),
+        ]
+        for tally in tallies:
+            tags = ", ".join(f"if({name}, '{name}', NULL)" for name in tally.columns)
+            parts.append(tally.selectExpr(f"concat_ws(' ', {tags})", "NULL", "NULL", "NULL"))
+        figures = (F.struct(*band_figures(key)).alias(key) for key in keys)
+        by_band = reduce(DataFrame.union, parts).groupBy("tags", "band")
         bands = by_band.agg(F.count("*").alias("rows"), *figures).collect()
 
-        self.totals = Counter({name: sum(band[name] for band in bands) for name in names})
-        self.rows = sum(band.rows for band in bands if band.part == "id")
+        self.totals = Counter()
+        for band in bands:
+            self.totals.update(dict.fromkeys(band.tags.split(), band.rows))
+        self.rows = self.totals["rows"]
         self.ids, self.references = (KeyRanges.from_bands(b[key] for b in bands) for key in keys)
-        self.hot_chats = find_hot_keys(batch, "id_chatlog", at_most=self.references.most_copies)
+        self._batch = batch
+
+    def hot_chats(self) -> list:
+        return find_hot_keys(self._batch, "id_chatlog", at_most=self.references.most_copies)
 
 
 def _checked(export: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -207,7 +219,7 @@ def _require_matching_ids(
 
 def _selected(
     kind: str, export: DataFrame, cutoff: str | None, times: Sequence[str]
-) -> tuple[DataFrame, dict[str, DataFrame]]:
+) -> tuple[DataFrame, list[DataFrame]]:
     """The rows of an export that pass the cutoff, and the tallies of its `ExportCounts`."""
     typed = parse_times(export)
     passes = is_after(typed, cutoff, times)
@@ -217,10 +229,10 @@ def _selected(
         # No scan can skip by a time that is text, so parse it once for all later passes.
         notable = materialize(notable)
     flags = [F.isnull(name).alias(f"{kind}s_without_{name}") for name in checked]
-    tallies = {
-        f"all {kind}s": export.selectExpr(f"true AS {kind}_rows"),
-        f"notable {kind}s": notable.select(passes.alias(f"{kind}s_after_filter"), *flags),
-    }
+    tallies = [
+        export.selectExpr(f"true AS {kind}_rows"),
+        notable.select(passes.alias(f"{kind}s_after_filter"), *flags),
+    ]
     return notable.where(passes) if cutoff else export, tallies
 
 
@@ -252,12 +264,13 @@ def _marked(
     marked = chosen.join(candidates.groupBy("id").agg(before), "id", "left")
     if profile.ids.count == profile.rows:
         return marked
-    null_id_before = stored.where("id IS NULL").agg(before).scalar()
+    null_id = stored.where("id IS NULL").orderBy(F.desc(STORED_BEFORE)).head()
+    null_id_before = null_id and null_id[STORED_BEFORE]
     flag = F.when(F.expr("id IS NULL"), null_id_before).otherwise(F.col(STORED_BEFORE))
     return marked.withColumn(STORED_BEFORE, flag)
 
 
-def _completed(predictions: DataFrame, kept_chats: DataFrame, hot_chats: list) -> DataFrame:
+def _completed(predictions: DataFrame, kept_chats: DataFrame, profile: _Profile) -> DataFrame:
     """Complete typed predictions with their chat and final intent, in the log's stored form.
 
     `kept_chats` has one row per id; null matches null. Where both exports have a column, the
@@ -265,6 +278,10 @@ def _completed(predictions: DataFrame, kept_chats: DataFrame, hot_chats: list) -
     """
     not_taken = {*predictions.columns, SOURCE_ORDER, EXPORT_DATE}
     chat_columns = [quoted(name) for name in kept_chats.columns if name not in not_taken]
-    chats = kept_chats.selectExpr("id AS id_chatlog", *chat_columns)
-    joined = lookup(predictions, parse_times(chats), "id_chatlog", hot_chats)
+    chats = parse_times(kept_chats.selectExpr("id AS id_chatlog", *chat_columns))
+    if profile.rows > _SMALL_BATCH:
+        joined = lookup(predictions, chats, "id_chatlog", profile.hot_chats())
+    else:
+        same_chat = predictions.id_chatlog.eqNullSafe(chats.id_chatlog)
+        joined = predictions.join(chats, same_chat, "left").drop(chats.id_chatlog)
     return times_as_text(classify(clean_scores(joined)))

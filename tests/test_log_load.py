@@ -5,8 +5,9 @@ from datetime import date, datetime
 
 import pytest
 
+from talkmill.operators import lookup
 from talkmill.operators.days import on_days
-from talkmill.plans import log_queries, log_repair, log_upsert
+from talkmill.plans import expected_sql, log_batch, log_queries, log_repair, log_upsert
 from talkmill.plans.log_batch import ChatScope, LoadOptions
 from talkmill.plans.log_catch_up import catch_up, daily_run_report
 from talkmill.plans.log_load import load_log
@@ -18,7 +19,7 @@ from talkmill.tables.checkpoint import Checkpoint
 from talkmill.tables.log import LogTable
 from talkmill.tables.store import LogStore
 from talkmill.tables.warehouse import Warehouse
-from tests.support.comparing import assert_rows, dicts, sql_rows, table_rows
+from tests.support.comparing import assert_matches_sql, assert_rows, dicts, sql_rows, table_rows
 from tests.support.frames import chat_export, frame, log_of, prediction_export
 from tests.support.watching import data_files, plan_of, stopped_after, stopped_at, unregister_day
 
@@ -167,6 +168,14 @@ def test_the_load_runs_no_python_and_reads_only_the_ids_of_the_log(spark, sample
     assert log_scans and all("ReadSchema: struct<id:bigint>" in scan for scan in log_scans)
 
 
+def test_a_batch_that_counts_as_large_gives_the_same_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(log_batch, "_SMALL_BATCH", 0)
+    monkeypatch.setattr(lookup, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 0)
+    appended = log_queries.next_load(Dataset(spark, odd_dir))
+    assert_matches_sql(appended, expected_sql.APPENDED_ROWS, odd_dir)
+
+
 def test_chat_columns_that_nobody_asks_for_are_not_read(spark, sample_dir):
     senders = log_queries.next_load(Dataset(spark, sample_dir)).select("sender_id")
     assert "message_text" not in plan_of(senders)

@@ -115,7 +115,7 @@ def test_a_crowded_bloom_filter_still_sifts_and_a_full_one_is_not_broadcast(spar
 def test_a_few_old_keys_do_not_stretch_the_range_of_a_batch():
     keys = [None, -(2**63), 1, *(3**power for power in range(20)), *range(10**10, 10**10 + 99)]
     batch = frame(list(zip(keys)), "id bigint")
-    bands = batch.groupBy(band_of(batch, "id")).agg(*band_figures("id"))
+    bands = batch.groupBy(F.expr(band_of(batch, "id"))).agg(*band_figures("id"))
     found = KeyRanges.from_bands(bands.collect())
     assert found.ranges[-1] == (10**10, 10**10 + 98) and len(found.ranges) <= 8
     assert found.count == batch.where(found.hold("id")).count() == len(keys) - 1
