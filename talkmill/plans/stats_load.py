@@ -62,12 +62,14 @@ def refresh_new_loads(
     loads = list(dict.fromkeys(writes))
     if loads:
         with history.attempt(TASK_NAME, new_id("new")) as figures:
+            # A last write that hasn't told its days may still be running, and so stays new.
+            reached = position + len(writes) - (log.journal.days_of(writes[-1]) is None)
             log.recover()
             days = _days_of(log, loads) if position else None
             for stats in tables:
                 if days != []:
                     figures.update(refresh(stats, log.read_by_day(), days))
-                stats.counts.save_journal_position(position + len(writes))
+                stats.counts.save_journal_position(reached)
     return loads
 
 

@@ -194,6 +194,14 @@ def test_daily_work_opens_no_other_days_files(warehouse, store, start):
         store.log.read().collect()
 
 
+def test_a_write_that_has_not_finished_is_looked_at_again(warehouse, store, log):
+    follow = [FallbackStats(warehouse)], store.adopt(log, None).log, store.history
+    with store.log.journal.writing("slow"):
+        assert stats_load.refresh_new_loads(*follow) == ["imported", "slow"]
+    assert stats_load.refresh_new_loads(*follow) == ["slow"]
+    assert stats_load.refresh_new_loads(*follow) == []
+
+
 def test_a_refresh_of_some_days_makes_no_claim_about_malformed_times(warehouse, log):
     assert FallbackStats(warehouse).refresh(log, [MAY_1]) == {"long_intent_rows": 1}
     assert ChatStats(warehouse).refresh(log, [MAY_1]) == {}
