@@ -41,7 +41,8 @@ def pack_by_retrieval(
     only the latter. The tokenizer defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. Each
     token lies in exactly one piece, and only the last sequence of a shard is not full. Equal scores
     go to the lesser id, and repeated rows are packed once each. A shard holds about `shard_bytes`
-    of text, and its task needs some forty times that in memory.
+    of text, and its task needs some forty times that in memory. Copies of a text are spread over
+    shards by their ids, so rows that are equal in both stay together.
 
     Per piece: ``doc_id``; ``start``, ``length`` and ``doc_tokens``, in tokens of the document;
     ``sequence_id`` (unique, with gaps) and the ``offset`` there; the BM25 ``score`` that brought it
