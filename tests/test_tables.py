@@ -281,3 +281,12 @@ def test_the_journal_tells_the_days_of_a_load_even_if_it_stopped(warehouse):
         log.append(log_of((f"{MAY_2} 10:00:00", "cy", "")), "night")
     assert log.journal.loads_from(0) == ["imported", "night"] and log.journal.loads_from(2) == []
     assert (log.days_of("imported"), log.days_of("night")) == ({MAY_1, None}, {MAY_2})
+
+
+def test_a_log_that_was_stored_by_load_is_not_opened_but_can_be_adopted(spark, warehouse):
+    folder = str(warehouse.folder / "old_logs")
+    old = frame([(1, None, "night")], "ID bigint, UPDATED_BY string, LOAD_ID string")
+    old.write.partitionBy("LOAD_ID").parquet(folder)
+    with pytest.raises(SchemaError, match="adopt its rows"):
+        LogTable(warehouse, "old_logs")
+    assert_rows(LogTable(warehouse).fill_from(spark.read.parquet(folder)).read(), [(1,)])
