@@ -39,14 +39,24 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, block_size: int = 2
         strings = stages.keep(names.withColumnRenamed("ranks", "symbols"))
         ranks = suffix_ranks(strings, depth, block_size, stages)
         spans = repeated_spans(blocks.join(ranks, "block"), min_bytes, stages)
-        # Both ends in one number; a text has fewer than 2**31 bytes.
-        packed = F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans")
-        removed = stage(spans.groupBy(*KEY).agg(packed))
+        removed = stage(_per_document(spans, min_bytes))
     no_spans = F.array().cast("array<long>")
     marked = texts.join(removed, KEY, "left").withColumn("spans", F.coalesce("spans", no_spans))
     return map_batches(marked.drop(*KEY), _cut, _RESULT)
 
 
+def _per_document(spans: DataFrame, min_bytes: int) -> DataFrame:
+    """Each document's ``spans``, each with both ends in one number.
+
+    Spans that start within `min_bytes` of each other overlap. Merging those first leaves a list
+    far shorter than its text, even if that repeats at every byte.
+    """
+    merged = spans.groupBy(*KEY, F.floor(F.col("start") / min_bytes)).agg(
+        (F.shiftleft(F.min("start"), 32) + F.max("end")).alias("span")
+    )
+    return merged.groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
+
+
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = arrays.ragged_bytes(batch["text"])
     packed, span_offsets = arrays.ragged_lists(batch["spans"])
