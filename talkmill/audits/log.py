@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkmill.functions.intents import is_too_long
-from talkmill.functions.text import stripped, without_quotes
+from talkmill.functions.text import clean_id
 from talkmill.operators.days import LOG_DATE, dated, with_log_date
 from talkmill.operators.ranking import top
 from talkmill.runtime import new_id
@@ -32,12 +32,11 @@ def preview(log: DataFrame, count: int = 10) -> DataFrame:
 
 def sender_spellings(log: DataFrame) -> DataFrame:
     """Each sender with its id free of quotes and padding, and how many spellings that id has."""
-    clean_id = F.nullif(stripped(without_quotes("sender_id")), F.lit(""))
     return (
         log.where("sender_id IS NOT NULL")
         .groupBy("sender_id")
         .agg(F.count("*").alias("row_count"))
-        .select("sender_id", clean_id.alias("clean_id"), "row_count")
+        .select("sender_id", clean_id().alias("clean_id"), "row_count")
         .withColumn("spellings", F.count("*").over(Window.partitionBy("clean_id")))
     )
 

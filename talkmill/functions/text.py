@@ -31,6 +31,11 @@ def stripped(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def clean_id(sender: Column | str = "sender_id") -> Column:
+    """The sender without quotes and padding, which all its spellings share; null if that is all."""
+    return F.nullif(stripped(without_quotes(sender)), F.lit(""))
+
+
 def phrase(column: str) -> Column:
     """The message in `column` in a form in which retypings of it are equal; null becomes empty.
 

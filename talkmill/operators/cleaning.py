@@ -11,6 +11,10 @@ from talkmill.functions.intents import known_score
 from talkmill.functions.times import parse_export_time, stored_text
 from talkmill.schemas import SCORE_COLUMNS, TIME_COLUMNS, SchemaError, quoted, with_lower_case_names
 
+# A column named like another with this prefix tells whether that one was delivered filled, before
+# it was typed. It is null where the row's file lacks the column.
+FILLED = "_filled_"
+
 
 def with_computed_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that a filter will test.
@@ -32,6 +36,21 @@ def text_times(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if name in TIME_COLUMNS and kind == "string"]
 
 
+def with_fill_marks(rows: DataFrame) -> DataFrame:
+    """Mark the text times that aren't blank, to tell unreadable from blank ones after parsing."""
+    marks = {FILLED + name: F.expr(f"nvl({name} != '', false)") for name in text_times(rows)}
+    return rows.withColumns(marks)
+
+
+def without_fill_marks(rows: DataFrame) -> DataFrame:
+    return rows.drop(*(name for name in rows.columns if name.startswith(FILLED)))
+
+
+def is_unreadable(name: str) -> Column:
+    """Whether the typed column `name` was delivered filled, and is null all the same."""
+    return F.col(FILLED + name) & F.isnull(name)
+
+
 def parse_times(rows: DataFrame) -> DataFrame:
     """Turn the time columns that are present and are text into ``timestamp_ntz``.
 

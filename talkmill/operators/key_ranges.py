@@ -39,6 +39,12 @@ class KeyRanges:
     count: int
     most_copies: int
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> KeyRanges:
+        """The ranges of column `key`, from one pass over that column."""
+        bands = rows.groupBy(F.expr(band_of(rows, key))).agg(*band_figures(key))
+        return cls.from_bands(bands.collect())
+
     @classmethod
     def from_bands(cls, bands: Iterable[Row]) -> KeyRanges:
         bands = sorted((band for band in bands if band.keys), key=lambda band: band.least)

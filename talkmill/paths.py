@@ -87,8 +87,8 @@ class SharedPath:
         return self._file_system.globStatus((self / pattern)._path) or []
 
 
-class ScratchFolder(SharedPath):
-    """A folder that is created here and now, and removed at the latest when the application ends.
+class OwnFolder(SharedPath):
+    """A folder that is created here and now. It outlasts a stop, unless its maker has removed it.
 
     It refuses a location that exists, so it can never remove anything but its own files.
     """
@@ -98,8 +98,18 @@ class ScratchFolder(SharedPath):
         if self.exists():
             raise FileExistsError(str(location))
         self.make_folder()
-        self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)
+
+
+class ScratchFolder(OwnFolder):
+    """An own folder that is removed at the latest when the application ends."""
+
+    def __init__(self, location: SharedPath):
+        super().__init__(location)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._path)

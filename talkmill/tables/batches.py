@@ -23,8 +23,12 @@ class BatchTable:
         if columns:
             self._create(columns)
 
-    def write(self, rows: DataFrame, batch_id: str) -> None:
+    def create_for(self, rows: DataFrame) -> None:
+        """Create the table with the columns of `rows`, unless it exists."""
         self._create(column_definitions(rows))
+
+    def write(self, rows: DataFrame, batch_id: str) -> None:
+        self.create_for(rows)
         self.table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(checked_batch_id(batch_id))))
 
     def read(self) -> DataFrame:

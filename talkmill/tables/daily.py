@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from talkmill.operators.days import LOG_DATE, is_among
 from talkmill.paths import SharedPath
 from talkmill.tables.batches import BATCH_ID
-from talkmill.tables.warehouse import Table, Warehouse, checked_batch_id, merging_query
+from talkmill.tables.rewrites import RewritableTable
+from talkmill.tables.warehouse import Warehouse, checked_batch_id, merging_query
 
 
 class DailyTable:
@@ -40,7 +41,7 @@ class DailyTable:
             f"{BATCH_ID} string",
             f"{LOG_DATE} date",
         ]
-        self._parts = Table(warehouse, f"{name}_parts", LOG_DATE)
+        self._parts = RewritableTable(warehouse, f"{name}_parts", LOG_DATE)
         self._parts.create(", ".join(columns), bucket_by=bucket_by, buckets=buckets)
         self._position = self._parts.folder / "_batches" / "journal-position"
         filled = f"{self._parts.name} WHERE {BATCH_ID} IS NOT NULL"
@@ -54,6 +55,7 @@ class DailyTable:
 
     def parts(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of `days`, or of all days, as their batches stored them, with ``batch_id``."""
+        self._parts.finish_rewrites()
         stored = self._parts.read().where(f"{BATCH_ID} IS NOT NULL")
         return stored if days is None else stored.where(is_among(days))
 
@@ -69,6 +71,7 @@ class DailyTable:
         Rows without a day aren't stored. The columns named in `tallies` aren't stored either, but
         are summed over all rows and returned, so that one pass also tells what was left out.
         """
+        self._parts.finish_rewrites()
         rows = rows.withColumn(BATCH_ID, F.lit(checked_batch_id(batch_id)))
         if days:
             # An overwrite skips days without rows, so each day gets a blank that readers ignore.
@@ -83,6 +86,12 @@ class DailyTable:
         self._parts.replace_partitions(rows.where(f"{LOG_DATE} IS NOT NULL"))
         return {name: tallied.get[name] or 0 for name in tallies}
 
+    def revise(self, parts: DataFrame) -> None:
+        """Replace whole days by changed `parts` of theirs; a stop loses none of their counts."""
+        sums = (F.sum(count).alias(count) for count in self._counts)
+        self._parts.finish_rewrites()
+        self._parts.overwrite(parts.groupBy(*self._keys, BATCH_ID).agg(*sums))
+
     def add(self, rows: DataFrame, batch_id: str) -> None:
         """Add the counts of `rows`, which have one row per key, exactly once per `batch_id`.
 
@@ -90,6 +99,7 @@ class DailyTable:
         """
         if self.has_batch(batch_id):
             return
+        self._parts.finish_rewrites()
         rows = rows.where(f"{LOG_DATE} IS NOT NULL").withColumn(BATCH_ID, F.lit(batch_id))
         started = self._marker(batch_id, "started")
         if started.exists():

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from talkmill import schemas
+from talkmill.paths import SharedPath
 from talkmill.tables.warehouse import Warehouse, checked_batch_id, checked_name
 
 RUNNING, SUCCESS, FAILED = "RUNNING", "SUCCESS", "FAILED"
@@ -17,11 +18,11 @@ _SCHEMA = f"{schemas.TASK_RUNS}, run_key string, figures map<string, string>"
 
 
 class RunHistory:
-    """The folder ``runs`` of a warehouse, with one JSON record per attempt of a task."""
+    """The subfolder ``runs`` of a warehouse or folder, with a JSON record per attempt of a task."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.spark = warehouse.spark
-        self.folder = warehouse.folder / "runs"
+    def __init__(self, home: Warehouse | SharedPath):
+        self.spark = home.spark
+        self.folder = (home.folder if isinstance(home, Warehouse) else home) / "runs"
 
     def read(self) -> DataFrame:
         """All attempts. One that was killed outright stays ``RUNNING``."""

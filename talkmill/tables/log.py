@@ -7,6 +7,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from talkmill.schemas import (
     require_same_type,
     with_lower_case_names,
 )
+from talkmill.tables.archive import ArchiveRecord, Move
 from talkmill.tables.journal import LoadJournal
 from talkmill.tables.rewrites import RewritableTable
 from talkmill.tables.warehouse import (
@@ -81,17 +83,26 @@ class LogTable:
     Rows without a valid time share a partition. Within a file rows are sorted by id, so a search
     for recent ids skips nearly everything. The `journal` tells which days each load wrote to. All
     readers here give lower-case names, and fail if there is no log yet.
+
+    Old days can move to an archive, a second table of this kind. Their ids still count as stored,
+    and `read_history` still has their rows.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = LOG_TABLE):
+    def __init__(
+        self, warehouse: Warehouse, name: str = LOG_TABLE, journal: LoadJournal | None = None
+    ):
         self.spark = warehouse.spark
         self._table = RewritableTable(warehouse, name, LOG_DATE.upper())
         self.name = self._table.name
-        self.journal = LoadJournal(warehouse.folder / "journals" / name)
+        self.journal = journal or LoadJournal(warehouse.folder / "journals" / name)
+        self._archive = ArchiveRecord(warehouse.folder / "archives" / name)
         if self._table.folder.has_child(f"{LOAD_ID.upper()}=*"):
             raise SchemaError(f"{self.name} is stored by load; adopt its rows into a new table")
         if self._table.has_files() and not self.exists():
             self._create(self._table.stored_columns().drop(*_OWN_COLUMNS))
+        # A log whose days have all been archived has no files to be found again by.
+        if (address := self._archive.address()) and (archive := LogTable(*address)).exists():
+            self._like(archive)
 
     def exists(self) -> bool:
         return self._table.is_registered()
@@ -99,6 +110,22 @@ class LogTable:
     def recover(self) -> None:
         """Complete what a stopped write has left, so that the catalog shows every stored row."""
         self._table.recover()
+        self._finish_moves()
+
+    def with_archive(self) -> list[LogTable]:
+        """This table, and its archive if there is one. Changes to either enter this journal."""
+        self._finish_moves()
+        address = self._archive.address()
+        return [self, LogTable(*address, self.journal)._like(self)] if address else [self]
+
+    def ids(self, load_id: str) -> DataFrame:
+        """Each stored or archived ``id``, and whether it is ``earlier`` than this load's attempts.
+
+        They include the rows that a stopped attempt wrote but never showed to the catalog.
+        """
+        for table in self.with_archive():
+            table.recover()
+        return self._history().select("id", (F.col(LOAD_ID) != load_id).alias("earlier"))
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -108,6 +135,14 @@ class LogTable:
         """All stored rows with ``log_date``. A filter on that opens no other day's files."""
         return self.read_with_lineage().drop(LOAD_ID, UPDATED_BY)
 
+    def read_history(self) -> DataFrame:
+        """Like `read_by_day`, with the archived rows too. Statistics are computed from this."""
+        return self._history().drop(LOAD_ID, UPDATED_BY)
+
+    def read_set_aside(self, columns: str) -> DataFrame:
+        """These `columns` of the old versions that rewrites have left, each with its ``folder``."""
+        return self._table.set_aside(columns)
+
     def read_with_lineage(self) -> DataFrame:
         """All stored rows with ``log_date``, ``load_id`` and ``updated_by``."""
         return with_lower_case_names(self._table.read())
@@ -122,7 +157,7 @@ class LogTable:
         days = self.journal.days_of(load_id)
         if days is None:
             is_own = (F.col(LOAD_ID) == load_id) | (F.col(UPDATED_BY) == load_id)
-            own = self.read_with_lineage().where(is_own)
+            own = self._history().where(is_own)
             days = [day for (day,) in own.selectExpr(f"string({LOG_DATE})").distinct().collect()]
         return {day and date.fromisoformat(day) for day in days}
 
@@ -170,6 +205,33 @@ class LogTable:
             self._replace(days, rows)
             written.update(day and day.isoformat() for day in days)
 
+    def overwrite(self, days: Collection[date | None], rows: DataFrame, load_id: str) -> None:
+        """Like `rewrite` for days that all keep rows, without setting their old files aside."""
+        with self.journal.writing(load_id) as written:
+            self._table.overwrite(rows, ["id"])
+            written.update(day and day.isoformat() for day in days)
+
+    def use_archive(self, warehouse: Warehouse, name: str) -> None:
+        """Make the table `name` of `warehouse` this log's archive, creating it if it is missing."""
+        archive = LogTable(warehouse, name)
+        same_folder = str(archive._table.folder) == str(self._table.folder)
+        if same_folder or archive.name.lower() == self.name.lower():
+            raise ValueError(f"{self.name} can't be its own archive")
+        _in_stored_types(self.read(), archive._like(self).read())
+        require_same_type(archive.read(), "id", self.read(), "id")
+        self._archive.save_address(warehouse, name)
+
+    def move_to_archive(self, days: Collection[date], move_id: str) -> None:
+        """Append whole `days` to the archive, then drop them here.
+
+        Whoever next writes the log or reads its history first completes a move that was stopped.
+        """
+        if not self._archive.address():
+            raise ValueError(f"{self.name} has no archive")
+        self.recover()
+        if days:
+            self._carry_out(self._archive.begin(move_id, sorted(days)))
+
     def compact(self, max_files: int = 8) -> int:
         """Merge the files of each day that has over `max_files` small ones, and count those days.
 
@@ -182,8 +244,43 @@ class LogTable:
             self._replace(days, self.read_with_lineage().where(is_on(days)))
         return len(days)
 
+    def _history(self) -> DataFrame:
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(unite, map(LogTable.read_with_lineage, self.with_archive()))
+
+    def _like(self, other: LogTable) -> LogTable:
+        """This table, created with the columns of `other` if it doesn't exist."""
+        if not self.exists():
+            self._create(other.read())
+        return self
+
+    def _finish_moves(self) -> None:
+        for move in self._archive.unfinished():
+            if not move.are_copied:
+                LogTable(*self._archive.address())._like(self)._withdraw(move)
+            self._carry_out(move)
+
+    def _carry_out(self, move: Move) -> None:
+        if not move.are_copied:
+            rows = self.read_by_day().where(is_among(move.days)).drop(LOG_DATE)
+            LogTable(*self._archive.address()).append(rows, move.move_id)
+            self._archive.mark_copied(move)
+        self._table.drop([day.isoformat() for day in move.days])
+        self._archive.mark_done(move)
+
+    def _withdraw(self, move: Move) -> None:
+        """Take out of an archive whatever part of its rows a stopped move has appended."""
+        self.recover()
+        stored, is_own = self.read_with_lineage(), F.col(LOAD_ID) == move.move_id
+        per_day = stored.where(is_among(move.days)).groupBy(LOG_DATE)
+        reached = per_day.agg(F.bool_or(is_own), F.bool_and(is_own)).collect()
+        self._table.drop([day.isoformat() for day, _, all_own in reached if all_own])
+        if shared := [day for day, any_own, all_own in reached if any_own and not all_own]:
+            self._replace(shared, stored.where(is_among(shared) & ~is_own))
+
     def _insert(self, batch: DataFrame, load_id: str) -> None:
         self._table.finish_rewrites()
+        self._finish_moves()
         if "created_time" not in batch.columns:
             batch = batch.withColumn("created_time", F.lit(None).cast("string"))
         seen = Observation()

@@ -2,14 +2,15 @@
 
 from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from talkmill.paths import SharedPath
+from talkmill.paths import OwnFolder, SharedPath
 from talkmill.runtime import materialized, new_id, session_settings
 from talkmill.schemas import quoted
-from talkmill.tables.warehouse import WRITE_SETTINGS, Table, Warehouse, checked_name
+from talkmill.tables.warehouse import FILE_FORMATS, WRITE_SETTINGS, Table, Warehouse, checked_name
 
 # Moves and catalog calls wait far more than they work.
 _PARALLEL_SWITCHES = 16
@@ -22,8 +23,8 @@ class RewritableTable(Table):
     Here the successor is completed in a folder of its own under ``<name>_versions``, and only then
     is the catalog pointed at it. `recover` finishes the switches that a stop has left over.
 
-    Nothing is deleted. Replaced folders move to ``_superseded`` in the warehouse, where they allow
-    going back until their owner expires them.
+    Replaced folders move to ``_superseded`` in the warehouse, where they allow going back until
+    their owner expires them. Where no old version may stay, there is `overwrite`.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, partition: str):
@@ -52,8 +53,43 @@ class RewritableTable(Table):
         writer = rows.selectExpr(*columns).write.partitionBy(self.partition)
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
             writer.save(str(self._rewrites / occasion), self.table_format)
-        (self._rewrites / f"{occasion}.pending").publish_text("\n".join(values))
-        self.finish_rewrites()
+        self._publish(occasion, values)
+
+    def drop(self, values: Collection[str]) -> None:
+        """Take the partitions `values`, which aren't null, out of the table."""
+        if self.is_plain_files:
+            self._publish(new_id("rewrite"), values)
+        elif values:
+            listed = ", ".join(map(_literal, values))
+            self.spark.sql(f"DELETE FROM {self.name} WHERE {self.partition} IN ({listed})")
+
+    def overwrite(self, rows: DataFrame, order: Collection[str] = ()) -> None:
+        """Replace the partitions of `rows`, which may come from this table, keeping no old version.
+
+        This is Spark's own overwrite, fed from a complete copy of the new rows. If it is stopped, a
+        partition may be missing until `recover` repeats it from that copy.
+        """
+        copy = OwnFolder(self._rewrites / new_id("overwrite"))
+        in_order = self.clustered(rows).sortWithinPartitions(self.partition, *order)
+        in_order.write.parquet(str(copy / "rows"))
+        marker = self._rewrites / f"{copy.name}.overwriting"
+        marker.publish_text("\n".join(order))
+        self._overwrite_from(copy, marker)
+        copy.remove()
+
+    def set_aside(self, columns: str) -> DataFrame:
+        """These `columns` of all superseded or never published files, each with its ``folder``."""
+        homes = [str(home) for home in (self._superseded, self._rewrites) if home.has_child("*/*")]
+        if not (homes and self.is_plain_files):
+            return self.spark.createDataFrame([], f"{columns}, folder string")
+        reader = self.spark.read.schema(columns).option("recursiveFileLookup", True)
+        occasion = r"^.*/_(superseded|rewrites)/[^/]+/[^/]+"
+        folder = F.regexp_extract("_metadata.file_path", occasion, 0)
+        by_format = (
+            reader.load(homes, kind, pathGlobFilter=f"*.{kind}").withColumn("folder", folder)
+            for kind in FILE_FORMATS
+        )
+        return reduce(DataFrame.union, by_format)
 
     def recover(self) -> None:
         unknown = self.unregistered(self._versions)
@@ -70,6 +106,10 @@ class RewritableTable(Table):
             with ThreadPoolExecutor(_PARALLEL_SWITCHES) as pool:
                 list(pool.map(partial(self._switch, occasion), pending.read_text().splitlines()))
             pending.move_to(self._rewrites / occasion / pending.name)
+        for marker in self._rewrites.children("*.overwriting"):
+            copy = self._rewrites / marker.name.removesuffix(".overwriting")
+            self._overwrite_from(copy, marker)
+            copy.move_to(self._superseded / copy.name)
 
     def retire(self) -> None:
         """Take the table out of the catalog and set its files aside, to make room for a new one."""
@@ -83,6 +123,15 @@ class RewritableTable(Table):
             if folder.exists():
                 folder.move_to(self._superseded / occasion / folder.name)
 
+    def _publish(self, occasion: str, values: Collection[str]) -> None:
+        (self._rewrites / f"{occasion}.pending").publish_text("\n".join(values))
+        self.finish_rewrites()
+
+    def _overwrite_from(self, copy: SharedPath, marker: SharedPath) -> None:
+        rows, order = self.spark.read.parquet(str(copy / "rows")), marker.read_text().splitlines()
+        self.replace_partitions(rows.sortWithinPartitions(self.partition, *order))
+        marker.move_to(copy / marker.name)
+
     def _switch(self, occasion: str, value: str) -> None:
         name = self._folder_name(value)
         written, current = self._rewrites / occasion / name, self._versions / name / occasion
@@ -107,5 +156,8 @@ class RewritableTable(Table):
         return f"{self.partition}={value}"
 
     def _spec(self, value: str) -> str:
-        safe_value = checked_name(value, r"[\w.-]+")
-        return f"PARTITION ({self.partition} = '{safe_value}')"
+        return f"PARTITION ({self.partition} = {_literal(value)})"
+
+
+def _literal(value: str) -> str:
+    return "'" + checked_name(value, r"[\w.-]+") + "'"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from talkmill.functions.intents import MAX_GROUP_LENGTH, intent_label, is_fallback, is_too_long
 from talkmill.functions.text import user_id
 from talkmill.operators.days import LOG_DATE, on_days, with_log_date
+from talkmill.operators.listed_users import IS_LISTED, ListedUsers
 from talkmill.operators.lookup import narrowed
 from talkmill.runtime import materialized, new_id
 from talkmill.tables.batches import BATCH_ID
@@ -96,6 +97,26 @@ class ChatStats(DailyStats):
             self._users.add(merged.withColumn("first_seen", first_seen), batch_id)
         self.counts.add(self._counts_of(batch_id, days), batch_id)
 
+    def erase(self, users: ListedUsers) -> list[date]:
+        """Take `users` out of the sets, and return the days that had any. Message counts stay.
+
+        The sets change last, so that after a stop they still tell which days are left to do.
+        """
+        if self._hashed:
+            raise ValueError(f"{self.name} holds no user ids; refresh it from the erased log")
+        days = sorted(users.rows_per(self._users.parts(), LOG_DATE))
+        if days:
+            anonymous = users.marked(self._users.parts(days)).withColumns(
+                {
+                    "sender_id": F.expr(f"if({IS_LISTED}, NULL, sender_id)"),
+                    "first_seen": F.expr(f"if({IS_LISTED}, 0, first_seen)"),
+                }
+            )
+            as_counts = {"messages": "total_messages", "first_seen": "unique_users"}
+            self.counts.revise(anonymous.withColumnsRenamed(as_counts))
+            self._users.revise(anonymous)
+        return days
+
     def _per_user(self, log: DataFrame) -> DataFrame:
         """Messages per day and user; rows without a day or a user are counted under null."""
         member = F.when(user_id().isNotNull(), F.hash("sender_id")) if self._hashed else user_id()

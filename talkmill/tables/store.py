@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from talkmill.tables.catalog_log import CatalogLog
 from talkmill.tables.checkpoint import Checkpoint
 from talkmill.tables.history import RunHistory
 from talkmill.tables.log import LOG_TABLE, LogTable
@@ -16,7 +17,7 @@ from talkmill.tables.warehouse import Warehouse
 class LogStore:
     """A log table with its checkpoint and the run history."""
 
-    log: LogTable
+    log: LogTable | CatalogLog
     checkpoint: Checkpoint
     history: RunHistory
 
@@ -29,6 +30,15 @@ class LogStore:
         checkpoint = Checkpoint(warehouse.spark, folder)
         return cls(LogTable(warehouse, table), checkpoint, RunHistory(warehouse))
 
+    @classmethod
+    def of_table(
+        cls, spark: SparkSession, table: str, checkpoint_folder: str, table_format: str = "parquet"
+    ) -> LogStore:
+        """The store of the caller's own `table`. All bookkeeping goes to the checkpoint folder."""
+        checkpoint = Checkpoint(spark, checkpoint_folder)
+        log = CatalogLog(spark, table, table_format, checkpoint.folder / "appends")
+        return cls(log, checkpoint, RunHistory(checkpoint.folder))
+
     def adopt(self, log_rows: DataFrame, cutoff: str | None) -> LogStore:
         """Fill a new store from an existing log, row for row, and go on from that log's cutoff."""
         self.log.fill_from(log_rows)

@@ -29,7 +29,7 @@ FILE_FORMATS = ("parquet", "orc")
 # How folders and the catalog spell a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_DOTTED_NAME = r"\w+(\.\w+)*"
+DOTTED_NAME = r"\w+(\.\w+)*"
 
 
 def checked_name(name: str, pattern: str = r"\w+") -> str:
@@ -56,8 +56,8 @@ class Warehouse:
         self, spark: SparkSession, namespace: str, folder: str, table_format: str = "parquet"
     ):
         self.spark = spark
-        self.namespace = checked_name(namespace, _DOTTED_NAME)
-        self.table_format = checked_name(table_format, _DOTTED_NAME)
+        self.namespace = checked_name(namespace, DOTTED_NAME)
+        self.table_format = checked_name(table_format, DOTTED_NAME)
         self.folder = SharedPath(spark, folder).absolute()
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :folder",
@@ -149,14 +149,20 @@ class Table:
         return rows.hint("rebalance", self.partition)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        given = {name.lower() for name in rows.columns}
-        values = [
-            quoted(name) if name.lower() in given else f"NULL AS {quoted(name)}"
-            for name in self.spark.table(self.name).columns
-        ]
-        settings = WRITE_SETTINGS | {_COMMIT_NUMBER: str(secrets.randbits(31))}
-        with session_settings(rows.sparkSession, settings):
-            rows.selectExpr(*values).write.insertInto(self.name, overwrite=overwrite)
+        insert_by_name(rows, self.name, self.spark.table(self.name).columns, overwrite=overwrite)
+
+
+def insert_by_name(
+    rows: DataFrame, table: str, columns: Sequence[str], *, overwrite: bool = False
+) -> None:
+    """Insert `rows` into a table with these `columns`; those that the rows lack become null."""
+    given = {name.lower() for name in rows.columns}
+    values = [
+        quoted(name) if name.lower() in given else f"NULL AS {quoted(name)}" for name in columns
+    ]
+    settings = WRITE_SETTINGS | {_COMMIT_NUMBER: str(secrets.randbits(31))}
+    with session_settings(rows.sparkSession, settings):
+        rows.selectExpr(*values).write.insertInto(table, overwrite=overwrite)
 
 
 def store_partitioned(
