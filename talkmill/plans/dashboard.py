@@ -50,6 +50,27 @@ def intent_history(fallback_stats: DataFrame) -> DataFrame:
     )
 
 
+def intent_lifespans(fallback_stats: DataFrame) -> DataFrame:
+    """When each intent group appeared and first peaked, its longest pause, and its silence since.
+
+    Silence is counted up to the table's latest day. A group has one row a day, so none is large,
+    and on a table bucketed by group its rows aren't shuffled.
+    """
+    day_before = F.lag(LOG_DATE).over(Window.partitionBy("intent_group").orderBy(LOG_DATE))
+    days = fallback_stats.withColumn("gap", F.datediff(LOG_DATE, day_before) - 1)
+    spans = days.groupBy("intent_group").agg(
+        F.min(LOG_DATE).alias("first_day"),
+        F.max(LOG_DATE).alias("last_day"),
+        F.count("*").alias("active_days"),
+        F.sum("total_queries").alias("total_queries"),
+        F.min_by(LOG_DATE, F.struct(-F.col("total_queries"), LOG_DATE)).alias("peak_day"),
+        F.max("total_queries").alias("peak_queries"),
+        F.expr("nvl(max(gap), 0) AS longest_gap_days"),
+    )
+    latest_day = fallback_stats.agg(F.max(LOG_DATE)).scalar()
+    return spans.withColumn("silent_days", F.datediff(latest_day, "last_day"))
+
+
 def all_charts(chat_stats: DataFrame, fallback_stats: DataFrame) -> DataFrame:
     """The three charts in one frame: ``chart``, ``label``, ``total``, ``place`` and ``share``."""
     days = chat_stats.select(

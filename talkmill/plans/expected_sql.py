@@ -217,5 +217,25 @@ FROM (SELECT intent_group, log_date, count(*) AS queries FROM {grouped_rows()} G
 GROUP BY intent_group
 """
 
+INTENT_LIFESPANS = f"""
+WITH days AS ({FALLBACK_STATS})
+SELECT intent_group, min(log_date) AS first_day, max(log_date) AS last_day,
+       count(*) AS active_days, sum(queries)::BIGINT AS total_queries,
+       first(log_date ORDER BY queries DESC, log_date) AS peak_day, max(queries) AS peak_queries,
+       coalesce(max(next_day - log_date - 1), 0)::INT AS longest_gap_days,
+       ((SELECT max(log_date) FROM days) - max(log_date))::INT AS silent_days
+FROM (SELECT intent_group, log_date, total_queries AS queries,
+             (SELECT min(log_date) FROM days later
+              WHERE later.intent_group = d.intent_group AND later.log_date > d.log_date) AS next_day
+      FROM days d)
+GROUP BY intent_group
+"""
+
+LOG_AND_ARCHIVE = f"""
+SELECT *, if({exact_time("created_time")} < DATE '2024-04-22', 'archive', 'log') AS stored_in
+FROM processed_logs
+UNION ALL SELECT *, 'log' FROM ({APPENDED_ROWS})
+"""
+
 CHARTS_FROM_EXPORTS = _charts(f"({FIRST_LOAD_ROWS})")
 CHARTS_AFTER_LOAD = _charts(LOG_AFTER_LOAD)

@@ -13,17 +13,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from enum import StrEnum
 from functools import reduce
+from math import inf
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.operators.classify import classify
 from talkmill.operators.cleaning import (
+    FILLED,
     clean_scores,
     is_after,
+    is_unreadable,
     parse_times,
     text_times,
     times_as_text,
+    with_fill_marks,
+    without_fill_marks,
 )
 from talkmill.operators.dedup import first_delivered
 from talkmill.operators.key_ranges import KeyRanges, band_figures, band_of
@@ -41,7 +47,8 @@ from talkmill.schemas import (
     require_same_type,
     with_lower_case_names,
 )
-from talkmill.tables.log import LOAD_ID, LogTable, SchemaPolicy
+from talkmill.tables.catalog_log import CatalogLog
+from talkmill.tables.log import LogTable, SchemaPolicy
 
 # Null for a new id. Otherwise, whether it was stored before this load rather than by an earlier,
 # stopped attempt of this very load.
@@ -76,7 +83,7 @@ class LoadOptions:
 class ExportCounts:
     """The rows of both exports, how many pass the cutoff, and how many lack an id or a time.
 
-    A value is lacking if it was blank or could not be read.
+    A value is lacking if it was blank or could not be read. The latter are also counted alone.
     """
 
     chat_rows: int
@@ -88,6 +95,11 @@ class ExportCounts:
     predictions_without_id: int
     predictions_without_created_time: int
     predictions_without_last_updated_time: int
+    chats_with_unreadable_id: int
+    chats_with_unreadable_created_time: int
+    predictions_with_unreadable_id: int
+    predictions_with_unreadable_created_time: int
+    predictions_with_unreadable_last_updated_time: int
 
 
 @dataclass(frozen=True)
@@ -103,15 +115,9 @@ def new_rows(marked_rows: DataFrame) -> DataFrame:
     return marked_rows.where(f"{STORED_BEFORE} IS NULL").drop(STORED_BEFORE)
 
 
-def stored_ids(log: LogTable, load_id: str) -> DataFrame | None:
-    """The log's ids as `plan_batch` takes them for one load; None if there is no log yet.
-
-    They include the rows that a stopped attempt wrote but never showed to the catalog.
-    """
-    if not log.exists():
-        return None
-    log.recover()
-    return log.read_with_lineage().select("id", (F.col(LOAD_ID) != load_id).alias(STORED_BEFORE))
+def stored_ids(log: LogTable | CatalogLog, load_id: str) -> DataFrame | None:
+    """The log's ids as `plan_batch` takes them for one load; None if there is no log yet."""
+    return log.ids(load_id).toDF("id", STORED_BEFORE) if log.exists() else None
 
 
 def pending_rows(
@@ -150,13 +156,21 @@ def plan_batch(
     return LogBatch(counts, _completed(marked, first_delivered(wanted), profile))
 
 
+@dataclass(frozen=True)
 class KeptChats:
-    """The first delivered row of each chat, stored once in the order of ids for many batches."""
+    """The first delivered row of each chat, stored once in the order of ids for many batches.
+
+    Without a `count`, they are taken to be far more than any batch refers to.
+    """
+
+    rows: DataFrame
+    count: float = inf
 
-    def __init__(self, chats: DataFrame):
+    @classmethod
+    def from_export(cls, chats: DataFrame) -> Self:
         # The choice leaves each partition sorted by id, so that ranges of ids skip most pages.
-        self.rows = materialize(first_delivered(_checked(chats, CHATS)))
-        self.count = self.rows.count()
+        rows = materialize(first_delivered(without_fill_marks(_checked(chats, CHATS))))
+        return cls(rows, rows.count())
 
 
 def plan_micro_batch(
@@ -221,7 +235,7 @@ def _selected(
     kind: str, export: DataFrame, cutoff: str | None, times: Sequence[str]
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The rows of an export that pass the cutoff, and the tallies of its `ExportCounts`."""
-    typed = parse_times(export)
+    typed = parse_times(with_fill_marks(export))
     passes = is_after(typed, cutoff, times)
     checked = [name for name in ("id", *times) if name in typed.columns]
     notable = typed.where(passes | F.expr(" OR ".join(f"{name} IS NULL" for name in checked)))
@@ -229,11 +243,13 @@ def _selected(
         # No scan can skip by a time that is text, so parse it once for all later passes.
         notable = materialize(notable)
     flags = [F.isnull(name).alias(f"{kind}s_without_{name}") for name in checked]
+    marked = [name for name in checked if FILLED + name in typed.columns]
+    flags += [is_unreadable(name).alias(f"{kind}s_with_unreadable_{name}") for name in marked]
     tallies = [
         export.selectExpr(f"true AS {kind}_rows"),
         notable.select(passes.alias(f"{kind}s_after_filter"), *flags),
     ]
-    return notable.where(passes) if cutoff else export, tallies
+    return without_fill_marks(notable.where(passes) if cutoff else export), tallies
 
 
 def _referred_to(chats: DataFrame, count: int, batch: DataFrame, profile: _Profile) -> DataFrame:

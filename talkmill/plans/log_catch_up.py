@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talkmill.operators.cleaning import parse_times
+from talkmill.operators.cleaning import parse_times, with_fill_marks
 from talkmill.plans.log_batch import LoadOptions
 from talkmill.plans.log_load import TASK_NAME, load_log
 from talkmill.runtime import materialize
@@ -61,7 +61,7 @@ def daily_run_report(store: LogStore) -> DataFrame:
 
 def _typed_copy(export: DataFrame) -> DataFrame:
     """Each run looks at all earlier exports again. Typed and sorted, a cutoff skips most rows."""
-    typed = parse_times(export).hint("rebalance", EXPORT_DATE)
+    typed = parse_times(with_fill_marks(export)).hint("rebalance", EXPORT_DATE)
     return materialize(typed.sortWithinPartitions(EXPORT_DATE, *landing_order(typed)))
 
 

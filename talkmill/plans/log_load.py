@@ -4,6 +4,7 @@ Data is written before the checkpoint, and ids that the log holds are never writ
 can stop at any point and simply be repeated: it appends whatever is still missing.
 """
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -20,6 +21,7 @@ from talkmill.plans.log_batch import (
     stored_ids,
 )
 from talkmill.runtime import new_id
+from talkmill.tables.catalog_log import CatalogLog
 from talkmill.tables.store import LogStore
 
 TASK_NAME = "log_load"
@@ -78,6 +80,7 @@ def load_log(
     store: LogStore,
     options: LoadOptions = LoadOptions(),
     load_id: str | None = None,
+    source_figures: Mapping[str, object] | None = None,
 ) -> LoadReport:
     """Load what is newer than the checkpoint, or everything if there is none yet.
 
@@ -88,9 +91,12 @@ def load_log(
     Pass the scheduler's run id as `load_id`: a retry under the same id counts the rows of the
     stopped attempt as its own, and so ends with the same report and checkpoint as an undisturbed
     run. Under a new id the log ends the same; the checkpoint may stay behind, which does no harm.
+
+    `source_figures`, what the reader of the exports found, are stored with the run's record.
     """
     load_id = load_id or new_id("load")
     with store.history.attempt(TASK_NAME, load_id) as figures:
+        figures.update(source_figures or {})
         cutoff = store.checkpoint.read()
         batch = plan_batch(chats, predictions, stored_ids(store.log, load_id), cutoff, options)
         if batch.counts.predictions_after_filter:
@@ -102,5 +108,7 @@ def load_log(
             report = LoadReport(*asdict(batch.counts).values(), load_id, cutoff, cutoff)
         if report.cutoff_after != cutoff:
             store.checkpoint.save(report.cutoff_after)
+        if isinstance(store.log, CatalogLog):
+            store.log.settle()
         figures.update(asdict(report))
     return report

@@ -4,17 +4,19 @@ The folder is only read. Each job writes to a scratch warehouse in the cluster's
 starting from a copy of the log where it needs one, and returns what it stored there.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talkmill import schemas
 from talkmill.operators.days import LOG_DATE
-from talkmill.plans import log_repair
+from talkmill.plans import log_archive, log_repair
 from talkmill.plans.log_batch import ChatScope, LoadOptions, pending_rows
 from talkmill.plans.log_catch_up import catch_up, daily_run_report
 from talkmill.plans.log_load import load_log
 from talkmill.plans.log_upsert import upsert_log, with_outcome
-from talkmill.sources.dataset import Dataset
+from talkmill.sources.dataset import RUN_DATE, Dataset
 from talkmill.sources.exports import read_export
 from talkmill.tables.store import LogStore
 from talkmill.tables.warehouse import Warehouse
@@ -95,6 +97,17 @@ def upsert_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_outcome(store.log, report.load_id)
 
 
+def archive_old_days(
+    spark: SparkSession, data_dir: str, first_day_to_keep: date = RUN_DATE - timedelta(weeks=1)
+) -> DataFrame:
+    """Archive old days and run the daily load; return both tables' rows, and where each is."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    store = working_copy(data, warehouse)
+    log_archive.archive_old_days(store, first_day_to_keep, warehouse)
+    load_log(data.chats(), data.predictions(), store)
+    return log_archive.with_place(store.log)
+
+
 def remove_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with one row per id, and how many copies each id had."""
     log = Dataset(spark, data_dir).log()

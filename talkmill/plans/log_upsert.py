@@ -89,7 +89,8 @@ def _merge(
     with materialized(batch.rows) as changes:
         report = batch.report(load_id, cutoff)
         if known_ids := report.already_stored:
-            updated_rows = _update(log, changes.where(STORED_BEFORE), known_ids, load_id)
+            for table in log.with_archive():
+                updated_rows += _update(table, changes.where(STORED_BEFORE), known_ids, load_id)
         if report.written_rows:
             log.append(new_rows(changes), load_id)
     return report, updated_rows
@@ -103,6 +104,8 @@ def _update(log: LogTable, changes: DataFrame, changed_ids: int, load_id: str) -
     columns = [name for name in (*UPDATED_COLUMNS, UPDATED_BY) if name in in_both]
     updates = changes.select("id", F.struct(*columns).alias("_update"))
     rows_per_day = _rows_per_day(stored, updates.select("id"), changed_ids)
+    if not rows_per_day:
+        return 0
     touched = stored.where(is_on(rows_per_day))
     if changed_ids <= MAX_BROADCAST_UPDATES:
         matched = touched.join(F.broadcast(updates), "id", "left")

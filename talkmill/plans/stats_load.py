@@ -68,7 +68,7 @@ def refresh_new_loads(
             days = _days_of(log, loads) if position else None
             for stats in tables:
                 if days != []:
-                    figures.update(refresh(stats, log.read_by_day(), days))
+                    figures.update(refresh(stats, log.read_history(), days))
                 stats.counts.save_journal_position(reached)
     return loads
 
@@ -79,7 +79,7 @@ def refresh_touched_days(stats: DailyStats, log: LogTable, load_id: str) -> list
     The log itself knows those days, so a stopped refresh can be completed later.
     """
     if days := _days_of(log, [load_id]):
-        refresh(stats, log.read_by_day(), days)
+        refresh(stats, log.read_history(), days)
     return days
 
 

@@ -147,6 +147,13 @@ def intent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.intent_history(stats.read())
 
 
+def intent_lifespans(spark: SparkSession, data_dir: str, buckets: int = 3) -> DataFrame:
+    """When each intent group appeared, peaked and fell silent, from a table bucketed by group."""
+    stats = FallbackStats(Warehouse.scratch(spark), bucketed=True, buckets=buckets)
+    stats_load.refresh(stats, Dataset(spark, data_dir).log())
+    return dashboard.intent_lifespans(stats.read())
+
+
 def exports_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw exports through a new log and the daily tables to the three charts."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)

@@ -1,23 +1,26 @@
 """The log load from spreadsheets, the form in which the exports are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from talkmill.plans.log_batch import LoadOptions
-from talkmill.plans.log_load import LoadReport, load_log
+from talkmill.plans.log_load import TASK_NAME, LoadReport, load_log
 from talkmill.runtime import materialize
 from talkmill.schemas import CHATS, PREDICTIONS, ExportLayout
 from talkmill.sources import workbooks
+from talkmill.sources.cell_quality import CELL_QUALITY, cell_quality
 from talkmill.tables.batches import BatchTable
+from talkmill.tables.history import RunHistory
 from talkmill.tables.store import LogStore
 
 
-def export_from_sheets(sheets: DataFrame, layout: ExportLayout) -> DataFrame:
-    """One kind of unpacked workbooks as an export, typed once for the load's several passes.
+def rows_from_sheets(sheets: DataFrame, layout: ExportLayout) -> DataFrame:
+    """The marked rows of one kind of unpacked workbooks, typed once for the load's several passes.
 
     Columns beyond the layout pass through under their inferred types.
     """
-    rows = workbooks.typed_rows(sheets, layout, workbooks.extra_columns(sheets, layout))
-    return materialize(workbooks.as_export(rows))
+    extra = workbooks.extra_columns(sheets, layout)
+    return materialize(workbooks.typed_rows(sheets, layout, extra, marked=True))
 
 
 def read_workbook_export(
@@ -25,7 +28,7 @@ def read_workbook_export(
 ) -> DataFrame:
     """The workbook at `path`, or all workbooks under it, as one export with all of its columns."""
     sheets = workbooks.read_workbook_folder(spark, path, quarantine, layout.kind)
-    return export_from_sheets(sheets, layout)
+    return workbooks.as_export(rows_from_sheets(sheets, layout))
 
 
 def load_workbook_folder(
@@ -42,12 +45,21 @@ def load_workbook_folder(
     Unusable files are listed in `quarantine` with the reason, and don't stop the load. Ids that
     don't fit `id_type` become null and are counted in the report; with ``string`` all ids fit.
     With `extra_columns`, columns of unknown names pass through, at the cost of a second pass.
+    The run's record also tells where cells were unreadable; see `recorded_cell_quality`.
     """
     spark, layouts = store.log.spark, [CHATS.with_ids(id_type), PREDICTIONS.with_ids(id_type)]
     if extra_columns:
         sheets = workbooks.read_workbook_folder(spark, folder, quarantine)
-        exports = [export_from_sheets(sheets, layout) for layout in layouts]
+        typed = [rows_from_sheets(sheets, layout) for layout in layouts]
     else:
-        typed = workbooks.read_typed_folder(spark, folder, quarantine, layouts)
-        exports = map(workbooks.as_export, typed)
-    return load_log(*exports, store, options)
+        typed = workbooks.read_typed_folder(spark, folder, quarantine, layouts, marked=True)
+    per_column = cell_quality({layout.kind: rows for layout, rows in zip(layouts, typed)})
+    figures = {"cell_quality": [column.asDict() for column in per_column.collect()]}
+    return load_log(*map(workbooks.as_export, typed), store, options, source_figures=figures)
+
+
+def recorded_cell_quality(history: RunHistory) -> DataFrame:
+    """What the latest load of a workbook folder recorded of its ids, scores and times."""
+    loads = history.read().where(f"task_name = '{TASK_NAME}' AND figures.cell_quality IS NOT NULL")
+    recorded = F.from_json("figures.cell_quality", f"array<struct<{CELL_QUALITY}>>")
+    return loads.orderBy(F.desc("run_id")).limit(1).select(F.inline(recorded))

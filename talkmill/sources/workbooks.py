@@ -7,7 +7,7 @@ Three shapes of DataFrame pass between these functions:
 * *rows*: typed export rows, with the ``file_id`` and ``row_no`` that give their source order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +16,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from talkmill.functions.times import from_serial_days, parse_export_time
+from talkmill.operators.cleaning import FILLED
 from talkmill.operators.lookup import find_hot_keys, lookup
 from talkmill.runtime import materialize, new_id, session_settings
 from talkmill.schemas import (
     CHATS,
     ID_COLUMNS,
     PREDICTIONS,
+    SCORE_COLUMNS,
     SOURCE_ORDER,
     TIME_COLUMNS,
     ExportLayout,
@@ -117,11 +119,16 @@ def read_workbook_folder(
 
 
 def read_typed_folder(
-    spark: SparkSession, path: str, quarantine: BatchTable, layouts: Sequence[ExportLayout]
+    spark: SparkSession,
+    path: str,
+    quarantine: BatchTable,
+    layouts: Sequence[ExportLayout],
+    *,
+    marked: bool = False,
 ) -> list[DataFrame]:
     """The *rows* of each layout under `path`, unpacked and typed in one pass and stored once.
 
-    Unusable files are listed in `quarantine`.
+    Unusable files are listed in `quarantine`. For `marked`, see `typed_rows`.
     """
     types = {name: kind for layout in layouts for name, kind in _field_types(layout, {}).items()}
     with session_settings(spark, scan_settings(spark)):
@@ -130,14 +137,21 @@ def read_typed_folder(
         is_usable = F.col("verdict") == "ok"
         sheets = sheets.where(is_usable | (F.col("part") == 0))
         sheets = sheets.withColumn("rows", F.when(is_usable, F.col("rows")))
-        landed = materialize(_typed(sheets, types, _FILE_FACTS, F.inline_outer("rows")))
+        landed = materialize(_typed(sheets, types, _FILE_FACTS, F.inline_outer("rows"), marked))
     quarantine.write(unusable(landed), new_id("read"))
-    return [
-        landed.where(is_usable & (F.col("export_kind") == layout.kind)).select(
-            "file_id", "row_no", *_field_types(layout, {})
-        )
-        for layout in layouts
-    ]
+
+    def rows_of(layout: ExportLayout) -> DataFrame:
+        names = list(_field_types(layout, {}))
+        marks = [FILLED + name for name in fallible(names) if marked]
+        own = landed.where(is_usable & (F.col("export_kind") == layout.kind))
+        return own.select("file_id", "row_no", *names, *marks)
+
+    return list(map(rows_of, layouts))
+
+
+def fallible(names: Iterable[str]) -> list[str]:
+    """The ids, scores and times among `names`: the known columns whose cells can be unreadable."""
+    return [name for name in names if name in (*ID_COLUMNS, *SCORE_COLUMNS, *TIME_COLUMNS)]
 
 
 def file_verdicts(sheets: DataFrame) -> DataFrame:
@@ -161,15 +175,19 @@ def validate(files: DataFrame, quarantine: BatchTable) -> DataFrame:
 
 
 def typed_rows(
-    sheets: DataFrame, layout: ExportLayout, extra: Mapping[str, str] | None = None
+    sheets: DataFrame,
+    layout: ExportLayout,
+    extra: Mapping[str, str] | None = None,
+    *,
+    marked: bool = False,
 ) -> DataFrame:
     """The *rows* of all usable files of one kind, with the layout's fields and the `extra` ones.
 
     Headers match in any case and order. Absent columns, blank cells, and cells that don't fit the
-    column's type are null.
+    column's type are null. With `marked`, `fallible` columns get a mark that tells these apart.
     """
     usable = sheets.where((F.col("export_kind") == layout.kind) & (F.size(_missing(layout)) == 0))
-    return _typed(usable, _field_types(layout, extra or {}), ["file_id"], F.inline("rows"))
+    return _typed(usable, _field_types(layout, extra or {}), ["file_id"], F.inline("rows"), marked)
 
 
 def row_schema(layout: ExportLayout) -> str:
@@ -233,11 +251,20 @@ def _with_verdict(sheets: DataFrame) -> DataFrame:
 
 
 def _typed(
-    sheets: DataFrame, types: Mapping[str, str], carried: Sequence[str], each_row: Column
+    sheets: DataFrame,
+    types: Mapping[str, str],
+    carried: Sequence[str],
+    each_row: Column,
+    marked: bool,
 ) -> DataFrame:
     """The `carried` columns of `sheets`, and the number and typed cells of `each_row`."""
     wanted = F.lit([name.upper() for name in types])
     positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    marks = {
+        FILLED + name: f"if(positions[{at}] < 0, NULL, get(cells, positions[{at}]) IS NOT NULL)"
+        for at, name in enumerate(types)
+        if marked and name in fallible(types)
+    }
     cells = (
         sheets.withColumn("positions", positions)
         .select(*carried, "positions", each_row)
@@ -245,12 +272,13 @@ def _typed(
             *carried,
             "row_no",
             *(f"get(cells, positions[{at}]) AS {quoted(name)}" for at, name in enumerate(types)),
+            *(f"{mark} AS {name}" for name, mark in marks.items()),
         )
     )
     kinds = {f"_kind_{name}": F.expr(f"{quoted(name)}.kind") for name in types}
     contents = {name: F.expr(f"{quoted(name)}.content") for name in types}
     values = [_value(name, kind).alias(name) for name, kind in types.items()]
-    return cells.withColumns(kinds | contents).select(*carried, "row_no", *values)
+    return cells.withColumns(kinds | contents).select(*carried, "row_no", *values, *marks)
 
 
 def _field_types(layout: ExportLayout, extra: Mapping[str, str]) -> dict[str, str]:

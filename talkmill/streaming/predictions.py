@@ -32,7 +32,7 @@ def stream_log_load(
     itself remembers which ids were seen. The chats are read and deduplicated once, with the first
     batch, so where they keep arriving too, start the stream on a schedule and without an interval.
     """
-    kept_chats = cache(partial(KeptChats, chats))
+    kept_chats = cache(partial(KeptChats.from_export, chats))
 
     def append(batch: DataFrame, batch_id: str) -> None:
         rows = plan_micro_batch(kept_chats(), batch, stored_ids(log, batch_id), options)

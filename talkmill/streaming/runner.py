@@ -33,15 +33,19 @@ def stream_export(
     schema: str,
     files_per_batch: int,
     file_format: str = "parquet",
+    *,
+    by_path: bool = False,
 ) -> DataFrame:
     """Like `stream_folder`, for an export. If `schema` has no ``src_ord``, one is derived.
 
-    It orders rows by their file's time and name, and then by their place in the file.
+    It orders rows by their file's time and path, or with `by_path` by its path alone, and then by
+    their place in the file.
     """
     rows = stream_folder(spark, folder, schema, files_per_batch, file_format)
     if SOURCE_ORDER in map(str.lower, rows.columns):
         return rows
-    block = (f"_metadata.file_{fact}" for fact in ("modification_time", "path", "block_start"))
+    facts = ("path",) if by_path else ("modification_time", "path")
+    block = (f"_metadata.file_{fact}" for fact in (*facts, "block_start"))
     return rows.withColumn(SOURCE_ORDER, F.struct(*block, F.lit(0).cast("long").alias(_PLACE)))
 
 

@@ -24,6 +24,7 @@ STATEMENTS = {
     log_queries.repair_times: plans_sql.LOG_WITH_REPAIRED_TIMES,
     log_queries.partition_by_day: plans_sql.ROWS_PER_STORED_DAY,
     log_queries.load_run_metrics: plans_sql.LOAD_METRICS,
+    log_queries.archive_old_days: plans_sql.LOG_AND_ARCHIVE,
     stats_queries.chat_stats_load: plans_sql.CHAT_STATS,
     stats_queries.fallback_stats_load: plans_sql.FALLBACK_STATS,
     stats_queries.load_and_verify: plans_sql.FIRST_ROWS_OF_DAILY_TABLES,
@@ -41,6 +42,7 @@ STATEMENTS = {
     stats_queries.chart_intent_share: plans_sql.INTENT_SHARES,
     stats_queries.report_fallback_pct: plans_sql.FALLBACK_PERCENTAGES,
     stats_queries.intent_history: plans_sql.INTENT_HISTORY,
+    stats_queries.intent_lifespans: plans_sql.INTENT_LIFESPANS,
     stats_queries.exports_to_dashboard: plans_sql.CHARTS_FROM_EXPORTS,
     stats_queries.daily_dashboard_refresh: plans_sql.CHARTS_AFTER_LOAD,
     sources.land_typed_predictions: sources_sql.LANDED_PREDICTIONS,
