@@ -5,6 +5,8 @@ table. Daily statistics are kept from that log, and dashboards and analyses are
 """
 
 from talkmill.plans.chain import exports_to_charts
+from talkmill.plans.erasure import erase_users
+from talkmill.plans.log_archive import archive_old_days
 from talkmill.plans.log_batch import ChatScope, LoadOptions
 from talkmill.plans.log_load import load_log
 from talkmill.plans.log_upsert import upsert_log
@@ -15,7 +17,7 @@ from talkmill.tables.stats import ChatStats, FallbackStats
 from talkmill.tables.store import LogStore
 from talkmill.tables.warehouse import Warehouse
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "ChatScope",
@@ -25,6 +27,8 @@ __all__ = [
     "LogStore",
     "SchemaPolicy",
     "Warehouse",
+    "archive_old_days",
+    "erase_users",
     "exports_to_charts",
     "load_log",
     "load_statistics",

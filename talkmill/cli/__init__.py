@@ -12,7 +12,7 @@ from dataclasses import asdict, is_dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talkmill.cli import loads, reports, statistics, streams
+from talkmill.cli import loads, reports, retention, statistics, streams
 from talkmill.cli.invocation import Invocation
 from talkmill.tables.log import LOG_TABLE
 from talkmill.tables.stats import CHAT_STATS, FALLBACK_STATS
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=50, help="else print this many of its rows")
     parser.set_defaults(discover_schema=False)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (loads, statistics, reports, streams):
+    for module in (loads, statistics, retention, reports, streams):
         module.COMMANDS.add_to(commands)
     return parser
 

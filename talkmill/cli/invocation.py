@@ -103,6 +103,10 @@ class Invocation:
     def log_by_day(self) -> DataFrame:
         return self.store.log.read_by_day()
 
+    @property
+    def log_history(self) -> DataFrame:
+        return self.store.log.read_history()
+
     @property
     def cutoff(self) -> str | None:
         return self.store.checkpoint.read()

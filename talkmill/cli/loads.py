@@ -10,6 +10,7 @@ from talkmill.plans.workbook_load import load_workbook_folder
 from talkmill.sources import workbooks
 from talkmill.tables.checkpoint import greatest_cutoff
 from talkmill.tables.log import SchemaPolicy
+from talkmill.tables.store import LogStore
 
 COMMANDS = Commands()
 
@@ -37,6 +38,20 @@ def load(call: Invocation):
     return load_log(call.chats, call.predictions, call.store, options, call.args.load_id)
 
 
+@COMMANDS.declare(
+    option("table", help="as [CATALOG.]NAMESPACE.TABLE; if missing, it gets --table-format"),
+    *EXPORTS,
+    *_LOAD_OPTIONS,
+    _LOAD_ID,
+)
+def load_into(call: Invocation):
+    """Like load, but straight into a table of your own, which keeps its format and layout."""
+    args = call.args
+    checkpoint = args.checkpoint or str(call.warehouse.folder / "checkpoints" / args.table)
+    store = LogStore.of_table(call.spark, args.table, checkpoint, args.table_format)
+    return load_log(call.chats, call.predictions, store, _load_options(call), args.load_id)
+
+
 @COMMANDS.declare(
     _WORKBOOK_FOLDER,
     option("--extra-columns", action="store_true", help="also load columns of unknown names"),

@@ -13,6 +13,7 @@ from talkmill.learning import topics, training
 from talkmill.plans import dashboard
 from talkmill.plans.log_batch import pending_rows
 from talkmill.plans.log_sql import query_log
+from talkmill.plans.workbook_load import recorded_cell_quality
 from talkmill.sketches import distributions
 
 COMMANDS = Commands()
@@ -25,6 +26,7 @@ REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "top-intents": lambda c: dashboard.top_intents(c.fallback_stats.read()),
     "intent-share": lambda c: dashboard.intent_share(c.fallback_stats.read()),
     "intent-history": lambda c: dashboard.intent_history(c.fallback_stats.read()),
+    "intent-lifespans": lambda c: dashboard.intent_lifespans(c.fallback_stats.read()),
     "fallback-percentages": lambda c: dashboard.fallback_percentages(c.fallback_stats.read()),
     "top-intents-per-day": lambda c: intents.top_intents_per_day(c.fallback_stats.read()),
     "forecast": lambda c: intents.forecast_queries(c.fallback_stats.read(), c.run_date),
@@ -36,7 +38,7 @@ REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "rejected-rows": lambda c: log_audits.rejected_rows(c.log),
     "sender-spellings": lambda c: log_audits.sender_spellings(c.log),
     "reconciliation": lambda c: log_audits.reconcile(
-        c.log, c.chat_stats.read(), c.fallback_stats.read()
+        c.log_history, c.chat_stats.read(), c.fallback_stats.read()
     ),
     "miss-rates": lambda c: intents.daily_miss_rates(c.log),
     "miss-incidents": lambda c: health.miss_rate_incidents(c.log),
@@ -58,14 +60,17 @@ REPORTS: dict[str, Callable[[Invocation], DataFrame]] = {
     "time-quality": lambda c: export_audits.time_quality(c.chats, c.predictions),
     "repeated-ids": lambda c: export_audits.repeated_ids(c.chats, c.predictions),
     "join-coverage": lambda c: export_audits.join_coverage(c.chats, c.predictions),
-    "pending-rows": lambda c: pending_rows(c.chats, c.predictions, c.log, c.cutoff),
-    "lost-to-cutoff": lambda c: export_audits.lost_to_cutoff(c.predictions, c.log, c.cutoff),
+    "pending-rows": lambda c: pending_rows(c.chats, c.predictions, c.log_history, c.cutoff),
+    "lost-to-cutoff": lambda c: export_audits.lost_to_cutoff(
+        c.predictions, c.log_history, c.cutoff
+    ),
     "low-confidence": lambda c: predictions.low_confidence_by_intent(c.predictions),
     "threshold-sweep": lambda c: predictions.threshold_sweep(c.predictions),
     "rescored-intents": lambda c: predictions.rescored_intent_changes(c.predictions, c.log),
     "latency": lambda c: predictions.prediction_latency(c.chats, c.predictions),
     # From the run history.
     "runs": lambda c: log_audits.latest_runs(c.store.history.read()),
+    "unreadable-values": lambda c: recorded_cell_quality(c.store.history),
 }
 
 

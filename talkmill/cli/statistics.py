@@ -17,16 +17,16 @@ def stats(call: Invocation):
     """Fill both daily tables from the whole log, and show their sizes and first rows."""
     if call.args.strict:
         quarantine = BatchTable(call.warehouse, "rejected_log_rows")
-        quarantine_rejected_rows(call.log, quarantine, strict=True)
+        quarantine_rejected_rows(call.log_history, quarantine, strict=True)
     names, bucketed = (call.args.chat_table, call.args.fallback_table), call.args.bucketed
-    tables = stats_load.load_statistics(call.log_by_day, call.warehouse, *names, bucketed=bucketed)
+    tables = stats_load.load_statistics(call.log_history, call.warehouse, *names, bucketed=bucketed)
     return dashboard.first_rows(*tables)
 
 
 @COMMANDS.declare(RUN_DATE)
 def nightly(call: Invocation):
     """Replace yesterday in both daily tables."""
-    log, history = call.log_by_day, call.store.history
+    log, history = call.log_history, call.store.history
     return {
         table.name: stats_load.refresh_yesterday(table, log, history, call.run_date)
         for table in (call.chat_stats, call.fallback_stats)
@@ -39,7 +39,7 @@ def backfill(call: Invocation):
     runs = call.store.history.read()
     return {
         table.name: distinct_days(
-            stats_load.backfill_missed_days(table, call.log_by_day, runs, call.run_date)
+            stats_load.backfill_missed_days(table, call.log_history, runs, call.run_date)
         )
         for table in (call.chat_stats, call.fallback_stats)
     }

@@ -1,6 +1,7 @@
 """Commands that follow folders of arriving files."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from talkmill import schemas
 from talkmill.cli.invocation import Commands, Invocation, option
 from talkmill.sources.exports import READ_OPTIONS
 from talkmill.streaming.answers import AnswerMatches
+from talkmill.streaming.both_exports import LogFromBothStreams
 from talkmill.streaming.log_rows import LOG_ROW, MissRateWindows, UserSessions, stream_daily_stats
 from talkmill.streaming.predictions import (
     LatestPredictions,
@@ -24,6 +26,9 @@ COMMANDS = Commands()
 
 STREAMS: dict[str, Callable[[Invocation, StreamRun], StreamingQuery]] = {
     "log": lambda c, run: stream_log_load(_predictions(c), c.chats, c.store.log, run),
+    "both-exports": lambda c, run: LogFromBothStreams(c.warehouse, c.args.log_table).follow(
+        _chats(c, by_path=True), _predictions(c, by_path=True), run
+    ),
     "fallback-stats": lambda c, run: stream_fallback_stats(
         _predictions(c), c.fallback_stats, c.warehouse, run
     ),
@@ -40,6 +45,7 @@ STREAMS: dict[str, Callable[[Invocation, StreamRun], StreamingQuery]] = {
 }
 # The tables in which a stream keeps its own state, with a partition per micro-batch.
 BATCHED_TABLES: dict[str, Callable[[Invocation], Sequence[BatchTable | KeyedTable]]] = {
+    "both-exports": lambda c: [LogFromBothStreams(c.warehouse, c.args.log_table).chats],
     "fallback-stats": lambda c: [counted_predictions(c.fallback_stats, c.warehouse)],
     "latest-predictions": lambda c: [LatestPredictions(c.warehouse).table],
     "answers": lambda c: AnswerMatches(c.warehouse).tables,
@@ -82,18 +88,24 @@ def compact_log(call: Invocation):
     return {"compacted_days": call.store.log.compact()}
 
 
-def _chats(call: Invocation) -> DataFrame:
-    return _arriving(call, "chats", call.args.chat_schema)
+def _chats(call: Invocation, *, by_path: bool = False) -> DataFrame:
+    return _export(call, "chats", call.args.chat_schema, by_path)
+
+
+def _predictions(call: Invocation, *, by_path: bool = False) -> DataFrame:
+    return _export(call, "predictions", call.args.prediction_schema, by_path)
 
 
-def _predictions(call: Invocation) -> DataFrame:
-    return _arriving(call, "predictions", call.args.prediction_schema)
+def _export(call: Invocation, folder_option: str, schema: str, by_path: bool) -> DataFrame:
+    """Files that go `by_path` don't have the delivery columns that the default schemas start with."""
+    declared = schema.removeprefix(f"{schemas.DELIVERY_FIELDS}, ") if by_path else schema
+    return _arriving(call, folder_option, declared, partial(stream_export, by_path=by_path))
 
 
 def _log_rows(call: Invocation) -> DataFrame:
     return _arriving(call, "rows", LOG_ROW, stream_folder)
 
 
-def _arriving(call: Invocation, folder_option: str, schema: str, read=stream_export) -> DataFrame:
+def _arriving(call: Invocation, folder_option: str, schema: str, read: Callable) -> DataFrame:
     folder = call.needed(folder_option)
     return read(call.spark, folder, schema, call.args.files_per_batch, call.args.format)

@@ -19,8 +19,9 @@ PREDICTION_FIELDS = (
     "id bigint, id_chatlog bigint, intent_name string, intent_confidence double, "
     "nlu_threshold double, created_time string, last_updated_time string"
 )
-CHAT_EXPORT = f"{SOURCE_ORDER} bigint, {EXPORT_DATE} date, {CHAT_FIELDS}"
-PREDICTION_EXPORT = f"{SOURCE_ORDER} bigint, {EXPORT_DATE} date, {PREDICTION_FIELDS}"
+DELIVERY_FIELDS = f"{SOURCE_ORDER} bigint, {EXPORT_DATE} date"
+CHAT_EXPORT = f"{DELIVERY_FIELDS}, {CHAT_FIELDS}"
+PREDICTION_EXPORT = f"{DELIVERY_FIELDS}, {PREDICTION_FIELDS}"
 LOG = (
     f"{PREDICTION_FIELDS}, sender_id string, channel string, message_text string, "
     "final_intent string"

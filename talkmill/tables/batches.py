@@ -51,6 +51,10 @@ class BatchTable:
         """
         if not self.table.is_plain_files:
             raise ValueError(f"compact {self.table.name} with the tools of its format")
+        if not (self.table.is_registered() or self.table.has_files()):
+            return 0
+        if not self.table.is_registered():
+            self.create_for(self.table.stored_columns())
         self.table.recover()
         batch_ids = self.table.partitions()
         last_of_series = {name.rpartition("-")[0]: name for name in batch_ids}

@@ -18,7 +18,7 @@ _SCHEMA = f"{schemas.TASK_RUNS}, run_key string, figures map<string, string>"
 
 
 class RunHistory:
-    """The subfolder ``runs`` of a warehouse or folder, with a JSON record per attempt of a task."""
+    """The subfolder ``runs`` of a warehouse or folder, with a JSON record per attempt."""
 
     def __init__(self, home: Warehouse | SharedPath):
         self.spark = home.spark

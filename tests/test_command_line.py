@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from talkmill import schemas
 from talkmill.cli import build_parser, main
 from talkmill.cli.invocation import Invocation
 from talkmill.cli.reports import REPORTS
@@ -134,6 +135,23 @@ def test_catching_up_and_training_with_nothing_to_do_are_no_errors(shell, empty_
     assert shell("train", "intent")["model_path"] is None
 
 
+def test_erasing_and_archiving_keep_the_daily_tables_in_step(shell, odd_dir):
+    rows = shell("adopt", f"{odd_dir}/processed_logs.parquet")["rows"]
+    shell("stats")
+    (shell.folder / "users.txt").write_text("guest\n")
+    assert shell("erase-users", shell.folder / "users.txt").erased_rows
+    moved = shell("archive", "--keep-from", "2024-04-22", "--archive-folder", shell.folder / "cold")
+    assert moved.moved_rows and moved.moved_rows + moved.kept_rows == rows
+    assert_rows(shell("report", "reconciliation").select("verdict").distinct(), [("ok",)])
+
+
+def test_a_load_goes_straight_into_a_named_table(spark, shell, odd_dir):
+    table = f"spark_catalog.{shell.namespace}_own.logs"
+    shell("--table-format", "orc", "load-into", table, *exports_in(odd_dir))
+    loaded = spark.table(table).select(*schemas.field_types(schemas.LOG))
+    assert_matches_sql(loaded, expected_sql.FIRST_LOAD_ROWS, odd_dir)
+
+
 def test_copies_are_repaired_and_partitioned(filled):
     assert filled("repair", "duplicates", "--target", "unique_logs")["removed_rows"] > 0
     assert filled("partition-by-day", "--target", "logs_by_day")["folders"] > 1
