@@ -80,10 +80,10 @@ class CatalogLog:
             raise SchemaError(f"the batch doesn't fit {self.name}: {change}")
         with materialized(batch) as rows:
             if not rows.isEmpty():
-                self._require_fit(rows)
+                fitted = self._fitted(rows)
                 self._own_notes.append(OwnFolder(self._unsettled / new_id(load_id)))
                 rows.select("id").write.parquet(str(self._own_notes[-1] / "ids"))
-                insert_by_name(self._clustered(rows), self.name, self.read().columns)
+                insert_by_name(self._clustered(fitted), self.name, self.read().columns)
         return change
 
     def settle(self) -> None:
@@ -101,7 +101,8 @@ class CatalogLog:
         columns = column_definitions(batch, str.upper)
         self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING {self._new_format}")
 
-    def _require_fit(self, rows: DataFrame) -> None:
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the table's types, after one pass over the columns whose type differs."""
         # Only the description tells the length of a varchar.
         declared = {name.lower(): kind for name, kind in self._described().items()}
         misfits = [
@@ -117,6 +118,8 @@ class CatalogLog:
         ]
         if problems:
             raise SchemaError(f"{self.name} can't hold {', '.join(problems)}")
+        stored = (field for field in self.read().schema if field.name in rows.columns)
+        return rows.select(*(F.col(quoted(field.name)).cast(field.dataType) for field in stored))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         keys = [F.col(quoted(name)) for name in self._partition_columns() if name in rows.columns]
