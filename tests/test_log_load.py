@@ -67,6 +67,11 @@ def test_a_load_appends_only_new_ids_and_accounts_for_every_row(loaded, exports)
         "predictions_without_id": 0,
         "predictions_without_created_time": 1,
         "predictions_without_last_updated_time": 4,
+        "chats_with_unreadable_id": 0,
+        "chats_with_unreadable_created_time": 0,
+        "predictions_with_unreadable_id": 0,
+        "predictions_with_unreadable_created_time": 1,
+        "predictions_with_unreadable_last_updated_time": 0,
         "merged_rows": 3,
         "already_stored": 1,
         "written_rows": 2,

@@ -70,6 +70,20 @@ def test_a_bucketed_table_groups_by_intent_without_a_shuffle(warehouse, log):
     assert_rows(totals, [("pay", 1), ("fallback", 1), ("", 1)])
 
 
+@pytest.mark.parametrize("buckets", [2, 3])
+def test_lifespans_come_from_the_buckets_however_often_they_are_loaded(warehouse, buckets):
+    may_7, may_9 = date(2024, 5, 7), date(2024, 5, 9)
+    paid = ((at(day), "ann", "pay") for day in (MAY_1, MAY_3, MAY_3, may_7, may_7))
+    log = log_of(*paid, (at(may_9), "bob", None))
+    stats = FallbackStats(warehouse, bucketed=True, buckets=buckets)
+    for days in (None, None, [MAY_3]):
+        stats.refresh(log, days)
+    lifespans = dashboard.intent_lifespans(stats.read())
+    assert "hashpartitioning(intent_group" not in plan_of(lifespans)
+    expected = [("pay", MAY_1, may_7, 3, 5, MAY_3, 2, 3, 2), ("", may_9, may_9, 1, 1, may_9, 1, 0, 0)]
+    assert_rows(lifespans, expected)
+
+
 @pytest.mark.parametrize("call_no", [1, 2])
 def test_a_batch_is_merged_once_wherever_its_first_attempt_stops(warehouse, log, call_no):
     stats = ChatStats(warehouse)
