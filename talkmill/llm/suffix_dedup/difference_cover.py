@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from talkmill.llm.core.tasks import Stages
 from talkmill.llm.suffix_dedup.sample_sort import (
     Ranking,
+    SampleSort,
     as_records,
     count_smaller,
     numbers_in,
-    rank_records,
 )
 
 # For two positions modulo 3, the least shift that takes both to sampled positions.
@@ -32,7 +32,7 @@ _SUFFIX_FIELDS = 6
 _FIELD = np.dtype(">i8")
 
 
-def suffix_ranks(strings: DataFrame, depth: int, bucket_records: int, stages: Stages) -> DataFrame:
+def suffix_ranks(strings: DataFrame, depth: int, sort: SampleSort, stages: Stages) -> DataFrame:
     """Rank all suffixes of `strings` by at least their first `depth` symbols.
 
     Each row has a ``block`` number and its ``symbols``, positive 64-bit numbers in one binary
@@ -43,11 +43,10 @@ def suffix_ranks(strings: DataFrame, depth: int, bucket_records: int, stages: St
     if depth <= 1:
         return strings.withColumnRenamed("symbols", "ranks")
     with Stages() as level:
-        names = rank_records(strings, Ranking(_sampled_triples, 3 * 8), bucket_records)
-        names = level.keep(names.withColumnRenamed("ranks", "symbols"))
-        sampled = suffix_ranks(names, math.ceil(depth / 3), bucket_records, level)
+        names = sort.rank(strings, Ranking(_sampled_triples, 3 * 8), level)
+        sampled = suffix_ranks(names.toDF("block", "symbols"), math.ceil(depth / 3), sort, level)
         merge = Ranking(_suffix_records, _SUFFIX_FIELDS * 8, _count_smaller_suffixes)
-        return stages.keep(rank_records(strings.join(sampled, "block"), merge, bucket_records))
+        return sort.rank(strings.join(sampled, "block"), merge, stages)
 
 
 def _sampled_positions(length: int) -> np.ndarray:

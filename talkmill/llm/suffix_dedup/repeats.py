@@ -12,7 +12,7 @@ from talkmill.llm.suffix_dedup.anchors import Anchoring
 from talkmill.llm.suffix_dedup.difference_cover import suffix_ranks
 from talkmill.llm.suffix_dedup.neighbours import repeated_spans
 from talkmill.llm.suffix_dedup.phrases import candidate_blocks, phrase_ranking
-from talkmill.llm.suffix_dedup.sample_sort import rank_records
+from talkmill.llm.suffix_dedup.sample_sort import SampleSort
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -34,10 +34,10 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 200, block_size: int = 2
     long_enough = texts.where(F.octet_length("text") >= min_bytes).drop("doc_id")
     with Stages() as stages:
         blocks = candidate_blocks(long_enough, anchoring, block_size, stages)
-        depth = blocks.agg(F.max("depth")).first()[0] or 1
-        names = rank_records(blocks, phrase_ranking(anchoring), block_size)
-        strings = stages.keep(names.withColumnRenamed("ranks", "symbols"))
-        ranks = suffix_ranks(strings, depth, block_size, stages)
+        count, depth = blocks.agg(F.count("*"), F.max("depth")).first()
+        sort = SampleSort.for_blocks(count, block_size)
+        names = sort.rank(blocks, phrase_ranking(anchoring), stages)
+        ranks = suffix_ranks(names.toDF("block", "symbols"), depth or 1, sort, stages)
         spans = repeated_spans(blocks.join(ranks, "block"), min_bytes, stages)
         removed = stage(_per_document(spans, min_bytes))
     no_spans = F.array().cast("array<long>")

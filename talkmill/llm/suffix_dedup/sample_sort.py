@@ -3,21 +3,29 @@
 Records are byte strings of one width. They travel in parcels, one per block and range bucket,
 which costs a small fraction of a Spark row each. A block sends each distinct record once, so a
 record that fills a third of the input doesn't fill a bucket.
+
+A large sort cuts twice: into ranges by splitters that all tasks share, and each range into buckets
+by splitters of its own. So buckets keep their size, and no task sees the splitters of them all.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from talkmill.llm.core import arrays
-from talkmill.llm.core.tasks import flat_map_batches, map_groups
+from talkmill.llm.core.tasks import Stages, flat_map_batches, map_groups
 
-# Splitters are chosen from at most this many collected records; beyond that, buckets grow.
-MAX_SAMPLE = 2**19
+# Cut into more buckets than this at once, a block's parcels would hold only a few records each.
+ONE_CUT_BUCKETS = 2**12
+# No cut has more parts, so that a rank can hold the numbers of both cuts and a place in the bucket.
+_MOST_PARTS = 2**15
 _SAMPLE_PER_BUCKET = 8
 _PARCELS = "block long, bucket long, content binary"
 
@@ -44,20 +52,58 @@ class Ranking:
         return as_records(arrays.ragged_bytes(column)[0].reshape(-1, self.width))
 
 
-def rank_records(blocks: DataFrame, ranking: Ranking, bucket_records: int) -> DataFrame:
-    """Per ``block``, the ``ranks`` of its records as 64-bit numbers in one binary value.
+@dataclass(frozen=True)
+class SampleSort:
+    """Sorts in buckets of about `bucket_records` records, of which a range has `fan_out`.
 
-    Ranks are positive, have gaps, grow with the records, and are equal for equal records.
-    `blocks` is read twice.
+    Neither has any effect on the order.
     """
-    rate = _SAMPLE_PER_BUCKET / bucket_records
-    drawn = flat_map_batches(blocks, partial(_draw, ranking, rate), "draw double, record binary")
-    sample = ranking.read(drawn.orderBy("draw").limit(MAX_SAMPLE).toArrow()["record"])
-    in_order = sample[np.argsort(ranking.count_smaller(sample, sample))]
-    splitters = in_order[_SAMPLE_PER_BUCKET::_SAMPLE_PER_BUCKET].copy()
-    parcels = flat_map_batches(blocks, partial(_send, ranking, splitters), _PARCELS)
-    replies = map_groups(parcels, ["bucket"], partial(_rank_bucket, ranking), _PARCELS)
-    return map_groups(replies, ["block"], _receive, "block long, ranks binary")
+
+    bucket_records: int
+    fan_out: int = 1
+
+    @classmethod
+    def for_blocks(cls, count: int, block_records: int) -> Self:
+        """A sort of `count` blocks into buckets of their size."""
+        ranges = max(ONE_CUT_BUCKETS, math.isqrt(count))
+        return cls(block_records, max(math.ceil(count / ranges), 1))
+
+    def rank(self, blocks: DataFrame, ranking: Ranking, stages: Stages) -> DataFrame:
+        """Per ``block``, the ``ranks`` of its records as 64-bit numbers in one binary value.
+
+        Ranks are positive, have gaps, grow with the records, and are equal for equal records.
+        `blocks` is read twice, and the result is kept in `stages`.
+        """
+        drawn = _drawn(blocks, ranking, self.bucket_records * self.fan_out)
+        sample = drawn.orderBy("draw").limit(_MOST_PARTS * _SAMPLE_PER_BUCKET).toArrow()
+        send = partial(_send, ranking, _splitters(ranking, sample), 0)
+        parcels = flat_map_batches(blocks, send, _PARCELS)
+        if self.fan_out == 1:
+            return stages.keep(_received(_ranked_by_bucket(parcels, ranking)))
+        with Stages() as own:
+            return stages.keep(_received(self._ranked_by_range(parcels, ranking, own)))
+
+    def _ranked_by_range(self, parcels: DataFrame, ranking: Ranking, stages: Stages) -> DataFrame:
+        """Gather each range's parcels in bundles, which are the blocks of the second cut."""
+        bucket, share = F.col("bucket"), F.pmod(F.xxhash64("block"), F.lit(self.fan_out))
+        by_bundle = parcels.groupBy("bucket", (bucket * self.fan_out + share).alias("bundle"))
+        gathered = by_bundle.agg(F.collect_list(F.struct("block", "content")))
+        kept = stages.keep(gathered.toDF("bucket", "block", "parcels"))
+        bundles = kept.where("bucket >= 0")
+        inner = replace(ranking, records_of=partial(_bundled_records, ranking))
+
+        drawn = _drawn(bundles, inner, self.bucket_records)
+        drawn = drawn.withColumn("bucket", F.expr(f"block DIV {self.fan_out}"))
+        choose = partial(_range_splitters, inner)
+        splitters = map_groups(drawn, ["bucket"], choose, "bucket long, splitters binary")
+        with_splitters = bundles.join(splitters, "bucket", "left")
+        resent = flat_map_batches(with_splitters, partial(_send_within_range, inner), _PARCELS)
+
+        sizes = f"transform(parcels, parcel -> length(parcel.content) DIV {ranking.width}) AS sizes"
+        senders = bundles.selectExpr("block", "bucket", "parcels.block AS senders", sizes)
+        ranked = senders.join(_received(_ranked_by_bucket(resent, inner)), "block")
+        places = kept.where("bucket < 0").select("bucket", F.inline("parcels"))
+        return flat_map_batches(ranked, _unbundle, _PARCELS).unionByName(places)
 
 
 def each_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -69,22 +115,65 @@ def numbers_in(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return arrays.ragged_bytes(block[column])[0].view(np.int64)
 
 
+def _drawn(blocks: DataFrame, ranking: Ranking, part_records: int) -> DataFrame:
+    """A sample from which to choose splitters that are about `part_records` records apart."""
+    draw = partial(_draw, ranking, _SAMPLE_PER_BUCKET / part_records)
+    return flat_map_batches(blocks, draw, "block long, draw double, record binary")
+
+
+def _ranked_by_bucket(parcels: DataFrame, ranking: Ranking) -> DataFrame:
+    return map_groups(parcels, ["bucket"], partial(_rank_bucket, ranking), _PARCELS)
+
+
+def _received(replies: DataFrame) -> DataFrame:
+    return map_groups(replies, ["block"], _receive, "block long, ranks binary")
+
+
 def _draw(ranking: Ranking, rate: float, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for block in each_block(batch):
-        records = ranking.records_of(block)
-        draws = np.random.default_rng(block["block"][0].as_py()).random(len(records))
+        number, records = block["block"][0].as_py(), ranking.records_of(block)
+        draws = np.random.default_rng(number).random(len(records))
         chosen = records[draws < rate]
         content = arrays.binary_column(chosen, np.arange(len(chosen) + 1))
-        yield pa.record_batch({"draw": draws[draws < rate], "record": content})
+        blocks = np.full(len(chosen), number)
+        yield pa.record_batch({"block": blocks, "draw": draws[draws < rate], "record": content})
+
+
+def _splitters(ranking: Ranking, drawn: pa.Table) -> np.ndarray:
+    sample = ranking.read(drawn["record"])
+    step = max(_SAMPLE_PER_BUCKET, math.ceil(len(sample) / _MOST_PARTS))
+    return sample[np.argsort(ranking.count_smaller(sample, sample))[step::step]]
+
+
+def _range_splitters(ranking: Ranking, drawn: pa.Table) -> pa.Table:
+    splitters = _splitters(ranking, drawn).tobytes()
+    return pa.table({"bucket": drawn["bucket"][:1], "splitters": [splitters]})
+
+
+def _bundled_records(ranking: Ranking, bundle: pa.RecordBatch) -> np.ndarray:
+    return ranking.read(bundle["parcels"].flatten().field("content"))
+
+
+def _send_within_range(ranking: Ranking, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for bundle in each_block(batch):
+        splitters = ranking.read(bundle["splitters"].drop_null())
+        yield from _send(ranking, splitters, bundle["bucket"][0].as_py() * _MOST_PARTS, bundle)
+
+
+def _unbundle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for bundle in each_block(batch):
+        senders, sizes = (arrays.ragged_lists(bundle[name])[0] for name in ("senders", "sizes"))
+        buckets = np.full(len(senders), bundle["bucket"][0].as_py())
+        yield _parcels(senders, buckets, numbers_in(bundle, "ranks"), arrays.offsets_of(sizes))
 
 
 def _send(
-    ranking: Ranking, splitters: np.ndarray, batch: pa.RecordBatch
+    ranking: Ranking, splitters: np.ndarray, first_bucket: int, batch: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
     for block in each_block(batch):
         number = block["block"][0].as_py()
         distinct, places = np.unique(ranking.records_of(block), return_inverse=True)
-        buckets = ranking.count_smaller(distinct, splitters)
+        buckets = first_bucket + ranking.count_smaller(distinct, splitters)
         order = np.argsort(buckets, kind="stable")
         targets, firsts = np.unique(buckets[order], return_index=True)
         yield _parcels(number, targets, distinct[order], np.append(firsts, len(order)))
@@ -92,7 +181,7 @@ def _send(
         yield _parcels(number, [-1 - number], np.argsort(order)[places], [0, len(places)])
 
 
-def _parcels(block: int, buckets, values: np.ndarray, offsets) -> pa.RecordBatch:
+def _parcels(block, buckets, values: np.ndarray, offsets) -> pa.RecordBatch:
     content = arrays.binary_column(values, offsets)
     blocks = np.full(len(content), block)
     return pa.record_batch({"block": blocks, "bucket": np.asarray(buckets), "content": content})

@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 
 from talkmill.llm import queries
 from talkmill.llm.core.tasks import Stages
-from talkmill.llm.suffix_dedup import remove_repeats
+from talkmill.llm.suffix_dedup import remove_repeats, sample_sort
 from talkmill.llm.suffix_dedup.anchors import Anchoring
 from talkmill.llm.suffix_dedup.difference_cover import suffix_ranks
+from talkmill.llm.suffix_dedup.sample_sort import Ranking, SampleSort, as_records, numbers_in
 from talkmill.runtime import session_settings
 from tests.llm.support import documents, in_any_order, prose, sample_texts, tuples, with_odd_rows
 
@@ -43,7 +44,9 @@ def test_the_query_equals_brute_force(spark, sample_dir):
     assert tuples(queries.repeated_strings_removed(spark, sample_dir)) == in_any_order(expected)
 
 
-def test_edges_hot_passages_and_periodic_texts_across_many_blocks(spark):
+@pytest.mark.parametrize("one_cut", [sample_sort.ONE_CUT_BUCKETS, 2])
+def test_edges_hot_passages_and_periodic_texts_across_many_blocks(spark, monkeypatch, one_cut):
+    monkeypatch.setattr(sample_sort, "ONE_CUT_BUCKETS", one_cut)
     chance, passage = random.Random(1), prose(1, 120)
     cut_outs = [passage[chance.randrange(300) :][: chance.randint(150, 260)] for _ in range(60)]
     at_the_limit = [f"{mark}{prose(n, 60)[:n]}{mark}" for n in (199, 200, 201) for mark in "<>"]
@@ -77,7 +80,27 @@ def test_no_rows_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
-def test_the_difference_cover_sorts_suffixes_to_the_depth_asked(spark):
+def test_two_cuts_keep_the_order_and_small_buckets_with_a_record_in_every_block(spark):
+    values = np.random.default_rng(0).integers(1, 10**6, (600, 30))
+    values[:, ::3] = 500_000
+    rows = [(block, row.tobytes()) for block, row in enumerate(values)]
+    blocks = spark.createDataFrame(rows, "block long, symbols binary")
+    ranking = Ranking(lambda row: as_records(numbers_in(row, "symbols")[:, None].astype(">i8")), 8)
+    with Stages() as stages:
+        ranked = sorted(SampleSort(30, fan_out=25).rank(blocks, ranking, stages).collect())
+    ranks = np.concatenate([np.frombuffer(row.ranks, np.int64) for row in ranked])
+    places = (np.unique(side, return_inverse=True)[1] for side in (ranks, values.ravel()))
+    assert np.array_equal(*places)
+    assert np.bincount(np.unique(ranks) >> 32).max() < 4 * 30
+
+
+def test_both_cuts_stay_narrow_for_a_hundred_million_blocks():
+    fan_outs = [SampleSort.for_blocks(count, 2**16).fan_out for count in (0, 4096, 4097, 10**8)]
+    assert fan_outs == [1, 1, 2, 10**4]
+
+
+@pytest.mark.parametrize("fan_out", [1, 3])
+def test_the_difference_cover_sorts_suffixes_to_the_depth_asked(spark, fan_out):
     chance = random.Random(3)
     strings = [chance.choices([1, 2, 256], [12, 1, 1], k=size) for size in (1, 2, 3, 4, 60, 61, 62)]
     rows = [(block, np.array(string).tobytes()) for block, string in enumerate(strings)]
@@ -85,7 +108,7 @@ def test_the_difference_cover_sorts_suffixes_to_the_depth_asked(spark):
         blocks = spark.createDataFrame(rows, "block long, symbols binary")
         ranked = sorted(
             (rank, strings[block][at : at + 27])
-            for block, ranks in suffix_ranks(blocks, 27, 16, stages).collect()
+            for block, ranks in suffix_ranks(blocks, 27, SampleSort(16, fan_out), stages).collect()
             for at, rank in enumerate(np.frombuffer(ranks, np.int64))
         )
     prefixes = [prefix for _, prefix in ranked]
