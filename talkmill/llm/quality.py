@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.llm.core import arrays, documents
+from talkmill.llm.core.sampling import bounded_sample
 from talkmill.llm.core.tasks import Stages, map_batches, map_groups, prepare
 from talkmill.llm.core.words import Words, shingles, split_words
 
@@ -86,17 +87,15 @@ def train_quality_model(
     until an epoch lowers the mean loss by less than `tolerance`. Labels that are neither 0 nor 1
     are ignored, and those that disagree on an id are averaged. Without examples all scores are 0.5.
     """
-    chosen = (
+    labelled = (
         labels.select(documents.doc_id(), F.col(label).cast("double").alias("label"))
         .where(F.col("label").isin(0, 1))
         .join(docs.select(documents.doc_id()), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
     with Stages() as stages:
-        chosen = stages.keep(chosen)
+        chosen = stages.keep(bounded_sample(stages.keep(labelled), max_examples, "doc_id"))
         shards = math.ceil(chosen.count() / _SHARD_EXAMPLES)
         if not shards:
             return QualityModel(np.zeros(2**FEATURE_BITS, np.float32))
