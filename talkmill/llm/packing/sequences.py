@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from talkmill.llm.core import arrays, documents
 from talkmill.llm.core.segments import read_tokenizer
-from talkmill.llm.core.tasks import map_groups
+from talkmill.llm.core.tasks import map_groups, stage
 from talkmill.llm.packing import bm25
 from talkmill.llm.packing.token_ids import token_ids
 
 WINDOW = 1024
 
+# Up to so many rows of one id may stay together; beyond that, equal rows get running numbers.
+_FEW_ROWS = 4
+_COPIES_PER_RUN = 2**14
+
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "score double, ids binary"
@@ -42,7 +46,7 @@ def pack_by_retrieval(
     token lies in exactly one piece, and only the last sequence of a shard is not full. Equal scores
     go to the lesser id, and repeated rows are packed once each. A shard holds about `shard_bytes`
     of text, and its task needs some forty times that in memory. Copies of a text are spread over
-    shards by their ids, so rows that are equal in both stay together.
+    shards, even if they share their id.
 
     Per piece: ``doc_id``; ``start``, ``length`` and ``doc_tokens``, in tokens of the document;
     ``sequence_id`` (unique, with gaps) and the ``offset`` there; the BM25 ``score`` that brought it
@@ -59,7 +63,7 @@ def pack_by_retrieval(
     def shard(batch: pa.Array, salts: pa.Array) -> pa.Array:
         return pa.array(shards_of(batch, salts))
 
-    sharded = texts.withColumn("shard", shard("text", F.xxhash64("doc_id", "text")))
+    sharded = _salted(texts).select("doc_id", "text", shard("text", "salt").alias("shard"))
     pack = partial(_pack_shard, tokenizer, statistics, window, separator_id)
     return map_groups(sharded, ["shard"], pack, _PIECES)
 
@@ -104,6 +108,29 @@ def fill_windows(
             sequence, offset = divmod(sequence * window + offset + length, window)
 
 
+def _salted(texts: DataFrame) -> DataFrame:
+    """Add a ``salt`` that few rows share, and that a retried task computes again.
+
+    Equal rows of a frequent id are counted, and then dealt out afresh with running numbers.
+    """
+    salt = F.xxhash64("doc_id", "text")
+    rows_per_id = texts.groupBy(F.col("doc_id").alias("frequent_id")).count()
+    frequent = stage(rows_per_id.where(F.col("count") > _FEW_ROWS).drop("count"))
+    if frequent.isEmpty():
+        return texts.withColumn("salt", salt)
+    same_id, last, run = F.expr("doc_id <=> frequent_id"), F.col("count") - 1, F.col("run")
+    copies = (
+        texts.join(frequent, same_id, "semi")
+        .groupBy("doc_id", "text")
+        .count()
+        .withColumn("run", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_RUN))))
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, salt, run)
+        .withColumn("copy", F.explode(F.sequence(run, F.least(run + _COPIES_PER_RUN - 1, last))))
+        .select("doc_id", "text", F.xxhash64(salt, "copy").alias("salt"))
+    )
+    return texts.join(frequent, same_id, "anti").withColumn("salt", salt).union(copies)
+
+
 def _pack_shard(
     tokenizer: bytes,
     statistics: bm25.CorpusStatistics,

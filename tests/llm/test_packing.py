@@ -132,3 +132,14 @@ def test_cached_segments_give_the_ids_of_the_tokenizer(name):
 
 def test_no_rows_give_no_rows(spark):
     assert pack_by_retrieval(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_fills_the_table_is_spread_over_shards(spark, monkeypatch, doc_id):
+    monkeypatch.setattr("talkmill.llm.packing.sequences._COPIES_PER_RUN", 300)
+    rows = [(doc_id, "the same words")] * 1000 + [(doc_id, "another"), (8, "alone"), (9, None)]
+    pieces = pack_by_retrieval(documents(spark, rows), shard_bytes=20_000).collect()
+    firsts = [piece for piece in pieces if piece.start == 0]
+    assert Counter(piece.doc_id for piece in firsts) == {doc_id: 1001, 8: 1, 9: 1}
+    assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
+    assert max(Counter(piece.sequence_id >> 32 for piece in firsts).values()) < 150
