@@ -97,7 +97,7 @@ def _predictions(call: Invocation, *, by_path: bool = False) -> DataFrame:
 
 
 def _export(call: Invocation, folder_option: str, schema: str, by_path: bool) -> DataFrame:
-    """Files that go `by_path` don't have the delivery columns that the default schemas start with."""
+    """Files that go `by_path` lack the delivery columns that the default schemas start with."""
     declared = schema.removeprefix(f"{schemas.DELIVERY_FIELDS}, ") if by_path else schema
     return _arriving(call, folder_option, declared, partial(stream_export, by_path=by_path))
 

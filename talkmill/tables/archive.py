@@ -10,7 +10,7 @@ from talkmill.tables.warehouse import Warehouse, checked_batch_id
 
 @dataclass(frozen=True)
 class Move:
-    """Days on their way to the archive. Once they `are_copied`, only the log still has to let go."""
+    """Days on their way to the archive. Once they `are_copied`, the log may drop them."""
 
     move_id: str
     days: list[date]

@@ -19,7 +19,7 @@ FIELDS = {"chat_logs": schemas.CHAT_FIELDS, "bot_predictions": schemas.PREDICTIO
 
 
 class Arrivals:
-    """Delivers each export of a data folder as three files, which the stream takes two at a time."""
+    """Delivers each export as three files, which the stream takes two at a time."""
 
     def __init__(self, warehouse, folder, data_dir):
         self.warehouse, self.folder, self.data_dir = warehouse, folder, data_dir

@@ -32,7 +32,8 @@ def load(store: LogStore, **values):
 
 def assert_loaded(store: LogStore) -> None:
     rows = store.log.read().selectExpr("id", "note", "channel", "sender_id", "string(created_time)")
-    assert_rows(rows, [(1, "old", "app", None, None), (2, None, "web", "ann", "2024-05-01 10:00:00")])
+    appended = (2, None, "web", "ann", "2024-05-01 10:00:00")
+    assert_rows(rows, [(1, "old", "app", None, None), appended])
     assert store.checkpoint.read() == "2024-05-01T10:00:00"
 
 
@@ -50,7 +51,7 @@ def test_the_table_keeps_its_files_and_its_definition(spark, own):
 
 @pytest.mark.parametrize(
     "value",
-    [{"id": 2**40}, {"intent_name": "too long"}, {"intent_confidence": 0.1}, {"nlu_threshold": 0.5}],
+    [{"id": 2**40}, {"intent_name": "longer"}, {"intent_confidence": 0.1}, {"nlu_threshold": 0.5}],
     ids=str,
 )
 def test_a_value_that_would_change_refuses_the_whole_batch(own, value):

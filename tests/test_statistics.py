@@ -80,8 +80,8 @@ def test_lifespans_come_from_the_buckets_however_often_they_are_loaded(warehouse
         stats.refresh(log, days)
     lifespans = dashboard.intent_lifespans(stats.read())
     assert "hashpartitioning(intent_group" not in plan_of(lifespans)
-    expected = [("pay", MAY_1, may_7, 3, 5, MAY_3, 2, 3, 2), ("", may_9, may_9, 1, 1, may_9, 1, 0, 0)]
-    assert_rows(lifespans, expected)
+    with_gaps_and_two_peaks = ("pay", MAY_1, may_7, 3, 5, MAY_3, 2, 3, 2)
+    assert_rows(lifespans, [with_gaps_and_two_peaks, ("", may_9, may_9, 1, 1, may_9, 1, 0, 0)])
 
 
 @pytest.mark.parametrize("call_no", [1, 2])
