@@ -57,6 +57,15 @@ def shards_of(
     return (starts + arrays.numbers(salts) % np.maximum(lengths, 1)) // shard_bytes
 
 
+def postings_of(texts: pa.Array, statistics: CorpusStatistics) -> tuple[np.ndarray, ...]:
+    """The (term, text that holds it, BM25 weight there) of all `texts`, in that order."""
+    words = split_words(texts, PUNCTUATION)
+    terms, holders, counts = arrays.count_pairs(_terms(words), arrays.rows_of(words.offsets), 32)
+    damping = K1 * (1 - B + B * words.counts / statistics.mean_words)
+    saturated = counts * (K1 + 1) / (counts + damping[holders])
+    return terms, holders, statistics.idf[terms] * saturated
+
+
 class ShardIndex:
     """The postings of one shard: per term, the documents that hold it and its weight in each.
 
@@ -64,13 +73,7 @@ class ShardIndex:
     """
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        words = split_words(texts, PUNCTUATION)
-        terms, self._holders, counts = arrays.count_pairs(
-            _terms(words), arrays.rows_of(words.offsets), 32
-        )
-        damping = K1 * (1 - B + B * words.counts / statistics.mean_words)
-        saturated = counts * (K1 + 1) / (counts + damping[self._holders])
-        self._weights = statistics.idf[terms] * saturated
+        terms, self._holders, self._weights = postings_of(texts, statistics)
         self._size = len(texts)
         self._starts = np.append(np.flatnonzero(arrays.starts_run(terms)), len(terms))
         self._lengths, lists = np.diff(self._starts), arrays.rows_of(self._starts)

@@ -1,12 +1,14 @@
 """Fill training windows greedily with the BM25 neighbours of a seed document.
 
-One pass counts the corpus. A second sends each text to its shard, the only shuffle of texts. There
-it is tokenised, indexed and packed. A document belongs to exactly one shard, so no two tasks can
-both claim it, and shards need no coordination.
+One pass counts the corpus. A second sends each text to its shard, where it is indexed. Batches of
+seeds then search all shards, and their claims are settled in one place from ids, lengths and hits
+alone. A last pass tokenises the shards again and cuts the pieces, since stored tokens would take
+more disk than the texts. A corpus of one shard is packed within its task.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 
 from talkmill.llm.core import arrays, documents
 from talkmill.llm.core.segments import read_tokenizer
-from talkmill.llm.core.tasks import map_groups, stage
+from talkmill.llm.core.tasks import Stages, map_groups, stage
 from talkmill.llm.packing import bm25
+from talkmill.llm.packing.lanes import Lanes
+from talkmill.llm.packing.search import CorpusSearch
 from talkmill.llm.packing.token_ids import token_ids
 
 WINDOW = 1024
@@ -24,7 +28,9 @@ WINDOW = 1024
 # Up to so many rows of one id may stay together; beyond that, equal rows get running numbers.
 _FEW_ROWS = 4
 _COPIES_PER_RUN = 2**14
+_PLACES_AT_ONCE = 2**17
 
+_INDEX = "key long, doc_id long, doc_tokens long, terms binary, weights binary"
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "score double, ids binary"
@@ -43,10 +49,12 @@ def pack_by_retrieval(
 
     A document's tokens are the ids of its text, then `separator_id`; a null or empty text has
     only the latter. The tokenizer defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``. Each
-    token lies in exactly one piece, and only the last sequence of a shard is not full. Equal scores
-    go to the lesser id, and repeated rows are packed once each. A shard holds about `shard_bytes`
-    of text, and its task needs some forty times that in memory. Copies of a text are spread over
-    shards, even if they share their id.
+    token lies in exactly one piece, and all padding together is less than a window per shard.
+
+    Each neighbour is its seed's best among all documents that are not yet wholly placed, so the
+    work grows with the square of the corpus. Equal scores go to the lesser id, and repeated rows
+    are packed once each. A shard holds about `shard_bytes` of text, and its task needs some forty
+    times that in memory. Copies of a text are spread over shards, even if they share their id.
 
     Per piece: ``doc_id``; ``start``, ``length`` and ``doc_tokens``, in tokens of the document;
     ``sequence_id`` (unique, with gaps) and the ``offset`` there; the BM25 ``score`` that brought it
@@ -64,8 +72,16 @@ def pack_by_retrieval(
         return pa.array(shards_of(batch, salts))
 
     sharded = _salted(texts).select("doc_id", "text", shard("text", "salt").alias("shard"))
-    pack = partial(_pack_shard, tokenizer, statistics, window, separator_id)
-    return map_groups(sharded, ["shard"], pack, _PIECES)
+    shards = -(-int(statistics.route_offsets[-1]) // shard_bytes)
+    if shards <= 1:
+        pack = partial(_pack_shard, tokenizer, statistics, window, separator_id)
+        return map_groups(sharded, ["shard"], pack, _PIECES)
+    index_shard = partial(_index_shard, tokenizer, statistics, separator_id)
+    with Stages() as stages:
+        index = stages.keep(map_groups(sharded, ["shard"], index_shard, _INDEX))
+        places = _places(index, statistics, window, shards)
+    both = sharded.groupBy("shard").cogroup(places.groupBy("shard"))
+    return both.applyInArrow(lambda own, cuts: _cut(tokenizer, separator_id, own, cuts), _PIECES)
 
 
 def padded_sequences(pieces: DataFrame, *, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
@@ -131,6 +147,70 @@ def _salted(texts: DataFrame) -> DataFrame:
     return texts.join(frequent, same_id, "anti").withColumn("salt", salt).union(copies)
 
 
+def _places(
+    index: DataFrame, statistics: bm25.CorpusStatistics, window: int, shards: int
+) -> DataFrame:
+    """Where each piece goes, with the ``shard`` of its document and the ``row`` there."""
+    listed = index.select("doc_id", "key", "doc_tokens").toArrow()
+    listed = listed.sort_by([("doc_id", "ascending"), ("key", "ascending")])
+    keys = arrays.numbers(listed["key"])
+    search = CorpusSearch(index, keys, statistics.idf)
+    pieces = Lanes(arrays.numbers(listed["doc_tokens"]), window, shards).fill(search.best)
+    places = []
+    while part := list(islice(pieces, _PLACES_AT_ONCE)):
+        rows, *numbers, scores = map(np.array, zip(*part))
+        table = pa.table(
+            [*np.divmod(keys[rows], 2**32), *numbers, pa.array(scores, from_pandas=True)],
+            ["shard", "row", "start", "length", "sequence_id", "offset", "score"],
+        )
+        places.append(stage(index.sparkSession.createDataFrame(table)))
+    return reduce(DataFrame.union, places)
+
+
+def _tokenised(
+    tokenizer: bytes, separator_id: int, shard: pa.Table
+) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The shard in order, and the tokens of its documents as a ragged array."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    ids, offsets = token_ids(tokenizer).encode(arrays.whole(shard["text"]))
+    ids = np.insert(ids, offsets[1:], separator_id).astype("<u4")
+    return shard, ids, offsets + np.arange(len(offsets))
+
+
+def _index_shard(
+    tokenizer: bytes, statistics: bm25.CorpusStatistics, separator_id: int, shard: pa.Table
+) -> pa.Table:
+    shard, _, offsets = _tokenised(tokenizer, separator_id, shard)
+    terms, holders, weights = bm25.postings_of(arrays.whole(shard["text"]), statistics)
+    order = np.argsort(holders, kind="stable")
+    bounds = arrays.offsets_of(np.bincount(holders, minlength=len(shard)))
+    return pa.table(
+        {
+            "key": shard["shard"][0].as_py() << 32 | np.arange(len(shard)),
+            "doc_id": shard["doc_id"],
+            "doc_tokens": np.diff(offsets),
+            "terms": arrays.binary_column(terms[order].astype("<i4"), bounds),
+            "weights": arrays.binary_column(weights[order].astype("<f4"), bounds),
+        }
+    )
+
+
+def _cut(tokenizer: bytes, separator_id: int, shard: pa.Table, places: pa.Table) -> pa.Table:
+    shard, ids, offsets = _tokenised(tokenizer, separator_id, shard)
+    rows, starts, lengths = (arrays.numbers(places[name]) for name in ("row", "start", "length"))
+    packed = ids[arrays.ranges(offsets[rows] + starts, lengths)]
+    return pa.table(
+        {
+            "doc_id": shard["doc_id"].take(rows),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": np.diff(offsets)[rows],
+            **{name: places[name] for name in ("sequence_id", "offset", "score")},
+            "ids": arrays.binary_column(packed, arrays.offsets_of(lengths)),
+        }
+    )
+
+
 def _pack_shard(
     tokenizer: bytes,
     statistics: bm25.CorpusStatistics,
@@ -138,12 +218,8 @@ def _pack_shard(
     separator_id: int,
     shard: pa.Table,
 ) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    texts = arrays.whole(shard["text"])
-    ids, offsets = token_ids(tokenizer).encode(texts)
-    ids = np.insert(ids, offsets[1:], separator_id).astype("<u4")
-    offsets = offsets + np.arange(len(offsets))
-    doc_tokens = np.diff(offsets)
+    shard, ids, offsets = _tokenised(tokenizer, separator_id, shard)
+    texts, doc_tokens = arrays.whole(shard["text"]), np.diff(offsets)
 
     pieces = fill_windows(doc_tokens.tolist(), bm25.ShardIndex(texts, statistics).scores, window)
     rows, starts, lengths, sequences, places, scores = map(np.array, zip(*pieces))

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from talkmill.llm import queries
 from talkmill.llm.packing import bm25, pack_by_retrieval, padded_sequences
+from talkmill.llm.packing.lanes import Lanes
 from talkmill.llm.packing.sequences import fill_windows
 from talkmill.llm.packing.token_ids import TokenIds
 from tests.llm.support import documents, prose, sample_texts, tuples, with_odd_rows, word
@@ -81,6 +82,49 @@ def test_windows_gather_documents_of_one_topic(spark):
     assert sum(len(mixed) > 1 for mixed in topics.values()) <= 4 < len(topics) / 10
 
 
+def test_neighbours_are_the_best_of_all_shards(spark, ids_of, monkeypatch):
+    monkeypatch.setattr("talkmill.llm.packing.lanes._HITS_PER_SEARCH", 30_000)
+    # Enough rows that a task has to merge the hits of several batches.
+    texts = [prose(seed, 10 + seed % 50, vocabulary=900) for seed in range(1000)]
+    docs = documents(spark, enumerate(texts))
+    whole = bm25.ShardIndex(pa.array(texts), bm25.corpus_statistics(docs))
+    scores = np.array([whole.scores(seed) for seed in range(len(texts))])
+    pieces = dicts(pack_by_retrieval(docs, window=512, shard_bytes=4000))
+    seeds = {piece["sequence_id"]: piece["doc_id"] for piece in pieces if not piece["offset"]}
+    neighbours = [piece for piece in pieces if piece["offset"]]
+    expected = [scores[seeds[piece["sequence_id"]], piece["doc_id"]] for piece in neighbours]
+    assert [piece["score"] for piece in neighbours] == pytest.approx(expected, rel=1e-5)
+
+    openings = sorted(sequence for sequence in seeds if sequence % 2**32 == 0)
+    taken = [seeds[sequence] for sequence in openings]
+    for sequence in openings:
+        own = (piece for piece in neighbours if piece["sequence_id"] == sequence)
+        first = min(own, key=lambda piece: piece["offset"])
+        best = np.delete(scores[seeds[sequence]], taken).max()
+        assert first["score"] == pytest.approx(best, rel=1e-5)
+        taken.append(first["doc_id"])
+
+
+@pytest.mark.parametrize("hits", [1, 100, 10**6])
+def test_a_lane_whose_hits_are_taken_asks_again(monkeypatch, hits):
+    monkeypatch.setattr("talkmill.llm.packing.lanes._HITS_PER_SEARCH", hits)
+    random = np.random.default_rng(0)
+    lengths, scores = random.integers(1, 90, 300), random.random((300, 300)) + random.random(300)
+
+    def best(seeds, unplaced, depth):
+        rows = np.where(unplaced, scores[seeds], -1)
+        found = np.argsort(-rows)[:, : min(depth, unplaced.sum())]
+        return found, np.take_along_axis(rows, found, axis=1)
+
+    left, seeds = lengths.copy(), {}
+    for document, start, length, sequence, offset, score in Lanes(lengths, 64, 5).fill(best):
+        seed = seeds.setdefault(sequence, document)
+        assert start == lengths[document] - left[document] and offset + length <= 64
+        assert not offset or score == scores[seed, document] == scores[seed, left > 0].max()
+        left[document] -= length
+    assert not left.any() and len(seeds) == math.ceil(lengths.sum() / 64)
+
+
 def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(seed, 5 + 3 * seed, vocabulary=40) for seed in range(12)]
     counts = [Counter(text.split()) for text in texts]
