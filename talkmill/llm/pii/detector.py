@@ -49,7 +49,8 @@ class Detector:
             found[row], taken[row] = spans.base_spans(text, lines), bytearray(len(text))
             proposed = spans.candidate_spans(text, lines, found[row]) if self.trees else []
             candidates += [(row, text, span) for span in proposed]
-        for *_, row, span in sorted(self._accepted(iter(candidates)), reverse=True):
+        accepted = _outside_secrets(self._accepted(iter(candidates)))
+        for *_, row, span in sorted(accepted, reverse=True):
             if taken[row].find(1, span.start, span.end) < 0:
                 taken[row][span.start : span.end] = b"\1" * (span.end - span.start)
                 found[row].append(span)
@@ -124,6 +125,17 @@ def redact(docs: DataFrame, detector: Detector) -> DataFrame:
     return documents.with_current_lengths(docs.withColumn("text", text))
 
 
+def _outside_secrets(accepted: Iterator[tuple]) -> Iterator[tuple]:
+    """Drop what lies within an accepted secret, lest a likelier part leave the rest readable."""
+    reach = (0, 0)
+    for entry in sorted(accepted, key=lambda entry: (entry[2], entry[3].start, -entry[3].end)):
+        _, _, row, span = entry
+        if (row, span.end) > reach:
+            yield entry
+            if span.kind == "secret":
+                reach = row, span.end
+
+
 def _find(detector: Detector, batch: pa.RecordBatch) -> pa.RecordBatch:
     found = pa.array(detector.find(batch["text"]), SPANS_TYPE)
     return pa.record_batch({"doc_id": batch["doc_id"], "spans": found})

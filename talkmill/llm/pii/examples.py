@@ -30,6 +30,7 @@ _ALPHABETS = {
 _DATES = ["1#/0%/19##", "0%.0%.19##", "19##-0%-2#", "%/1#/200#", "200#-11-1#"]
 _PLAIN_NUMBERS = ["%#########", "%## ### ####", "0%# ########", "%##-####", "0%## ### ####"]
 _CODES = ["&" * 12, "&" * 18, "&" * 32, "&" * 40, "&" * 64, "*" * 9 + "#", "#" + "*" * 23, "~####"]
+_CODES += ["*" * 300, "&" * 512]
 
 # Layouts that give a kind away by themselves, and layouts that only a cue makes personal.
 _TELLING = {
@@ -56,6 +57,9 @@ _NEEDING_A_CUE = {
     "birth_date": _DATES,
     "secret": [*_CODES, "~!##~"],
 }
+# Secrets that only an assignment to a cue gives away; the last needs quotes.
+_ASSIGNED = ["~", "~~", "*" * 12, "~@~#", "~-~-~!", "%###", ".".join(["*" * 40] * 3), "~ ~ ~"]
+_ASSIGNMENTS = ["=", " = ", ": ", '="', '": "']
 _HARMLESS = [
     *_DATES,
     *_PLAIN_NUMBERS,
@@ -97,8 +101,12 @@ def _example(chance: random.Random, words: list[str]) -> tuple[str, list[Span]]:
         layouts = _TELLING if draw < 0.8 else _NEEDING_A_CUE
         kind = chance.choice(list(layouts))
         layout, cues, cued = chance.choice(layouts[kind]), CUES[kind], draw >= 0.7
+    joiners = _JOINERS
+    if draw >= 0.96:
+        kind, layout, cues = "secret", chance.choice(_ASSIGNED), CUES["secret"]
+        joiners = [each for each in _ASSIGNMENTS if " " not in layout or each.endswith('"')]
     value = _with_checksum(kind, _filled(chance, layout))
-    cue = chance.choice(cues.split()) + chance.choice(_JOINERS) if cued else ""
+    cue = chance.choice(cues.split()) + chance.choice(joiners) if cued else ""
     before = " ".join([*chance.choices(words, k=chance.randrange(8)), cue])
     after = " ".join(['"' * cue.endswith('"'), *chance.choices(words, k=chance.randrange(4))])
     if kind == "grouped_card":

@@ -4,7 +4,14 @@ import ipaddress
 import re
 import string
 
-from talkmill.llm.pii.spans import KEY_PREFIXES, LEARNED_KINDS, Span, digits_of, passes_luhn
+from talkmill.llm.pii.spans import (
+    KEY_PREFIXES,
+    LEARNED_KINDS,
+    SECRET_CUES,
+    Span,
+    digits_of,
+    passes_luhn,
+)
 
 # Words that tend to announce each kind, and words that announce a harmless number or code.
 CUES = {
@@ -15,7 +22,7 @@ CUES = {
     "bank_account": "iban account bank transfer konto",
     "ipv6": "ip ipv6 host client address",
     "birth_date": "born birth dob birthday birthdate geboren",
-    "secret": "password passwd pwd secret token key apikey bearer passwort",
+    "secret": SECRET_CUES,
 }
 HARMLESS_CUES = (
     "order invoice isbn version release build commit checksum sha md5 part model serial sku "

@@ -49,6 +49,7 @@ _BASE: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
 
 # The openings of widely used access keys.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk_live_", "xoxb-", "AIza")
+SECRET_CUES = "password passwd pwd secret token key apikey bearer passwort"
 
 _KEY = rf"(?:{'|'.join(KEY_PREFIXES)})[\w-]{{16}}"
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
@@ -69,11 +70,21 @@ _GENERATORS = {
     }.items()
 }
 
+# Overlapping proposals need a bound to stay linear. These two don't overlap, and so need none: a
+# whole token with a digit or key prefix anywhere, and the whole value that is assigned to a cue.
+_TOKEN = re.compile(r"[^\W_][\w+!#$%-]{6,}[^\W_]", re.ASCII)
+_LIKE_A_KEY = re.compile(rf"\d|{_KEY}", re.ASCII)
+_ASSIGNED = re.compile(
+    rf"""(?<![A-Za-z0-9])(?i:{"|".join(SECRET_CUES.split())})["']?[ \t]*+(?:=>|:=|[=:])[ \t]*+"""
+    r"""(?:"((?:\\.|[^"\\])++)"|'((?:\\.|[^'\\])++)'|["']?+(\S*[^\s.,;"')\]}]))""",
+    re.ASCII,
+)
+
 BASE_KINDS, LEARNED_KINDS = tuple(_BASE), tuple(_GENERATORS)
 KINDS = BASE_KINDS + LEARNED_KINDS
 
 # Every span holds one of these marks, so lines without one need no search.
-MARKS = _KEY + r"|[0-9@:]|(?i:[\[({](?:at|dot)[\])}]| dot | at [a-z-]+\.[a-z])"
+MARKS = _KEY + r"|[0-9@:=]|(?i:[\[({](?:at|dot)[\])}]| dot | at [a-z-]+\.[a-z])"
 _MARK = re.compile(MARKS, re.ASCII)
 
 
@@ -102,12 +113,13 @@ def candidate_spans(text: str, lines: list[tuple[int, int]], base: list[Span]) -
     covered = bytearray(len(text))
     for span in base:
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
-    return [
+    proposed = [
         Span(kind, *match.span(1))
         for kind, pattern in _GENERATORS.items()
         for match in _matches(pattern, text, lines)
-        if covered.find(0, *match.span(1)) >= 0
     ]
+    distinct = dict.fromkeys([*proposed, *_whole_secrets(text, lines)])
+    return [span for span in distinct if covered.find(0, span.start, span.end) >= 0]
 
 
 def in_order(spans: list[Span]) -> list[Span]:
@@ -115,6 +127,14 @@ def in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
+def _whole_secrets(text: str, lines: list[tuple[int, int]]) -> Iterator[Span]:
+    for match in _matches(_TOKEN, text, lines):
+        if _LIKE_A_KEY.search(match[0]):
+            yield Span("secret", *match.span())
+    for match in _matches(_ASSIGNED, text, lines):
+        yield Span("secret", *match.span(match.lastindex))
+
+
 def _matches(pattern: re.Pattern, text: str, lines: list[tuple[int, int]]) -> Iterator[re.Match]:
     for start, end in lines:
         yield from pattern.finditer(text, start, end)

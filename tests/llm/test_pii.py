@@ -113,6 +113,23 @@ def test_context_and_checksums_decide_what_is_redacted(spark, detector):
     assert tuples(pii.redact(documents(spark, rows), detector)) == in_any_order(expected)
 
 
+def test_secrets_are_redacted_whole_at_any_length_and_without_digits(spark, detector):
+    cases = {
+        "with password=correcthorse set": "with password=[SECRET] set",
+        "DB_PASSWORD=abc": "DB_PASSWORD=[SECRET]",
+        '{"password": "correct horse battery"}': '{"password": "[SECRET]"}',
+        f"the token = {'aB3x' * 100} here": "the token = [SECRET] here",
+        f"the token = {'aBcx' * 20}7 here": "the token = [SECRET] here",
+        f"token={'aB3x' * 9}.{'Qr7z' * 5000}.{'k9Lm' * 9}": "token=[SECRET]",
+        f"as Bearer {'aB3x' * 200} today": "as Bearer [SECRET] today",
+        f"checksum {'9f8e' * 100} matches": None,
+        "colour=turquoise, and the password expires": None,
+    }
+    rows = list(enumerate(cases))
+    expected = [(at, cases[text] or text, *CLASHING) for at, text in rows]
+    assert tuples(pii.redact(documents(spark, rows), detector)) == in_any_order(expected)
+
+
 def test_odd_rows_and_long_runs_that_make_plain_patterns_quadratic(spark, detector):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "+1" + "(" * 300_000, "0" * 5000 + ".1.1.1"]
     rows = with_odd_rows([*runs, prose(1, 50_000) + " end@example.com"])
