@@ -24,6 +24,10 @@ _MATCH = "struct<license: string, category: string, coverage: double, start: lon
 _MATCH_TYPE = pa.struct(
     {"license": "utf8", "category": "utf8", "coverage": "double", "start": "int64", "end": "int64"}
 )
+# Any common word could open a template this long, so there it takes a run of words.
+_LONG_TEMPLATE, _OPENING_RUN = 500, 3
+# Each row takes a count for every word of the templates.
+_ROWS_AT_ONCE = 1024
 
 
 def scan_licenses(
@@ -34,6 +38,7 @@ def scan_licenses(
     Words are compared without case and ASCII punctuation. A match aligns `min_coverage` of a
     template's words or more, within half as many again of the text's. Of overlapping matches the
     one with the most aligned words stays, then the better covered, the shorter, and the first.
+    With a template of over 500 words, a match starts where three of its words follow each other.
 
     A match has the ``license``, its ``category``, the ``coverage``, and ``start`` and ``end`` in
     code points. A null or empty text has no matches.
@@ -66,6 +71,9 @@ class _Pattern:
         self.required = set(np.flatnonzero(arrays.rows_of(parts.offsets) % 2).tolist())
         self.needed = max(math.ceil(round(min_coverage * len(self.words), 9)), 1)
         self.counts = Counter(self.words)
+        self.run = _OPENING_RUN if len(self.words) > _LONG_TEMPLATE else 1
+        places = reversed(range(len(self.words) - self.needed + 1))
+        self.openers = {tuple(self.words[at : at + self.run]): at for at in places}
 
     def could_match(self, word_counts: np.ndarray) -> np.ndarray:
         """Which documents have enough of the words at all, given a row of counts for each."""
@@ -75,22 +83,26 @@ class _Pattern:
 
     def hits(self, text: np.ndarray) -> Iterator[_Hit]:
         """Align the window from each word that a match could start with."""
-        openers = self.words[: len(self.words) - self.needed + 1]
-        aligned_up_to = -1
-        for start in np.flatnonzero(np.isin(text, openers)).tolist():
+        aligned_up_to, seen = -1, set()
+        for start in np.flatnonzero(np.isin(text, [run[0] for run in self.openers])).tolist():
+            skipped = self.openers.get(tuple(text[start : start + self.run].tolist()))
+            if start <= aligned_up_to or skipped is None or (start, skipped) in seen:
+                continue
             window = text[start : start + 3 * len(self.words) // 2].tolist()
-            if start <= aligned_up_to or (self.counts & Counter(window)).total() < self.needed:
+            if (self.counts & Counter(window)).total() < self.needed:
                 continue
-            pairs = self._aligned(window)
+            pairs = self._aligned(window, skipped)
             if len(pairs) >= self.needed and self.required <= {at for _, at in pairs}:
                 last = start + pairs[-1][0]
                 yield _Hit(self.template, len(pairs), len(pairs) / len(self.words), start, last)
                 if len(pairs) == len(self.words) == last + 1 - start:
                     aligned_up_to = last
+            if self.run > 1:
+                # Starting from a pair of this alignment would only find its tail again.
+                seen.update((start + left, right) for left, right in pairs)
 
-    def _aligned(self, window: list[int]) -> list[tuple[int, int]]:
-        """The alignment that starts with the window's first word."""
-        skipped = self.words.index(window[0])
+    def _aligned(self, window: list[int], skipped: int) -> list[tuple[int, int]]:
+        """The alignment that pairs the window's first word with the one after `skipped` words."""
         opener = object()
         pairs = align([opener, *window[1:]], [opener, *self.words[skipped + 1 :]])
         return [(left, skipped + right) for left, right in pairs]
@@ -108,14 +120,17 @@ class _Scanner:
         words, size = split_words(batch["text"], PUNCTUATION), len(self._vocabulary)
         numbers = np.searchsorted(self._vocabulary, words.hashes)
         numbers[self._vocabulary[numbers] != words.hashes] = size - 1
-        cells = arrays.rows_of(words.offsets) * size + numbers
-        word_counts = np.bincount(cells, minlength=len(batch) * size).reshape(-1, size)
+        cells = arrays.rows_of(words.offsets) % _ROWS_AT_ONCE * size + numbers
 
         hits: dict[int, list[_Hit]] = {}
-        for pattern in self._patterns:
-            for row in np.flatnonzero(pattern.could_match(word_counts)).tolist():
-                text = numbers[words.offsets[row] : words.offsets[row + 1]]
-                hits.setdefault(row, []).extend(pattern.hits(text))
+        for top in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = min(_ROWS_AT_ONCE, len(batch) - top)
+            own = cells[words.offsets[top] : words.offsets[top + rows]]
+            word_counts = np.bincount(own, minlength=rows * size).reshape(-1, size)
+            for pattern in self._patterns:
+                for row in (top + np.flatnonzero(pattern.could_match(word_counts))).tolist():
+                    text = numbers[words.offsets[row] : words.offsets[row + 1]]
+                    hits.setdefault(row, []).extend(pattern.hits(text))
 
         data, offsets = arrays.ragged_bytes(batch["text"])
         continuations = np.flatnonzero(data & 0xC0 == 0x80)

@@ -1,7 +1,9 @@
-"""The wording of widely used licenses, and of the one-line notices that name them."""
+"""Widely used licenses: their whole terms, their openings, and the notices that name them."""
 
 from typing import NamedTuple
 
+from talkmill.llm.licenses import bodies
+
 
 class Template(NamedTuple):
     """One wording of a `license`. A match must have all words that its `text` puts in braces."""
@@ -22,10 +24,23 @@ distribute, sublicense, and/or sell copies of the Software, and to permit person
 Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_MIT_END = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or
 without fee is hereby granted, provided that the above copyright notice and this permission notice
 appear in all copies."""
 
+_ISC_END = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE."""
+
 _BSD_2 = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: Redistributions of source code must retain
 the above copyright notice, this list of conditions and the following disclaimer. Redistributions in
@@ -36,6 +51,16 @@ _BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 may be used to {endorse} or promote products derived from this software without specific prior
 written permission."""
 
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY
+EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
 _APACHE = """Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at"""
 
@@ -47,6 +72,17 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+_UNLICENSE_END = """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE."""
+
 _GNU = """is free software: you can redistribute it and/or modify it under the terms of the %s as
 published by the Free Software Foundation, either version {%s} of the License"""
 
@@ -100,5 +136,19 @@ _GROUPS = [
     *(_gnu_wordings(short, name, v) for short, name, versions in _GNU_FAMILY for v in versions),
     *(_commons_wordings(*member, v) for member in _COMMONS_FAMILY for v in ("3.0", "4.0")),
     [Template("All-Rights-Reserved", RESTRICTED, "All rights reserved")],
+    [
+        Template("MIT", PERMISSIVE, f"{_MIT} {_MIT_END}"),
+        Template("ISC", PERMISSIVE, f"{_ISC} {_ISC_END}"),
+        Template("BSD-2-Clause", PERMISSIVE, f"{_BSD_2} {_BSD_END}"),
+        Template("BSD-3-Clause", PERMISSIVE, f"{_BSD_2} {_BSD_THIRD_CLAUSE} {_BSD_END}"),
+        Template("Unlicense", PERMISSIVE, f"{_UNLICENSE} {_UNLICENSE_END}"),
+        Template("Apache-2.0", PERMISSIVE, bodies.APACHE_2),
+        Template("CC0-1.0", PERMISSIVE, bodies.CC0_1),
+        Template("MPL-2.0", COPYLEFT, bodies.MPL_2),
+        Template("GPL-2.0", COPYLEFT, bodies.GPL_2),
+        Template("GPL-3.0", COPYLEFT, bodies.GPL_3),
+        Template("LGPL-2.1", COPYLEFT, bodies.LGPL_2_1),
+        Template("LGPL-3.0", COPYLEFT, bodies.LGPL_3),
+    ],
 ]
 TEMPLATES = tuple(template for group in _GROUPS for template in group)

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from talkmill.llm import queries
-from talkmill.llm.licenses import TEMPLATES, Template, scan_licenses
+from talkmill.llm.licenses import TEMPLATES, Template, bodies, scan_licenses
 from talkmill.llm.licenses.patience import align, longest_increasing
 from tests.llm.support import documents, prose, sample_texts, with_odd_rows
 from tests.support.comparing import dicts
@@ -69,6 +69,25 @@ def test_edited_texts_match_but_fragments_and_shuffled_words_do_not(spark):
     assert [match[0] for match in several] == ["MIT", "CC-BY-NC-ND-4.0", "All-Rights-Reserved"]
 
 
+def test_a_match_reaches_to_the_end_of_the_disclaimer(spark):
+    whole = f"""{MIT}
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+    OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"""
+    assert found_in(spark, [f"{whole}. More words"]) == [[("MIT", 1, whole)]]
+
+
+def test_long_terms_match_without_their_notice_also_if_edited_or_adjacent(spark):
+    apache, gpl = bodies.APACHE_2, bodies.GPL_3.replace("{", "").replace("}", "")
+    # The edit is made up for the test.
+    edited = gpl.replace(" you ", " they all ")
+    alone, several = found_in(spark, [apache, f"{apache} and the {edited} of the {apache}"])
+    assert alone == [("Apache-2.0", 1, apache)]
+    assert several == [*alone, ("GPL-3.0", pytest.approx(0.98, abs=0.01), edited), *alone]
+
+
 def test_templates_are_a_parameter(spark):
     own = [Template("House", "restricted", "for {staff} eyes only please")]
     texts = ["For staff eyes only.", "for your eyes only please, staff"]
