@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from talkmill.llm import queries
-from talkmill.llm.packing import bm25, pack_by_retrieval, padded_sequences
+from talkmill.llm.packing import bm25, pack_by_retrieval, padded_sequences, search
 from talkmill.llm.packing.lanes import Lanes
 from talkmill.llm.packing.sequences import fill_windows
 from talkmill.llm.packing.token_ids import TokenIds
@@ -125,6 +125,43 @@ def test_a_lane_whose_hits_are_taken_asks_again(monkeypatch, hits):
     assert not left.any() and len(seeds) == math.ceil(lengths.sum() / 64)
 
 
+def test_long_seeds_and_deep_lists_are_searched_in_bounded_parts(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    # Whole weights add up exactly, and give many equal scores.
+    weights = random.integers(1, 4, (2000, 900)) * (random.random((2000, 900)) < 0.2)
+    weights[7] = 0
+    keys = random.permutation([shard << 32 | row for shard in (0, 3) for row in range(1000)])
+    index = {
+        "key": keys,
+        "terms": [np.flatnonzero(row).astype("<i4").tobytes() for row in weights],
+        "weights": [row[row > 0].astype("<f4").tobytes() for row in weights],
+    }
+    sizes, sent, merged = np.count_nonzero(weights, axis=1), [], []
+    broadcast, map_groups = spark.sparkContext.broadcast, search.map_groups
+
+    def watched_broadcast(request):
+        sent.append(len(request.terms))
+        return broadcast(request)
+
+    def watched_merge(found, *rest):
+        merged.append(found.selectExpr("max(length(hits)) / 8").first()[0])
+        return map_groups(found, *rest)
+
+    monkeypatch.setattr(search, "_TERMS_PER_PASS", 6000)
+    monkeypatch.setattr(search, "map_groups", watched_merge)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", watched_broadcast)
+    rows = spark.createDataFrame(pa.table(index)).coalesce(2)
+    corpus = search.CorpusSearch(rows, keys, sizes, np.arange(900))
+    unplaced = np.arange(2000) % 3 > 0
+    found, scores = corpus.best(list(range(60)), unplaced, 1200)
+
+    every = np.where(unplaced, (weights[:60] > 0) @ weights.T, -1)
+    assert np.array_equal(found, np.argsort(-every, kind="stable")[:, :1200])
+    assert np.array_equal(scores, np.take_along_axis(every, found, axis=1))
+    assert sum(sent) == sizes[:60].sum() and max(sent) <= 6000 + sizes.max()
+    assert max(merged) <= 2**15
+
+
 def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(seed, 5 + 3 * seed, vocabulary=40) for seed in range(12)]
     counts = [Counter(text.split()) for text in texts]
