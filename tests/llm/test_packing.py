@@ -2,6 +2,7 @@
 
 import math
 import os
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -125,6 +126,20 @@ def test_a_lane_whose_hits_are_taken_asks_again(monkeypatch, hits):
     assert not left.any() and len(seeds) == math.ceil(lengths.sum() / 64)
 
 
+def test_the_hits_of_a_search_are_released_before_the_next(monkeypatch):
+    monkeypatch.setattr("talkmill.llm.packing.lanes._HITS_PER_SEARCH", 5)
+    earlier = []
+
+    def best(seeds, unplaced, depth):
+        assert all(hits() is None for hits in earlier)
+        found = np.tile(np.flatnonzero(unplaced)[:depth], (len(seeds), 1)).copy()
+        earlier.append(weakref.ref(found))
+        return found, np.ones(found.shape)
+
+    assert sum(piece[2] for piece in Lanes(np.full(40, 10), 64, 5).fill(best)) == 400
+    assert len(earlier) > 1
+
+
 def test_long_seeds_and_deep_lists_are_searched_in_bounded_parts(spark, monkeypatch):
     random = np.random.default_rng(0)
     # Whole weights add up exactly, and give many equal scores.
