@@ -8,15 +8,16 @@ main pass what it needs to stay small and balanced: the ranges of ids to look fo
 among the chats, and whether so many predictions may refer to one chat that it needs special care.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
+from datetime import date
 from enum import StrEnum
 from functools import reduce
 from math import inf
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talkmill.operators.classify import classify
@@ -54,6 +55,9 @@ from talkmill.tables.log import LogTable, SchemaPolicy
 # stopped attempt of this very load.
 STORED_BEFORE = "_stored_before"
 
+# The times by which a chat can pass the cutoff.
+CHAT_TIMES = ("created_time",)
+
 # Export columns with this suffix are leftovers of joining the two exports, and aren't loaded.
 _JOIN_SUFFIX = "_chat"
 
@@ -146,7 +150,7 @@ def plan_batch(
     chat_cutoff = cutoff if ChatScope(options.chat_scope) is ChatScope.NEW else None
     (new_chats, chat_tallies), (new_predictions, prediction_tallies) = side_by_side(
         chats.sparkSession,
-        lambda: _selected("chat", chats, chat_cutoff, ["created_time"]),
+        lambda: _selected("chat", chats, chat_cutoff, CHAT_TIMES),
         lambda: _selected("prediction", predictions, cutoff, TIME_COLUMNS),
     )
     profile = _Profile(new_predictions, chat_tallies + prediction_tallies)
@@ -156,6 +160,19 @@ def plan_batch(
     return LogBatch(counts, _completed(marked, first_delivered(wanted), profile))
 
 
+def totals_by_date(chats: DataFrame, predictions: DataFrame) -> dict[date, Counter]:
+    """Per export date of two typed exports, those `ExportCounts` that no cutoff changes."""
+    totals = defaultdict(Counter)
+    exports = ("chat", chats, CHAT_TIMES), ("prediction", predictions, TIME_COLUMNS)
+    for kind, typed, times in exports:
+        flags = F.lit(True).alias(f"{kind}_rows"), *_lacking(kind, typed, ["id", *times])
+        flagged = typed.select(EXPORT_DATE, *flags)
+        names = flagged.columns[1:]
+        for day, *counts in flagged.groupBy(EXPORT_DATE).agg(*map(F.count_if, names)).collect():
+            totals[day].update(dict(zip(names, counts)))
+    return dict(totals)
+
+
 @dataclass(frozen=True)
 class KeptChats:
     """The first delivered row of each chat, stored once in the order of ids for many batches.
@@ -242,16 +259,21 @@ def _selected(
     if cutoff and text_times(export):
         # No scan can skip by a time that is text, so parse it once for all later passes.
         notable = materialize(notable)
-    flags = [F.isnull(name).alias(f"{kind}s_without_{name}") for name in checked]
-    marked = [name for name in checked if FILLED + name in typed.columns]
-    flags += [is_unreadable(name).alias(f"{kind}s_with_unreadable_{name}") for name in marked]
     tallies = [
         export.selectExpr(f"true AS {kind}_rows"),
-        notable.select(passes.alias(f"{kind}s_after_filter"), *flags),
+        notable.select(passes.alias(f"{kind}s_after_filter"), *_lacking(kind, typed, checked)),
     ]
     return without_fill_marks(notable.where(passes) if cutoff else export), tallies
 
 
+def _lacking(kind: str, typed: DataFrame, names: Sequence[str]) -> list[Column]:
+    """For those of `names` that the rows have: whether it is null, and whether unreadable."""
+    checked = [name for name in names if name in typed.columns]
+    flags = [F.isnull(name).alias(f"{kind}s_without_{name}") for name in checked]
+    marked = [name for name in checked if FILLED + name in typed.columns]
+    return flags + [is_unreadable(name).alias(f"{kind}s_with_unreadable_{name}") for name in marked]
+
+
 def _referred_to(chats: DataFrame, count: int, batch: DataFrame, profile: _Profile) -> DataFrame:
     """At least those of `count` chats that the batch refers to; the scan skips most others."""
     if count < _SPARSE_REFERENCES * profile.rows:

@@ -1,22 +1,28 @@
 """Catch up on a backlog of daily exports, as the scheduled load would have run on each day."""
 
+from collections import Counter
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talkmill.operators.cleaning import parse_times, with_fill_marks
-from talkmill.plans.log_batch import LoadOptions
+from talkmill.plans.log_batch import CHAT_TIMES, ChatScope, LoadOptions, totals_by_date
 from talkmill.plans.log_load import TASK_NAME, load_log
-from talkmill.runtime import materialize
-from talkmill.schemas import EXPORT_DATE
-from talkmill.sources.exports import landing_order
+from talkmill.runtime import materialize, session_settings
+from talkmill.schemas import EXPORT_DATE, TIME_COLUMNS
 from talkmill.tables.history import SUCCESS
 from talkmill.tables.log import LOAD_ID
 from talkmill.tables.store import LogStore
 
 _LOAD_PREFIX = "export-"
 
+# A row's latest time as a number, since Parquet scans skip nothing by a ``timestamp_ntz``.
+_LATEST = "_latest_second"
+# Scans skip by the page, and each file holds only a share of each date.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2048"}
+
 
 def catch_up(
     chats: DataFrame, predictions: DataFrame, store: LogStore, options: LoadOptions = LoadOptions()
@@ -30,12 +36,22 @@ def catch_up(
     delivered = chats.select(EXPORT_DATE).union(predictions.select(EXPORT_DATE)).distinct()
     unfinished = delivered.join(_finished_runs(store), EXPORT_DATE, "anti")
     pending = sorted(row[EXPORT_DATE] for row in unfinished.collect())
-    if pending:
-        chats, predictions = _typed_copy(chats), _typed_copy(predictions)
+    if not pending:
+        return pending
+    chats, predictions = _typed_copy(chats, CHAT_TIMES), _typed_copy(predictions, TIME_COLUMNS)
+    by_date = totals_by_date(chats, predictions)
     for export_date in pending:
-        so_far = F.col(EXPORT_DATE) <= export_date
-        load_id = f"{_LOAD_PREFIX}{export_date}"
-        load_log(chats.where(so_far), predictions.where(so_far), store, options, load_id)
+        cutoff = store.checkpoint.read()
+        chat_cutoff = cutoff if ChatScope(options.chat_scope) is ChatScope.NEW else None
+        so_far = (totals for day, totals in by_date.items() if day and day <= export_date)
+        load_log(
+            _candidates(chats, export_date, chat_cutoff),
+            _candidates(predictions, export_date, cutoff),
+            store,
+            options,
+            f"{_LOAD_PREFIX}{export_date}",
+            totals=sum(so_far, Counter()),
+        )
     return pending
 
 
@@ -59,10 +75,31 @@ def daily_run_report(store: LogStore) -> DataFrame:
     )
 
 
-def _typed_copy(export: DataFrame) -> DataFrame:
-    """Each run looks at all earlier exports again. Typed and sorted, a cutoff skips most rows."""
-    typed = parse_times(with_fill_marks(export)).hint("rebalance", EXPORT_DATE)
-    return materialize(typed.sortWithinPartitions(EXPORT_DATE, *landing_order(typed)))
+def _typed_copy(export: DataFrame, times: Sequence[str]) -> DataFrame:
+    """The export stored such that all tasks share a run's rows, and skip those of other runs.
+
+    Rows dated after their delivery may pass many cutoffs, so they get pages of their own.
+    """
+    typed, order = parse_times(with_fill_marks(export)), [EXPORT_DATE]
+    kinds = {name: kind for name, kind in typed.dtypes if name in times}
+    if set(kinds.values()) == {"timestamp_ntz"}:
+        latest = F.array_max(F.array(*kinds))
+        typed = typed.withColumn(_LATEST, _seconds(latest))
+        order = [latest.cast("date") > F.col(EXPORT_DATE), EXPORT_DATE, _LATEST]
+    with session_settings(export.sparkSession, _SMALL_PAGES):
+        return materialize(typed.hint("rebalance").sortWithinPartitions(*order))
+
+
+def _candidates(copy: DataFrame, export_date: date, cutoff: str | None) -> DataFrame:
+    """Of the rows delivered up to `export_date`, at least those that pass the cutoff."""
+    rows = copy.where(F.col(EXPORT_DATE) <= export_date)
+    if cutoff and _LATEST in copy.columns:
+        rows = rows.where(F.col(_LATEST) >= _seconds(F.lit(cutoff).cast("timestamp_ntz")))
+    return rows.drop(_LATEST)
+
+
+def _seconds(time: Column) -> Column:
+    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
 
 
 def _finished_runs(store: LogStore) -> DataFrame:

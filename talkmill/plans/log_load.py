@@ -5,7 +5,7 @@ can stop at any point and simply be repeated: it appends whatever is still missi
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -81,6 +81,7 @@ def load_log(
     options: LoadOptions = LoadOptions(),
     load_id: str | None = None,
     source_figures: Mapping[str, object] | None = None,
+    totals: Mapping[str, int] | None = None,
 ) -> LoadReport:
     """Load what is newer than the checkpoint, or everything if there is none yet.
 
@@ -93,12 +94,16 @@ def load_log(
     run. Under a new id the log ends the same; the checkpoint may stay behind, which does no harm.
 
     `source_figures`, what the reader of the exports found, are stored with the run's record.
+    A caller that has left out rows behind the checkpoint passes the `totals` of the whole exports,
+    named as in `ExportCounts`.
     """
     load_id = load_id or new_id("load")
     with store.history.attempt(TASK_NAME, load_id) as figures:
         figures.update(source_figures or {})
         cutoff = store.checkpoint.read()
         batch = plan_batch(chats, predictions, stored_ids(store.log, load_id), cutoff, options)
+        if totals:
+            batch = replace(batch, counts=replace(batch.counts, **totals))
         if batch.counts.predictions_after_filter:
             metered = MeteredBatch(batch)
             if change := store.log.append(new_rows(metered.rows), load_id, options.schema_policy):

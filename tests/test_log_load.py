@@ -21,7 +21,14 @@ from talkmill.tables.store import LogStore
 from talkmill.tables.warehouse import Warehouse
 from tests.support.comparing import assert_matches_sql, assert_rows, dicts, sql_rows, table_rows
 from tests.support.frames import chat_export, frame, log_of, prediction_export
-from tests.support.watching import data_files, plan_of, stopped_after, stopped_at, unregister_day
+from tests.support.watching import (
+    data_files,
+    plan_of,
+    pushed_filters,
+    stopped_after,
+    stopped_at,
+    unregister_day,
+)
 
 BEFORE, AT_CUTOFF, AFTER = "2024-05-01 11:00:00", "2024-05-01 12:00:00", "2024-05-01 13:00:00"
 
@@ -302,6 +309,38 @@ def test_a_stopped_series_resumes_at_its_first_unfinished_run(store):
     assert_rows(report, [(1, 1, "2024-05-01T08:00:00"), (1, 2, "2024-05-02T08:00:00")])
 
 
+@pytest.mark.parametrize("scope", ChatScope)
+def test_a_series_skips_rows_behind_the_cutoff_but_still_counts_them(warehouse, monkeypatch, scope):
+    first, second = {"export_date": date(2024, 5, 1)}, {"export_date": date(2024, 5, 2)}
+    chats = chat_export(
+        first | {"id": 10, "sender_id": "ann", "created_time": BEFORE},
+        first | {"id": None, "created_time": "junk"},
+    )
+    predictions = prediction_export(
+        first | {"id": 1, "created_time": BEFORE},
+        first | {"id": 2, "created_time": f"{AT_CUTOFF}.5"},
+        first | {"id": 3, "created_time": BEFORE, "last_updated_time": "9999-12-31 00:00:00"},
+        first | {"id": 4, "created_time": "junk"},
+        second | {"id": 5, "id_chatlog": 10, "created_time": AFTER},
+        second | {"id": None, "created_time": BEFORE},
+    )
+    runs, options = [], LoadOptions(scope)
+
+    def watched(*inputs, **named):
+        runs.append((inputs[1], load_log(*inputs, **named)))
+
+    monkeypatch.setattr("talkmill.plans.log_catch_up.load_log", watched)
+    days = catch_up(chats, predictions, LogStore.open(warehouse), options)
+    offered = runs[1][0]
+    assert sorted(row.id for row in offered.collect()) == [2, 3, 5]
+    assert "GreaterThanOrEqual(_latest_second" in pushed_filters(offered)
+
+    plain = LogStore.open(warehouse, "plain")
+    for day, (_, report) in zip(days, runs, strict=True):
+        so_far = (export.where(export.export_date <= day) for export in (chats, predictions))
+        assert load_log(*so_far, plain, options, report.load_id) == report
+
+
 def test_repairs_report_their_work_and_a_second_run_finds_none(warehouse):
     rows = [
         {"id": 1, "id_chatlog": 5, "created_time": "01-MAY-24 01.00.00 PM"},
