@@ -177,6 +177,67 @@ def test_long_seeds_and_deep_lists_are_searched_in_bounded_parts(spark, monkeypa
     assert max(merged) <= 2**15
 
 
+def hits_sent_per_pass(spark, monkeypatch, weights: np.ndarray, seeds: int, depth: int) -> list:
+    """How many hits the tasks of each pass send, having checked the result by brute force."""
+    keys, sent, map_groups = np.arange(len(weights)), [], search.map_groups
+    index = {
+        "key": keys,
+        "terms": [np.flatnonzero(row).astype("<i4").tobytes() for row in weights],
+        "weights": [row[row > 0].astype("<f4").tobytes() for row in weights],
+    }
+
+    def watched_merge(found, *rest):
+        sent.append(found.selectExpr("sum(length(hits)) / 8").first()[0])
+        return map_groups(found, *rest)
+
+    monkeypatch.setattr(search, "map_groups", watched_merge)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = spark.createDataFrame(pa.table(index)).repartitionByRange(8, "key")
+    sizes, idf = np.count_nonzero(weights, axis=1), np.arange(weights.shape[1])
+    corpus = search.CorpusSearch(rows.sortWithinPartitions("key"), keys, sizes, idf)
+    found, scores = corpus.best(list(range(seeds)), keys >= seeds, depth)
+
+    every = np.where(keys >= seeds, (weights[:seeds] > 0) @ weights.T.astype(float), -1)
+    assert np.array_equal(found, np.argsort(-every, kind="stable")[:, :depth])
+    assert np.array_equal(scores, np.take_along_axis(every, found, axis=1))
+    return sent
+
+
+def whole_weights(rows: int) -> np.ndarray:
+    random = np.random.default_rng(0)
+    return random.integers(1, 9, (rows, 500)) * (random.random((rows, 500)) < 0.1)
+
+
+def test_a_task_sends_little_more_than_its_share_of_the_hits(spark, monkeypatch):
+    (sent,) = hits_sent_per_pass(spark, monkeypatch, whole_weights(10_000), seeds=1100, depth=512)
+    assert sent < 2 * 1100 * 512
+
+
+def test_best_hits_that_crowd_into_one_task_are_all_found(spark, monkeypatch):
+    weights = whole_weights(10_000)
+    weights[3], weights[5100:5900] = 0, weights[4]
+    _, again = hits_sent_per_pass(spark, monkeypatch, weights, seeds=40, depth=512)
+    assert again < 8 * 10 * 512
+
+
+def test_placed_documents_leave_the_index_without_changing_a_piece(spark, monkeypatch):
+    rows = with_odd_rows([prose(seed, 10 + seed % 50, vocabulary=300) for seed in range(120)])
+    docs, read, best = documents(spark, rows), [], search.CorpusSearch.best
+
+    def pieces() -> Counter:
+        return Counter(pack_by_retrieval(docs, window=256, shard_bytes=4000).toJSON().collect())
+
+    def watched_best(corpus, *request):
+        read.append(corpus._index.count())
+        return best(corpus, *request)
+
+    expected = pieces()
+    monkeypatch.setattr(search, "_TERMS_WORTH_A_COPY", 0)
+    monkeypatch.setattr(search.CorpusSearch, "best", watched_best)
+    assert pieces() == expected
+    assert read[0] == len(rows) > 2 * read[-1]
+
+
 def test_a_shard_scores_by_bm25_with_the_statistics_of_the_whole_corpus(spark):
     texts = [prose(seed, 5 + 3 * seed, vocabulary=40) for seed in range(12)]
     counts = [Counter(text.split()) for text in texts]
